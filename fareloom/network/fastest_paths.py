@@ -68,6 +68,10 @@ def _extend(paths: DataFrame, legs: DataFrame) -> DataFrame:
     )
 
 
+def travel_time_matrix(trips: DataFrame) -> DataFrame:
+    return fastest_paths(median_legs(trips))
+
+
 def fastest_zone_paths(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fastest chain of routes of 2022 between any two locations, including pairs that nobody rode directly."""
-    return fastest_paths(median_legs(prepared_trips(spark, data_dir)))
+    return travel_time_matrix(prepared_trips(spark, data_dir))

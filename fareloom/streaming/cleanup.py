@@ -1,28 +1,18 @@
 """The cleanup as a stream: prepared trips are appended as their files arrive."""
 
-from collections.abc import Mapping
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from fareloom.layout import PREPARED_SCHEMA, Fleet
-from fareloom.period import Period
-from fareloom.sources.folders import refuse_overlap
-from fareloom.streaming.feeds import stream_prepared_trips
-from fareloom.streaming.sinks import StreamRun, append_to_folder
+from fareloom.layout import PREPARED_SCHEMA
+from fareloom.streaming.sinks import StreamRun, start_stream
+
 
+def start_cleanup(trips: DataFrame, output_path: str, run: StreamRun) -> StreamingQuery:
+    """Append a stream of prepared trips to a Parquet folder, without state or shuffle.
 
-def start_cleanup(
-    folders: Mapping[Fleet, str],
-    lookup: DataFrame,
-    period: Period,
-    output_path: str,
-    run: StreamRun,
-    files_per_batch: int | None = None,
-) -> StreamingQuery:
-    """Append the fleets' prepared trips to a Parquet folder. The stream has no state and no shuffle."""
-    refuse_overlap(lookup.sparkSession, folders.values(), [output_path, run.checkpoint_path])
-    return append_to_folder(stream_prepared_trips(folders, lookup, period, files_per_batch), output_path, run)
+    Spark's log in that folder hides the files of an unfinished batch from readers.
+    """
+    return start_stream(trips.sparkSession, trips.writeStream.format("parquet").option("path", output_path), run)
 
 
 def read_appended_trips(spark: SparkSession, output_path: str) -> DataFrame:

@@ -44,17 +44,12 @@ def _state_defaults(spark: SparkSession) -> Iterator[None]:
             spark.conf.unset(key)
 
 
-def _start(spark: SparkSession, writer: DataStreamWriter, run: StreamRun) -> StreamingQuery:
+def start_stream(spark: SparkSession, writer: DataStreamWriter, run: StreamRun) -> StreamingQuery:
     pace = {"processingTime": run.interval} if run.interval else {"availableNow": True}
     with _state_defaults(spark):
         return writer.option("checkpointLocation", run.checkpoint_path).trigger(**pace).start()
 
 
-def append_to_folder(rows: DataFrame, folder: str, run: StreamRun) -> StreamingQuery:
-    """Append a stream to a Parquet folder. Spark's log in that folder hides the files of an unfinished batch."""
-    return _start(rows.sparkSession, rows.writeStream.format("parquet").option("path", folder), run)
-
-
 def write_part_per_batch(
     rows: DataFrame,
     table: PartedTable,
@@ -74,4 +69,4 @@ def write_part_per_batch(
         else:
             (write or table.write)(number, batch)
 
-    return _start(rows.sparkSession, rows.writeStream.outputMode(output_mode).foreachBatch(handle), run)
+    return start_stream(rows.sparkSession, rows.writeStream.outputMode(output_mode).foreachBatch(handle), run)

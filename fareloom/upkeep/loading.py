@@ -3,7 +3,7 @@
 import logging
 from collections.abc import Iterable, Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fareloom.layout import YELLOW, Fleet
@@ -18,18 +18,18 @@ logger = logging.getLogger(__name__)
 
 
 def _with_revisions(raw: Mapping[Fleet, DataFrame]) -> dict[Fleet, DataFrame]:
-    return {
-        fleet: table.withColumn("revision", F.col("revision").cast("int") if "revision" in table.columns else F.lit(0))
-        for fleet, table in raw.items()
-    }
+    def revision(table: DataFrame) -> Column:
+        return F.coalesce(F.col("revision").cast("int"), F.lit(0)) if "revision" in table.columns else F.lit(0)
+
+    return {fleet: table.withColumn("revision", revision(table)) for fleet, table in raw.items()}
 
 
 def offered_files(raw: Mapping[Fleet, DataFrame]) -> list[MonthlyFile]:
-    """The editions of monthly files that raw tables hold, oldest first. Rows without a revision column are 0."""
-    editions = stack_raw(_with_revisions(raw)).groupBy(*FILE_KEY, "revision").count().collect()
-    if any(None in edition for edition in editions):
-        raise ValueError("every raw row needs a file_month, and a revision if there is such a column")
-    return [MonthlyFile(*edition) for edition in sorted(editions)]
+    """The editions of monthly files that raw tables hold, oldest first. Rows without a ``revision`` have 0."""
+    editions = stack_raw(_with_revisions(raw)).groupBy("file_month", "taxi_type", "revision").count().collect()
+    if any(edition.file_month is None for edition in editions):
+        raise ValueError("every raw row needs a file_month")
+    return [MonthlyFile(fleet, month, revision, rows) for month, fleet, revision, rows in sorted(editions)]
 
 
 def prepare_files(

@@ -32,7 +32,7 @@ def set_setting(spark) -> Iterator[Callable[[str, str], None]]:
         spark.conf.set(key, value)
 
     yield change
-    for key, value in earlier.items():
+    for key, value in reversed(earlier.items()):
         if value is None:
             spark.conf.unset(key)
         else:
