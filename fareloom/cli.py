@@ -2,234 +2,24 @@
 
 import logging
 from argparse import ArgumentParser, Namespace
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-
-from fareloom.layout import FLEETS, GREEN, YELLOW, Fleet
-from fareloom.models import anomalies, zone_clusters
-from fareloom.network import communities, fastest_paths, flow_rank
+from fareloom.commands import batch, models, quality, reports, streams, upkeep
 from fareloom.period import Period
-from fareloom.plans.analysis import run_analysis
-from fareloom.plans.chain import run_chain
-from fareloom.plans.cleanup import CleanupSettings, run_cleanup
-from fareloom.plans.monthly_folders import write_monthly_folders
-from fareloom.quality import plausibility
-from fareloom.quality.rejections import rejected_trips
-from fareloom.reports import demand, destinations, estimates, fleet_use, flows, revenue, travel_times
 from fareloom.session import build_session
-from fareloom.sources.folders import refuse_overlap, replace_folder
-from fareloom.sources.lookup_files import parse_lookup_lines, read_lookup, read_numbered_lines
-from fareloom.sources.trip_files import read_trip_files
-from fareloom.streaming.cleanup import start_cleanup
-from fareloom.streaming.daily_totals import start_daily_totals
-from fareloom.streaming.demand import start_busy_spells, start_sliding_demand
-from fareloom.streaming.feeds import stream_prepared_trips, stream_raw_trips
-from fareloom.streaming.first_sightings import start_deduplication, start_refund_matching
-from fareloom.streaming.sinks import StreamRun
-from fareloom.streaming.tips import start_tip_report
-from fareloom.upkeep.backfill import widen_period
-from fareloom.upkeep.loading import load_files
-from fareloom.upkeep.lookup_editions import LookupStore, relabel_store
-from fareloom.upkeep.route_report import RouteReport
-from fareloom.upkeep.trip_store import TripStore
-
-_REPORTS: dict[str, Callable[[DataFrame], DataFrame]] = {
-    "airfields": revenue.airfield_months,
-    "anomalies": anomalies.score_anomalies,
-    "bill-mismatches": plausibility.reconcile_bills,
-    "borough-flows": flows.borough_flows,
-    "cab-runs": fleet_use.fewest_runs,
-    "charges": revenue.charges_by_month,
-    "communities": communities.find_communities,
-    "direction-imbalance": flows.direction_imbalance,
-    "distance-bands": revenue.fares_by_distance,
-    "distinct-routes": estimates.distinct_routes,
-    "dominant-pairs": estimates.dominant_pairs,
-    "fare-percentiles": estimates.fare_percentiles,
-    "fastest-paths": fastest_paths.travel_time_matrix,
-    "fleet-shares": demand.fleet_shares,
-    "flow-rank": flow_rank.rank_locations,
-    "impossible-trips": plausibility.impossible_trips,
-    "net-flow": demand.hourly_net_flow,
-    "overpriced-trips": plausibility.overpriced_trips,
-    "peak-load": fleet_use.peak_load,
-    "pooling": fleet_use.pooling_potential,
-    "speeds": travel_times.hourly_speeds,
-    "subtotals": destinations.subtotal_report,
-    "top-destinations": flows.top_destinations,
-    "travel-times": travel_times.travel_time_quantiles,
-    "waits": fleet_use.waits_after_dropoff,
-    "weekly-profile": demand.weekly_profile,
-    "zone-clusters": zone_clusters.cluster_locations,
-}
-
-_PREPARED_STREAMS = {
-    "busy-spells": start_busy_spells,
-    "cleanup": start_cleanup,
-    "daily-totals": start_daily_totals,
-    "sliding-demand": start_sliding_demand,
-    "tips": start_tip_report,
-}
-
-_RAW_STREAMS = {"distinct-trips": start_deduplication, "refunds": start_refund_matching}
-
-_FLEETS_BY_NAME = {fleet.name: fleet for fleet in FLEETS}
-
-
-def _settings(args: Namespace) -> CleanupSettings:
-    return CleanupSettings(
-        args.yellow, args.green, args.lookup, args.period, args.keep_null_amounts, args.require_unique_ids
-    )
-
-
-def _raw_trips(spark: SparkSession, args: Namespace, output: str) -> dict[Fleet, DataFrame]:
-    given = {fleet: paths for fleet, paths in {YELLOW: args.yellow, GREEN: args.green}.items() if paths}
-    if not given:
-        raise ValueError("name the files of at least one fleet")
-    refuse_overlap(spark, [*args.yellow, *args.green, args.lookup], [output])
-    return {fleet: read_trip_files(spark, paths, fleet, month_from_name=True) for fleet, paths in given.items()}
-
-
-def _prepared_trips(spark: SparkSession, args: Namespace) -> DataFrame:
-    refuse_overlap(spark, [args.store or args.source], [args.output])
-    return TripStore(spark, args.store).read() if args.store else spark.read.parquet(args.source)
-
-
-def _edition(spark: SparkSession, args: Namespace) -> DataFrame:
-    return parse_lookup_lines(read_numbered_lines(spark, args.edition))
-
-
-def cleanup(spark: SparkSession, args: Namespace) -> None:
-    """Clean and combine both fleets' raw trips, add zone names and write the prepared trips."""
-    run_cleanup(spark, _settings(args), args.output)
-
-
-def analyse(spark: SparkSession, args: Namespace) -> None:
-    """Write the tip, fare and origin-destination reports from prepared trips."""
-    run_analysis(spark, args.source, args.tips, args.fares, args.pairs)
-
-
-def chain(spark: SparkSession, args: Namespace) -> None:
-    """Run cleanup and analysis, keeping whatever an earlier start has finished."""
-    run_chain(spark, _settings(args), args.output).show()
-
-
-def quarantine(spark: SparkSession, args: Namespace) -> None:
-    """Write the raw trips that the cleanup drops, each with its reason."""
-    rejected = rejected_trips(_raw_trips(spark, args, args.output), read_lookup(spark, args.lookup), args.period)
-    replace_folder(rejected, args.output)
-
-
-def load(spark: SparkSession, args: Namespace) -> None:
-    """Add new monthly files to a trip store, and replace the files that were reissued."""
-    raw = _raw_trips(spark, args, args.store)
-    load_files(TripStore(spark, args.store), raw, read_lookup(spark, args.lookup), args.period)
-
-
-def backfill(spark: SparkSession, args: Namespace) -> None:
-    """Widen a trip store to a longer period."""
-    raw = _raw_trips(spark, args, args.store)
-    widen_period(TripStore(spark, args.store), raw, read_lookup(spark, args.lookup), args.period)
-
-
-def relabel(spark: SparkSession, args: Namespace) -> None:
-    """Bring the zone names in a trip store up to a new edition of the lookup."""
-    relabel_store(TripStore(spark, args.store), _edition(spark, args))
-
-
-def merge_lookup(spark: SparkSession, args: Namespace) -> None:
-    """Merge a new edition into the stored lookup."""
-    refuse_overlap(spark, filter(None, [args.edition, args.lookup]), [args.output])
-    LookupStore(spark, args.output).upsert(_edition(spark, args), args.lookup and read_lookup(spark, args.lookup))
-
-
-def merge_routes(spark: SparkSession, args: Namespace) -> None:
-    """Merge one month's files into the stored origin-destination report."""
-    RouteReport(spark, args.output).merge(_prepared_trips(spark, args), args.file_month)
-
-
-def file_by_month(spark: SparkSession, args: Namespace) -> None:
-    """Copy prepared trips into one folder per fleet and pickup month."""
-    write_monthly_folders(_prepared_trips(spark, args), args.output)
-
-
-def report(spark: SparkSession, args: Namespace) -> None:
-    """Write one further report on prepared trips."""
-    replace_folder(_REPORTS[args.name](_prepared_trips(spark, args)), args.output)
-
-
-def stream(spark: SparkSession, args: Namespace) -> None:
-    """Prepare both fleets' trips as their files arrive, and keep an output current."""
-    refuse_overlap(spark, [args.yellow, args.green, args.lookup], [args.output, args.checkpoint])
-    folders = {YELLOW: args.yellow, GREEN: args.green}
-    trips = stream_prepared_trips(folders, read_lookup(spark, args.lookup), args.period)
-    _PREPARED_STREAMS[args.name](trips, args.output, StreamRun(args.checkpoint, args.interval)).awaitTermination()
-
-
-def stream_raw(spark: SparkSession, args: Namespace) -> None:
-    """Follow one fleet's raw files for new trips or for refunds."""
-    refuse_overlap(spark, [args.source], [args.output, args.checkpoint])
-    fleet = _FLEETS_BY_NAME[args.fleet]
-    raw = stream_raw_trips(spark, args.source, fleet)
-    _RAW_STREAMS[args.name](raw, fleet, args.output, StreamRun(args.checkpoint, args.interval)).awaitTermination()
-
-
-def _add_lookup_and_period(parser: ArgumentParser) -> None:
-    parser.add_argument("--lookup", required=True, help="the zone lookup's CSV file")
-    parser.add_argument("--first-day", required=True, metavar="YYYY-MM-DD")
-    parser.add_argument("--last-day", required=True, metavar="YYYY-MM-DD")
-
-
-def _add_raw_inputs(parser: ArgumentParser, both_fleets: bool) -> None:
-    for name in _FLEETS_BY_NAME:
-        parser.add_argument(f"--{name}", required=both_fleets, nargs="+", default=[], help="Parquet files or folders")
-    _add_lookup_and_period(parser)
-
-
-def _add_prepared_input(parser: ArgumentParser) -> None:
-    either = parser.add_mutually_exclusive_group(required=True)
-    either.add_argument("--source", help="a folder of prepared trips")
-    either.add_argument("--store", help="a trip store")
 
 
 def build_parser() -> ArgumentParser:
     parser = ArgumentParser(prog="fareloom", description="Clean, store and analyse taxi trip records with Spark.")
     parser.add_argument("--local-cores", type=int, help="run on this machine instead of a cluster")
     subcommands = parser.add_subparsers(required=True, metavar="JOB")
-
-    def add_job(job: Callable[[SparkSession, Namespace], None], *required: str) -> ArgumentParser:
-        options = subcommands.add_parser(job.__name__.replace("_", "-"), help=job.__doc__, description=job.__doc__)
-        options.set_defaults(job=job)
-        for name in required:
-            options.add_argument(f"--{name}", required=True)
-        return options
-
-    for options in (add_job(cleanup, "output"), add_job(chain, "output")):
-        _add_raw_inputs(options, both_fleets=True)
-        options.add_argument("--keep-null-amounts", action="store_true", help="drop negative amounts only")
-        options.add_argument("--require-unique-ids", action="store_true", help="fail if the lookup repeats an id")
-    add_job(analyse, "source", "tips", "fares", "pairs")
-    for options in (add_job(quarantine, "output"), add_job(load, "store"), add_job(backfill, "store")):
-        _add_raw_inputs(options, both_fleets=False)
-    add_job(relabel, "store", "edition")
-    add_job(merge_lookup, "edition", "output").add_argument("--lookup", help="the lookup to start from")
-    _add_prepared_input(add_job(merge_routes, "file-month", "output"))
-    _add_prepared_input(add_job(file_by_month, "output"))
-
-    options = add_job(report, "output")
-    options.add_argument("name", choices=_REPORTS)
-    _add_prepared_input(options)
-
-    on_prepared = add_job(stream, "yellow", "green", "output", "checkpoint")
-    on_prepared.add_argument("name", choices=_PREPARED_STREAMS)
-    _add_lookup_and_period(on_prepared)
-    on_raw = add_job(stream_raw, "source", "output", "checkpoint")
-    on_raw.add_argument("name", choices=_RAW_STREAMS)
-    on_raw.add_argument("--fleet", required=True, choices=_FLEETS_BY_NAME)
-    for options in (on_prepared, on_raw):
-        options.add_argument("--interval", help='keep running, with a batch every so often, such as "15 minutes"')
+    for group in (batch, quality, upkeep, reports, models, streams):
+        for command in group.COMMANDS:
+            job = command.job
+            options = subcommands.add_parser(job.__name__.replace("_", "-"), help=job.__doc__, description=job.__doc__)
+            options.set_defaults(job=job)
+            for add_to in command.options:
+                add_to(options)
     return parser
 
 

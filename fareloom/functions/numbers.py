@@ -4,7 +4,7 @@ import operator
 from collections.abc import Iterable
 from functools import reduce
 
-from pyspark.sql import Column, Window
+from pyspark.sql import Column, Window, WindowSpec
 from pyspark.sql import functions as F
 
 
@@ -27,6 +27,11 @@ def sum_or_zero(value: Column | str) -> Column:
     return F.coalesce(F.sum(value), F.lit(0))
 
 
+def sum_before(value: str, ordered: WindowSpec) -> Column:
+    """The sum over the rows that come before this one in a window; 0 for the first."""
+    return F.sum(value).over(ordered.rowsBetween(Window.unboundedPreceding, Window.currentRow)) - F.col(value)
+
+
 def share_within(value: str, *keys: str) -> Column:
     """Each row's part of its group's sum, null if that is 0. Meant for rows that are already aggregated."""
     return F.try_divide(value, F.sum(value).over(Window.partitionBy(*keys)))

@@ -60,6 +60,11 @@ class Fleet:
     fees_null_when_unused: tuple[str, ...] = ()
     own_columns: tuple[str, ...] = ()
 
+    @property
+    def trip_key(self) -> tuple[str, ...]:
+        """The raw columns that a trip shares with its refund or its correction."""
+        return ("VendorID", *self.time_columns, *ROUTE)
+
 
 YELLOW = Fleet(
     name="yellow",

@@ -92,7 +92,9 @@ class _Norm:
             f"{signal}_deviation": F.col(signal) - _weighted_sum(effects, self.circumstances)
             for signal, effects in zip(self.signals, self.effects.T)
         }
-        pulls = {f"{signal}_pull": _weighted_sum(row, list(deviations)) for signal, row in zip(self.signals, self.precision)}
+        pulls = {
+            f"{signal}_pull": _weighted_sum(row, list(deviations)) for signal, row in zip(self.signals, self.precision)
+        }
         squared_distance = add_up(F.col(deviation) * F.col(pull) for deviation, pull in zip(deviations, pulls))
         surprises = [
             F.struct(

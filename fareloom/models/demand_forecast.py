@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fareloom.functions.times import at_hour, day_of
-from fareloom.models.features import DAY_SLOTS, day_slot
+from fareloom.models.features import by_day_slot, day_slot
 from fareloom.operators.totals import count_trips
 from fareloom.period import Period
 from fareloom.plans.preparation import prepared_trips
@@ -69,9 +69,8 @@ def _shares_of_day(history: DataFrame) -> DataFrame:
         history.groupBy("PULocationID", day_slot("hour_start").alias("slot"))
         .agg(F.sum("num_trips").alias("observed"))
         .groupBy("PULocationID")
-        .agg(F.map_from_entries(F.collect_list(F.struct("slot", "observed"))).alias("by_slot"))
-        .withColumn("slot", F.explode(F.sequence(F.lit(0), F.lit(DAY_SLOTS - 1))))
-        .select("PULocationID", "slot", F.coalesce(F.try_element_at("by_slot", "slot"), F.lit(0)).alias("observed"))
+        .agg(by_day_slot("observed").alias("by_slot"))
+        .select("PULocationID", F.posexplode("by_slot").alias("slot", "observed"))
         .withColumn("city", F.sum(observed).over(Window.partitionBy("slot")))
         .select("PULocationID", "slot", F.try_divide(estimate, on_such_days).alias("share_of_day"))
     )

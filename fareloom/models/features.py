@@ -31,6 +31,13 @@ def day_slot(time: str) -> Column:
     return F.hour(time) + 24 * is_weekend(time).cast("int")
 
 
+def by_day_slot(count: str) -> Column:
+    """An aggregate over rows with different ``slot`` values: every slot's count, 0 where it has no row."""
+    known = F.map_from_entries(F.collect_list(F.struct("slot", count)))
+    slots = F.sequence(F.lit(0), F.lit(DAY_SLOTS - 1))
+    return F.transform(slots, lambda slot: F.coalesce(F.try_element_at(known, slot), F.lit(0)))
+
+
 @dataclass(frozen=True)
 class RouteLengths:
     """The usual length of each route and of any trip, as the mean logarithm of plausible distances."""
@@ -45,7 +52,11 @@ class RouteLengths:
             .groupBy(*ROUTE)
             .agg(F.count("*").alias("route_trips"), F.avg(log_miles()).alias("route_log_miles"))
         )
-        routes = materialize(routes, "route-lengths")
+        return cls.of(materialize(routes, "route-lengths"))
+
+    @classmethod
+    def of(cls, routes: DataFrame) -> RouteLengths:
+        """The lengths that a written ``by_route`` table describes."""
         overall = F.sum(F.col("route_trips") * F.col("route_log_miles")) / F.sum("route_trips")
         return cls(broadcast_if_small(routes), routes.agg(overall).first()[0] or 0.0)
 

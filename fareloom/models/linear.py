@@ -1,14 +1,14 @@
 """Linear models that MLlib fits and plain column expressions apply.
 
 A fitted model is a handful of numbers by name. Applying it needs no feature vectors, so it stays inside the
-generated code of the scan, and ``dataclasses.asdict`` makes it ready to store as JSON.
+generated code of the scan, and it can be stored as JSON.
 """
 
 from __future__ import annotations
 
 import json
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
@@ -42,6 +42,8 @@ class Term:
 
 @dataclass(frozen=True)
 class LinearModel:
+    """An intercept, plus a weight times each of some numeric columns, plus the effects of categories."""
+
     intercept: float
     weights: Mapping[str, float]
     terms: Sequence[Term]
@@ -89,6 +91,13 @@ class LinearModel:
         ]
         return cls(regression.intercept, weights, terms)
 
+    @classmethod
+    def from_note(cls, note: dict) -> LinearModel:
+        return cls(note["intercept"], note["weights"], [Term(**term) for term in note["terms"]])
+
+    def as_note(self) -> dict:
+        return asdict(self)
+
     def value(self) -> Column:
         numbers = (F.col(name) * weight for name, weight in self.weights.items())
         return add_up([F.lit(self.intercept), *numbers, *(term.value() for term in self.terms)])

@@ -18,6 +18,7 @@ from fareloom.layout import TRIP_IDENTITY
 from fareloom.models.features import FIRST_TEST_DAY, RouteLengths, day_slot, split_at
 from fareloom.models.linear import LinearModel
 from fareloom.plans.preparation import prepared_trips
+from fareloom.sources.folders import mark_finished, refuse_finished, require_finished, write_output
 from fareloom.sources.scratch import materialize
 
 _CATEGORIES = {
@@ -64,15 +65,36 @@ class QuoteModel:
         slopes = [("service_zones", "log_miles")]
         return cls(lengths, LinearModel.fit(materialize(cells, "quote-cells"), solver, _CATEGORIES, _NUMBERS, slopes))
 
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> QuoteModel:
+        log_quantity = LinearModel.from_note(require_finished(spark, folder)["log_quantity"])
+        return cls(RouteLengths.of(spark.read.parquet(folder)), log_quantity)
+
+    def save(self, spark: SparkSession, folder: str) -> None:
+        """Store the model. One that is already there is never replaced, since a job may be quoting with it."""
+        refuse_finished(spark, folder)
+        write_output(self.lengths.by_route, folder)
+        mark_finished(spark, folder, {"log_quantity": self.log_quantity.as_note()})
+
     def quote(self, trips: DataFrame, name: str) -> DataFrame:
         """Add the estimate as a column. It is finite and positive whatever the distance or route."""
         return _with_inputs(trips, self.lengths).select(*trips.columns, F.exp(self.log_quantity.value()).alias(name))
 
 
+def learn_fares(trips: DataFrame) -> QuoteModel:
+    """A model of the whole bill."""
+    return QuoteModel.learn(trips, F.col("total_amount"))
+
+
+def learn_durations(trips: DataFrame) -> QuoteModel:
+    """A model of the seconds that a ride takes, from the trips whose meter ran for a plausible time."""
+    return QuoteModel.learn(trips.where(has_plausible_duration()), duration_seconds())
+
+
 def predict_total_fare(spark: SparkSession, data_dir: str) -> DataFrame:
     """The trips of November and December 2022, with bills quoted by a model of the months before."""
     learning, later = split_at(prepared_trips(spark, data_dir), FIRST_TEST_DAY)
-    quoted = QuoteModel.learn(learning, F.col("total_amount")).quote(later, "predicted_amount")
+    quoted = learn_fares(learning).quote(later, "predicted_amount")
     return quoted.select(*TRIP_IDENTITY, "trip_distance", "total_amount", "predicted_amount")
 
 
@@ -80,5 +102,5 @@ def predict_trip_duration(spark: SparkSession, data_dir: str) -> DataFrame:
     """The plausibly timed trips of November and December 2022, with durations estimated from the months before."""
     rides = prepared_trips(spark, data_dir).where(has_plausible_duration())
     learning, later = split_at(rides.withColumn("duration_seconds", duration_seconds()), FIRST_TEST_DAY)
-    quoted = QuoteModel.learn(learning, F.col("duration_seconds")).quote(later, "predicted_seconds")
+    quoted = learn_durations(learning).quote(later, "predicted_seconds")
     return quoted.select(*TRIP_IDENTITY, "trip_distance", "duration_seconds", "predicted_seconds")

@@ -1,7 +1,7 @@
-"""The chance that a trip is tipped, from its fleet and its two locations.
+"""The chance that a trip is tipped, from its fleet, its two locations, the time of day and whether it cost anything.
 
-A logistic regression on counts of tipped and untipped trips per fleet and route. The counts say all that the trips
-would, so trips are read once however long the solver takes. A penalty of fixed weight draws locations with few
+A logistic regression on counts of tipped and untipped trips that agree in all of these. The counts say all that the
+trips would, so trips are read once however long the solver takes. A penalty of fixed weight draws locations with few
 trips towards their borough and service zone, and fades as trips accumulate.
 """
 
@@ -13,23 +13,28 @@ from pyspark.ml.classification import LogisticRegression
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fareloom.functions.numbers import sum_or_zero
+from fareloom.functions.numbers import sum_or_zero, whole_quotient
 from fareloom.functions.trips import is_tipped
 from fareloom.layout import TRIP_IDENTITY
 from fareloom.models.features import FIRST_TEST_DAY, split_at
 from fareloom.models.linear import LinearModel
 from fareloom.operators.totals import count_trips
 from fareloom.plans.preparation import prepared_trips
+from fareloom.sources.folders import mark_finished, refuse_finished, require_finished
 from fareloom.sources.scratch import materialize
 
 _CATEGORIES = {
     "fleet": ["taxi_type"],
+    "time_of_day": ["day_part"],
+    "price": ["is_free"],
     "origin": ["PULocationID"],
     "destination": ["DOLocationID"],
     "origin_area": ["pickup_borough", "pickup_service_zone"],
     "destination_area": ["dropoff_borough", "dropoff_service_zone"],
 }
 
+_HOURS_PER_DAY_PART = 3
+
 # How far an effect is expected to move the log-odds, before any trip is seen.
 _PRIOR_SPREAD = 0.3
 
@@ -38,6 +43,11 @@ def with_tip_flag(trips: DataFrame) -> DataFrame:
     return trips.withColumn("has_tipped", F.when(is_tipped(), 1).otherwise(0))
 
 
+def _with_inputs(trips: DataFrame) -> DataFrame:
+    day_part = whole_quotient(F.hour("pickup_datetime"), _HOURS_PER_DAY_PART)
+    return trips.withColumns({"day_part": day_part, "is_free": F.col("fare_amount") == 0})
+
+
 @dataclass(frozen=True)
 class TippingModel:
     """Estimates ``tip_probability``. Without any trip to learn from, every estimate is one half."""
@@ -47,7 +57,7 @@ class TippingModel:
     @classmethod
     def learn(cls, trips: DataFrame) -> TippingModel:
         known = [column for columns in _CATEGORIES.values() for column in columns]
-        cells = materialize(count_trips(with_tip_flag(trips), *known, "has_tipped"), "tipping-cells")
+        cells = materialize(count_trips(with_tip_flag(_with_inputs(trips)), *known, "has_tipped"), "tipping-cells")
         num_trips = cells.agg(sum_or_zero("num_trips")).first()[0]
         solver = LogisticRegression(
             labelCol="has_tipped",
@@ -59,8 +69,18 @@ class TippingModel:
         )
         return cls(LinearModel.fit(cells, solver, _CATEGORIES))
 
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> TippingModel:
+        return cls(LinearModel.from_note(require_finished(spark, folder)["log_odds"]))
+
+    def save(self, spark: SparkSession, folder: str) -> None:
+        """Store the model. One that is already there is never replaced, since a job may be estimating with it."""
+        refuse_finished(spark, folder)
+        mark_finished(spark, folder, {"log_odds": self.log_odds.as_note()})
+
     def estimate(self, trips: DataFrame) -> DataFrame:
-        return trips.withColumn("tip_probability", 1 / (1 + F.exp(-self.log_odds.value())))
+        chance = 1 / (1 + F.exp(-self.log_odds.value()))
+        return _with_inputs(trips).select(*trips.columns, chance.alias("tip_probability"))
 
 
 def predict_tipping(spark: SparkSession, data_dir: str) -> DataFrame:

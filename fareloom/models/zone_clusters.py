@@ -5,7 +5,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from fareloom.models.features import DAY_SLOTS, day_slot
+from fareloom.models.features import by_day_slot, day_slot
 from fareloom.operators.totals import count_trips
 from fareloom.plans.preparation import prepared_trips
 from fareloom.sources.scratch import materialize
@@ -16,15 +16,11 @@ _MAX_ITERATIONS = 1_000
 
 def demand_profiles(trips: DataFrame) -> DataFrame:
     """Each location's ``num_trips`` and ``profile``: its shares of pickups in 24 weekday and 24 weekend hours."""
-    slots = F.sequence(F.lit(0), F.lit(DAY_SLOTS - 1))
-    shares = F.transform(slots, lambda slot: F.coalesce(F.try_element_at("by_slot", slot), F.lit(0)) / F.col("num_trips"))
+    shares = F.transform("by_slot", lambda pickups: pickups / F.col("num_trips"))
     return (
         count_trips(trips, "PULocationID", day_slot("pickup_datetime").alias("slot"))
         .groupBy("PULocationID")
-        .agg(
-            F.map_from_entries(F.collect_list(F.struct("slot", "num_trips"))).alias("by_slot"),
-            F.sum("num_trips").alias("num_trips"),
-        )
+        .agg(by_day_slot("num_trips").alias("by_slot"), F.sum("num_trips").alias("num_trips"))
         .select("PULocationID", "num_trips", shares.alias("profile"))
     )
 

@@ -28,7 +28,10 @@ class _Network:
 
     def __init__(self, trips: DataFrame) -> None:
         routes = count_trips(trips.where(F.col(ROUTE[0]) != F.col(ROUTE[1])), *ROUTE)
-        both_ways = [F.struct(F.col(a).alias("location_id"), F.col(b).alias("neighbour")) for a, b in (ROUTE, ROUTE[::-1])]
+        both_ways = [
+            F.struct(F.col(near).alias("location_id"), F.col(far).alias("neighbour"))
+            for near, far in (ROUTE, ROUTE[::-1])
+        ]
         links = routes.select("num_trips", F.inline(F.array(*both_ways))).groupBy("location_id", "neighbour")
         self._links = materialize(links.agg(F.sum("num_trips").alias("weight")), "links")
         self._total = float(self._links.agg(sum_or_zero("weight")).first()[0])

@@ -52,9 +52,9 @@ def _moves(trips: DataFrame) -> DataFrame:
     Every location also gets a route to itself, if need be without trips, along which its row passes to the next step.
     """
     origin, destination = map(F.col, ROUTE)
-    no_trips = F.lit(0).cast("bigint")
-    routes = [(origin, destination, F.col("num_trips")), (origin, origin, no_trips), (destination, destination, no_trips)]
-    rows = [F.struct(start.alias("from_id"), end.alias("to_id"), size.alias("num_trips")) for start, end, size in routes]
+    ridden, unridden = F.col("num_trips"), F.lit(0).cast("bigint").alias("num_trips")
+    routes = [(origin, destination, ridden), (origin, origin, unridden), (destination, destination, unridden)]
+    rows = [F.struct(start.alias("from_id"), end.alias("to_id"), num_trips) for start, end, num_trips in routes]
     return (
         count_trips(trips, *ROUTE)
         .select(F.inline(F.array(*rows)))

@@ -80,3 +80,8 @@ def combine_fleets(tables: Iterable[DataFrame]) -> DataFrame:
 def stack_raw(raw: Mapping[Fleet, DataFrame]) -> DataFrame:
     """Every raw row of the given fleets in the common layout, unchecked."""
     return combine_fleets(to_common_layout(table, fleet) for fleet, table in raw.items())
+
+
+def picked_up_in(raw: Mapping[Fleet, DataFrame], period: Period) -> DataFrame:
+    """The rows of :func:`stack_raw` whose pickup falls on one of the period's days. Nothing else is checked."""
+    return stack_raw(raw).where(period.has_day_of("pickup_datetime"))

@@ -2,7 +2,7 @@
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import AtomicType, BinaryType, StringType, StructField
+from pyspark.sql.types import AtomicType, BinaryType, DataType, StringType, StructType
 
 from fareloom.functions.numbers import add_up, sum_or_zero
 
@@ -13,12 +13,14 @@ _FIELD_BYTES = 8
 _ROW_OVERHEAD_BYTES = 32
 
 
-def _field_bytes(field: StructField) -> Column:
-    if isinstance(field.dataType, (StringType, BinaryType)):
-        return F.coalesce(F.octet_length(field.name), F.lit(0)).cast("bigint") + _FIELD_BYTES
-    if isinstance(field.dataType, AtomicType):
+def _bytes_of(value: Column, data_type: DataType) -> Column:
+    if isinstance(data_type, (StringType, BinaryType)):
+        return F.coalesce(F.octet_length(value), F.lit(0)).cast("bigint") + _FIELD_BYTES
+    if isinstance(data_type, AtomicType):
         return F.lit(_FIELD_BYTES)
-    raise TypeError(f"cannot measure the nested column {field.name}")
+    if isinstance(data_type, StructType):
+        return add_up(_bytes_of(value[field.name], field.dataType) for field in data_type) + _ROW_OVERHEAD_BYTES
+    raise TypeError(f"cannot measure a column of type {data_type.simpleString()}")
 
 
 def fits_broadcast(table: DataFrame) -> bool:
@@ -27,7 +29,7 @@ def fits_broadcast(table: DataFrame) -> bool:
     This runs the table's plan, so materialize one that is costly to compute first.
     """
     limit = int(table.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT)))
-    row_bytes = add_up(map(_field_bytes, table.schema)) + _ROW_OVERHEAD_BYTES
+    row_bytes = add_up(_bytes_of(F.col(field.name), field.dataType) for field in table.schema) + _ROW_OVERHEAD_BYTES
     return table.agg(sum_or_zero(row_bytes)).first()[0] <= limit
 
 

@@ -7,41 +7,43 @@ two counters, ``used`` cabs and ``offered`` cabs (the used ones and those still
     used'    = min(used + departures now, offered')
 
 Each new counter is the least of the old ones plus a constant. Such steps are 2x2 matrices in the (min, +) algebra,
-and their product is associative. Minutes are therefore multiplied out in parallel and only their products are put
-in a row: the count is exact, no candidate pairs are formed, and no task walks through a whole key.
+and their product is associative. Short runs of steps are therefore multiplied out in parallel, then the runs of a
+slot of time, then the slots: the count is exact, no candidate pairs are formed, and no task walks through a whole key.
 """
 
 from collections.abc import Sequence
 from itertools import product
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from fareloom.functions.times import MINUTE, slot_start
+from fareloom.functions.numbers import whole_quotient
 from fareloom.operators.timeline import sum_nearby
 
 _COUNTERS = ("used", "offered")
 _UNBOUNDED = 2**60
+_STEPS_PER_RUN = 4_096
 
 
 def count_handovers(events: DataFrame, keys: Sequence[str], patience_seconds: int) -> DataFrame:
     """Each key's ``arrivals``, and the most ``handovers`` to departures that come 0 to ``patience_seconds`` later.
 
-    ``events`` has an ``instant`` and says whether it ``is_arrival``. A key should span days rather than years,
-    since one row for each of its minutes is gathered in the last step.
+    ``events`` has an ``instant`` and says whether it ``is_arrival``.
     """
     instants = events.groupBy(*keys, "instant").agg(
         F.count_if("is_arrival").alias("arrivals"), F.count_if(~F.col("is_arrival")).alias("departures")
     )
     recent, arrivals = F.col("nearby"), F.col("arrivals")
     step = _matrix(F.least(recent, "departures"), recent, arrivals, arrivals)
-    minutes = (
+    place_in_slot = F.row_number().over(Window.partitionBy(*keys, "slot").orderBy("instant"))
+    whole = (
         sum_nearby(instants, keys, "arrivals", seconds_before=patience_seconds, seconds_after=0)
         .where(recent > 0)
-        .groupBy(*keys, "slot", slot_start(F.col("instant"), MINUTE).alias("minute"))
-        .agg(F.min("instant").alias("instant"), F.sum("arrivals").alias("arrivals"), _in_sequence(step).alias("step"))
+        .withColumns({"step": step, "run": whole_quotient(place_in_slot, _STEPS_PER_RUN)})
+        .transform(_multiply_out, [*keys, "slot", "run"])
+        .transform(_multiply_out, [*keys, "slot"])
+        .transform(_multiply_out, keys)
     )
-    whole = minutes.groupBy(*keys).agg(F.sum("arrivals").alias("arrivals"), _in_sequence(F.col("step")).alias("step"))
     # Both counters start at 0.
     return whole.select(*keys, "arrivals", F.least("step.used_to_used", "step.offered_to_used").alias("handovers"))
 
@@ -60,8 +62,12 @@ def _then(first: Column, second: Column) -> Column:
     )
 
 
-def _in_sequence(step: Column) -> Column:
-    """An aggregate: the one step that equals a group's steps taken in order of ``instant``."""
-    timed_steps = F.sort_array(F.collect_list(F.struct("instant", step.alias("step"))))
+def _multiply_out(steps: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Replace each group's steps by the one that equals them all, taken in order of ``instant``."""
+    timed_steps = F.sort_array(F.collect_list(F.struct("instant", "step")))
     no_change = _matrix(F.lit(0), F.lit(_UNBOUNDED), F.lit(_UNBOUNDED), F.lit(0))
-    return F.aggregate(timed_steps, no_change, lambda so_far, timed: _then(so_far, timed["step"]))
+    return steps.groupBy(*keys).agg(
+        F.min("instant").alias("instant"),
+        F.sum("arrivals").alias("arrivals"),
+        F.aggregate(timed_steps, no_change, lambda so_far, timed: _then(so_far, timed["step"])).alias("step"),
+    )

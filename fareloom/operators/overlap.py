@@ -7,9 +7,10 @@ minutes and minutes into days, so no task sorts more than a minute of one key's
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from fareloom.functions.numbers import sum_before
 from fareloom.functions.times import DAY, MICROS_PER_SECOND, MINUTE, from_instant, slot_start, to_instant
 
 
@@ -41,16 +42,12 @@ def _highest_and_earliest() -> list[Column]:
     return [earliest_highest["peak"].alias("peak"), (-earliest_highest["earliness"]).alias("peak_at")]
 
 
-def _level_before(in_order: WindowSpec) -> Column:
-    return F.sum("net").over(in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)) - F.col("net")
-
-
 def _fold(stretches: DataFrame, keys: Sequence[str], slot_seconds: int) -> DataFrame:
     """Merge the stretches of each slot into one. ``instant`` is a stretch's first change."""
     in_slot = Window.partitionBy(*keys, "slot").orderBy("instant")
     return (
         stretches.withColumn("slot", slot_start(F.col("instant"), slot_seconds))
-        .withColumn("peak", _level_before(in_slot) + F.col("peak"))
+        .withColumn("peak", sum_before("net", in_slot) + F.col("peak"))
         .groupBy(*keys, "slot")
         .agg(F.min("instant").alias("instant"), F.sum("net").alias("net"), *_highest_and_earliest())
     )
@@ -65,7 +62,7 @@ def _with_midnights(days: DataFrame, keys: Sequence[str]) -> DataFrame:
     moments = F.concat(F.array("peak_at"), F.coalesce(quiet_midnights, F.array()))
     level = opening + F.when(F.col("moment") == F.col("peak_at"), F.col("peak")).otherwise(F.col("net"))
     return (
-        days.withColumns({"opening": _level_before(in_order), "next_change": F.lead("instant").over(in_order)})
+        days.withColumns({"opening": sum_before("net", in_order), "next_change": F.lead("instant").over(in_order)})
         .withColumn("moment", F.explode(moments))
         .select(*keys, level.alias("peak"), F.col("moment").alias("peak_at"))
     )

@@ -6,29 +6,30 @@ window over the buckets' sizes tells where each bucket starts, and rows are only
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from fareloom.functions.numbers import sum_before
 
-def _copies_before(ordered: WindowSpec) -> Column:
-    return F.sum("copies").over(ordered.rowsBetween(Window.unboundedPreceding, Window.currentRow)) - F.col("copies")
 
-
-def line_up(counted: DataFrame, keys: Sequence[str], order: Sequence[str], bucket: Column, wanted: Column) -> DataFrame:
+def line_up(
+    counted: DataFrame, keys: Sequence[str], order: Sequence[str], bucket: Column, wanted: Column | None = None
+) -> DataFrame:
     """Add ``rows_before`` and ``group_size`` to distinct rows that each stand for ``copies`` equal ones.
 
     ``bucket`` must never fall as the ``order`` columns rise. ``wanted`` is a condition on ``rows_before``,
     ``copies`` and ``group_size`` that says whether a stretch of positions is of interest. It is put first to
     whole buckets, so that the others are never sorted, and then to the rows.
     """
-    group = Window.partitionBy(*keys)
+    wanted = F.lit(True) if wanted is None else wanted
+    group, in_bucket = Window.partitionBy(*keys), Window.partitionBy("_cell").orderBy(*order)
     bucketed = counted.withColumn("_bucket", bucket)
     # Joining on a struct lets null keys match, and the window below can reuse the join's partitioning.
     cell = F.struct(*keys, "_bucket").alias("_cell")
     bucket_starts = (
         bucketed.groupBy(*keys, "_bucket")
         .agg(F.sum("copies").alias("copies"))
-        .withColumn("rows_before", _copies_before(group.orderBy("_bucket")))
+        .withColumn("rows_before", sum_before("copies", group.orderBy("_bucket")))
         .withColumn("group_size", F.sum("copies").over(group))
         .where(wanted)
         .select(cell, F.col("rows_before").alias("_bucket_start"), "group_size")
@@ -36,7 +37,7 @@ def line_up(counted: DataFrame, keys: Sequence[str], order: Sequence[str], bucke
     return (
         bucketed.select(cell, *counted.columns)
         .join(bucket_starts, "_cell")
-        .withColumn("rows_before", F.col("_bucket_start") + _copies_before(Window.partitionBy("_cell").orderBy(*order)))
+        .withColumn("rows_before", F.col("_bucket_start") + sum_before("copies", in_bucket))
         .where(wanted)
         .drop("_cell", "_bucket_start")
     )

@@ -25,7 +25,9 @@ def _magnitude_bucket(value: Column) -> Column:
     return F.floor(finite * _BUCKETS_PER_LOG_UNIT)
 
 
-def values_at_positions(rows: DataFrame, keys: Sequence[str], value: Column, positions: Mapping[str, Column]) -> DataFrame:
+def values_at_positions(
+    rows: DataFrame, keys: Sequence[str], value: Column, positions: Mapping[str, Column]
+) -> DataFrame:
     """Each group's ``group_size`` and its values at the named positions in rising order.
 
     A position counts from 1 and is an expression of ``group_size``.

@@ -1,57 +1,116 @@
-"""Samples of an exact size that depend on the rows' values and a seed, never on order or partitioning."""
+"""Samples of an exact size that depend on the rows' values and a seed, never on order or partitioning.
+
+A stratum's n rows are thought of as lined up by a hash of their values. Taking k evenly spaced marks from a random
+start gives every row the chance k / n, and draws a row with many copies in proportion to them. But finding the rows
+at those marks would mean sorting the whole table.
+
+So the line is cut into lanes, and a lane's marks are pushed together into a short stretch at a random place in the
+lane. Every row keeps its chance. One pass counts rows per hash bucket, which tells where the stretches lie, and a
+second shuffles only the few percent of rows that lie there. Copies of a row stand side by side and would be drawn
+together, so marks stay farther apart the more unevenly a lane's buckets are filled.
+"""
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from fareloom.functions.numbers import whole_quotient
+from fareloom.functions.numbers import sum_before, whole_quotient
 from fareloom.operators.joins import broadcast_if_small
 from fareloom.operators.positions import line_up
 from fareloom.sources.scratch import materialize
 
-# Two hashes, since 64 bits alone would collide among billions of rows.
-_FINGERPRINT = ("_hash_1", "_hash_2")
-_BUCKET_BITS = 14
+_LANES = 32
+_BUCKETS_PER_LANE = 128
+# A shuffled bucket is sorted in 2**12 separate pieces.
+_PIECE_BITS = 12
 _COPIES_PER_CHUNK = 10_000
 
 
-def sample_strata(rows: DataFrame, strata: Sequence[str], one_in: int, seed: int = 0) -> DataFrame:
+def sample_strata(
+    rows: DataFrame, strata: Sequence[str], one_in: int, seed: int = 0, scatter_by: Sequence[str] = ()
+) -> DataFrame:
     """Draw exactly k = ceil(n / one_in) of each stratum's n rows, and add their ``sample_weight`` n / k.
 
-    A stratum's rows are lined up by a hash of their values, and k evenly spaced positions are taken from a random
-    start. Every row has the chance k / n, and a row with many copies is drawn in proportion to them. The draw
-    itself shuffles hashes only; the drawn rows are fetched in a second pass.
+    ``scatter_by`` may name a few columns that tell most rows apart, which spares the first pass the others.
     """
     if one_in < 1:
         raise ValueError("one_in must be at least 1")
-    hashed = rows.withColumns({name: _row_hash(rows.columns, f"{seed}{name}") for name in _FINGERPRINT})
-    counted = hashed.groupBy(*strata, *_FINGERPRINT).agg(F.count("*").alias("copies"))
-
-    size = F.col("group_size")
-    quota = whole_quotient(size + one_in - 1, one_in)
-    start = F.pmod(_row_hash(strata, str(seed)), size)
+    bucket = F.pmod(_hash_of(scatter_by or rows.columns, f"{seed} bucket"), F.lit(_LANES * _BUCKETS_PER_LANE))
+    bucketed = rows.withColumn("_bucket", bucket)
+    buckets = bucketed.groupBy(*strata, "_bucket").agg(F.count("*").alias("copies"))
 
-    def drawn_among_first(positions: Column) -> Column:
-        return whole_quotient(positions.cast("decimal(19,0)") * quota.cast("decimal(18,0)") + start, size)
-
-    draws = drawn_among_first(F.col("rows_before") + F.col("copies")) - drawn_among_first(F.col("rows_before"))
-    bucket = F.shiftright(_FINGERPRINT[0], 64 - _BUCKET_BITS)
-    drawn = line_up(counted, strata, _FINGERPRINT, bucket, wanted=draws > 0).select(
-        *_FINGERPRINT, (size / quota).alias("sample_weight"), draws.alias("_draws")
+    # Joining on a struct lets null strata match.
+    cell = F.struct(*strata, "_bucket").alias("_marked_bucket")
+    marked = _with_marks(buckets, strata, one_in, seed).where(_draws(F.lit(0)) > 0).select(cell, "_marks")
+    marked = broadcast_if_small(materialize(marked, "sample-marks"))
+    candidates = (
+        bucketed.select(cell, *rows.columns)
+        .join(marked, "_marked_bucket", "left_semi")
+        .groupBy("_marked_bucket", *rows.columns)
+        .agg(F.count("*").alias("copies"))
+        .withColumn("_order", _hash_of(rows.columns, f"{seed} order"))
+    )
+    piece = F.shiftright("_order", 64 - _PIECE_BITS)
+    drawn = (
+        line_up(candidates, ["_marked_bucket"], ["_order", *rows.columns], piece)
+        .join(marked, "_marked_bucket")
+        .withColumn("sample_weight", F.col("_marks.size") / F.col("_marks.quota"))
+        .select(*rows.columns, "sample_weight", _draws(F.col("rows_before")).alias("_draws"))
     )
-    fetched = hashed.join(broadcast_if_small(materialize(drawn, "drawn")), list(_FINGERPRINT))
-    return _repeat(fetched.drop(*_FINGERPRINT).distinct(), "_draws")
+    return _repeat(drawn, "_draws")
 
 
-def _row_hash(columns: Sequence[str], salt: str) -> Column:
+def _hash_of(columns: Sequence[str], salt: str) -> Column:
     # xxhash64 skips nulls, so the places of the nulls are hashed too.
     return F.xxhash64(F.lit(salt), *columns, *map(F.isnull, columns))
 
 
+def _with_marks(buckets: DataFrame, strata: Sequence[str], one_in: int, seed: int) -> DataFrame:
+    """Add ``_marks``, which holds all that :func:`_draws` must know of a bucket, its lane and its stratum."""
+    stratum, lane = Window.partitionBy(*strata), Window.partitionBy(*strata, "_lane")
+    size, lane_size = F.sum("copies").over(stratum), F.sum("copies").over(lane)
+    quota = whole_quotient(size + one_in - 1, one_in)
+    # Variance over mean of the bucket sizes: about 1 if all rows differ, and about c if each has c copies.
+    clumping = F.sum(F.pow("copies", 2)).over(lane) / lane_size - lane_size / _BUCKETS_PER_LANE
+    squeeze = F.greatest(F.floor(whole_quotient(size, quota) / F.greatest(2 * clumping, F.lit(1))), F.lit(1))
+    turn = F.when(squeeze > 1, F.pmod(_hash_of([*strata, "_lane"], f"{seed} turn"), lane_size)).otherwise(0)
+    before_in_lane = sum_before("copies", lane.orderBy("_bucket"))
+    marks = {
+        "size": size,
+        "quota": quota,
+        "start": F.pmod(_hash_of(strata, f"{seed} start"), size),
+        "rows_before_lane": sum_before("copies", stratum.orderBy("_bucket")) - before_in_lane,
+        "lane_size": lane_size,
+        "squeeze": squeeze,
+        "bucket_offset": before_in_lane + turn,
+    }
+    in_lanes = buckets.withColumn("_lane", whole_quotient(F.col("_bucket"), _BUCKETS_PER_LANE))
+    return in_lanes.withColumn("_marks", F.struct(*(value.alias(name) for name, value in marks.items())))
+
+
+def _draws(rows_before: Column) -> Column:
+    """How many marks fall on the ``copies`` rows that follow ``rows_before`` others in their bucket."""
+    marks = F.col("_marks")
+
+    def spaced_marks_before(place_in_lane: Column) -> Column:
+        place = (marks.rows_before_lane + place_in_lane).cast("decimal(19,0)")
+        return whole_quotient(place * marks.quota.cast("decimal(18,0)") + marks.start, marks.size)
+
+    def marks_before(offset: Column) -> Column:
+        # A lane is a ring, so a stretch that starts near its end goes on at its beginning.
+        per_lap = spaced_marks_before(marks.lane_size) - spaced_marks_before(F.lit(0))
+        spread_out = F.least(offset % marks.lane_size * marks.squeeze, marks.lane_size)
+        return whole_quotient(offset, marks.lane_size) * per_lap + spaced_marks_before(spread_out)
+
+    first = marks.bucket_offset + rows_before
+    return marks_before(first + F.col("copies")) - marks_before(first)
+
+
 def _repeat(rows: DataFrame, times: str) -> DataFrame:
     """Repeat each row as often as a column says, spreading a large number of copies over many tasks."""
-    chunks = rows.withColumn("_done", F.explode(F.sequence(F.lit(0), F.col(times) - 1, F.lit(_COPIES_PER_CHUNK))))
+    chunk_starts = F.when(F.col(times) > 0, F.sequence(F.lit(0), F.col(times) - 1, F.lit(_COPIES_PER_CHUNK)))
+    chunks = rows.withColumn("_done", F.explode(chunk_starts))
     in_chunk = F.least(F.col(times) - F.col("_done"), F.lit(_COPIES_PER_CHUNK))
     copies = chunks.hint("rebalance").withColumn("_copy", F.explode(F.sequence(F.lit(1), in_chunk)))
     return copies.drop(times, "_done", "_copy")

@@ -16,7 +16,9 @@ from fareloom.functions.times import MICROS_PER_SECOND, seconds_between, slot_st
 _SLOT_TO_MARGIN = 8
 
 
-def sum_nearby(events: DataFrame, keys: Sequence[str], value: str, seconds_before: int, seconds_after: int) -> DataFrame:
+def sum_nearby(
+    events: DataFrame, keys: Sequence[str], value: str, seconds_before: int, seconds_after: int
+) -> DataFrame:
     """Add ``nearby``: the key's sum of ``value`` over a stretch of time around each row, bounds and row included.
 
     ``events`` has one row per key and ``instant``. The result is partitioned by the keys and its ``slot`` column.
@@ -59,7 +61,10 @@ def wait_for_departure(events: DataFrame, keys: Sequence[str], max_wait_seconds:
     return (
         events.select(*keys, "is_arrival", "instant", F.inline(places))
         .groupBy(*keys, "slot", "place")
-        .agg(F.count_if("is_arrival").alias("arrivals"), F.min(F.when(~F.col("is_arrival"), instant)).alias("departure"))
+        .agg(
+            F.count_if("is_arrival").alias("arrivals"),
+            F.min(F.when(~F.col("is_arrival"), instant)).alias("departure"),
+        )
         .withColumn("wait", wait)
         .where(F.col("arrivals") > 0)
         .select(
@@ -77,8 +82,8 @@ def slot_spans(rows: DataFrame, keys: Sequence[str], time: str, slot_seconds: in
     No two times in a slot lie ``slot_seconds`` apart, so every longer gap survives as a gap between spans.
     """
     slot = slot_start(to_instant(time), slot_seconds).alias("slot")
-    timed = rows.where(F.col(time).isNotNull())
-    return timed.groupBy(*keys, slot).agg(F.min(time).alias("first"), F.max(time).alias("last"), *aggregates).drop("slot")
+    slots = rows.where(F.col(time).isNotNull()).groupBy(*keys, slot)
+    return slots.agg(F.min(time).alias("first"), F.max(time).alias("last"), *aggregates).drop("slot")
 
 
 def with_gap_before(spans: DataFrame, keys: Sequence[str]) -> DataFrame:

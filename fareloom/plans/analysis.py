@@ -22,7 +22,7 @@ from fareloom.reports.destinations import (
     tip_report,
 )
 from fareloom.sources.folders import join_path, refuse_overlap, replace_folder
-from fareloom.sources.scratch import scratch_folder
+from fareloom.sources.scratch import cached, scratch_folder
 
 logger = logging.getLogger(__name__)
 
@@ -44,8 +44,7 @@ def analyse(trips: DataFrame) -> Iterator[Analysis]:
     The scan yields totals per pickup zone and destination, of which there are at most as many as pairs of
     zones. They stay cached until the block ends.
     """
-    totals = trip_totals(trips, ["pickup_zone", *DESTINATION]).persist()
-    try:
+    with cached(trip_totals(trips, ["pickup_zone", *DESTINATION])) as totals:
         input_rows = totals.agg(sum_or_zero("num_trips")).first()[0]
         logger.info("analysing %d prepared trips", input_rows)
         by_destination = regroup_totals(totals, DESTINATION)
@@ -55,8 +54,6 @@ def analyse(trips: DataFrame) -> Iterator[Analysis]:
             "pairs": pair_report(regroup_totals(totals, ZONE_PAIR)),
         }
         yield Analysis(input_rows, reports)
-    finally:
-        totals.unpersist()
 
 
 def run_analysis(spark: SparkSession, source_path: str, tips_path: str, fares_path: str, pairs_path: str) -> Analysis:

@@ -9,14 +9,26 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StringType
 
 from fareloom.functions.numbers import sum_or_zero
+from fareloom.layout import schema_of
 from fareloom.plans.analysis import REPORT_NAMES, analyse
 from fareloom.plans.cleanup import CleanupSettings, run_cleanup
-from fareloom.sources.folders import finished_note, join_path, mark_finished, refuse_overlap, replace_folder
+from fareloom.sources.folders import (
+    finished_note,
+    join_path,
+    mark_finished,
+    refuse_overlap,
+    replace_folder,
+    require_finished,
+)
+from fareloom.sources.literals import literal_rows
 
 logger = logging.getLogger(__name__)
 
+_ACCOUNT_SCHEMA = schema_of(dataset=StringType(), num_rows=LongType(), num_trips=LongType())
+
 
 def run_chain(spark: SparkSession, settings: CleanupSettings, output_root: str) -> DataFrame:
     """Bring ``prepared``, ``tips``, ``fares`` and ``pairs`` under ``output_root`` up to date.
@@ -28,8 +40,7 @@ def run_chain(spark: SparkSession, settings: CleanupSettings, output_root: str)
     row_counts = finished_note(spark, join_path(output_root, "prepared"))["row_counts"]
     sizes = {name: (rows, rows) for name, rows in row_counts.items()}
     sizes.update({name: finished_note(spark, join_path(output_root, name))["size"] for name in REPORT_NAMES})
-    accounts = [(name, *size) for name, size in sizes.items()]
-    return spark.createDataFrame(accounts, "dataset string, num_rows bigint, num_trips bigint")
+    return literal_rows(spark, [(name, *size) for name, size in sizes.items()], _ACCOUNT_SCHEMA)
 
 
 def finish_cleanup(spark: SparkSession, settings: CleanupSettings, output_root: str) -> None:
@@ -41,6 +52,7 @@ def finish_cleanup(spark: SparkSession, settings: CleanupSettings, output_root:
         "period": settings.period.as_text(),
         "keep_null_amounts": settings.keep_null_amounts,
         "require_unique_ids": settings.require_unique_ids,
+        "keep_columns": list(settings.keep_columns),
     }
     if not _is_current(spark, folder, made_from):
         row_counts = run_cleanup(spark, settings, folder).row_counts
@@ -50,10 +62,7 @@ def finish_cleanup(spark: SparkSession, settings: CleanupSettings, output_root:
 def finish_reports(spark: SparkSession, output_root: str) -> None:
     """Write the reports that are missing, half written or older than the prepared trips."""
     source = join_path(output_root, "prepared")
-    source_note = finished_note(spark, source)
-    if source_note is None:
-        raise RuntimeError(f"the cleanup has not finished writing {source}")
-    made_from = {"run": source_note["run"]}
+    made_from = {"run": require_finished(spark, source)["run"]}
     folders = {name: join_path(output_root, name) for name in REPORT_NAMES}
     pending = {name: folder for name, folder in folders.items() if not _is_current(spark, folder, made_from)}
     if not pending:

@@ -22,7 +22,10 @@ logger = logging.getLogger(__name__)
 
 @dataclass(frozen=True)
 class CleanupSettings:
-    """What the cleanup reads and which trips it keeps. A fleet may have several paths, such as one per year."""
+    """What the cleanup reads and what it keeps. A fleet may have several paths, such as one per year.
+
+    ``keep_columns`` names meter bookkeeping that is otherwise dropped, such as ``payment_type``.
+    """
 
     yellow_paths: str | Sequence[str]
     green_paths: str | Sequence[str]
@@ -30,6 +33,7 @@ class CleanupSettings:
     period: Period
     keep_null_amounts: bool = False
     require_unique_ids: bool = False
+    keep_columns: Sequence[str] = ()
 
     def fleet_paths(self) -> dict[Fleet, list[str]]:
         given = {YELLOW: self.yellow_paths, GREEN: self.green_paths}
@@ -58,7 +62,7 @@ def run_cleanup(spark: SparkSession, settings: CleanupSettings, output_path: str
     lookup = read_lookup(spark, settings.lookup_path)
     if settings.require_unique_ids:
         refuse_repeated_ids(lookup)
-    prepared = prepare_trips(raw, lookup, settings.period, settings.keep_null_amounts)
+    prepared = prepare_trips(raw, lookup, settings.period, settings.keep_null_amounts, settings.keep_columns)
 
     row_counts = {f"raw_{fleet.name}": table.count() for fleet, table in raw.items()}
     counter = Observation()

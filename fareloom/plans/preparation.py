@@ -7,8 +7,9 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fareloom.layout import GREEN, YELLOW, Fleet
+from fareloom.layout import GREEN, ROUTE, YELLOW, Fleet
 from fareloom.operators.cleaning import combine_fleets, keep_non_negative, keep_within, to_common_layout
+from fareloom.operators.totals import trip_totals
 from fareloom.operators.zones import attach_zones, zone_dimension
 from fareloom.period import Period
 from fareloom.sources.tables import THROUGH_MARCH_2023, YEAR_2022, read_fleets, read_table, yellow_paths_of_all_years
@@ -38,12 +39,27 @@ def prepare_trips(
     return attach_zones(normalize_trips(raw, period, keep_null_amounts, keep_columns), zone_dimension(lookup))
 
 
-def prepared_trips(
-    spark: SparkSession, data_dir: str, keep_null_amounts: bool = False, keep_columns: Sequence[str] = ()
+def prepare_route_totals(
+    raw: Mapping[Fleet, DataFrame], lookup: DataFrame, period: Period, keep_null_amounts: bool = False
 ) -> DataFrame:
+    """The totals of the prepared trips per route and zone names, to be regrouped by any of these.
+
+    Trips are added up by their two ids first, so the lookup is joined and names are hashed once per route.
+    """
+    routes = trip_totals(normalize_trips(raw, period, keep_null_amounts), ROUTE)
+    return attach_zones(routes, zone_dimension(lookup))
+
+
+def prepared_trips(spark: SparkSession, data_dir: str, keep_columns: Sequence[str] = ()) -> DataFrame:
     """Both fleets' prepared trips of 2022, straight from the raw tables."""
     lookup = read_table(spark, data_dir, "zone_lookup")
-    return prepare_trips(read_fleets(spark, data_dir), lookup, YEAR_2022, keep_null_amounts, keep_columns)
+    return prepare_trips(read_fleets(spark, data_dir), lookup, YEAR_2022, keep_columns=keep_columns)
+
+
+def prepared_route_totals(spark: SparkSession, data_dir: str, keep_null_amounts: bool = False) -> DataFrame:
+    """The totals of both fleets' prepared trips of 2022 per route, straight from the raw tables."""
+    lookup = read_table(spark, data_dir, "zone_lookup")
+    return prepare_route_totals(read_fleets(spark, data_dir), lookup, YEAR_2022, keep_null_amounts)
 
 
 def prepared_yellow_of_all_years(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,7 +10,7 @@ from fareloom.functions.logic import first_that_applies
 from fareloom.functions.numbers import parse_integer, share_within, sum_or_zero
 from fareloom.functions.times import HOUR, month_number
 from fareloom.layout import TRIP_ENDS, Fleet
-from fareloom.operators.cleaning import combine_fleets, stack_raw
+from fareloom.operators.cleaning import combine_fleets, picked_up_in, stack_raw
 from fareloom.operators.timeline import slot_spans, with_gap_before
 from fareloom.operators.totals import by_pickup_month
 from fareloom.operators.zones import each_trip_end
@@ -119,7 +119,7 @@ def late_trips_by_file(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def vendor_feed_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where a vendor reported no pickup of 2022 for over six hours, a sign of missing data."""
-    return feed_gaps(stack_raw(read_fleets(spark, data_dir)).where(YEAR_2022.has_day_of("pickup_datetime")))
+    return feed_gaps(picked_up_in(read_fleets(spark, data_dir), YEAR_2022))
 
 
 def zone_lookup_audit(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from fareloom.functions.logic import all_of, any_of, first_that_applies
 from fareloom.functions.numbers import add_up, sum_or_zero
+from fareloom.functions.trips import is_tipped
 from fareloom.layout import CHECKED_AMOUNTS, TRIP_TIMES, Fleet
 from fareloom.operators.cleaning import combine_fleets, is_non_negative, present_and_absent, stack_raw
 from fareloom.operators.zones import count_matches, each_trip_end, usable_rows
@@ -25,8 +26,8 @@ from fareloom.sources.scratch import scratch_folder
 from fareloom.sources.tables import YEAR_2022, read_fleets, read_table
 
 
-def rejected_trips(raw: Mapping[Fleet, DataFrame], lookup: DataFrame, period: Period) -> DataFrame:
-    """Every raw row that yields no prepared trip, in the common layout, with the first ``reason`` that applies."""
+def _with_reasons(raw: Mapping[Fleet, DataFrame], lookup: DataFrame, period: Period) -> DataFrame:
+    """Every raw row in the common layout, with the first ``reason`` to drop it, or null if there is none."""
     trips = stack_raw(raw)
     amounts, _ = present_and_absent(trips, CHECKED_AMOUNTS)
     reason = first_that_applies(
@@ -37,7 +38,32 @@ def rejected_trips(raw: Mapping[Fleet, DataFrame], lookup: DataFrame, period: Pe
         unknown_pickup=F.col("pickup_matches") == 0,
         unknown_dropoff=F.col("dropoff_matches") == 0,
     )
-    return count_matches(trips, lookup).select(*trips.columns, reason.alias("reason")).where(F.isnotnull("reason"))
+    return count_matches(trips, lookup).select(*trips.columns, reason.alias("reason"))
+
+
+def rejected_trips(raw: Mapping[Fleet, DataFrame], lookup: DataFrame, period: Period) -> DataFrame:
+    """Every raw row that yields no prepared trip, in the common layout, with the first ``reason`` that applies."""
+    return _with_reasons(raw, lookup, period).where(F.isnotnull("reason"))
+
+
+def losses_by_destination(raw: Mapping[Fleet, DataFrame], lookup: DataFrame, period: Period) -> DataFrame:
+    """Per dropoff location, the share of raw rows that the cleanup drops, and how those differ from the kept ones.
+
+    Where many rows are dropped and they were tipped or billed differently, the reports do not speak for all riders.
+    Bills are averaged where they are not negative, so that refunds do not hide the difference.
+    """
+    sides = {"kept": F.isnull("reason"), "dropped": F.isnotnull("reason")}
+    tipped, bill = F.when(is_tipped(), 1).otherwise(0), F.when(is_non_negative("total_amount"), F.col("total_amount"))
+    return (
+        _with_reasons(raw, lookup, period)
+        .groupBy("DOLocationID")
+        .agg(
+            *(F.count_if(belongs).alias(f"num_{side}") for side, belongs in sides.items()),
+            (F.count("reason") / F.count("*")).alias("share_dropped"),
+            *(F.avg(F.when(belongs, tipped)).alias(f"{side}_proportion_tipped") for side, belongs in sides.items()),
+            *(F.avg(F.when(belongs, bill)).alias(f"{side}_avg_fare") for side, belongs in sides.items()),
+        )
+    )
 
 
 def rows_by_stage(raw: Mapping[Fleet, DataFrame], lookup: DataFrame, period: Period) -> DataFrame:
@@ -123,6 +149,11 @@ def cleanup_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return rows_by_stage(read_fleets(spark, data_dir), read_table(spark, data_dir, "zone_lookup"), YEAR_2022)
 
 
+def cleanup_losses_by_destination(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where the cleanup of 2022 drops so many rows, or such different ones, that it could tilt the reports."""
+    return losses_by_destination(read_fleets(spark, data_dir), read_table(spark, data_dir, "zone_lookup"), YEAR_2022)
+
+
 def amount_violations_by_file(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which amount makes the cleanup drop rows from each monthly file of 2022."""
     return amount_violations(read_fleets(spark, data_dir))
@@ -147,6 +178,20 @@ END AS reason
 FROM ({RAW_TRIPS_SQL}) WHERE reason IS NOT NULL
 """
 
+LOSSES_BY_DESTINATION_SQL = f"""
+WITH dropped AS (SELECT * EXCLUDE (reason) FROM ({REJECTED_TRIPS_SQL})), judged AS (
+    SELECT *, false AS kept FROM dropped
+    UNION ALL SELECT *, true FROM (SELECT * FROM ({RAW_TRIPS_SQL}) EXCEPT ALL SELECT * FROM dropped)
+)
+SELECT DOLocationID, count(*) FILTER (kept) AS num_kept, count(*) FILTER (NOT kept) AS num_dropped,
+       avg((NOT kept)::INT) AS share_dropped,
+       avg(coalesce(tip_amount > 0, false)::INT) FILTER (kept) AS kept_proportion_tipped,
+       avg(coalesce(tip_amount > 0, false)::INT) FILTER (NOT kept) AS dropped_proportion_tipped,
+       avg(total_amount) FILTER (kept) AS kept_avg_fare,
+       avg(total_amount) FILTER (NOT kept AND total_amount >= 0) AS dropped_avg_fare
+FROM judged GROUP BY ALL
+"""
+
 ROWS_BY_STAGE_SQL = f"""
 WITH staged AS (
     SELECT taxi_type, 'raw' AS stage FROM ({RAW_TRIPS_SQL})

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from fareloom.functions.logic import any_of
 from fareloom.functions.numbers import add_up
 from fareloom.layout import ROUTE
-from fareloom.operators.cleaning import is_non_negative
+from fareloom.operators.cleaning import is_non_negative, present_and_absent
 from fareloom.operators.joins import broadcast_if_small
 from fareloom.sources.scratch import materialize
 from fareloom.sources.tables import read_table
@@ -35,8 +35,10 @@ def usual_surcharges(raw: DataFrame, surcharges: Sequence[str]) -> DataFrame:
 def fill_surcharges(raw: DataFrame, surcharges: Sequence[str] = ROUTE_SURCHARGES) -> DataFrame:
     """The rows that lack a surcharge, with their route's usual value in its place where there is one.
 
-    ``num_filled`` says how many values were filled in. ``total_amount`` is left as it was billed.
+    ``num_filled`` says how many values were filled in. ``total_amount`` is left as it was billed, and a surcharge
+    for which the fleet has no column is skipped.
     """
+    surcharges, _ = present_and_absent(raw, surcharges)
     usual = broadcast_if_small(materialize(usual_surcharges(raw, surcharges), "usual-surcharges"))
     num_filled = add_up((F.isnull(name) & F.isnotnull(f"usual_{name}")).cast("int") for name in surcharges)
     return (

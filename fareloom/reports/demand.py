@@ -27,10 +27,11 @@ def weekly_profile(trips: DataFrame) -> DataFrame:
 def fleet_shares(trips: DataFrame) -> DataFrame:
     """Both fleets' trips and mean bills side by side in every pickup zone."""
     of_fleet = {fleet.name: F.col("taxi_type") == fleet.name for fleet in FLEETS}
+    bill = F.col("total_amount")
     return trips.groupBy(*ORIGIN).agg(
         *(F.count_if(belongs).alias(f"num_{name}") for name, belongs in of_fleet.items()),
         (F.count_if(of_fleet["green"]) / F.count("*")).alias("green_share"),
-        *(F.avg(F.when(belongs, F.col("total_amount"))).alias(f"{name}_avg_fare") for name, belongs in of_fleet.items()),
+        *(F.avg(F.when(belongs, bill)).alias(f"{name}_avg_fare") for name, belongs in of_fleet.items()),
     )
 
 

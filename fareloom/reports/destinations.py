@@ -1,7 +1,7 @@
 """Tips and bills by where trips end, and the ranking of origin-destination pairs.
 
 Groups are formed by zone names, compared exactly, with null as a name of its own; ids that share their names
-fall together. The three main reports take totals, so that batch, merged and streamed totals end in the same code.
+fall together. The main reports take totals, so that batch, merged and streamed totals end in the same code.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,12 +9,13 @@ from pyspark.sql import functions as F
 
 from fareloom.functions.trips import is_tipped
 from fareloom.layout import DESTINATION, ZONE_PAIR
-from fareloom.operators.totals import mean_of, proportion_tipped, summed_totals, trip_totals
+from fareloom.operators.totals import mean_of, proportion_tipped, regroup_totals, summed_totals
 from fareloom.plans.preparation import (
     LENIENTLY_PREPARED_TRIPS_SQL,
     PREPARED_ACROSS_YEARS_SQL,
     PREPARED_TRIPS_SQL,
     PREPARED_WITH_PAYMENT_SQL,
+    prepared_route_totals,
     prepared_trips,
     prepared_yellow_of_all_years,
 )
@@ -30,6 +31,19 @@ def tip_report(destination_totals: DataFrame, more_trips_than: int = 10) -> Data
     )
 
 
+def tip_rate_ranges(destination_totals: DataFrame, deviations: float = 1.96) -> DataFrame:
+    """Every destination's share of tipped trips with its Wilson interval, by default of 95%, surest high share first.
+
+    In the tip report a destination with eleven trips can come first by luck. Here few trips mean a wide range.
+    """
+    trips, share, weight = F.col("num_trips"), F.col("proportion_tipped"), deviations**2
+    centre = (F.col("total_tippers") + weight / 2) / (trips + weight)
+    margin = deviations * F.sqrt(trips * share * (1 - share) + weight / 4) / (trips + weight)
+    bounds = {"lower_bound": F.greatest(centre - margin, F.lit(0)), "upper_bound": F.least(centre + margin, F.lit(1))}
+    shares = destination_totals.select(*DESTINATION, "num_trips", "total_tippers", proportion_tipped())
+    return shares.withColumns(bounds).orderBy(F.desc("lower_bound"), *DESTINATION)
+
+
 def fare_report(destination_totals: DataFrame) -> DataFrame:
     """Every destination's mean bill, highest first."""
     fares = destination_totals.select(*DESTINATION, mean_of("fare"), "num_trips")
@@ -42,13 +56,10 @@ def pair_report(pair_totals: DataFrame, *carried: str) -> DataFrame:
     return pairs.orderBy(F.desc("num_trips"), *ZONE_PAIR)
 
 
-def subtotal_report(trips: DataFrame) -> DataFrame:
-    """Fare and tip figures by zone (depth 3), borough (2), service zone (1) and for the whole city (0).
-
-    The zones' totals are rolled up, rather than four copies of every trip.
-    """
+def subtotal_report(destination_totals: DataFrame) -> DataFrame:
+    """Fare and tip figures by zone (depth 3), borough (2), service zone (1) and for the whole city (0)."""
     depth = (len(DESTINATION) - F.bit_count(F.grouping_id())).alias("depth")
-    levels = trip_totals(trips, DESTINATION).rollup(*DESTINATION).agg(depth, *summed_totals())
+    levels = destination_totals.rollup(*DESTINATION).agg(depth, *summed_totals())
     return levels.select("depth", *DESTINATION, "num_trips", mean_of("fare"), mean_of("tip"), proportion_tipped())
 
 
@@ -84,27 +95,32 @@ def compare_quarters(trips: DataFrame, quarter: int, earlier_year: int, later_ye
 
 def tips_by_dropoff_zone(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where riders tipped in 2022."""
-    return tip_report(trip_totals(prepared_trips(spark, data_dir), DESTINATION))
+    return tip_report(regroup_totals(prepared_route_totals(spark, data_dir), DESTINATION))
 
 
 def tips_keeping_null_amounts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The tip report of 2022 after a lenient cleanup, which keeps trips whose amounts are missing."""
-    return tip_report(trip_totals(prepared_trips(spark, data_dir, keep_null_amounts=True), DESTINATION))
+    return tip_report(regroup_totals(prepared_route_totals(spark, data_dir, keep_null_amounts=True), DESTINATION))
+
+
+def tip_rate_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each destination's tip rate of 2022 can be trusted."""
+    return tip_rate_ranges(regroup_totals(prepared_route_totals(spark, data_dir), DESTINATION))
 
 
 def average_fare_by_destination(spark: SparkSession, data_dir: str) -> DataFrame:
     """The destinations of 2022, ranked by their mean bill."""
-    return fare_report(trip_totals(prepared_trips(spark, data_dir), DESTINATION))
+    return fare_report(regroup_totals(prepared_route_totals(spark, data_dir), DESTINATION))
 
 
 def popular_origin_destination(spark: SparkSession, data_dir: str) -> DataFrame:
     """All origin-destination pairs of 2022, ranked by their trips."""
-    return pair_report(trip_totals(prepared_trips(spark, data_dir), ZONE_PAIR))
+    return pair_report(regroup_totals(prepared_route_totals(spark, data_dir), ZONE_PAIR))
 
 
 def destination_subtotals(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fare and tip figures of 2022 at every level from zone to city."""
-    return subtotal_report(prepared_trips(spark, data_dir))
+    return subtotal_report(prepared_route_totals(spark, data_dir))
 
 
 def tips_by_payment_type(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -128,6 +144,20 @@ TIP_REPORT_SQL = _TIPS_OF.format(trips=PREPARED_TRIPS_SQL)
 
 LENIENT_TIP_REPORT_SQL = _TIPS_OF.format(trips=LENIENTLY_PREPARED_TRIPS_SQL)
 
+TIP_RATE_RANGES_SQL = f"""
+SELECT * EXCLUDE (a, b, c), (b - sqrt(b * b - 4 * a * c)) / (2 * a) AS lower_bound,
+       (b + sqrt(b * b - 4 * a * c)) / (2 * a) AS upper_bound
+FROM (
+    SELECT *, 1 + 1.96 ** 2 / num_trips AS a, 2 * proportion_tipped + 1.96 ** 2 / num_trips AS b,
+           proportion_tipped ** 2 AS c
+    FROM (
+        SELECT dropoff_service_zone, dropoff_borough, dropoff_zone, count(*) AS num_trips,
+               count(*) FILTER (tip_amount > 0) AS total_tippers, avg((tip_amount > 0)::INT) AS proportion_tipped
+        FROM ({PREPARED_TRIPS_SQL}) GROUP BY ALL
+    )
+)
+"""
+
 FARE_REPORT_SQL = f"""
 SELECT dropoff_service_zone, dropoff_borough, dropoff_zone, avg(total_amount) AS avg_fare, count(*) AS num_trips
 FROM ({PREPARED_TRIPS_SQL}) GROUP BY ALL

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fareloom.functions.times import day_of
-from fareloom.layout import DESTINATION, ROUTE, ZONE_PAIR
+from fareloom.layout import DESTINATION, ROUTE, TRIP_TIMES, ZONE_PAIR
 from fareloom.operators.sampling import sample_strata
 from fareloom.operators.totals import by_pickup_month
 from fareloom.plans.preparation import PREPARED_TRIPS_SQL, prepared_trips
@@ -32,10 +32,11 @@ def distinct_routes(trips: DataFrame, sketch_bits: int = 14) -> DataFrame:
         F.count("*").alias("num_trips"), F.hll_sketch_agg(F.xxhash64(*ROUTE), sketch_bits).alias("routes")
     )
     periods = F.array(*(F.date_format("day", pattern) for pattern in _PERIOD_FORMATS))
+    num_routes = F.hll_sketch_estimate(F.hll_union_agg("routes"))
     return (
         days.withColumn("period_label", F.explode(periods))
         .groupBy("taxi_type", "period_label")
-        .agg(F.sum("num_trips").alias("num_trips"), F.hll_sketch_estimate(F.hll_union_agg("routes")).alias("num_routes"))
+        .agg(F.sum("num_trips").alias("num_trips"), num_routes.alias("num_routes"))
     )
 
 
@@ -53,6 +54,11 @@ def dominant_pairs(trips: DataFrame, at_least_one_in: int = 500) -> DataFrame:
     )
 
 
+def sample_trips(trips: DataFrame, one_in: int = 100, seed: int = 0) -> DataFrame:
+    """A repeatable, weighted sample that covers every fleet and pickup borough."""
+    return sample_strata(trips, ["taxi_type", "pickup_borough"], one_in, seed, scatter_by=[*TRIP_TIMES, *ROUTE])
+
+
 def approx_fare_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The middle and the high end of the bills of 2022 for every destination, which the mean hides."""
     return fare_percentiles(prepared_trips(spark, data_dir))
@@ -70,7 +76,7 @@ def approx_heavy_routes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stratified_trip_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     """A repeatable, weighted one-percent sample of 2022 that covers every fleet and pickup borough."""
-    return sample_strata(prepared_trips(spark, data_dir), ["taxi_type", "pickup_borough"], one_in=100)
+    return sample_trips(prepared_trips(spark, data_dir))
 
 
 DOMINANT_PAIRS_SQL = f"""

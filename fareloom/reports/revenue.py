@@ -9,7 +9,7 @@ from fareloom.functions.numbers import share_within, sum_or_zero
 from fareloom.functions.times import day_of
 from fareloom.functions.trips import lacks_distance
 from fareloom.layout import AIRFIELD_SERVICE_ZONE, CHARGES, FLEETS, TRIP_IDENTITY
-from fareloom.operators.cleaning import stack_raw
+from fareloom.operators.cleaning import picked_up_in
 from fareloom.operators.totals import by_pickup_month, mean_of, trip_totals
 from fareloom.period import Period
 from fareloom.plans.preparation import PREPARED_TRIPS_SQL, RAW_TRIPS_SQL, prepared_trips
@@ -131,7 +131,7 @@ def airfield_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def net_revenue_after_refunds(spark: SparkSession, data_dir: str) -> DataFrame:
     """The revenue of 2022 net of refunds. The cleanup drops a refund but keeps its charge, which overstates it."""
-    return cancel_refunds(stack_raw(read_fleets(spark, data_dir)).where(YEAR_2022.has_day_of("pickup_datetime")))
+    return cancel_refunds(picked_up_in(read_fleets(spark, data_dir), YEAR_2022))
 
 
 DAILY_TREND_SQL = f"""
@@ -167,7 +167,8 @@ SELECT taxi_type, band_start, count(*) AS num_trips, avg(total_amount) AS avg_fa
        CASE WHEN band_start IS NOT NULL THEN sum(total_amount) / sum(trip_distance) END AS fare_per_mile
 FROM (
     SELECT *, CASE WHEN trip_distance > 0 AND NOT isnan(trip_distance)
-                   THEN list_max([band FOR band IN [0, 1, 2, 5, 10, 20, 100] IF band <= trip_distance]) END AS band_start
+                   THEN list_max([band FOR band IN [0, 1, 2, 5, 10, 20, 100] IF band <= trip_distance])
+              END AS band_start
     FROM ({PREPARED_TRIPS_SQL})
 )
 GROUP BY taxi_type, band_start

@@ -13,6 +13,11 @@ _ANYWHERE = {
     "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "1024",
     # Recording a Python call site for every column expression slows down the building of wide plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # A class loader per session would make every stream and cached plan compile its generated code again.
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "1000",
+    # Trips take about a third less space than with Snappy, and no longer to write.
+    "spark.sql.parquet.compression.codec": "zstd",
 }
 
 
@@ -24,6 +29,8 @@ def _single_machine(cores: int) -> dict[str, str]:
         "spark.sql.shuffle.partitions": str(cores),
         # Lets a few small files be split over all cores.
         "spark.sql.files.openCostInBytes": "256k",
+        # Batch jobs care for throughput, not for short pauses.
+        "spark.driver.defaultJavaOptions": "-XX:+UseParallelGC",
     }
 
 

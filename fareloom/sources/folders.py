@@ -11,6 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 FINISHED_MARK = "_FINISHED"
 
+# What a Parquet write leaves in its folder: hidden bookkeeping, data files and name=value partitions.
+_OUTPUT_ENTRIES = "{[._]*,*.parquet,*=*}"
+
 
 def join_path(folder: str, *names: str) -> str:
     return "/".join([folder.rstrip("/"), *names])
@@ -47,9 +50,24 @@ def refuse_overlap(spark: SparkSession, inputs: Iterable[str], outputs: Iterable
             raise ValueError(f"the output {output!r} overlaps {other!r}")
 
 
-def replace_folder(rows: DataFrame, folder: str, partition_by: Sequence[str] = ()) -> DataFrame:
-    """Write rows as Parquet in place of whatever the folder holds, and return them as read from there."""
+def _holds_only_output(spark: SparkSession, folder: str) -> bool:
+    file_system, location = _locate(spark, folder)
+    if not file_system.exists(location):
+        return True
+    output_entries = file_system.listStatus(location, spark._jvm.org.apache.hadoop.fs.GlobFilter(_OUTPUT_ENTRIES))
+    return file_system.isDirectory(location) and len(output_entries) == len(file_system.listStatus(location))
+
+
+def write_output(rows: DataFrame, folder: str, partition_by: Sequence[str] = ()) -> None:
+    """Write rows as Parquet in place of earlier output. A path that holds anything else is refused as a mistake."""
+    if not _holds_only_output(rows.sparkSession, folder):
+        raise FileExistsError(f"{folder} is not a folder of earlier output, so it is not replaced")
     rows.write.partitionBy(*partition_by).option("partitionOverwriteMode", "static").parquet(folder, mode="overwrite")
+
+
+def replace_folder(rows: DataFrame, folder: str, partition_by: Sequence[str] = ()) -> DataFrame:
+    """Write rows as in :func:`write_output`, and return them as read from the folder."""
+    write_output(rows, folder, partition_by)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
@@ -75,3 +93,17 @@ def finished_note(spark: SparkSession, folder: str) -> dict | None:
         return json.loads(stream.readAllBytes())
     finally:
         stream.close()
+
+
+def require_finished(spark: SparkSession, folder: str) -> dict:
+    """The note of a folder that must be complete before it is read."""
+    note = finished_note(spark, folder)
+    if note is None:
+        raise RuntimeError(f"the job that writes {folder} has not finished")
+    return note
+
+
+def refuse_finished(spark: SparkSession, folder: str) -> None:
+    """Raise if a folder that is meant to be written only once is already complete."""
+    if finished_note(spark, folder) is not None:
+        raise FileExistsError(f"{folder} is already finished")

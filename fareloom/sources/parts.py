@@ -5,11 +5,19 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructType
 
 from fareloom.layout import schema_of
-from fareloom.sources.folders import FINISHED_MARK, finished_note, join_path, mark_finished, matching_paths
+from fareloom.sources.folders import (
+    FINISHED_MARK,
+    finished_note,
+    join_path,
+    mark_finished,
+    matching_paths,
+    refuse_finished,
+    write_output,
+)
+from fareloom.sources.literals import literal_rows
 
 
 @dataclass(frozen=True)
@@ -45,18 +53,16 @@ class PartedTable:
 
     def write(self, number: int, rows: DataFrame, note: dict | None = None, partition_by: Sequence[str] = ()) -> None:
         """Write a part. Its rows and its note become visible together."""
-        if self.is_finished(number):
-            raise FileExistsError(f"{self.folder(number)} is already finished")
-        rows.select(*self.schema.names).write.partitionBy(*partition_by).option(
-            "partitionOverwriteMode", "static"
-        ).parquet(self.folder(number), mode="overwrite")
-        mark_finished(self.spark, self.folder(number), note or {})
+        folder = self.folder(number)
+        refuse_finished(self.spark, folder)
+        write_output(rows.select(*self.schema.names), folder, partition_by)
+        mark_finished(self.spark, folder, note or {})
 
     def read_parts(self, numbers: Sequence[int]) -> DataFrame:
         """The rows of the given parts, with their number in the column ``part``."""
         schema = schema_of(*self.schema, part=LongType())
         if not numbers:
-            return self.spark.range(0).select(*(F.lit(None).cast(field.dataType).alias(field.name) for field in schema))
+            return literal_rows(self.spark, [], schema)
         reader = self.spark.read.schema(schema).option("basePath", self.root)
         return reader.parquet(*map(self.folder, numbers)).select(*schema.names)
 
@@ -65,3 +71,10 @@ class PartedTable:
 
     def read_latest(self) -> DataFrame:
         return self.read_parts(self.finished()[-1:]).drop("part")
+
+
+def require_parts(spark: SparkSession, root: str) -> None:
+    """Raise unless a table in or just below ``root`` has a finished part. A mistyped path would read as empty."""
+    marks = (join_path(root, table, FINISHED_MARK) for table in ("part=*", "*/part=*"))
+    if not any(matching_paths(spark, pattern) for pattern in marks):
+        raise FileNotFoundError(f"nothing is stored in {root}")

@@ -21,12 +21,12 @@ def read_trip_files(
 ) -> DataFrame:
     """Read every ``*.parquet`` file at or below the given paths as one table of a fleet's raw trips.
 
-    Files are read with their own schemas and brought together as in :func:`unify_layouts`. With
-    ``month_from_name``, rows without a ``file_month`` take it from the ``YYYY-MM`` in their file's name.
+    Files are read with their own schemas and brought together as in :func:`unify_layouts`. ``month_from_name``
+    applies :func:`with_file_month`.
     """
     paths = [paths] if isinstance(paths, str) else paths
     scans = [scan for path in dict.fromkeys(paths) for scan in _scans_by_layout(spark, path)]
-    return unify_layouts(map(_with_file_month, scans) if month_from_name else scans, fleet)
+    return unify_layouts(map(with_file_month, scans) if month_from_name else scans, fleet)
 
 
 def unify_layouts(tables: Iterable[DataFrame], fleet: Fleet) -> DataFrame:
@@ -45,7 +45,8 @@ def unify_layouts(tables: Iterable[DataFrame], fleet: Fleet) -> DataFrame:
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), map(conform, tables))
 
 
-def _with_file_month(scan: DataFrame) -> DataFrame:
+def with_file_month(scan: DataFrame) -> DataFrame:
+    """Give the rows of a file scan or stream that lack a ``file_month`` the ``YYYY-MM`` that ends their file's name."""
     named = F.regexp_substr(scan.metadataColumn("_metadata")["file_name"], F.lit(r"\d{4}-\d{2}(?=\.parquet$)"))
     return scan.withColumn("file_month", F.coalesce("file_month", named) if "file_month" in scan.columns else named)
 

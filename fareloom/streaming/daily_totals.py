@@ -19,6 +19,7 @@ from fareloom.layout import PREPARED_SCHEMA, schema_of
 from fareloom.plans.preparation import PREPARED_TRIPS_SQL
 from fareloom.sources.folders import join_path
 from fareloom.sources.parts import PartedTable
+from fareloom.sources.scratch import cached
 from fareloom.streaming.sinks import StreamRun, write_part_per_batch
 
 _TOTALS_SCHEMA = schema_of(
@@ -54,18 +55,17 @@ def start_daily_totals(trips: DataFrame, output_path: str, run: StreamRun, grace
         days = batch.groupBy("file_month", "taxi_type", "trip_date").agg(
             F.count("*").alias("rows"), F.sum("total_amount").alias("amount")
         )
-        days.persist()
-        try:
+        with cached(days):
             seen = {month: date.fromisoformat(day) for month, day in totals.latest_note().items()}
             arriving = dict(days.groupBy("file_month").agg(F.max("trip_date")).collect())
+            if None in arriving:
+                raise ValueError("every trip needs a file_month, in a column or at the end of its file's name")
             late = _is_late(seen, arriving, grace_days)
             if not late_trips.is_finished(number):
                 late_trips.write(number, batch.where(late))
             latest = seen | {month: max(day, seen.get(month, day)) for month, day in arriving.items()}
             note = {month: day.isoformat() for month, day in latest.items()}
             totals.write(number, _add_days(totals.read_latest(), days, late), note)
-        finally:
-            days.unpersist()
 
     return write_part_per_batch(trips.withColumn("trip_date", day_of("pickup_datetime")), totals, run, write=add_batch)
 

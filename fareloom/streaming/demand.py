@@ -20,6 +20,8 @@ _FIGURES = {"num_trips": LongType(), "revenue": DoubleType()}
 _PERIODS_SCHEMA = schema_of(PULocationID=LongType(), period_start=TimestampNTZType(), **_FIGURES)
 _SPELLS_SCHEMA = schema_of(PULocationID=LongType(), first=TimestampNTZType(), last=TimestampNTZType(), **_FIGURES)
 
+_BATCHES_PER_SNAPSHOT = 50
+
 
 def _trips_and_revenue() -> list[Column]:
     return [F.count("*").alias("num_trips"), F.sum("total_amount").alias("revenue")]
@@ -28,20 +30,40 @@ def _trips_and_revenue() -> list[Column]:
 def start_sliding_demand(
     trips: DataFrame, output_path: str, run: StreamRun, length: str = "1 hour", step: str = "15 minutes"
 ) -> StreamingQuery:
-    """Keep pickups and revenue per location and sliding period. A batch writes only the periods that it changes."""
+    """Keep pickups and revenue per location and sliding period.
+
+    A batch writes only the periods that it changes. Now and then one writes a snapshot of all periods, so that
+    reading takes no longer as the stream grows old.
+    """
+    table = PartedTable(trips.sparkSession, output_path, _PERIODS_SCHEMA)
+
+    def publish(number: int, changed: DataFrame) -> None:
+        if number and number % _BATCHES_PER_SNAPSHOT == 0:
+            changed = _latest_figures(_since_snapshot(table).unionByName(changed.withColumn("part", F.lit(number))))
+        table.write(number, changed)
+
     periods = (
         trips.groupBy("PULocationID", F.window("pickup_datetime", length, step))
         .agg(*_trips_and_revenue())
-        .withColumn("period_start", F.col("window.start"))
+        .select("PULocationID", F.col("window.start").alias("period_start"), *_FIGURES)
     )
-    return write_part_per_batch(periods, PartedTable(trips.sparkSession, output_path, _PERIODS_SCHEMA), run, "update")
+    return write_part_per_batch(periods, table, run, "update", publish)
+
+
+def _since_snapshot(table: PartedTable) -> DataFrame:
+    numbers = table.finished()
+    snapshot = max((number for number in numbers if number % _BATCHES_PER_SNAPSHOT == 0), default=0)
+    return table.read_parts([number for number in numbers if number >= snapshot])
+
+
+def _latest_figures(changes: DataFrame) -> DataFrame:
+    latest = [F.max_by(name, "part").alias(name) for name in _FIGURES]
+    return changes.groupBy("PULocationID", "period_start").agg(*latest)
 
 
 def read_sliding_demand(spark: SparkSession, output_path: str) -> DataFrame:
     """Each period's figures as of the last batch that changed them."""
-    changes = PartedTable(spark, output_path, _PERIODS_SCHEMA)
-    latest = [F.max_by(name, "part").alias(name) for name in _FIGURES]
-    return changes.read_parts(changes.finished()).groupBy("PULocationID", "period_start").agg(*latest)
+    return _latest_figures(_since_snapshot(PartedTable(spark, output_path, _PERIODS_SCHEMA)))
 
 
 def start_busy_spells(

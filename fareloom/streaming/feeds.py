@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from fareloom.layout import Fleet
 from fareloom.period import Period
 from fareloom.plans.preparation import prepare_trips
+from fareloom.sources.trip_files import with_file_month
 
 
 def stream_raw_trips(spark: SparkSession, folder: str, fleet: Fleet, files_per_batch: int | None = None) -> DataFrame:
@@ -14,7 +15,7 @@ def stream_raw_trips(spark: SparkSession, folder: str, fleet: Fleet, files_per_b
     reader = spark.readStream.schema(fleet.schema).options(pathGlobFilter="*.parquet", recursiveFileLookup=True)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(folder)
+    return with_file_month(reader.parquet(folder))
 
 
 def stream_prepared_trips(

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import DoubleType
 
-from fareloom.layout import ROUTE, Fleet, schema_of
+from fareloom.layout import Fleet, schema_of
 from fareloom.sources.parts import PartedTable
 from fareloom.streaming.sinks import StreamRun, write_part_per_batch
 
@@ -47,12 +47,8 @@ def read_distinct_trips(spark: SparkSession, output_path: str, fleet: Fleet) ->
     return _distinct_trips(spark, output_path, fleet).read_all()
 
 
-def _trip_key(fleet: Fleet) -> list[str]:
-    return ["VendorID", *fleet.time_columns, *ROUTE]
-
-
 def _refund_matches(spark: SparkSession, output_path: str, fleet: Fleet) -> PartedTable:
-    key_fields = [fleet.schema[name] for name in _trip_key(fleet)]
+    key_fields = [fleet.schema[name] for name in fleet.trip_key]
     return PartedTable(spark, output_path, schema_of(*key_fields, refunded_amount=DoubleType()))
 
 
@@ -60,10 +56,10 @@ def start_refund_matching(raw: DataFrame, fleet: Fleet, output_path: str, run: S
     """Append a trip and amount once both a charge and a refund of it have come, whichever was first."""
     total = F.col("total_amount")
     bills = (
-        raw.dropna(subset=[*_trip_key(fleet), "total_amount"])
+        raw.dropna(subset=[*fleet.trip_key, "total_amount"])
         .where(total != 0)
         .withColumn("batch_time", F.current_timestamp())
-        .groupBy(*_trip_key(fleet), F.abs(total).alias("refunded_amount"))
+        .groupBy(*fleet.trip_key, F.abs(total).alias("refunded_amount"))
         .agg(_sightings(total > 0).alias("charged"), _sightings(total < 0).alias("refunded"))
     )
     both_came = F.isnotnull("charged.least") & F.isnotnull("refunded.least")

@@ -8,6 +8,7 @@ from fareloom.layout import DESTINATION, schema_of
 from fareloom.operators.totals import trip_totals
 from fareloom.reports.destinations import tip_report
 from fareloom.sources.parts import PartedTable
+from fareloom.sources.scratch import cached
 from fareloom.streaming.sinks import StreamRun, write_part_per_batch
 
 _REPORT_SCHEMA = schema_of(
@@ -28,11 +29,8 @@ def start_tip_report(trips: DataFrame, output_path: str, run: StreamRun) -> Stre
 
     def publish(number: int, totals: DataFrame) -> None:
         # Sorting reads its input twice, and the state must be updated only once.
-        totals.persist()
-        try:
+        with cached(totals):
             versions.write(number, tip_report(totals))
-        finally:
-            totals.unpersist()
 
     return write_part_per_batch(trip_totals(trips, DESTINATION), versions, run, "complete", publish)
 

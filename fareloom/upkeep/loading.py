@@ -3,25 +3,32 @@
 import logging
 from collections.abc import Iterable, Mapping
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StringType
 
-from fareloom.layout import YELLOW, Fleet
+from fareloom.layout import YELLOW, Fleet, schema_of
 from fareloom.operators.cleaning import stack_raw
 from fareloom.period import Period
 from fareloom.plans.preparation import PREPARED_REISSUES_SQL, PREPARED_TRIPS_SQL, RAW_TRIPS_SQL, prepare_trips
+from fareloom.sources.literals import literal_rows
 from fareloom.sources.scratch import scratch_folder
 from fareloom.sources.tables import YEAR_2022, read_fleets, read_table
 from fareloom.upkeep.trip_store import FILE_KEY, MonthlyFile, TripStore, in_files
 
 logger = logging.getLogger(__name__)
 
+_LEDGER_SCHEMA = schema_of(**dict.fromkeys(FILE_KEY, StringType()), raw_rows=LongType())
 
-def _with_revisions(raw: Mapping[Fleet, DataFrame]) -> dict[Fleet, DataFrame]:
-    def revision(table: DataFrame) -> Column:
-        return F.coalesce(F.col("revision").cast("int"), F.lit(0)) if "revision" in table.columns else F.lit(0)
 
-    return {fleet: table.withColumn("revision", revision(table)) for fleet, table in raw.items()}
+def with_revision(table: DataFrame, default: int = 0) -> DataFrame:
+    """Give the raw rows that do not say which ``revision`` of their file they belong to the default one."""
+    stated = F.col("revision").cast("int") if "revision" in table.columns else F.lit(None)
+    return table.withColumn("revision", F.coalesce(stated, F.lit(default)))
+
+
+def _with_revisions(raw: Mapping[Fleet, DataFrame]) -> dict[Fleet, DataFrame]:
+    return {fleet: with_revision(table) for fleet, table in raw.items()}
 
 
 def offered_files(raw: Mapping[Fleet, DataFrame]) -> list[MonthlyFile]:
@@ -52,7 +59,7 @@ def load_files(
     if ledger.period not in (None, period):
         raise ValueError(f"the store holds {ledger.period}; widen it with a backfill before loading {period}")
     newest = {file.key: file for file in offered_files(raw)}
-    due = [file for key, file in newest.items() if key not in ledger.files or file.revision > ledger.files[key].revision]
+    due = [file for file in newest.values() if ledger.lacks(file)]
     logger.info("loading %d of %d offered files", len(due), len(newest))
     for first in range(0, len(due), files_per_commit):
         files = due[first : first + files_per_commit]
@@ -63,9 +70,9 @@ def load_files(
 def account_for_files(store: TripStore) -> DataFrame:
     """Each file in the ledger with its raw rows, and with the rows and revenue that the store really holds of it."""
     entries = [(*file.key, file.raw_rows) for file in store.ledger().files.values()]
-    ledger = store.spark.createDataFrame(entries, "taxi_type string, file_month string, raw_rows bigint")
-    held = store.read().groupBy(*FILE_KEY).agg(F.count("*").alias("stored_rows"), F.sum("total_amount").alias("revenue"))
-    accounts = ledger.join(held, list(FILE_KEY), "left")
+    figures = [F.count("*").alias("stored_rows"), F.sum("total_amount").alias("revenue")]
+    held = store.read().groupBy(*FILE_KEY).agg(*figures)
+    accounts = literal_rows(store.spark, entries, _LEDGER_SCHEMA).join(held, list(FILE_KEY), "left")
     return accounts.withColumns({name: F.coalesce(name, F.lit(0)) for name in ("stored_rows", "revenue")})
 
 

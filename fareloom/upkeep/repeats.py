@@ -9,6 +9,7 @@ from collections import defaultdict
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fareloom.functions.numbers import sum_or_zero
 from fareloom.layout import YELLOW, Fleet
 from fareloom.sources.folders import replace_folder
 from fareloom.sources.scratch import scratch_folder
@@ -34,9 +35,8 @@ def edition_differences(originals: DataFrame, reissues: DataFrame, fleet: Fleet)
     for file in offered_files({fleet: reissues}):
         revisions_of[file.file_month].append(file.revision)
     months = F.lit(list(revisions_of)).cast("array<string>")
-    revisions = F.map_from_arrays(months, F.lit(list(revisions_of.values())).cast("array<array<int>>"))[
-        F.col("file_month")
-    ]
+    revisions_by_month = F.map_from_arrays(months, F.lit(list(revisions_of.values())).cast("array<array<int>>"))
+    revisions = revisions_by_month[F.col("file_month")]
 
     def counted_in(revision: Column, is_after: bool) -> Column:
         return F.struct(revision.alias("revision"), F.lit(is_after).alias("is_after"))
@@ -55,6 +55,27 @@ def edition_differences(originals: DataFrame, reissues: DataFrame, fleet: Fleet)
     )
 
 
+def summarize_differences(differences: DataFrame, fleet: Fleet) -> DataFrame:
+    """What each reissue in :func:`edition_differences` amounts to, for deciding whether it should be loaded.
+
+    A row that goes and one that comes with the same vendor, times and route count as one corrected trip. The other
+    rows are withdrawn or new. ``revenue_change`` is what the reissue adds to the file's sum of ``total_amount``.
+    """
+    edition, change = ["file_month", "revision"], F.col("copies_after") - F.col("copies_before")
+    trips = differences.groupBy(*edition, *fleet.trip_key).agg(
+        sum_or_zero(F.when(change < 0, -change)).alias("gone"),
+        sum_or_zero(F.when(change > 0, change)).alias("come"),
+        F.sum(change * F.col("total_amount")).alias("revenue_change"),
+    )
+    corrected = F.least("gone", "come")
+    return trips.groupBy(*edition).agg(
+        F.sum(corrected).alias("num_corrected"),
+        F.sum(F.col("gone") - corrected).alias("num_withdrawn"),
+        F.sum(F.col("come") - corrected).alias("num_new"),
+        sum_or_zero("revenue_change").alias("revenue_change"),
+    )
+
+
 def deduplicate_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the raw yellow trips without their repeats, within a file or across files."""
     trips = distinct_trips(read_table(spark, data_dir, "yellow_trips"), YELLOW)
@@ -67,6 +88,11 @@ def reissue_differences(spark: SparkSession, data_dir: str) -> DataFrame:
     return edition_differences(originals, reissues, YELLOW)
 
 
+def reissue_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The trips that each reissued yellow file corrects, withdraws and adds. One that changes nothing has no row."""
+    return summarize_differences(reissue_differences(spark, data_dir), YELLOW)
+
+
 DISTINCT_YELLOW_SQL = """
 SELECT * EXCLUDE (file_month), min(file_month) AS file_month, count(*) AS num_copies FROM yellow_trips GROUP BY ALL
 """
@@ -85,3 +111,16 @@ WITH editions AS (
 SELECT * EXCLUDE (is_after), count(*) FILTER (NOT is_after) AS copies_before, count(*) FILTER (is_after) AS copies_after
 FROM compared GROUP BY ALL HAVING copies_before <> copies_after
 """
+
+REISSUE_SUMMARY_SQL = f"""
+SELECT file_month, revision, sum((moved - abs(net)) // 2)::BIGINT AS num_corrected,
+       sum(greatest(-net, 0))::BIGINT AS num_withdrawn, sum(greatest(net, 0))::BIGINT AS num_new,
+       coalesce(sum(amount), 0) AS revenue_change
+FROM (
+    SELECT file_month, revision, sum(abs(copies_after - copies_before)) AS moved,
+           sum(copies_after - copies_before) AS net, sum((copies_after - copies_before) * total_amount) AS amount
+    FROM ({EDITION_DIFFERENCES_SQL})
+    GROUP BY file_month, revision, VendorID, tpep_pickup_datetime, tpep_dropoff_datetime, PULocationID, DOLocationID
+)
+GROUP BY ALL
+"""

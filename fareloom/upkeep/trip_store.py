@@ -45,6 +45,10 @@ class Ledger:
     period: Period | None
     files: dict[tuple[str, str], MonthlyFile]
 
+    def lacks(self, file: MonthlyFile) -> bool:
+        """True unless this edition of the file, or a later one, is stored."""
+        return file.key not in self.files or file.revision > self.files[file.key].revision
+
 
 def in_files(column: str, selections: Iterable[tuple[MonthlyFile, int]]) -> Column:
     """True for the rows of each given file whose ``column`` has the value given with it. The scan can prune by it."""

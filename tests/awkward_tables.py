@@ -47,7 +47,11 @@ _LOOKUP_LINES = [
     '"",West,No id,Outer',
 ]
 
-_MIDNIGHTS = [datetime(2022, month, 1) for month in (1, 3, 4, 7, 8, 11)] + [datetime(2022, 12, 18), datetime(2023, 1, 1)]
+_MIDNIGHTS = [
+    *(datetime(2022, month, 1) for month in (1, 3, 4, 7, 8, 11)),
+    datetime(2022, 12, 18),
+    datetime(2023, 1, 1),
+]
 _OFFSETS = [0, 0, 0, 0.000001, -0.000001, -0.5, -1]
 _DURATIONS = [-60, 0, 0.5, 59.999999, 60, 300, 300, 600, 900, 900, 1800, 3600, 10800, 10800.000001, 3 * 86400]
 _DISTANCES = [None, NAN, -1.0, 0.0, 0.5, 1.0, 2.0, 2.5, 5.0, 20.0, 100.0, 100.5]

@@ -3,7 +3,7 @@
 import pytest
 
 from fareloom.plans import analysis, cleanup, monthly_folders, preparation
-from fareloom.quality import inputs, plausibility, rejections, surcharges
+from fareloom.quality import drift, inputs, plausibility, rejections, surcharges
 from fareloom.reports import demand, destinations, estimates, fleet_use, flows, revenue, travel_times
 from fareloom.upkeep import loading, lookup_editions, repeats
 from tests.comparing import assert_matches_sql
@@ -21,6 +21,7 @@ STATED_IN_SQL = {
     monthly_folders.write_trips_by_month: monthly_folders.MONTHLY_FOLDERS_SQL,
     destinations.tips_by_dropoff_zone: destinations.TIP_REPORT_SQL,
     destinations.tips_keeping_null_amounts: destinations.LENIENT_TIP_REPORT_SQL,
+    destinations.tip_rate_intervals: destinations.TIP_RATE_RANGES_SQL,
     destinations.average_fare_by_destination: destinations.FARE_REPORT_SQL,
     destinations.popular_origin_destination: destinations.PAIR_REPORT_SQL,
     destinations.destination_subtotals: destinations.DESTINATION_SUBTOTALS_SQL,
@@ -46,12 +47,14 @@ STATED_IN_SQL = {
     estimates.approx_heavy_routes: estimates.DOMINANT_PAIRS_SQL,
     rejections.quarantine_rejected_trips: rejections.REJECTED_TRIPS_SQL,
     rejections.cleanup_row_counts: rejections.ROWS_BY_STAGE_SQL,
+    rejections.cleanup_losses_by_destination: rejections.LOSSES_BY_DESTINATION_SQL,
     rejections.amount_violations_by_file: rejections.AMOUNT_VIOLATIONS_SQL,
     rejections.unmatched_location_ids: rejections.UNMATCHED_IDS_SQL,
     inputs.raw_column_profile: inputs.COLUMN_PROFILE_SQL,
     inputs.late_trips_by_file: inputs.MONTHS_WITHIN_FILES_SQL,
     inputs.vendor_feed_gaps: inputs.FEED_GAPS_SQL,
     inputs.zone_lookup_audit: inputs.LOOKUP_AUDIT_SQL,
+    drift.monthly_file_drift: drift.FILE_DRIFT_SQL,
     plausibility.implausible_trips: plausibility.IMPOSSIBLE_TRIPS_SQL,
     plausibility.total_amount_mismatches: plausibility.RECONCILED_BILLS_SQL,
     plausibility.fare_outliers_by_route: plausibility.OVERPRICED_TRIPS_SQL,
@@ -61,6 +64,7 @@ STATED_IN_SQL = {
     lookup_editions.relabel_prepared_trips: lookup_editions.RELABELLED_TRIPS_SQL,
     repeats.deduplicate_trips: repeats.DISTINCT_YELLOW_SQL,
     repeats.reissue_differences: repeats.EDITION_DIFFERENCES_SQL,
+    repeats.reissue_summary: repeats.REISSUE_SUMMARY_SQL,
 }
 
 each_job = pytest.mark.parametrize("job", STATED_IN_SQL, ids=lambda job: job.__name__)

@@ -1,9 +1,12 @@
 import shlex
+from datetime import datetime
+from pathlib import Path
 
 import pytest
 
 from fareloom.cli import parse_arguments
-from fareloom.layout import FLEETS, GREEN, schema_of
+from fareloom.commands.quality import CHECKS
+from fareloom.layout import FLEETS, GREEN, PREPARED_SCHEMA, YELLOW, Fleet, schema_of
 from fareloom.streaming.first_sightings import read_distinct_trips
 from fareloom.upkeep.lookup_editions import LookupStore
 from fareloom.upkeep.route_report import RouteReport
@@ -13,13 +16,23 @@ INPUTS = "--yellow {0}/yellow --green {0}/green --lookup {0}/zones.csv"
 MARCH = "--first-day 2022-03-01 --last-day 2022-03-31"
 
 
+def deliver_march(folder: Path, fleet: Fleet, trips: list[dict]) -> None:
+    """Write a monthly file that, as delivered, tells its month only by its name."""
+    schema = schema_of(*(field for field in fleet.schema if field.name != "file_month"))
+    write_parquet(folder / "2022" / f"{fleet.name}_2022-03.parquet", trips, schema)
+
+
+@pytest.fixture
+def written(spark, tmp_path):
+    """The rows of an output folder."""
+    return lambda name, *columns: rows_of(spark.read.parquet(f"{tmp_path}/{name}"), *columns)
+
+
 @pytest.fixture
 def run(spark, tmp_path):
-    """Run a command line on monthly files that, as delivered, tell their month only by their name."""
+    """Run a command line, in which ``{0}`` stands for a folder with raw files and lookups."""
     for fleet in FLEETS:
-        schema = schema_of(*(field for field in fleet.schema if field.name != "file_month"))
-        trips = [trip(), trip(), trip(fare_amount=-1.0)]
-        write_parquet(tmp_path / fleet.name / "2022" / f"{fleet.name}_2022-03.parquet", trips, schema)
+        deliver_march(tmp_path / fleet.name, fleet, [trip(), trip(), trip(fare_amount=-1.0)])
     write_lookup_csv(tmp_path / "zones.csv")
     write_lookup_csv(tmp_path / "edition.csv", [("2", "North", "New Pier", "Outer")])
 
@@ -57,6 +70,77 @@ def test_streams_take_what_has_arrived_and_end(spark, run, tmp_path):
     assert read_distinct_trips(spark, f"{tmp_path}/distinct", GREEN).count() == 2
 
 
+def test_streams_take_the_month_from_the_files_name(run, written):
+    run(f"stream daily-totals {INPUTS} {MARCH} --output {{0}}/days --checkpoint {{0}}/progress")
+    run("export daily-totals --source {0}/days --output {0}/plain")
+    assert written("plain", "taxi_type", "num_trips", "num_late") == [("green", 2, 0), ("yellow", 2, 0)]
+
+
+@pytest.mark.parametrize("name", CHECKS)
+def test_every_check_runs_on_delivered_files(run, written, name):
+    run(f"check {name} {INPUTS} {MARCH} --output {{0}}/findings")
+    assert bool(written("findings")) == (name not in ("feed-gaps", "unmatched-ids"))
+
+
+def test_repairs_of_one_fleet(run, written, tmp_path):
+    deliver_march(tmp_path / "patchy", GREEN, [trip(congestion_surcharge=2.5), trip(congestion_surcharge=None)])
+    run("fill-surcharges --fleet green --source {0}/patchy --output {0}/filled")
+    run("deduplicate --fleet green --source {0}/green --output {0}/distinct")
+    assert written("filled", "congestion_surcharge", "num_filled") == [(2.5, 1)]
+    assert written("distinct", "fare_amount", "num_copies") == [(-1.0, 1), (10.0, 2)]
+
+
+def test_a_reissue_is_compared_and_then_loaded(run, written, tmp_path):
+    deliver_march(tmp_path / "again", YELLOW, [trip(), trip(total_amount=12.0), trip(DOLocationID=3)])
+    run("compare-reissues --fleet yellow --source {0}/yellow --reissues {0}/again --summary --output {0}/changes")
+    run(f"load {INPUTS} {MARCH} --store {{0}}/store")
+    run(f"load --yellow {{0}}/again --revision 1 --lookup {{0}}/zones.csv {MARCH} --store {{0}}/store")
+    run("export ledger --source {0}/store --output {0}/ledger")
+    assert written("changes") == [("2022-03", 1, 1, 1, 1, 2.0)]
+    assert written("ledger") == [("green", "2022-03", 3, 2, 20.0), ("yellow", "2022-03", 3, 3, 32.0)]
+
+
+def test_a_mistyped_store_is_not_taken_for_an_empty_one(run):
+    with pytest.raises(FileNotFoundError, match="nothing is stored"):
+        run("report speeds --store {0}/nowhere --output {0}/speeds")
+
+
+def test_the_cleanup_can_keep_the_way_of_paying(run, written, tmp_path):
+    deliver_march(tmp_path / "yellow", YELLOW, [trip(payment_type=1, tip_amount=2.0)])
+    run(f"cleanup {INPUTS} {MARCH} --keep-columns payment_type --output {{0}}/prepared")
+    run("report payments --source {0}/prepared --output {0}/payments")
+    assert written("payments", "payment_type", "proportion_tipped") == [(None, 0.0), (1.0, 1.0)]
+
+
+@pytest.mark.parametrize(
+    ("job", "num_rows"),
+    [
+        ("report subtotals", 4),
+        ("report tip-ranges", 1),
+        (f"daily trend {MARCH}", 62),
+        (f"daily spikes {MARCH}", 0),
+        ("compare-years --quarter 1 --years 2022 2023", 1),
+        ("balance --years 2022 2023", 1),
+        ("sample --one-in 2", 2),
+        (f"forecast {MARCH} --forecast-from 2022-03-31", 24),
+    ],
+)
+def test_reports_with_options_of_their_own(run, written, tmp_path, job, num_rows):
+    write_parquet(tmp_path / "prepared" / "a.parquet", [trip()] + [trip(datetime(2023, 3, 1))] * 3, PREPARED_SCHEMA)
+    run(f"{job} --source {{0}}/prepared --output {{0}}/report")
+    assert len(written("report")) == num_rows
+
+
+def test_models_are_learned_once_and_applied_later(run, written, tmp_path):
+    trips = [trip(tip_amount=1.0), trip(datetime(2022, 4, 1), total_amount=99.0)]
+    write_parquet(tmp_path / "prepared" / "a.parquet", trips, PREPARED_SCHEMA)
+    for name in ("fare", "tipping"):
+        run(f"learn {name} --source {{0}}/prepared --before 2022-04-01 --output {{0}}/{name}")
+    run("quote --model {0}/fare --source {0}/prepared --output {0}/quoted")
+    run("estimate-tipping --model {0}/tipping --source {0}/quoted --output {0}/both")
+    assert written("both", "quote", "tip_probability") == [(pytest.approx(10.0), 1.0)] * 2
+
+
 def test_a_malformed_day_is_a_usage_error(capsys):
     with pytest.raises(SystemExit):
         parse_arguments(shlex.split(f"cleanup {INPUTS} --first-day 2022-13-99 --last-day 2022-12-31 --output out"))

@@ -15,7 +15,7 @@ from fareloom.models.tipping import TippingModel, predict_tipping
 from fareloom.models.zone_clusters import cluster_locations, cluster_zone_profiles
 from fareloom.plans.preparation import TIMED_TRIPS_SQL
 from tests.builders import NAN, after, column_of, frame, rows_of, trip
-from tests.comparing import run_sql
+from tests.comparing import assert_same_rows, run_sql
 
 
 def trips_of(data_dir: str, where: str = "true"):
@@ -52,6 +52,19 @@ def test_quotes_fall_back_on_the_route_for_absurd_distances(spark):
     assert 10 < column_of(model.quote(frame(spark, unseen), "quote"), "quote")[0] < 40
 
 
+def test_stored_models_give_the_same_estimates(spark, tmp_path):
+    far = trip(DOLocationID=3, dropoff_borough="Pré", trip_distance=8.0, total_amount=40.0, tip_amount=5.0)
+    trips = frame(spark, [trip(), trip(tip_amount=1.0), far, far | {"trip_distance": None}])
+    fares, tipping = QuoteModel.learn(trips, F.col("total_amount")), TippingModel.learn(trips)
+    fares.save(spark, f"{tmp_path}/fares")
+    tipping.save(spark, f"{tmp_path}/tipping")
+
+    assert_same_rows(QuoteModel.load(spark, f"{tmp_path}/fares").quote(trips, "quote"), fares.quote(trips, "quote"))
+    assert_same_rows(TippingModel.load(spark, f"{tmp_path}/tipping").estimate(trips), tipping.estimate(trips))
+    with pytest.raises(FileExistsError):
+        fares.save(spark, f"{tmp_path}/fares")
+
+
 def test_tip_chances_rank_well_and_are_calibrated(spark, medium_data):
     scored = predict_tipping(spark, medium_data).toArrow().to_pandas()
     later = trips_of(medium_data, "pickup_datetime >= '2022-11-01'")
@@ -124,7 +137,8 @@ def test_planted_frauds_rank_first_and_are_explained(spark):
         tip = fare * rng.choice([0, 0.15, 0.2])
         amounts = {"fare_amount": fare, "tip_amount": tip, "total_amount": fare + tip + 1}
         seconds = 200 * miles * rng.uniform(0.8, 1.2)
-        return trip(after(rng.randrange(10**6)), seconds, DOLocationID=destination, trip_distance=miles, **amounts) | values
+        pickup = after(rng.randrange(10**6))
+        return trip(pickup, seconds, DOLocationID=destination, trip_distance=miles, **amounts) | values
 
     # Made-up frauds, told from the honest rides by their vendor number.
     planted = [ride(4, markup=5, VendorID=7), ride(2, detour=4, VendorID=8)]

@@ -94,10 +94,8 @@ def test_symmetric_pairs_do_not_swap_places_forever(spark):
 
 
 def test_balancing_equals_twenty_dense_sweeps(spark, small_data):
-    base, new = (
-        routes_of(small_data, PREPARED_ACROSS_YEARS_SQL, where=f"taxi_type = 'yellow' AND year(pickup_datetime) = {year}")
-        for year in (2022, 2023)
-    )
+    of_each_year = (f"taxi_type = 'yellow' AND year(pickup_datetime) = {year}" for year in (2022, 2023))
+    base, new = (routes_of(small_data, PREPARED_ACROSS_YEARS_SQL, where=of_year) for of_year in of_each_year)
     ids, _ = as_matrix(base | new)
     (_, matrix), (_, targets) = as_matrix(base, more_ids=ids), as_matrix(new, more_ids=ids)
     for axis in (1, 0) * 20:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from fareloom.functions.times import from_instant, to_instant
 from fareloom.functions.trips import duration_seconds
-from fareloom.operators import sampling
+from fareloom.operators import matching, sampling
 from fareloom.operators.quantiles import interpolated_quantiles, nearest_rank_quantiles
 from fareloom.plans.preparation import PREPARED_TRIPS_SQL
 from fareloom.reports.fleet_use import fewest_runs, minimum_cab_runs, peak_load, pooling_potential, waits_after_dropoff
@@ -38,9 +38,8 @@ def test_times_ignore_daylight_saving_in_the_session_zone(spark, set_setting):
     set_setting("spark.sql.session.timeZone", "America/New_York")
     skipped_hour = datetime(2022, 3, 13, 2, 30, 0, 250_000)
     trips = frame(spark, [trip(skipped_hour, 2_400.5)])
-    assert rows_of(trips.select(duration_seconds().alias("a"), from_instant(to_instant("pickup_datetime")).alias("b"))) == [
-        (2_400.5, skipped_hour)
-    ]
+    there_and_back = from_instant(to_instant("pickup_datetime"))
+    assert rows_of(trips.select(duration_seconds().alias("a"), there_and_back.alias("b"))) == [(2_400.5, skipped_hour)]
 
 
 def test_quantiles_are_exact(spark):
@@ -135,7 +134,9 @@ def largest_matching(trips: list[dict]) -> int:
     return sum(augment(first, set()) for first in range(len(trips)))
 
 
-def test_the_fewest_runs_equal_a_largest_matching(spark):
+@pytest.mark.parametrize("steps_per_run", [3, 4_096])
+def test_the_fewest_runs_equal_a_largest_matching(spark, monkeypatch, steps_per_run):
+    monkeypatch.setattr(matching, "_STEPS_PER_RUN", steps_per_run)
     trips = [row | {"taxi_type": f"fleet {seed}"} for seed in range(6) for row in crowded_trips(seed, 40 + 120 * seed)]
     assert rows_of(fewest_runs(frame(spark, trips))) == runs_by_augmenting_paths(trips)
 
@@ -165,3 +166,36 @@ def test_copies_of_a_row_are_drawn_in_proportion(spark, monkeypatch):
     trips = [one_way] * 300 + [other_way] * 100 + [trip(after(second), extra=2.0) for second in range(600)]
     sample = sampling.sample_strata(frame(spark, trips), ["pickup_borough"], one_in=10)
     assert Counter(column_of(sample, "extra")) == {None: 30, 1.0: 10, 2.0: 60}
+
+
+def test_every_row_is_as_likely_as_any_other_and_none_is_drawn_twice(spark):
+    # 3,000 strata of 101 rows: one row with 50 copies, one with 10, and 41 single ones.
+    place = F.col("id") % 101
+    value = F.when(place < 50, -1).when(place < 60, -2).otherwise(place)
+    rows = spark.range(3_000 * 101).select(F.floor(F.col("id") / 101).alias("stratum"), value.alias("value"))
+
+    drawn = rows_of(sampling.sample_strata(rows, ["stratum"], one_in=100), "stratum", "value")
+
+    assert Counter(stratum for stratum, _ in drawn) == dict.fromkeys(range(3_000), 2)
+    assert all(times == 1 for (_, value), times in Counter(drawn).items() if value >= 0)
+    times_drawn = Counter(value for _, value in drawn)
+    for value, copies in {-1: 50, -2: 10, **dict.fromkeys(range(60, 101), 1)}.items():
+        expected = len(drawn) * copies / 101
+        assert abs(times_drawn[value] - expected) <= 4 * math.sqrt(expected)
+
+
+def test_a_sample_stays_even_however_the_rows_are_copied(spark):
+    number, size = F.col("id"), 300_000
+    values = {
+        "all different": number,
+        "ten of each": number % (size // 10),
+        "a thousand of each": number % (size // 1_000),
+        "a third alike": F.when(number % 3 == 0, size // 2).otherwise(number),
+    }
+    rows = spark.range(size).withColumns(values).unpivot([], list(values), "stratum", "value")
+    whole, sample = (table.toArrow().to_pandas() for table in (rows, sampling.sample_strata(rows, ["stratum"], 100)))
+    for stratum in values:
+        everything, drawn = (np.sort(table.value[table.stratum == stratum]) for table in (whole, sample))
+        gaps = np.searchsorted(everything, everything) / size - np.searchsorted(drawn, everything) / len(drawn)
+        assert len(drawn) == size // 100
+        assert np.abs(gaps).max() <= 2 / math.sqrt(len(drawn)), stratum

@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql.types import DoubleType, LongType
 
 from fareloom.layout import YELLOW, schema_of
-from fareloom.sources.folders import finished_note, mark_finished, refuse_overlap
+from fareloom.sources.folders import finished_note, mark_finished, refuse_overlap, write_output
 from fareloom.sources.lookup_files import PARSED_LOOKUP_LINES_SQL, parse_lookup_lines, read_lookup, read_numbered_lines
 from fareloom.sources.parts import PartedTable
 from fareloom.sources.scratch import materialize, scratch_folder
@@ -53,7 +53,11 @@ def test_the_lookup_is_read_verbatim_from_a_file_or_from_its_lines(spark, tmp_pa
     ]
     path = tmp_path / "zones.csv"
     path.write_bytes("\r\n".join(lines).encode())
-    expected = [(" 8 ", None, "Pré ", None), ("07", "North", "Pier, Lower", "N/A"), ("x9", None, 'The "Quay"', "Outer")]
+    expected = [
+        (" 8 ", None, "Pré ", None),
+        ("07", "North", "Pier, Lower", "N/A"),
+        ("x9", None, 'The "Quay"', "Outer"),
+    ]
 
     assert rows_of(read_lookup(spark, str(path))) == expected
     parsed = parse_lookup_lines(read_numbered_lines(spark, str(path)))
@@ -80,6 +84,15 @@ def test_outputs_may_share_a_prefix_but_not_a_folder(spark, tmp_path):
         refuse_overlap(spark, [], [f"{tmp_path}/tips", f"{tmp_path}/tips/"])
 
 
+@pytest.mark.parametrize(("held", "output"), [("notes.txt", "."), ("2022/a.parquet", "."), ("a.parquet", "a.parquet")])
+def test_only_earlier_output_is_ever_replaced(spark, tmp_path, held, output):
+    (tmp_path / held).parent.mkdir(exist_ok=True)
+    (tmp_path / held).write_text("someone's file")
+    with pytest.raises(FileExistsError, match="not a folder of earlier output"):
+        write_output(spark.range(1), str(tmp_path / output))
+    assert (tmp_path / held).read_text() == "someone's file"
+
+
 def test_a_folder_is_finished_only_once_it_is_marked(spark, tmp_path):
     assert finished_note(spark, str(tmp_path)) is None
     mark_finished(spark, str(tmp_path), {"zone": "Pré"})

@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Iterable
 from datetime import date, datetime
+from operator import itemgetter
 from pathlib import Path
 
 import pyarrow.compute as pc
@@ -98,6 +99,16 @@ def test_figures_are_the_same_despite_disorder_and_stops(spark, feed, start, rea
     assert_matches_sql(read(spark, feed.output), sql, feed.data_dir)
 
 
+def test_sliding_demand_is_read_from_its_last_snapshot_on(spark, feed, monkeypatch):
+    monkeypatch.setattr(demand, "_BATCHES_PER_SNAPSHOT", 2)
+    for first in range(4):
+        feed.deliver(itemgetter(slice(first, None, 4)))
+    feed.drain(demand.start_sliding_demand, files_per_batch=1)
+    periods = demand.read_sliding_demand(spark, feed.output)
+    assert {Path(file).parent.name for file in periods.inputFiles()} == {"part=2", "part=3"}
+    assert_matches_sql(periods, demand.SLIDING_DEMAND_SQL, feed.data_dir)
+
+
 def test_each_trip_is_passed_on_once(spark, feed):
     feed.drain_with_stops(MIXED_HALVES, first_sightings.start_deduplication, GREEN)
     trips = first_sightings.read_distinct_trips(spark, feed.output, GREEN)
@@ -131,6 +142,12 @@ def test_daily_totals_and_late_trips_agree_despite_stops(spark, feed):
     assert daily_totals.read_late_trips(spark, feed.output).count() == sum(column_of(totals, "num_late")) > 0
 
 
+def test_daily_totals_refuse_trips_of_no_month(feed):
+    feed.deliver_trips([trip(file_month=None)])
+    with pytest.raises(StreamingQueryException, match="needs a file_month"):
+        feed.drain(daily_totals.start_daily_totals)
+
+
 def test_a_closed_day_only_counts_late_trips(spark, feed):
     def on_march(day: int, file_month: str) -> dict:
         return trip(datetime(2022, 3, day, 12), file_month=file_month)
