@@ -17,6 +17,10 @@ def add_up(terms: Iterable[Column]) -> Column:
     return reduce(operator.add, terms)
 
 
+def weighted_sum(weights: Iterable[float], terms: Iterable[Column]) -> Column:
+    return add_up(term * float(weight) for weight, term in zip(weights, terms, strict=True))
+
+
 def whole_quotient(dividend: Column, divisor: Column | int) -> Column:
     """Integer division without a detour through floating point."""
     return F.call_function("div", dividend, F.lit(divisor))

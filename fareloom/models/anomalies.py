@@ -11,18 +11,18 @@ Learning sums up a matrix of fixed size and scoring is a column expression, so t
 from __future__ import annotations
 
 from dataclasses import dataclass
-from itertools import combinations_with_replacement
 
 import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fareloom.functions.numbers import add_up, sum_or_zero
+from fareloom.functions.numbers import add_up, weighted_sum
 from fareloom.functions.times import DAY, is_weekend
 from fareloom.functions.trips import duration_seconds
 from fareloom.layout import AIRFIELD_SERVICE_ZONE, TRIP_IDENTITY
 from fareloom.models.features import RouteLengths, bounded_log, log_miles
 from fareloom.operators.joins import broadcast_if_small
+from fareloom.operators.moments import sums_of_products
 from fareloom.operators.positions import line_up
 from fareloom.plans.preparation import prepared_trips
 from fareloom.sources.scratch import materialize
@@ -59,10 +59,6 @@ def _signals() -> dict[str, Column]:
     }
 
 
-def _weighted_sum(weights: np.ndarray, names: list[str]) -> Column:
-    return add_up(F.col(name) * float(weight) for weight, name in zip(weights, names, strict=True))
-
-
 @dataclass(frozen=True)
 class _Norm:
     """The signals' expected values given the circumstances, and the inverse covariance of what is left."""
@@ -75,13 +71,10 @@ class _Norm:
     @classmethod
     def learn(cls, rows: DataFrame, circumstances: list[str], signals: list[str]) -> _Norm:
         """Fit the rows whose ``weight`` is 1 rather than 0. A filter would copy the whole score into the scan."""
-        names, split = circumstances + signals, len(circumstances)
-        weighted = rows.select(*((F.col(name) * F.col("weight")).alias(name) for name in names))
-        products = [sum_or_zero(F.col(a) * F.col(b)) for a, b in combinations_with_replacement(names, 2)]
-        upper = np.zeros((len(names), len(names)))
-        upper[np.triu_indices(len(names))] = weighted.agg(*products).first()
+        split = len(circumstances)
+        products = sums_of_products(rows, [F.col(name) * F.col("weight") for name in circumstances + signals])
         # The first circumstance is the constant 1, whose squares count the rows.
-        moments = (upper + np.triu(upper, 1).T) / max(upper[0, 0], 1)
+        moments = products / max(products[0, 0], 1)
         effects = np.linalg.lstsq(moments[:split, :split], moments[:split, split:], rcond=1e-10)[0]
         covariance = moments[split:, split:] - moments[split:, :split] @ effects
         return cls(circumstances, signals, effects, np.linalg.inv(covariance + _LEAST_SPREAD**2 * np.eye(len(signals))))
@@ -89,11 +82,12 @@ class _Norm:
     def score(self, rows: DataFrame) -> DataFrame:
         """Add ``anomaly_score`` and ``oddest``, the signal that lies farthest from what all the others suggest."""
         deviations = {
-            f"{signal}_deviation": F.col(signal) - _weighted_sum(effects, self.circumstances)
+            f"{signal}_deviation": F.col(signal) - weighted_sum(effects, map(F.col, self.circumstances))
             for signal, effects in zip(self.signals, self.effects.T)
         }
         pulls = {
-            f"{signal}_pull": _weighted_sum(row, list(deviations)) for signal, row in zip(self.signals, self.precision)
+            f"{signal}_pull": weighted_sum(row, map(F.col, deviations))
+            for signal, row in zip(self.signals, self.precision)
         }
         squared_distance = add_up(F.col(deviation) * F.col(pull) for deviation, pull in zip(deviations, pulls))
         surprises = [
@@ -126,7 +120,7 @@ def _ranks_of_scores(scored: DataFrame) -> DataFrame:
     """Ranking the few distinct scores spares the trips a global sort."""
     counted = scored.groupBy("anomaly_score").agg(F.count("*").alias("copies"))
     highest_first = counted.withColumn("order", -F.col("anomaly_score"))
-    lined_up = line_up(highest_first, [], ["order"], bucket=F.floor("order"), wanted=F.lit(True))
+    lined_up = line_up(highest_first, [], ["order"], bucket=F.floor("order"))
     return lined_up.select("anomaly_score", (F.col("rows_before") + 1).alias("anomaly_rank"))
 
 

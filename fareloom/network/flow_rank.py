@@ -1,53 +1,55 @@
-"""PageRank of locations: where cabs end up if they keep following the observed trips."""
+"""PageRank of locations: where cabs end up if they keep following the observed trips.
 
-from pyspark.sql import DataFrame, SparkSession
+Let one cab set out from every location, and let a cab retire where the walk would jump. The visits that these cabs
+pay to each location are proportional to its PageRank. They are the sum of ever smaller waves: the cabs that are still
+under way after no trip, one trip, two trips and so on.
+
+Each wave costs a shuffle, and adding them up plainly takes many dozens. So a few waves at a time are added with the
+weights that leave the fewest cabs unaccounted for (restarted GMRES). Only those weights are computed outside Spark.
+"""
+
+from itertools import pairwise
+
+import numpy as np
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fareloom.functions.numbers import share_within, sum_or_zero
+from fareloom.functions.numbers import share_within, sum_or_zero, weighted_sum
 from fareloom.layout import ROUTE
 from fareloom.operators.joins import broadcast_if_small
+from fareloom.operators.moments import sums_of_products
 from fareloom.operators.totals import count_trips
 from fareloom.plans.preparation import prepared_trips
 from fareloom.sources.scratch import materialize
 
-_STEPS_PER_CHECK = 8
+_WAVES = [f"wave_{number}" for number in range(9)]
 
 
 def rank_locations(trips: DataFrame, damping: float = 0.85, tolerance: float = 1e-9) -> DataFrame:
     """Each location's ``num_dropoffs`` and ``score``, its long-run share of the visits of a random walk.
 
     With probability ``damping`` the walk follows one of the trips from where it is; otherwise, and from a location
-    without pickups, it jumps anywhere. Trips are read once. The walk is then stepped over their routes until the
-    scores move by less than ``tolerance`` in all.
+    without pickups, it jumps anywhere. Trips are read once. No location's visits are off by more than the fraction
+    ``tolerance``, which the cabs that are left over at any location bound.
     """
     if not 0 <= damping < 1:
         raise ValueError("damping must be at least 0 and below 1")
-    moves = materialize(_moves(trips), "moves")
+    moves = materialize(_moves(trips, damping), "moves")
     joinable_moves = broadcast_if_small(moves)
     ranks = moves.groupBy(F.col("to_id").alias("location_id")).agg(
-        F.sum("num_trips").alias("num_dropoffs"), F.bool_or(F.isnull("chance")).alias("dead_end")
+        F.sum("num_trips").alias("num_dropoffs"), F.lit(0.0).alias("visits"), F.lit(1.0).alias(_WAVES[0])
     )
-    ranks = ranks.withColumns({"score": F.lit(1.0), "checked_score": F.lit(0.0)})
-    score = F.col("score")
     while True:
-        locations, total, at_dead_ends, moved = ranks.agg(
-            F.count("*"),
-            F.sum(score),
-            sum_or_zero(F.when(F.col("dead_end"), score)),
-            sum_or_zero(F.abs(score - F.col("checked_score"))),
-        ).first()
-        ranks = ranks.withColumns({"score": score / total, "checked_score": score / total})
-        if moved <= tolerance:
-            return ranks.select("location_id", "num_dropoffs", "score")
-        # The jumps are held constant between checks. That only scales the limit, and saves a global sum per step.
-        jumps_to_each = (1 - damping + damping * at_dead_ends / total) / locations
-        for _ in range(_STEPS_PER_CHECK):
-            ranks = _step(ranks, joinable_moves, damping, jumps_to_each)
-        ranks = materialize(ranks, "ranks")
-
-
-def _moves(trips: DataFrame) -> DataFrame:
-    """Routes with their ``chance`` among their origin's trips, null at a dead end.
+        for wave, next_wave in pairwise(_WAVES):
+            ranks = _follow_trips(ranks, joinable_moves, wave, next_wave)
+        ranks = _add_waves(materialize(ranks, "waves"))
+        left_over, all_visits = ranks.agg(F.max(F.abs(_WAVES[0])), F.sum("visits")).first()
+        if left_over is None or left_over <= tolerance:
+            return ranks.select("location_id", "num_dropoffs", (F.col("visits") / all_visits).alias("score"))
+
+
+def _moves(trips: DataFrame, damping: float) -> DataFrame:
+    """Routes with the ``chance`` that a cab at their origin takes them, null at a dead end.
 
     Every location also gets a route to itself, if need be without trips, along which its row passes to the next step.
     """
@@ -60,21 +62,36 @@ def _moves(trips: DataFrame) -> DataFrame:
         .select(F.inline(F.array(*rows)))
         .groupBy("from_id", "to_id")
         .agg(F.sum("num_trips").alias("num_trips"))
-        .withColumn("chance", share_within("num_trips", "from_id"))
+        .withColumn("chance", damping * share_within("num_trips", "from_id"))
     )
 
 
-def _step(ranks: DataFrame, moves: DataFrame, damping: float, jumps_to_each: float) -> DataFrame:
+def _follow_trips(ranks: DataFrame, moves: DataFrame, wave: str, next_wave: str) -> DataFrame:
     stays = F.col("from_id") == F.col("to_id")
-    carried = [F.max(F.when(stays, F.col(name))).alias(name) for name in ("num_dropoffs", "dead_end", "checked_score")]
-    arriving = sum_or_zero(F.col("score") * F.col("chance"))
+    carried = [F.max(F.when(stays, F.col(name))).alias(name) for name in ranks.columns if name != "location_id"]
     return (
         ranks.join(moves, F.col("location_id") == F.col("from_id"))
         .groupBy(F.col("to_id").alias("location_id"))
-        .agg(*carried, (jumps_to_each + damping * arriving).alias("score"))
+        .agg(*carried, sum_or_zero(F.col(wave) * F.col("chance")).alias(next_wave))
     )
 
 
+def _add_waves(ranks: DataFrame) -> DataFrame:
+    """Add all waves but the last to ``visits``. What they leave unaccounted for becomes the new first wave."""
+    accounted_for = [F.col(wave) - F.col(next_wave) for wave, next_wave in pairwise(_WAVES)]
+
+    def left_over(weights: np.ndarray) -> Column:
+        return F.col(_WAVES[0]) - weighted_sum(weights, accounted_for)
+
+    products = sums_of_products(ranks, [F.col(_WAVES[0]), *accounted_for])
+    fitted = np.linalg.lstsq(products[1:, 1:], products[1:, 0], rcond=None)[0]
+    # Fitted weights can stall, whereas plain ones always gain, so the better of the two is certain to converge.
+    choices = [fitted, np.ones_like(fitted)]
+    weights = choices[np.argmin(ranks.agg(*(sum_or_zero(F.abs(left_over(choice))) for choice in choices)).first())]
+    visits = F.col("visits") + weighted_sum(weights, map(F.col, _WAVES[:-1]))
+    return ranks.select("location_id", "num_dropoffs", visits.alias("visits"), left_over(weights).alias(_WAVES[0]))
+
+
 def zone_flow_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     """The locations of 2022, scored by where the trip flows lead."""
     return rank_locations(prepared_trips(spark, data_dir))

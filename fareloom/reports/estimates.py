@@ -1,5 +1,7 @@
 """Summaries that trade exactness for cost, within a stated error, and a sample to explore with."""
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -15,7 +17,12 @@ _PERIOD_FORMATS = ("yyyy-MM-dd", "yyyy-MM", "yyyy")
 
 def fare_percentiles(trips: DataFrame, accuracy: int = 1_000) -> DataFrame:
     """Each destination's median, 90th and 99th percentile bill, off in rank by at most one trip in ``accuracy``."""
-    fares = F.percentile_approx("total_amount", [percentile / 100 for percentile in _FARE_PERCENTILES], accuracy)
+    # The sketch cannot order NaN, which counts as the greatest value. Infinity stands in for it meanwhile.
+    bill, quantiles = F.nanvl("total_amount", F.lit(math.inf)), [percentile / 100 for percentile in _FARE_PERCENTILES]
+    fares = F.transform(
+        F.percentile_approx(bill, quantiles, accuracy),
+        lambda fare: F.when(fare < math.inf, fare).otherwise(F.max("total_amount")),
+    )
     return trips.groupBy(*DESTINATION).agg(
         F.count("*").alias("num_trips"),
         *(fares[index].alias(f"p{percentile}_fare") for index, percentile in enumerate(_FARE_PERCENTILES)),

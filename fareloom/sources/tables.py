@@ -27,6 +27,10 @@ def table_path(data_dir: str, name: str) -> str:
     return join_path(data_dir, f"{name}.parquet")
 
 
+def fleet_path(data_dir: str, fleet: Fleet) -> str:
+    return table_path(data_dir, f"{fleet.name}_trips")
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(_SCHEMAS[name]).parquet(table_path(data_dir, name))
 

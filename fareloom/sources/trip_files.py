@@ -53,20 +53,22 @@ def with_file_month(scan: DataFrame) -> DataFrame:
 
 def _scans_by_layout(spark: SparkSession, path: str) -> list[DataFrame]:
     """One scan for each layout below a path, so that the plan grows with layouts and not with files."""
-    whole = _scan_if_compatible(_folder_reader(spark, path), [path])
+    options = listing_options(spark, path)
+    whole = _scan_if_compatible(spark.read.options(**options), [path])
     if whole is not None:
         return [whole]
-    listed = _folder_reader(spark, path).format("binaryFile").load(path).inputFiles()
+    listed = spark.read.options(**options).format("binaryFile").load(path).inputFiles()
     files_by_layout = defaultdict(list)
     for layout, files in _compatible_runs(spark, sorted(map(_as_literal_path, listed))):
         files_by_layout[layout].extend(files)
     return [spark.read.schema(layout).parquet(*files) for layout, files in files_by_layout.items()]
 
 
-def _folder_reader(spark: SparkSession, path: str) -> DataFrameReader:
+def listing_options(spark: SparkSession, path: str) -> dict[str, str | bool]:
+    """The options with which a reader or a stream finds every ``*.parquet`` file at or below a path."""
     # Spark descends into name=value folders by itself, and only then turns them into columns.
     partitioned = bool(matching_paths(spark, join_path(path, "*=*")))
-    return spark.read.options(pathGlobFilter="*.parquet", recursiveFileLookup=not partitioned)
+    return {"pathGlobFilter": "*.parquet", "recursiveFileLookup": not partitioned}
 
 
 def _as_literal_path(uri: str) -> str:

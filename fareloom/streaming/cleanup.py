@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from fareloom.layout import PREPARED_SCHEMA
-from fareloom.streaming.sinks import StreamRun, start_stream
+from fareloom.streaming.feeds import prepared_feed
+from fareloom.streaming.sinks import StreamRun, run_to_end, start_stream
 
 
 def start_cleanup(trips: DataFrame, output_path: str, run: StreamRun) -> StreamingQuery:
@@ -17,3 +18,8 @@ def start_cleanup(trips: DataFrame, output_path: str, run: StreamRun) -> Streami
 
 def read_appended_trips(spark: SparkSession, output_path: str) -> DataFrame:
     return spark.read.schema(PREPARED_SCHEMA).parquet(output_path)
+
+
+def stream_cleanup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The prepared trips of 2022, as appended by a stream over both fleets' files."""
+    return read_appended_trips(spark, run_to_end(start_cleanup, prepared_feed(spark, data_dir)))

@@ -14,7 +14,8 @@ from fareloom.layout import schema_of
 from fareloom.operators.timeline import merge_spans, slot_spans
 from fareloom.plans.preparation import PREPARED_TRIPS_SQL
 from fareloom.sources.parts import PartedTable
-from fareloom.streaming.sinks import StreamRun, write_part_per_batch
+from fareloom.streaming.feeds import prepared_feed
+from fareloom.streaming.sinks import StreamRun, run_to_end, write_part_per_batch
 
 _FIGURES = {"num_trips": LongType(), "revenue": DoubleType()}
 _PERIODS_SCHEMA = schema_of(PULocationID=LongType(), period_start=TimestampNTZType(), **_FIGURES)
@@ -92,6 +93,16 @@ def read_busy_spells(spark: SparkSession, output_path: str) -> DataFrame:
     return spells.withColumnsRenamed({"first": "first_pickup", "last": "last_pickup"})
 
 
+def stream_sliding_zone_demand(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each location's pickups and takings in the hour from every quarter-hour on, once 2022 has streamed in."""
+    return read_sliding_demand(spark, run_to_end(start_sliding_demand, prepared_feed(spark, data_dir)))
+
+
+def stream_zone_busy_spells(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each location's spells without a lull of over half an hour, once 2022 has streamed in."""
+    return read_busy_spells(spark, run_to_end(start_busy_spells, prepared_feed(spark, data_dir)))
+
+
 SLIDING_DEMAND_SQL = f"""
 SELECT PULocationID, time_bucket(INTERVAL 15 MINUTES, pickup_datetime) - to_minutes(back) AS period_start,
        count(*) AS num_trips, sum(total_amount) AS revenue

@@ -4,15 +4,16 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fareloom.layout import Fleet
+from fareloom.layout import FLEETS, Fleet
 from fareloom.period import Period
 from fareloom.plans.preparation import prepare_trips
-from fareloom.sources.trip_files import with_file_month
+from fareloom.sources.tables import YEAR_2022, fleet_path, read_table
+from fareloom.sources.trip_files import listing_options, with_file_month
 
 
 def stream_raw_trips(spark: SparkSession, folder: str, fleet: Fleet, files_per_batch: int | None = None) -> DataFrame:
     """A fleet's raw trips in its declared schema. Without ``files_per_batch``, a batch takes all new files."""
-    reader = spark.readStream.schema(fleet.schema).options(pathGlobFilter="*.parquet", recursiveFileLookup=True)
+    reader = spark.readStream.schema(fleet.schema).options(**listing_options(spark, folder))
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     return with_file_month(reader.parquet(folder))
@@ -25,3 +26,9 @@ def stream_prepared_trips(
     spark = lookup.sparkSession
     raw = {fleet: stream_raw_trips(spark, folder, fleet, files_per_batch) for fleet, folder in folders.items()}
     return prepare_trips(raw, lookup, period)
+
+
+def prepared_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A data folder's prepared trips of 2022 as a stream."""
+    folders = {fleet: fleet_path(data_dir, fleet) for fleet in FLEETS}
+    return stream_prepared_trips(folders, read_table(spark, data_dir, "zone_lookup"), YEAR_2022)

@@ -13,9 +13,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import DoubleType
 
-from fareloom.layout import Fleet, schema_of
+from fareloom.layout import GREEN, YELLOW, Fleet, schema_of
 from fareloom.sources.parts import PartedTable
-from fareloom.streaming.sinks import StreamRun, write_part_per_batch
+from fareloom.sources.tables import fleet_path
+from fareloom.streaming.feeds import stream_raw_trips
+from fareloom.streaming.sinks import StreamRun, run_to_end, write_part_per_batch
 
 
 def _sightings(condition: Column) -> Column:
@@ -71,6 +73,18 @@ def read_refund_matches(spark: SparkSession, output_path: str, fleet: Fleet) ->
     return _refund_matches(spark, output_path, fleet).read_all()
 
 
+def stream_deduplicate_trips(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The raw green trips that a stream has passed on, each once however often and however late it was repeated."""
+    raw = stream_raw_trips(spark, fleet_path(data_dir, GREEN), GREEN)
+    return read_distinct_trips(spark, run_to_end(start_deduplication, raw, GREEN), GREEN)
+
+
+def stream_refund_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The yellow trips for which a stream has seen both a charge and its refund."""
+    raw = stream_raw_trips(spark, fleet_path(data_dir, YELLOW), YELLOW)
+    return read_refund_matches(spark, run_to_end(start_refund_matching, raw, YELLOW), YELLOW)
+
+
 DISTINCT_GREEN_SQL = "SELECT DISTINCT * EXCLUDE (file_month) FROM green_trips"
 
 YELLOW_REFUND_MATCHES_SQL = """

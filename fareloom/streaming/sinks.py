@@ -7,7 +7,9 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from fareloom.sources.folders import join_path
 from fareloom.sources.parts import PartedTable
+from fareloom.sources.scratch import scratch_folder
 
 # State that grows with the feed belongs on disk, not on the executors' heap.
 _STATE_DEFAULTS = {
@@ -70,3 +72,11 @@ def write_part_per_batch(
             (write or table.write)(number, batch)
 
     return start_stream(rows.sparkSession, rows.writeStream.outputMode(output_mode).foreachBatch(handle), run)
+
+
+def run_to_end(start: Callable[..., StreamingQuery], source: DataFrame, *arguments) -> str:
+    """Let a ``start_...`` function consume all that has arrived, in a new scratch folder. Returns its output path."""
+    root = scratch_folder(source.sparkSession, "stream")
+    output_path = join_path(root, "output")
+    start(source, *arguments, output_path, StreamRun(join_path(root, "checkpoint"))).awaitTermination()
+    return output_path

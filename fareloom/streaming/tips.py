@@ -9,7 +9,8 @@ from fareloom.operators.totals import trip_totals
 from fareloom.reports.destinations import tip_report
 from fareloom.sources.parts import PartedTable
 from fareloom.sources.scratch import cached
-from fareloom.streaming.sinks import StreamRun, write_part_per_batch
+from fareloom.streaming.feeds import prepared_feed
+from fareloom.streaming.sinks import StreamRun, run_to_end, write_part_per_batch
 
 _REPORT_SCHEMA = schema_of(
     **dict.fromkeys(DESTINATION, StringType()),
@@ -37,3 +38,8 @@ def start_tip_report(trips: DataFrame, output_path: str, run: StreamRun) -> Stre
 
 def read_tip_report(spark: SparkSession, output_path: str) -> DataFrame:
     return PartedTable(spark, output_path, _REPORT_SCHEMA).read_latest()
+
+
+def stream_tips_by_dropoff_zone(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored tip report once all trips of 2022 have streamed in."""
+    return read_tip_report(spark, run_to_end(start_tip_report, prepared_feed(spark, data_dir)))

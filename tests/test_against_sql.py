@@ -5,6 +5,9 @@ import pytest
 from fareloom.plans import analysis, cleanup, monthly_folders, preparation
 from fareloom.quality import drift, inputs, plausibility, rejections, surcharges
 from fareloom.reports import demand, destinations, estimates, fleet_use, flows, revenue, travel_times
+from fareloom.streaming import cleanup as streamed_cleanup
+from fareloom.streaming import demand as streamed_demand
+from fareloom.streaming import first_sightings, tips
 from fareloom.upkeep import loading, lookup_editions, repeats
 from tests.comparing import assert_matches_sql
 
@@ -65,6 +68,12 @@ STATED_IN_SQL = {
     repeats.deduplicate_trips: repeats.DISTINCT_YELLOW_SQL,
     repeats.reissue_differences: repeats.EDITION_DIFFERENCES_SQL,
     repeats.reissue_summary: repeats.REISSUE_SUMMARY_SQL,
+    streamed_cleanup.stream_cleanup: preparation.PREPARED_TRIPS_SQL,
+    tips.stream_tips_by_dropoff_zone: destinations.TIP_REPORT_SQL,
+    streamed_demand.stream_sliding_zone_demand: streamed_demand.SLIDING_DEMAND_SQL,
+    streamed_demand.stream_zone_busy_spells: streamed_demand.BUSY_SPELLS_SQL,
+    first_sightings.stream_deduplicate_trips: first_sightings.DISTINCT_GREEN_SQL,
+    first_sightings.stream_refund_matches: first_sightings.YELLOW_REFUND_MATCHES_SQL,
 }
 
 each_job = pytest.mark.parametrize("job", STATED_IN_SQL, ids=lambda job: job.__name__)
@@ -79,3 +88,8 @@ def test_on_a_year_of_trips(spark, medium_data, job):
 def test_on_awkward_rows_in_another_time_zone(spark, awkward_data, set_setting, job):
     set_setting("spark.sql.session.timeZone", "America/St_Johns")
     assert_matches_sql(job(spark, awkward_data), STATED_IN_SQL[job], awkward_data)
+
+
+@each_job
+def test_on_tables_without_trips(spark, data_without_trips, job):
+    assert_matches_sql(job(spark, data_without_trips), STATED_IN_SQL[job], data_without_trips)

@@ -8,7 +8,13 @@ import pytest
 
 from fareloom.layout import DESTINATION
 from fareloom.plans.preparation import PREPARED_TRIPS_SQL
-from fareloom.reports.estimates import approx_distinct_routes, approx_fare_percentiles, stratified_trip_sample
+from fareloom.reports.estimates import (
+    approx_distinct_routes,
+    approx_fare_percentiles,
+    fare_percentiles,
+    stratified_trip_sample,
+)
+from tests.builders import NAN, frame, trip
 from tests.comparing import run_sql
 
 
@@ -39,19 +45,26 @@ def test_fare_percentiles_are_within_half_a_percent_in_rank(spark, data_dir, tri
     report = approx_fare_percentiles(spark, data_dir).collect()
     assert Counter(row[:3] for row in report) == Counter(groups.keys())
     for row in report:
-        bills = np.sort([trip["total_amount"] for trip in groups[row[:3]]])
+        bills = np.sort([ride["total_amount"] for ride in groups[row[:3]]])
         assert row.num_trips == len(bills)
         for q, estimate in ((0.5, row.p50_fare), (0.9, row.p90_fare), (0.99, row.p99_fare)):
             assert np.searchsorted(bills, estimate, "left") <= (q + 0.005) * len(bills) + 1
             assert np.searchsorted(bills, estimate, "right") >= (q - 0.005) * len(bills) - 1
 
 
+def test_fare_percentiles_take_nan_for_the_greatest_bill(spark):
+    bills = [NAN if number % 20 == 0 else float(number) for number in range(1_000)]
+    (row,) = fare_percentiles(frame(spark, [trip(total_amount=bill) for bill in bills]).repartition(7)).collect()
+    assert (row.p50_fare, row.p90_fare) == pytest.approx((526, 947), abs=5)
+    assert math.isnan(row.p99_fare)
+
+
 def test_distinct_routes_are_within_five_percent(spark, data_dir, trips):
     routes = defaultdict(list)
-    for trip in trips:
-        day = trip["pickup_datetime"].date().isoformat()
+    for ride in trips:
+        day = ride["pickup_datetime"].date().isoformat()
         for label in (day, day[:7], day[:4]):
-            routes[trip["taxi_type"], label].append((trip["PULocationID"], trip["DOLocationID"]))
+            routes[ride["taxi_type"], label].append((ride["PULocationID"], ride["DOLocationID"]))
     report = approx_distinct_routes(spark, data_dir).collect()
     assert Counter(row[:2] for row in report) == Counter(routes.keys())
     for row in report:

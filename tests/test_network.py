@@ -48,6 +48,11 @@ def test_flow_rank_with_dead_ends_loops_and_unvisited_origins(spark):
     assert_page_rank(rank_locations(frame(spark, trips)), routes)
 
 
+def test_flow_rank_along_a_one_way_street(spark):
+    routes = {(place, place + 1): 1 for place in range(20)}
+    assert_page_rank(rank_locations(frame(spark, [ride(*route) for route in routes])), routes)
+
+
 def test_fastest_paths_equal_floyd_warshall(spark, small_data):
     legs = routes_of(small_data, TIMED_TRIPS_SQL, "median(duration)", "a <> b AND duration BETWEEN 60 AND 10800")
     ids, best = as_matrix(legs, absent=np.inf)
