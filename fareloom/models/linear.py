@@ -10,10 +10,8 @@ import json
 from collections.abc import Mapping, Sequence
 from dataclasses import asdict, dataclass
 
-from pyspark.ml import Pipeline
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml import Pipeline, Predictor
 from pyspark.ml.feature import Interaction, OneHotEncoder, StringIndexer, VectorAssembler
-from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -52,7 +50,7 @@ class LinearModel:
     def fit(
         cls,
         rows: DataFrame,
-        solver: LinearRegression | LogisticRegression,
+        solver: Predictor,
         categories: Mapping[str, Sequence[str]],
         numbers: Sequence[str] = (),
         slopes: Sequence[tuple[str, str]] = (),

@@ -3,23 +3,33 @@
 Every cell is text, taken verbatim. Empty and missing cells are null, surplus cells and blank lines are ignored.
 """
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fareloom.layout import LOOKUP_SCHEMA
 
+logger = logging.getLogger(__name__)
+
 _DIALECT = {"encoding": "UTF-8", "quote": '"', "escape": '"', "mode": "PERMISSIVE"}
 
 
 def read_lookup(spark: SparkSession, path: str) -> DataFrame:
-    """Read the lookup from its CSV file, finding columns by their header, or from a ``.parquet`` copy."""
-    if path.rstrip("/").endswith(".parquet"):
-        lookup = spark.read.parquet(path)
-    else:
-        lookup = spark.read.options(**_DIALECT).csv(path, header=True)
+    """Read the lookup from its CSV file or from a ``.parquet`` copy."""
+    lookup = spark.read.parquet(path) if path.rstrip("/").endswith(".parquet") else _read_csv(spark, path)
     return lookup.select(*(F.col(name).cast("string").alias(name) for name in LOOKUP_SCHEMA.names))
 
 
+def _read_csv(spark: SparkSession, path: str) -> DataFrame:
+    """Find the columns by their names or, under a header that lacks any of these, by their usual order."""
+    named = spark.read.options(**_DIALECT).csv(path, header=True)
+    if {name.lower() for name in LOOKUP_SCHEMA.names} <= {name.lower() for name in named.columns}:
+        return named
+    logger.warning("%s has the header %s; reading its first columns as %s", path, named.columns, LOOKUP_SCHEMA.names)
+    return spark.read.options(**_DIALECT).csv(path, LOOKUP_SCHEMA, header=True)
+
+
 def read_numbered_lines(spark: SparkSession, path: str) -> DataFrame:
     """The lines of one lookup file as ``line_no`` and ``line_text``, for jobs in which later lines win."""
     lines = spark.read.text(path, wholetext=True).select(F.posexplode(F.split("value", r"\r\n|\r|\n")))

@@ -59,35 +59,36 @@ def _scans_by_layout(spark: SparkSession, path: str) -> list[DataFrame]:
         return [whole]
     listed = spark.read.options(**options).format("binaryFile").load(path).inputFiles()
     files_by_layout = defaultdict(list)
-    for layout, files in _compatible_runs(spark, sorted(map(_as_literal_path, listed))):
+    for layout, files in _compatible_runs(spark.read.options(**options), sorted(map(_as_literal_path, listed))):
         files_by_layout[layout].extend(files)
-    return [spark.read.schema(layout).parquet(*files) for layout, files in files_by_layout.items()]
+    return [spark.read.options(**options).schema(layout).parquet(*files) for layout, files in files_by_layout.items()]
 
 
 def listing_options(spark: SparkSession, path: str) -> dict[str, str | bool]:
     """The options with which a reader or a stream finds every ``*.parquet`` file at or below a path."""
     # Spark descends into name=value folders by itself, and only then turns them into columns.
-    partitioned = bool(matching_paths(spark, join_path(path, "*=*")))
-    return {"pathGlobFilter": "*.parquet", "recursiveFileLookup": not partitioned}
+    if partitions := matching_paths(spark, join_path(path, "*=*")):
+        return {"pathGlobFilter": "*.parquet", "basePath": partitions[0].rpartition("/")[0]}
+    return {"pathGlobFilter": "*.parquet", "recursiveFileLookup": True}
 
 
 def _as_literal_path(uri: str) -> str:
     return re.sub(r"([\\*?\[\]{}])", r"\\\1", unquote(uri))
 
 
-def _compatible_runs(spark: SparkSession, files: list[str]) -> Iterator[tuple[StructType, list[str]]]:
+def _compatible_runs(reader: DataFrameReader, files: list[str]) -> Iterator[tuple[StructType, list[str]]]:
     """Halve a sorted list of files until each run can share a schema.
 
     Executors read the footers. Layouts change at a few points in time and file names sort by time, so this
     takes a few jobs for each change instead of one for each file.
     """
-    scan = _scan_if_compatible(spark.read, files)
+    scan = _scan_if_compatible(reader, files)
     if scan is not None:
         yield scan.schema, files
     else:
         middle = len(files) // 2
-        yield from _compatible_runs(spark, files[:middle])
-        yield from _compatible_runs(spark, files[middle:])
+        yield from _compatible_runs(reader, files[:middle])
+        yield from _compatible_runs(reader, files[middle:])
 
 
 def _scan_if_compatible(reader: DataFrameReader, paths: list[str]) -> DataFrame | None:

@@ -7,7 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from fareloom.sources.folders import join_path
+from fareloom.sources.folders import join_path, matching_paths
 from fareloom.sources.parts import PartedTable
 from fareloom.sources.scratch import scratch_folder
 
@@ -61,13 +61,18 @@ def write_part_per_batch(
 ) -> StreamingQuery:
     """Turn batch N into part N of a table, as it is or through ``write``, whose last step must finish that part.
 
-    A batch that Spark replays after its part was finished changes nothing.
+    A batch that Spark replays after its part was finished changes nothing. A table and a checkpoint that do not
+    belong together are refused, since batches would be skipped without a trace.
     """
+    if table.finished() and not matching_paths(table.spark, join_path(run.checkpoint_path, "*")):
+        raise ValueError(f"{table.root} was written under another checkpoint than {run.checkpoint_path}")
 
     def handle(batch: DataFrame, number: int) -> None:
         if table.is_finished(number):
             # Stateful operators only commit their state if the batch is consumed.
             batch.write.format("noop").mode("append").save()
+        elif number > 0 and not table.is_finished(number - 1):
+            raise RuntimeError(f"{table.root} lacks the batches that {run.checkpoint_path} has seen")
         else:
             (write or table.write)(number, batch)
 

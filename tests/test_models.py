@@ -82,9 +82,21 @@ def test_tipping_can_be_learned_from_one_sided_or_no_trips(spark, tips, chance):
     assert column_of(model.estimate(frame(spark, [trip(PULocationID=77)])), "tip_probability") == [chance]
 
 
+def test_both_tipping_solvers_find_the_same_model(spark, monkeypatch):
+    rng = random.Random(2)
+    rides = [trip(DOLocationID=place, tip_amount=float(rng.random() < place / 6)) for place in [1, 2, 3, 4, 5] * 80]
+    trips = frame(spark, rides)
+    by_newton = column_of(TippingModel.learn(trips).estimate(trips), "tip_probability")
+    monkeypatch.setattr("fareloom.models.tipping._MOST_NEWTON_EFFECTS", 0)
+    assert column_of(TippingModel.learn(trips).estimate(trips), "tip_probability") == pytest.approx(by_newton, abs=0.02)
+
+
 @pytest.mark.parametrize(("data", "allowed"), [("small_data", 1.05), ("large_data", 0.75)])
 def test_the_forecast_against_each_locations_hourly_mean(spark, request, data, allowed):
-    data_dir = request.getfixturevalue(data)
+    assert_forecast_error(spark, request.getfixturevalue(data), allowed)
+
+
+def assert_forecast_error(spark, data_dir: str, allowed: float) -> None:
     trips, forecast = trips_of(data_dir), forecast_zone_demand(spark, data_dir).toArrow().to_pandas()
     past = trips.pickup_datetime < "2022-12-18"
     hourly_mean = trips.PULocationID[past].value_counts() / 8_424

@@ -141,13 +141,16 @@ def test_the_fewest_runs_equal_a_largest_matching(spark, monkeypatch, steps_per_
     assert rows_of(fewest_runs(frame(spark, trips))) == runs_by_augmenting_paths(trips)
 
 
-@pytest.mark.parametrize("data", ["medium_data", "awkward_data"])
-def test_the_fewest_runs_of_a_data_folder(spark, request, data):
-    data_dir = request.getfixturevalue(data)
+def assert_fewest_runs(spark, data_dir: str) -> None:
     expected = runs_by_augmenting_paths(run_sql(PREPARED_TRIPS_SQL, data_dir).to_pylist())
     assert rows_of(minimum_cab_runs(spark, data_dir)) == expected
 
 
+@pytest.mark.parametrize("data", ["medium_data", "awkward_data"])
+def test_the_fewest_runs_of_a_data_folder(spark, request, data):
+    assert_fewest_runs(spark, request.getfixturevalue(data))
+
+
 def test_a_sample_depends_on_the_seed_but_not_on_row_order(spark):
     trips = crowded_trips(3)
 

@@ -42,6 +42,29 @@ def test_partition_folders_become_columns(spark, tmp_path):
     assert column_of(read_trip_files(spark, str(tmp_path), YELLOW), "file_month") == ["2022-05"]
 
 
+def test_partition_folders_stay_columns_when_layouts_differ(spark, tmp_path):
+    for revision, layout in enumerate([OLD_LAYOUT, NEW_LAYOUT]):
+        write_parquet(tmp_path / f"revision={revision}" / "a.parquet", [{"passenger_count": 2}], layout)
+    trips = read_trip_files(spark, str(tmp_path), YELLOW)
+    assert rows_of(trips, "revision", "passenger_count") == [(0, 2.0), (1, 2.0)]
+
+
+def test_a_change_of_case_alone_keeps_both_years_values(spark, tmp_path):
+    for year, name in {2022: "airport_fee", 2023: "Airport_fee"}.items():
+        write_parquet(tmp_path / str(year) / "a.parquet", [{name: year}], schema_of(**{name: DoubleType()}))
+    assert rows_of(read_trip_files(spark, str(tmp_path), YELLOW).where("airport_fee >= 0")) == [(2022.0,), (2023.0,)]
+
+
+@pytest.mark.parametrize(
+    "text",
+    ["zone,remark,LocationID,service_zone,Borough\nMill,old,1,Core,North", "id,area,name,kind\n1,North,Mill,Core"],
+    ids=["by name", "by position"],
+)
+def test_lookup_columns_are_found(spark, tmp_path, text):
+    (tmp_path / "zones.csv").write_text(text)
+    assert rows_of(read_lookup(spark, f"{tmp_path}/zones.csv")) == [("1", "North", "Mill", "Core")]
+
+
 def test_the_lookup_is_read_verbatim_from_a_file_or_from_its_lines(spark, tmp_path):
     # A made-up lookup file, deliberately untidy.
     lines = [

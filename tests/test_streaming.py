@@ -123,6 +123,18 @@ def test_each_refund_is_matched_once_even_if_everything_comes_again(spark, feed)
     assert_matches_sql(matches, first_sightings.YELLOW_REFUND_MATCHES_SQL, feed.data_dir)
 
 
+def test_a_checkpoint_and_an_output_must_belong_together(feed):
+    feed.deliver_trips([trip()])
+    feed.drain(demand.start_busy_spells)
+    feed.deliver_trips([trip()])
+    own_run, feed.run = feed.run, StreamRun(str(feed.root / "new checkpoint"))
+    with pytest.raises(ValueError, match="another checkpoint"):
+        feed.drain(demand.start_busy_spells)
+    feed.run, feed.output = own_run, str(feed.root / "new output")
+    with pytest.raises(StreamingQueryException, match="lacks the batches"):
+        feed.drain(demand.start_busy_spells)
+
+
 def test_a_late_pickup_unites_two_spells(spark, feed):
     feed.deliver_trips([trip(NOON), trip(after(3_600)), trip(after(5_400.000001))])
     feed.drain(demand.start_busy_spells)
