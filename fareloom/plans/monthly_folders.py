@@ -14,11 +14,14 @@ FOLDER_KEYS = ("taxi_type", "pickup_month")
 def write_monthly_folders(trips: DataFrame, output_path: str) -> DataFrame:
     """Replace the output with the trips, filed by their pickup month, and return them as written.
 
-    Every input file has late trips of many earlier months, so writing in place would leave a tiny file per task
-    and month. Rebalancing gathers each folder's rows and splits a large folder over as many tasks as it needs.
+    Nearly all trips came in the file of their own month, and are written by the task that reads them. The late ones
+    would leave a tiny file per task and month, so a second scan picks them out and only they are shuffled.
+    Rebalancing gathers each folder's share of them, and splits a large share over as many tasks as it needs.
     """
     filed = trips.withColumn("pickup_month", month_label(day_of("pickup_datetime")))
-    return replace_folder(filed.hint("rebalance", *FOLDER_KEYS), output_path, partition_by=FOLDER_KEYS)
+    on_time = F.col("pickup_month").eqNullSafe(F.col("file_month")) if "file_month" in trips.columns else F.lit(False)
+    gathered = filed.where(on_time).unionByName(filed.where(~on_time).hint("rebalance", *FOLDER_KEYS))
+    return replace_folder(gathered, output_path, partition_by=FOLDER_KEYS)
 
 
 def describe_folders(stored: DataFrame) -> DataFrame:

@@ -62,7 +62,7 @@ def start_daily_totals(trips: DataFrame, output_path: str, run: StreamRun, grace
                 raise ValueError("every trip needs a file_month, in a column or at the end of its file's name")
             late = _is_late(seen, arriving, grace_days)
             if not late_trips.is_finished(number):
-                late_trips.write(number, batch.where(late))
+                late_trips.write(number, batch.where(late).hint("rebalance"))
             latest = seen | {month: max(day, seen.get(month, day)) for month, day in arriving.items()}
             note = {month: day.isoformat() for month, day in latest.items()}
             totals.write(number, _add_days(totals.read_latest(), days, late), note)
@@ -89,15 +89,14 @@ def read_late_trips(spark: SparkSession, output_path: str) -> DataFrame:
 
 
 DAILY_TOTALS_WITH_CUTOFF_SQL = f"""
+WITH trips AS (SELECT *, pickup_datetime::DATE AS trip_date FROM ({PREPARED_TRIPS_SQL})), months AS (
+    SELECT file_month, max(trip_date) AS last_date FROM trips GROUP BY ALL
+)
 SELECT taxi_type, trip_date, count(*) FILTER (NOT late) AS num_trips,
        coalesce(sum(total_amount) FILTER (NOT late), 0) AS revenue, count(*) FILTER (late) AS num_late
 FROM (
-    SELECT *, coalesce(max(trip_date) OVER earlier_months - trip_date > 7, false) AS late
-    FROM (
-        SELECT *, pickup_datetime::DATE AS trip_date, dense_rank() OVER (ORDER BY file_month) AS arrival
-        FROM ({PREPARED_TRIPS_SQL})
-    )
-    WINDOW earlier_months AS (ORDER BY arrival RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
+    SELECT *, EXISTS (FROM months m WHERE m.file_month < t.file_month AND m.last_date - t.trip_date > 7) AS late
+    FROM trips t
 )
 GROUP BY ALL
 """

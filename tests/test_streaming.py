@@ -1,8 +1,9 @@
 """Streams fed in several deliveries, with restarts between them and stops in the middle of a batch."""
 
+import os
 from collections.abc import Callable, Iterable
 from datetime import date, datetime
-from operator import itemgetter
+from operator import itemgetter, methodcaller
 from pathlib import Path
 
 import pyarrow.compute as pc
@@ -39,7 +40,10 @@ class Feed:
     def deliver(self, choose: Callable) -> None:
         for fleet in FLEETS:
             table = pq.read_table(table_path(self.data_dir, f"{fleet.name}_trips"))
-            pq.write_table(choose(table), self._new_file(fleet))
+            file = self._new_file(fleet)
+            pq.write_table(choose(table), file)
+            # Streams take files in order of their times, which a coarse clock could make equal.
+            os.utime(file, (file.stat().st_mtime + int(file.stem),) * 2)
 
     def deliver_trips(self, trips: Iterable[dict]) -> None:
         write_parquet(self._new_file(YELLOW), trips, YELLOW.schema)
@@ -154,6 +158,15 @@ def test_daily_totals_and_late_trips_agree_despite_stops(spark, feed):
     assert daily_totals.read_late_trips(spark, feed.output).count() == sum(column_of(totals, "num_late")) > 0
 
 
+def test_daily_totals_of_a_year_whose_months_arrive_one_by_one(spark, medium_data, tmp_path):
+    feed = Feed(spark, medium_data, tmp_path)
+    for month in range(1, 13):
+        feed.deliver(methodcaller("filter", pc.field("file_month") == f"2022-{month:02}"))
+    feed.drain(daily_totals.start_daily_totals, files_per_batch=1)
+    totals = daily_totals.read_daily_totals(spark, feed.output)
+    assert_matches_sql(totals, daily_totals.DAILY_TOTALS_WITH_CUTOFF_SQL, medium_data)
+
+
 def test_daily_totals_refuse_trips_of_no_month(feed):
     feed.deliver_trips([trip(file_month=None)])
     with pytest.raises(StreamingQueryException, match="needs a file_month"):
