@@ -51,19 +51,6 @@ def with_file_month(scan: DataFrame) -> DataFrame:
     return scan.withColumn("file_month", F.coalesce("file_month", named) if "file_month" in scan.columns else named)
 
 
-def _scans_by_layout(spark: SparkSession, path: str) -> list[DataFrame]:
-    """One scan for each layout below a path, so that the plan grows with layouts and not with files."""
-    options = listing_options(spark, path)
-    whole = _scan_if_compatible(spark.read.options(**options), [path])
-    if whole is not None:
-        return [whole]
-    listed = spark.read.options(**options).format("binaryFile").load(path).inputFiles()
-    files_by_layout = defaultdict(list)
-    for layout, files in _compatible_runs(spark.read.options(**options), sorted(map(_as_literal_path, listed))):
-        files_by_layout[layout].extend(files)
-    return [spark.read.options(**options).schema(layout).parquet(*files) for layout, files in files_by_layout.items()]
-
-
 def listing_options(spark: SparkSession, path: str) -> dict[str, str | bool]:
     """The options with which a reader or a stream finds every ``*.parquet`` file at or below a path."""
     # Spark descends into name=value folders by itself, and only then turns them into columns.
@@ -72,28 +59,47 @@ def listing_options(spark: SparkSession, path: str) -> dict[str, str | bool]:
     return {"pathGlobFilter": "*.parquet", "recursiveFileLookup": True}
 
 
+def _scans_by_layout(spark: SparkSession, path: str) -> list[DataFrame]:
+    """One scan for each layout below a path, so that the plan grows with layouts and not with files."""
+    reader = spark.read.options(**listing_options(spark, path))
+    in_one_files_layout = reader.parquet(path, mergeSchema=False)
+    files = sorted(map(_as_literal_path, in_one_files_layout.inputFiles()))
+    whole = in_one_files_layout if len(files) == 1 else _scan_if_compatible(reader, files, folder=path)
+    if whole is not None:
+        return [whole]
+    files_by_layout = defaultdict(list)
+    for layout, run in _compatible_runs(reader, files):
+        files_by_layout[layout].extend(run)
+    return [reader.schema(layout).parquet(*run) for layout, run in files_by_layout.items()]
+
+
 def _as_literal_path(uri: str) -> str:
     return re.sub(r"([\\*?\[\]{}])", r"\\\1", unquote(uri))
 
 
 def _compatible_runs(reader: DataFrameReader, files: list[str]) -> Iterator[tuple[StructType, list[str]]]:
-    """Halve a sorted list of files until each run can share a schema.
+    """Halve a sorted list of files that cannot share a schema until each run can.
 
-    Executors read the footers. Layouts change at a few points in time and file names sort by time, so this
-    takes a few jobs for each change instead of one for each file.
+    Layouts change at a few points in time and file names sort by time, so this takes a few jobs for each change
+    instead of one for each file.
     """
-    scan = _scan_if_compatible(reader, files)
-    if scan is not None:
-        yield scan.schema, files
-    else:
-        middle = len(files) // 2
-        yield from _compatible_runs(reader, files[:middle])
-        yield from _compatible_runs(reader, files[middle:])
+    middle = len(files) // 2
+    for half in (files[:middle], files[middle:]):
+        scan = reader.parquet(*half) if len(half) == 1 else _scan_if_compatible(reader, half)
+        yield from _compatible_runs(reader, half) if scan is None else [(scan.schema, half)]
 
 
-def _scan_if_compatible(reader: DataFrameReader, paths: list[str]) -> DataFrame | None:
+def _scan_if_compatible(reader: DataFrameReader, files: list[str], folder: str | None = None) -> DataFrame | None:
+    """A scan of the files, or of the ``folder`` that they make up, unless they differ in the type of a column.
+
+    Executors read the footers, and report a difference by failing. Comparing the first file with the last finds
+    nearly all differences without that.
+    """
+    first, last = ({name.lower(): kind for name, kind in reader.parquet(files[end]).dtypes} for end in (0, -1))
+    if any(first[name] != last[name] for name in first.keys() & last.keys()):
+        return None
     try:
-        return reader.parquet(*paths, mergeSchema=True)
+        return reader.parquet(*([folder] if folder else files), mergeSchema=True)
     except (Py4JJavaError, PySparkException) as error:
         if "CANNOT_MERGE_SCHEMAS" in str(error):
             return None
