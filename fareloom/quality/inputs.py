@@ -146,7 +146,9 @@ COLUMN_PROFILE_SQL = "UNION ALL".join(
 
 MONTHS_WITHIN_FILES_SQL = f"""
 SELECT taxi_type, file_month, pickup_month,
-       date_diff('month', try_strptime(pickup_month, '%Y-%m'), try_strptime(file_month, '%Y-%m'))::INT AS months_late,
+       CASE WHEN file_month GLOB '[0-9][0-9][0-9][0-9]-[0-9][0-9]'
+            THEN date_diff('month', try_strptime(pickup_month, '%Y-%m'), try_strptime(file_month, '%Y-%m'))::INT
+       END AS months_late,
        num_trips, num_trips / sum(num_trips) OVER (PARTITION BY taxi_type, file_month) AS share_of_file
 FROM (
     SELECT taxi_type, file_month, strftime(pickup_datetime, '%Y-%m') AS pickup_month, count(*) AS num_trips

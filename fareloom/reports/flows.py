@@ -80,6 +80,6 @@ DIRECTION_IMBALANCE_SQL = f"""
 SELECT least(PULocationID, DOLocationID) AS low_id, greatest(PULocationID, DOLocationID) AS high_id,
        count(*) FILTER (PULocationID < DOLocationID) AS trips_from_low,
        count(*) FILTER (PULocationID > DOLocationID) AS trips_from_high,
-       avg(sign(DOLocationID - PULocationID)) AS imbalance
+       avg(CASE WHEN PULocationID < DOLocationID THEN 1 ELSE -1 END) AS imbalance
 FROM ({PREPARED_TRIPS_SQL}) WHERE PULocationID <> DOLocationID GROUP BY ALL
 """

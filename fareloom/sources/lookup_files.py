@@ -1,6 +1,7 @@
 """The zone lookup, which is delivered as a CSV file with a header.
 
 Every cell is text, taken verbatim. Empty and missing cells are null, surplus cells and blank lines are ignored.
+A row is one line: no cell can hold a line break, and a stray quote spoils no other row.
 """
 
 import logging

@@ -32,7 +32,10 @@ def _with_revisions(raw: Mapping[Fleet, DataFrame]) -> dict[Fleet, DataFrame]:
 
 
 def offered_files(raw: Mapping[Fleet, DataFrame]) -> list[MonthlyFile]:
-    """The editions of monthly files that raw tables hold, oldest first. Rows without a ``revision`` have 0."""
+    """The editions of monthly files that raw tables hold, oldest first. Rows without a ``revision`` have 0.
+
+    One row per edition is collected, however many trips it holds.
+    """
     editions = stack_raw(_with_revisions(raw)).groupBy("file_month", "taxi_type", "revision").count().collect()
     if any(edition.file_month is None for edition in editions):
         raise ValueError("every raw row needs a file_month")

@@ -89,6 +89,23 @@ def test_streamed_cleanup_equals_the_batch_cleanup(spark, feed):
     assert_matches_sql(cleanup.read_appended_trips(spark, feed.output), PREPARED_TRIPS_SQL, feed.data_dir)
 
 
+def test_a_batch_that_was_written_but_never_logged_is_not_doubled(spark, feed):
+    for delivery in MIXED_HALVES:
+        feed.deliver(delivery)
+        feed.drain(cleanup.start_cleanup)
+    # Leave things as a stop would, just after the second batch has written its files.
+    for log in (Path(feed.output, "_spark_metadata"), Path(feed.run.checkpoint_path, "commits")):
+        for entry in ("1", ".1.crc"):
+            (log / entry).unlink()
+    half_way = cleanup.read_appended_trips(spark, feed.output).count()
+
+    feed.drain(cleanup.start_cleanup)
+
+    trips = cleanup.read_appended_trips(spark, feed.output)
+    assert half_way < trips.count()
+    assert_matches_sql(trips, PREPARED_TRIPS_SQL, feed.data_dir)
+
+
 @pytest.mark.parametrize(
     ("start", "read", "sql"),
     [
