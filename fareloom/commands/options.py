@@ -52,12 +52,17 @@ PREPARED_TRIPS: Option = _source_or_store
 RAW_TRIPS = [option(f"--{name}", "raw Parquet files or folders", nargs="+", default=[]) for name in FLEETS_BY_NAME]
 
 
-def read_raw_trips(spark: SparkSession, args: Namespace, output: str) -> dict[Fleet, DataFrame]:
-    """The fleets that :data:`RAW_TRIPS` names, for a job that also reads the lookup and writes ``output``."""
+def raw_trip_paths(spark: SparkSession, args: Namespace, output: str) -> dict[Fleet, list[str]]:
+    """The paths that :data:`RAW_TRIPS` names, for a job that also reads the lookup and writes ``output``."""
     given = {fleet: paths for fleet in FLEETS if (paths := getattr(args, fleet.name))}
     if not given:
         raise ValueError("name the files of at least one fleet")
     refuse_overlap(spark, [*args.yellow, *args.green, args.lookup], [output])
+    return given
+
+
+def read_raw_trips(spark: SparkSession, args: Namespace, output: str) -> dict[Fleet, DataFrame]:
+    given = raw_trip_paths(spark, args, output)
     return {fleet: read_trip_files(spark, paths, fleet, month_from_name=True) for fleet, paths in given.items()}
 
 

@@ -54,14 +54,15 @@ def keep_within(trips: DataFrame, period: Period, time_columns: Sequence[str] =
 def to_common_layout(raw: DataFrame, fleet: Fleet, keep_columns: Sequence[str] = ()) -> DataFrame:
     """Give a fleet's raw rows the shared time names, ``taxi_type`` and both fleets' fees, without dropping any.
 
-    Meter bookkeeping and the fleet's own columns go, except ``keep_columns``. Unknown columns stay, at the end.
+    Meter bookkeeping, the file's ``revision`` and the fleet's own columns go, except ``keep_columns``. Unknown columns
+    stay, at the end.
     """
     added = {
         "taxi_type": F.lit(fleet.name),
         **{fee: F.lit(0.0) for fee in fleet.fees_never_charged},
         **{fee: F.coalesce(F.col(fee).cast("double"), F.lit(0.0)) for fee in fleet.fees_null_when_unused},
     }
-    unwanted = [name for name in (*METER_COLUMNS, *fleet.own_columns) if name not in keep_columns]
+    unwanted = [name for name in (*METER_COLUMNS, "revision", *fleet.own_columns) if name not in keep_columns]
     trips = raw.withColumnsRenamed(dict(zip(fleet.time_columns, TRIP_TIMES))).withColumns(added).drop(*unwanted)
     common, _ = present_and_absent(trips, TRIP_SCHEMA.names)
     known = {name.lower() for name in common}
@@ -77,9 +78,9 @@ def combine_fleets(tables: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda left, right: left.unionByName(right), tables)
 
 
-def stack_raw(raw: Mapping[Fleet, DataFrame]) -> DataFrame:
+def stack_raw(raw: Mapping[Fleet, DataFrame], keep_columns: Sequence[str] = ()) -> DataFrame:
     """Every raw row of the given fleets in the common layout, unchecked."""
-    return combine_fleets(to_common_layout(table, fleet) for fleet, table in raw.items())
+    return combine_fleets(to_common_layout(table, fleet, keep_columns) for fleet, table in raw.items())
 
 
 def picked_up_in(raw: Mapping[Fleet, DataFrame], period: Period) -> DataFrame:

@@ -59,6 +59,8 @@ def run_cleanup(spark: SparkSession, settings: CleanupSettings, output_path: str
     """
     refuse_overlap(spark, settings.input_paths(), [output_path])
     raw = {fleet: read_trip_files(spark, paths, fleet) for fleet, paths in settings.fleet_paths().items()}
+    if any("revision" in table.columns for table in raw.values()):
+        logger.warning("the cleanup reads every edition of a reissued file; a load would keep only the newest")
     lookup = read_lookup(spark, settings.lookup_path)
     if settings.require_unique_ids:
         refuse_repeated_ids(lookup)

@@ -71,30 +71,42 @@ def replace_folder(rows: DataFrame, folder: str, partition_by: Sequence[str] = (
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
-def mark_finished(spark: SparkSession, folder: str, note: dict) -> None:
-    """Declare a written folder complete. The mark appears in one step and carries a small JSON note."""
-    file_system, draft = _locate(spark, join_path(folder, f"{FINISHED_MARK}.draft"))
-    stream = file_system.create(draft, True)
+def write_small_file(spark: SparkSession, path: str, text: str) -> None:
+    file_system, location = _locate(spark, path)
+    stream = file_system.create(location, True)
     try:
-        stream.write(json.dumps(note).encode())
+        stream.write(text.encode())
     finally:
         stream.close()
-    if not file_system.rename(draft, _locate(spark, join_path(folder, FINISHED_MARK))[1]):
-        raise OSError(f"could not mark {folder} as finished")
 
 
-def finished_note(spark: SparkSession, folder: str) -> dict | None:
-    """The note of a finished folder, or None if the folder is missing or was left half written."""
-    file_system, mark = _locate(spark, join_path(folder, FINISHED_MARK))
-    if not file_system.exists(mark):
+def read_small_file(spark: SparkSession, path: str) -> str | None:
+    """A file's text, or None if there is no such file."""
+    file_system, location = _locate(spark, path)
+    if not file_system.exists(location):
         return None
-    stream = file_system.open(mark)
+    stream = file_system.open(location)
     try:
-        return json.loads(stream.readAllBytes())
+        return stream.readAllBytes().decode()
     finally:
         stream.close()
 
 
+def mark_finished(spark: SparkSession, folder: str, note: dict) -> None:
+    """Declare a written folder complete. The mark appears in one step and carries a small JSON note."""
+    mark = join_path(folder, FINISHED_MARK)
+    write_small_file(spark, f"{mark}.draft", json.dumps(note))
+    file_system, draft = _locate(spark, f"{mark}.draft")
+    if not file_system.rename(draft, _locate(spark, mark)[1]):
+        raise OSError(f"could not mark {folder} as finished")
+
+
+def finished_note(spark: SparkSession, folder: str) -> dict | None:
+    """The note of a finished folder, or None if the folder is missing or was left half written."""
+    note = read_small_file(spark, join_path(folder, FINISHED_MARK))
+    return None if note is None else json.loads(note)
+
+
 def require_finished(spark: SparkSession, folder: str) -> dict:
     """The note of a folder that must be complete before it is read."""
     note = finished_note(spark, folder)

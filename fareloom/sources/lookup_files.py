@@ -1,9 +1,11 @@
 """The zone lookup, which is delivered as a CSV file with a header.
 
-Every cell is text, taken verbatim. Empty and missing cells are null, surplus cells and blank lines are ignored.
-A row is one line: no cell can hold a line break, and a stray quote spoils no other row.
+The first four cells of a line are the id, borough, zone and service zone, whatever the header calls them. Every cell
+is text, taken verbatim. Empty and missing cells are null, surplus cells and blank lines are ignored. A row is one
+line: no cell can hold a line break, and a stray quote spoils no other row.
 """
 
+import csv
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
@@ -23,16 +25,20 @@ def read_lookup(spark: SparkSession, path: str) -> DataFrame:
 
 
 def _read_csv(spark: SparkSession, path: str) -> DataFrame:
-    """Find the columns by their names or, under a header that lacks any of these, by their usual order."""
-    named = spark.read.options(**_DIALECT).csv(path, header=True)
-    if {name.lower() for name in LOOKUP_SCHEMA.names} <= {name.lower() for name in named.columns}:
-        return named
-    logger.warning("%s has the header %s; reading its first columns as %s", path, named.columns, LOOKUP_SCHEMA.names)
+    _check_header(spark, path)
     return spark.read.options(**_DIALECT).csv(path, LOOKUP_SCHEMA, header=True)
 
 
+def _check_header(spark: SparkSession, path: str) -> None:
+    for (line,) in spark.read.text(path).where(F.col("value").rlike(r"\S")).take(1):
+        header = next(csv.reader([line]))[: len(LOOKUP_SCHEMA)]
+        if [name.strip().lower() for name in header] != [name.lower() for name in LOOKUP_SCHEMA.names]:
+            logger.warning("%s has the header %s; its first columns are read as %s", path, header, LOOKUP_SCHEMA.names)
+
+
 def read_numbered_lines(spark: SparkSession, path: str) -> DataFrame:
     """The lines of one lookup file as ``line_no`` and ``line_text``, for jobs in which later lines win."""
+    _check_header(spark, path)
     lines = spark.read.text(path, wholetext=True).select(F.posexplode(F.split("value", r"\r\n|\r|\n")))
     return lines.select((F.col("pos") + 1).cast("bigint").alias("line_no"), F.col("col").alias("line_text"))
 

@@ -2,8 +2,10 @@
 
 import re
 from collections.abc import Sequence
+from contextlib import suppress
 from dataclasses import dataclass
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import LongType, StructType
 
@@ -14,11 +16,15 @@ from fareloom.sources.folders import (
     join_path,
     mark_finished,
     matching_paths,
+    read_small_file,
     refuse_finished,
     write_output,
+    write_small_file,
 )
 from fareloom.sources.literals import literal_rows
 
+_LATEST_HINT = "_LATEST"
+
 
 @dataclass(frozen=True)
 class PartedTable:
@@ -40,16 +46,32 @@ class PartedTable:
         marks = matching_paths(self.spark, join_path(self.root, "part=*", FINISHED_MARK))
         return sorted(int(re.findall(r"/part=(\d+)/", mark)[-1]) for mark in marks)
 
+    def latest(self) -> int | None:
+        """The highest finished number, found without listing the parts.
+
+        The search starts from a hint that each write leaves. A stop can leave that behind or half written, so it is
+        only trusted as far as the marks confirm it.
+        """
+        with suppress(ValueError, Py4JJavaError):
+            number = int(read_small_file(self.spark, join_path(self.root, _LATEST_HINT)) or "")
+            if self.is_finished(number):
+                while self.is_finished(number + 1):
+                    number += 1
+                return number
+        return max(self.finished(), default=None)
+
     def next_number(self) -> int:
-        return max(self.finished(), default=-1) + 1
+        return 0 if (latest := self.latest()) is None else latest + 1
 
     def is_finished(self, number: int) -> bool:
         return finished_note(self.spark, self.folder(number)) is not None
 
+    def note_of(self, number: int | None) -> dict:
+        """The note written with a finished part; empty for None."""
+        return {} if number is None else finished_note(self.spark, self.folder(number))
+
     def latest_note(self) -> dict:
-        """The note written with the latest part; empty while there is none."""
-        finished = self.finished()
-        return finished_note(self.spark, self.folder(finished[-1])) if finished else {}
+        return self.note_of(self.latest())
 
     def write(self, number: int, rows: DataFrame, note: dict | None = None, partition_by: Sequence[str] = ()) -> None:
         """Write a part. Its rows and its note become visible together."""
@@ -57,6 +79,7 @@ class PartedTable:
         refuse_finished(self.spark, folder)
         write_output(rows.select(*self.schema.names), folder, partition_by)
         mark_finished(self.spark, folder, note or {})
+        write_small_file(self.spark, join_path(self.root, _LATEST_HINT), str(number))
 
     def read_parts(self, numbers: Sequence[int]) -> DataFrame:
         """The rows of the given parts, with their number in the column ``part``."""
@@ -69,8 +92,12 @@ class PartedTable:
     def read_all(self) -> DataFrame:
         return self.read_parts(self.finished()).drop("part")
 
+    def read_version(self, number: int | None) -> DataFrame:
+        """The rows of one part; none for None."""
+        return self.read_parts([] if number is None else [number]).drop("part")
+
     def read_latest(self) -> DataFrame:
-        return self.read_parts(self.finished()[-1:]).drop("part")
+        return self.read_version(self.latest())
 
 
 def require_parts(spark: SparkSession, root: str) -> None:

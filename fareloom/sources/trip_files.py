@@ -1,32 +1,67 @@
-"""Raw trip files whose columns drift from month to month in type, case or presence."""
+"""Raw trip files, in folders of any depth, whose columns drift from month to month in type, case or presence."""
 
 import re
 from collections import defaultdict
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Collection, Iterable, Iterator, Sequence
 from functools import reduce
 from urllib.parse import unquote
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import IntegerType, StructType
 
-from fareloom.layout import Fleet
-from fareloom.sources.folders import join_path, matching_paths
+from fareloom.layout import Fleet, schema_of
+
+# With these options, a reader or a stream finds every Parquet file at or below a path.
+EVERY_FILE = {"pathGlobFilter": "*.parquet", "recursiveFileLookup": True}
+
+_MONTH_IN_NAME = r"\d{4}-\d{2}(?=\.parquet$)"
+_NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
 
 
 def read_trip_files(
-    spark: SparkSession, paths: str | Sequence[str], fleet: Fleet, month_from_name: bool = False
+    spark: SparkSession,
+    paths: str | Sequence[str],
+    fleet: Fleet,
+    month_from_name: bool = False,
+    path_column: str | None = None,
 ) -> DataFrame:
-    """Read every ``*.parquet`` file at or below the given paths as one table of a fleet's raw trips.
+    """Read every ``*.parquet`` file at or below the given paths once, as one table of a fleet's raw trips.
 
-    Files are read with their own schemas and brought together as in :func:`unify_layouts`. ``month_from_name``
-    applies :func:`with_file_month`.
+    Files are read with their own schemas, completed as in :func:`with_folder_values` and brought together as in
+    :func:`unify_layouts`. ``month_from_name`` applies :func:`with_file_month`. A ``path_column`` is added with
+    the file that each row came from.
     """
-    paths = [paths] if isinstance(paths, str) else paths
-    scans = [scan for path in dict.fromkeys(paths) for scan in _scans_by_layout(spark, path)]
-    return unify_layouts(map(with_file_month, scans) if month_from_name else scans, fleet)
+    scans, seen = [], set()
+    for path in [paths] if isinstance(paths, str) else paths:
+        found = set(list_trip_files(spark, [path]).inputFiles())
+        if not found:
+            raise FileNotFoundError(f"there is no Parquet file at or below {path}")
+        if not (new := sorted(found - seen)):
+            continue
+        seen |= found
+        # A column that no path completes stays as it is, so that conditions on it reach the files.
+        names, dated = folder_names(new), month_from_name and any(re.search(_MONTH_IN_NAME, file) for file in new)
+        for scan in _scans_by_layout(spark, new, folder=path if len(new) == len(found) else None):
+            scan = with_folder_values(scan, names, fleet)
+            if dated or (month_from_name and not _has(scan, "file_month")):
+                scan = with_file_month(scan)
+            scans.append(scan.withColumn(path_column, _about_file(scan, "file_path")) if path_column else scan)
+    return unify_layouts(scans, fleet)
+
+
+def list_trip_files(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
+    """The ``path`` as a URI, the ``size`` and the time when it was ``modified`` of each trip file. None is opened."""
+    files = spark.read.format("binaryFile").load(list(paths), **EVERY_FILE)
+    path, modified = _about_file(files, "file_path"), F.unix_millis("modificationTime")
+    return files.select(path.alias("path"), F.col("length").alias("size"), modified.alias("modified"))
+
+
+def literal_path(uri: str) -> str:
+    """A listed file as a path that a reader does not take for a pattern."""
+    return re.sub(r"([\\*?\[\]{}])", r"\\\1", unquote(uri))
 
 
 def unify_layouts(tables: Iterable[DataFrame], fleet: Fleet) -> DataFrame:
@@ -45,26 +80,52 @@ def unify_layouts(tables: Iterable[DataFrame], fleet: Fleet) -> DataFrame:
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), map(conform, tables))
 
 
+def folder_names(files: Iterable[str]) -> set[str]:
+    """The names of the ``name=value`` folders that lead to any of the files."""
+    return {name for file in files for name in re.findall(r"/([^/=]+)=[^/]*(?=/)", file)}
+
+
+def with_folder_values(scan: DataFrame, names: Collection[str], fleet: Fleet) -> DataFrame:
+    """Complete a file scan or stream from the innermost ``name=value`` folder of each name, at any depth.
+
+    Only ``revision`` and the columns that the fleet declares count, and a value in the file itself comes first.
+    """
+    fields = {field.name.lower(): field for field in schema_of(*fleet.schema, revision=IntegerType())}
+    for name in sorted(name for name in names if name.lower() in fields):
+        path, field = _about_file(scan, "file_path"), fields[name.lower()]
+        below = F.substring_index(path, f"/{name}=", -1)
+        value = F.when(path.contains(f"/{name}=") & below.contains("/"), F.substring_index(below, "/", 1))
+        # Odd characters are escaped once in the folder's name and once more in the URI.
+        plain = F.when(value.contains("%"), _unescape(_unescape(value))).when(value != _NULL_FOLDER, value)
+        scan = _fill(scan, field.name, plain.cast(field.dataType))
+    return scan
+
+
 def with_file_month(scan: DataFrame) -> DataFrame:
     """Give the rows of a file scan or stream that lack a ``file_month`` the ``YYYY-MM`` that ends their file's name."""
-    named = F.regexp_substr(scan.metadataColumn("_metadata")["file_name"], F.lit(r"\d{4}-\d{2}(?=\.parquet$)"))
-    return scan.withColumn("file_month", F.coalesce("file_month", named) if "file_month" in scan.columns else named)
+    return _fill(scan, "file_month", F.regexp_substr(_about_file(scan, "file_name"), F.lit(_MONTH_IN_NAME)))
 
 
-def listing_options(spark: SparkSession, path: str) -> dict[str, str | bool]:
-    """The options with which a reader or a stream finds every ``*.parquet`` file at or below a path."""
-    # Spark descends into name=value folders by itself, and only then turns them into columns.
-    if partitions := matching_paths(spark, join_path(path, "*=*")):
-        return {"pathGlobFilter": "*.parquet", "basePath": partitions[0].rpartition("/")[0]}
-    return {"pathGlobFilter": "*.parquet", "recursiveFileLookup": True}
+def _about_file(scan: DataFrame, fact: str) -> Column:
+    return scan.metadataColumn("_metadata")[fact]
 
 
-def _scans_by_layout(spark: SparkSession, path: str) -> list[DataFrame]:
-    """One scan for each layout below a path, so that the plan grows with layouts and not with files."""
-    reader = spark.read.options(**listing_options(spark, path))
-    in_one_files_layout = reader.parquet(path, mergeSchema=False)
-    files = sorted(map(_as_literal_path, in_one_files_layout.inputFiles()))
-    whole = in_one_files_layout if len(files) == 1 else _scan_if_compatible(reader, files, folder=path)
+def _has(scan: DataFrame, name: str) -> bool:
+    return name.lower() in map(str.lower, scan.columns)
+
+
+def _fill(scan: DataFrame, name: str, value: Column) -> DataFrame:
+    return scan.withColumn(name, F.coalesce(name, value) if _has(scan, name) else value)
+
+
+def _unescape(text: Column) -> Column:
+    return F.coalesce(F.try_url_decode(F.replace(text, F.lit("+"), F.lit("%2B"))), text)
+
+
+def _scans_by_layout(spark: SparkSession, uris: list[str], folder: str | None) -> list[DataFrame]:
+    """One scan for each layout of the files, so that the plan grows with layouts and not with files."""
+    reader, files = spark.read.options(**EVERY_FILE), list(map(literal_path, uris))
+    whole = reader.parquet(*files) if len(files) == 1 else _scan_if_compatible(reader, files, folder)
     if whole is not None:
         return [whole]
     files_by_layout = defaultdict(list)
@@ -73,10 +134,6 @@ def _scans_by_layout(spark: SparkSession, path: str) -> list[DataFrame]:
     return [reader.schema(layout).parquet(*run) for layout, run in files_by_layout.items()]
 
 
-def _as_literal_path(uri: str) -> str:
-    return re.sub(r"([\\*?\[\]{}])", r"\\\1", unquote(uri))
-
-
 def _compatible_runs(reader: DataFrameReader, files: list[str]) -> Iterator[tuple[StructType, list[str]]]:
     """Halve a sorted list of files that cannot share a schema until each run can.
 

@@ -8,15 +8,16 @@ from fareloom.layout import FLEETS, Fleet
 from fareloom.period import Period
 from fareloom.plans.preparation import prepare_trips
 from fareloom.sources.tables import YEAR_2022, fleet_path, read_table
-from fareloom.sources.trip_files import listing_options, with_file_month
+from fareloom.sources.trip_files import EVERY_FILE, folder_names, list_trip_files, with_file_month, with_folder_values
 
 
 def stream_raw_trips(spark: SparkSession, folder: str, fleet: Fleet, files_per_batch: int | None = None) -> DataFrame:
     """A fleet's raw trips in its declared schema. Without ``files_per_batch``, a batch takes all new files."""
-    reader = spark.readStream.schema(fleet.schema).options(**listing_options(spark, folder))
+    reader = spark.readStream.schema(fleet.schema).options(**EVERY_FILE)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return with_file_month(reader.parquet(folder))
+    names = {"file_month", *folder_names(list_trip_files(spark, [folder]).inputFiles())} - {"revision"}
+    return with_file_month(with_folder_values(reader.parquet(folder), names, fleet))
 
 
 def stream_prepared_trips(

@@ -1,75 +1,150 @@
 """Loading monthly files into a trip store exactly once, and replacing them when they are reissued."""
 
 import logging
-from collections.abc import Iterable, Mapping
+from collections import Counter, defaultdict
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from dataclasses import replace
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType
 
-from fareloom.layout import YELLOW, Fleet, schema_of
+from fareloom.layout import FLEETS, YELLOW, Fleet, schema_of
 from fareloom.operators.cleaning import stack_raw
 from fareloom.period import Period
 from fareloom.plans.preparation import PREPARED_REISSUES_SQL, PREPARED_TRIPS_SQL, RAW_TRIPS_SQL, prepare_trips
 from fareloom.sources.literals import literal_rows
 from fareloom.sources.scratch import scratch_folder
-from fareloom.sources.tables import YEAR_2022, read_fleets, read_table
-from fareloom.upkeep.trip_store import FILE_KEY, MonthlyFile, TripStore, in_files
+from fareloom.sources.tables import YEAR_2022, fleet_path, read_table, table_path
+from fareloom.sources.trip_files import list_trip_files, literal_path, read_trip_files
+from fareloom.upkeep.trip_store import FILE_KEY, Ledger, MonthlyFile, SourceFile, TripStore, in_files
 
 logger = logging.getLogger(__name__)
 
 _LEDGER_SCHEMA = schema_of(**dict.fromkeys(FILE_KEY, StringType()), raw_rows=LongType())
 
 
-def with_revision(table: DataFrame, default: int = 0) -> DataFrame:
+def with_revision(table: DataFrame, default: int | None = 0) -> DataFrame:
     """Give the raw rows that do not say which ``revision`` of their file they belong to the default one."""
     stated = F.col("revision").cast("int") if "revision" in table.columns else F.lit(None)
-    return table.withColumn("revision", F.coalesce(stated, F.lit(default)))
+    return table.withColumn("revision", F.coalesce(stated, F.lit(default).cast("int")))
 
 
 def _with_revisions(raw: Mapping[Fleet, DataFrame]) -> dict[Fleet, DataFrame]:
     return {fleet: with_revision(table) for fleet, table in raw.items()}
 
 
+def _count_editions(raw: DataFrame, within: str) -> list[Row]:
+    editions = raw.groupBy("file_month", within, "revision").count().collect()
+    if any(edition.file_month is None for edition in editions):
+        raise ValueError("every raw row needs a file_month")
+    return editions
+
+
 def offered_files(raw: Mapping[Fleet, DataFrame]) -> list[MonthlyFile]:
     """The editions of monthly files that raw tables hold, oldest first. Rows without a ``revision`` have 0.
 
     One row per edition is collected, however many trips it holds.
     """
-    editions = stack_raw(_with_revisions(raw)).groupBy("file_month", "taxi_type", "revision").count().collect()
-    if any(edition.file_month is None for edition in editions):
-        raise ValueError("every raw row needs a file_month")
+    editions = _count_editions(stack_raw(_with_revisions(raw), keep_columns=["revision"]), "taxi_type")
     return [MonthlyFile(fleet, month, revision, rows) for month, fleet, revision, rows in sorted(editions)]
 
 
 def prepare_files(
     raw: Mapping[Fleet, DataFrame], files: Iterable[MonthlyFile], lookup: DataFrame, period: Period
 ) -> DataFrame:
-    """The prepared trips of some editions, with their ``revision``. The other files are not read."""
-    trips = prepare_trips(_with_revisions(raw), lookup, period)
+    """The prepared trips of some editions, with their ``revision``."""
+    trips = prepare_trips(_with_revisions(raw), lookup, period, keep_columns=["revision"])
     return trips.where(in_files("revision", [(file, file.revision) for file in files]))
 
 
+def _due_files(ledger: Ledger, offered: Iterable[MonthlyFile], period: Period) -> list[MonthlyFile]:
+    """Of editions that come oldest first, each file's newest, unless that or a later one is stored."""
+    if ledger.period not in (None, period):
+        raise ValueError(f"the store holds {ledger.period}; widen it with a backfill before loading {period}")
+    newest = {file.key: file for file in offered}
+    for key in newest.keys() & ledger.files.keys():
+        file, stored = newest[key], ledger.files[key]
+        if file.revision == stored.revision and file.raw_rows != stored.raw_rows:
+            logger.warning("%s has changed since it was loaded, and needs a higher revision to be loaded again", key)
+    due = [file for file in newest.values() if ledger.lacks(file)]
+    logger.info("loading %d of %d offered files", len(due), len(newest))
+    return due
+
+
+def _in_commits(due: list[MonthlyFile], size: int) -> Iterator[list[MonthlyFile]]:
+    return (due[first : first + size] for first in range(0, len(due), size))
+
+
 def load_files(
     store: TripStore, raw: Mapping[Fleet, DataFrame], lookup: DataFrame, period: Period, files_per_commit: int = 24
 ) -> list[MonthlyFile]:
-    """Store each offered file that is new or newer than the stored one, and return those files.
+    """Store each file in the raw tables that is new or newer than the stored one, and return those files.
 
     A newer edition replaces all rows of the older, even if none of its own is kept. Everything else is skipped, so
     files may be offered again and in any order. A stop loses the work on at most ``files_per_commit`` files.
     """
-    ledger = store.ledger()
-    if ledger.period not in (None, period):
-        raise ValueError(f"the store holds {ledger.period}; widen it with a backfill before loading {period}")
-    newest = {file.key: file for file in offered_files(raw)}
-    due = [file for file in newest.values() if ledger.lacks(file)]
-    logger.info("loading %d of %d offered files", len(due), len(newest))
-    for first in range(0, len(due), files_per_commit):
-        files = due[first : first + files_per_commit]
+    due = _due_files(store.ledger(), offered_files(raw), period)
+    for files in _in_commits(due, files_per_commit):
         store.commit(prepare_files(raw, files, lookup, period), files, period)
     return due
 
 
+def _read_sources(spark: SparkSession, sources: Iterable[SourceFile], fleet: Fleet, **options: str) -> DataFrame:
+    """The files' rows with every declared column, so that it does not matter which files are read together."""
+    rows = read_trip_files(spark, [literal_path(source.path) for source in sources], fleet, True, **options)
+    absent = [field for field in fleet.schema if field.name not in rows.columns]
+    return rows.withColumns({field.name: F.lit(None).cast(field.dataType) for field in absent})
+
+
+def _find_sources(spark: SparkSession, ledger: Ledger, paths: Sequence[str], fleet: Fleet) -> list[SourceFile]:
+    """The Parquet files below the paths with their editions. Only those that are new or changed are opened."""
+    listed = {SourceFile(*file) for file in list_trip_files(spark, paths).collect()}
+    known = [source for source in ledger.sources.values() if source in listed]
+    editions = defaultdict(list)
+    if unknown := listed.difference(known):
+        rows = with_revision(_read_sources(spark, unknown, fleet, path_column="source_path"), default=None)
+        for month, path, revision, count in _count_editions(rows, "source_path"):
+            editions[path].append((month, revision, count))
+    return known + [replace(source, editions=editions[source.path]) for source in unknown]
+
+
+def load_paths(
+    store: TripStore,
+    paths: Mapping[Fleet, Sequence[str]],
+    lookup: DataFrame,
+    period: Period,
+    revision: int = 0,
+    files_per_commit: int = 24,
+) -> list[MonthlyFile]:
+    """Do what :func:`load_files` does for the Parquet files below the paths, without reading the history again.
+
+    The ledger remembers each Parquet file's size, time and editions. A file is opened only if it is new or changed,
+    or holds an edition that is due. ``revision`` is the edition of rows that do not state theirs.
+    """
+    ledger, raw_rows, holders = store.ledger(), Counter(), defaultdict(set)
+    sources = {fleet: _find_sources(store.spark, ledger, own_paths, fleet) for fleet, own_paths in paths.items()}
+    for fleet, source in ((fleet, source) for fleet in sources for source in sources[fleet]):
+        for month, stated, rows in source.editions:
+            edition = month, fleet.name, revision if stated is None else stated
+            raw_rows[edition] += rows
+            holders[edition].add(source)
+    offered = (MonthlyFile(fleet, month, number, rows) for (month, fleet, number), rows in sorted(raw_rows.items()))
+    due = _due_files(ledger, offered, period)
+    unrecorded = set().union(*sources.values()).difference(ledger.sources.values())
+    for files in _in_commits(due, files_per_commit):
+        needed = set().union(*(holders[file.file_month, file.taxi_type, file.revision] for file in files))
+        raw = {
+            fleet: with_revision(_read_sources(store.spark, own, fleet), revision)
+            for fleet in sources
+            if (own := needed.intersection(sources[fleet]))
+        }
+        store.commit(prepare_files(raw, files, lookup, period), files, period, unrecorded)
+    if unrecorded and not due:
+        store.commit(store.read("revision").limit(0), [], period, unrecorded)
+    return due
+
+
 def account_for_files(store: TripStore) -> DataFrame:
     """Each file in the ledger with its raw rows, and with the rows and revenue that the store really holds of it."""
     entries = [(*file.key, file.raw_rows) for file in store.ledger().files.values()]
@@ -82,15 +157,16 @@ def account_for_files(store: TripStore) -> DataFrame:
 def store_of_2022(spark: SparkSession, data_dir: str) -> TripStore:
     """A new store that holds both fleets' prepared trips of 2022."""
     store = TripStore(spark, scratch_folder(spark, "trip-store"))
-    load_files(store, read_fleets(spark, data_dir), read_table(spark, data_dir, "zone_lookup"), YEAR_2022)
+    paths = {fleet: [fleet_path(data_dir, fleet)] for fleet in FLEETS}
+    load_paths(store, paths, read_table(spark, data_dir, "zone_lookup"), YEAR_2022)
     return store
 
 
 def apply_reissued_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored trips of 2022 after each reissued yellow file has taken the place of its earlier edition."""
     store = store_of_2022(spark, data_dir)
-    reissues = {YELLOW: read_table(spark, data_dir, "yellow_reissues")}
-    load_files(store, reissues, read_table(spark, data_dir, "zone_lookup"), YEAR_2022)
+    reissues = {YELLOW: [table_path(data_dir, "yellow_reissues")]}
+    load_paths(store, reissues, read_table(spark, data_dir, "zone_lookup"), YEAR_2022)
     return store.read("revision")
 
 

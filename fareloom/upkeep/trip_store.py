@@ -6,7 +6,7 @@ job stops.
 """
 
 from collections import defaultdict
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 from dataclasses import asdict, dataclass, field, replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -32,18 +32,30 @@ class MonthlyFile:
     revision: int
     raw_rows: int
     parts: list[int] = field(default_factory=list)
+    archive_parts: list[int] = field(default_factory=list)
 
     @property
     def key(self) -> tuple[str, str]:
         return self.taxi_type, self.file_month
 
 
+@dataclass(frozen=True)
+class SourceFile:
+    """A Parquet file that a load has looked into, and for each ``file_month`` and ``revision`` in it, its rows."""
+
+    path: str
+    size: int
+    modified: int
+    editions: Sequence[tuple[str, int | None, int]] = field(default=(), compare=False)
+
+
 @dataclass(frozen=True)
 class Ledger:
-    """The period whose trips a store holds, None while it is empty, and its files by their key."""
+    """The period whose trips a store holds, None while it is empty, its files by their key, and sources by path."""
 
     period: Period | None
     files: dict[tuple[str, str], MonthlyFile]
+    sources: dict[str, SourceFile]
 
     def lacks(self, file: MonthlyFile) -> bool:
         """True unless this edition of the file, or a later one, is stored."""
@@ -65,13 +77,14 @@ class TripStore:
     """A folder of prepared trips that is loaded, corrected and widened file by file, by one job at a time."""
 
     def __init__(self, spark: SparkSession, root: str) -> None:
-        self.spark = spark
+        self.spark, self.root = spark, root
         self._table = PartedTable(spark, root, _STORED_SCHEMA)
 
     def ledger(self) -> Ledger:
         note = self._table.latest_note()
         files = [MonthlyFile(**entry) for entry in note.get("files", [])]
-        return Ledger(Period.parse(*note["period"]) if note else None, {file.key: file for file in files})
+        sources = {entry["path"]: SourceFile(**entry) for entry in note.get("sources", [])}
+        return Ledger(Period.parse(*note["period"]) if note else None, {file.key: file for file in files}, sources)
 
     def read(self, *bookkeeping: str) -> DataFrame:
         """The current prepared trips, with any of the columns ``revision``, ``relabelled`` and ``part``."""
@@ -80,14 +93,22 @@ class TripStore:
         stored = self._table.read_parts(sorted({part for _, part in live})).fillna("", ["file_month"])
         return stored.where(in_files("part", live)).select(*PREPARED_SCHEMA.names, *bookkeeping)
 
-    def commit(self, trips: DataFrame, files: Iterable[MonthlyFile], period: Period) -> int:
+    def commit(
+        self, trips: DataFrame, files: Iterable[MonthlyFile], period: Period, sources: Iterable[SourceFile] = ()
+    ) -> int:
         """Store trips of the given files as a new part, and return its number.
 
         Each file's rows are from then on those of the new part and of the ``parts`` that it lists here.
+        ``sources`` are added to those in the ledger.
         """
-        number = self._table.next_number()
-        entries = self.ledger().files | {file.key: replace(file, parts=[*file.parts, number]) for file in files}
-        note = {"period": period.as_text(), "files": [asdict(file) for file in entries.values()]}
+        number, ledger = self._table.next_number(), self.ledger()
+        entries = ledger.files | {file.key: replace(file, parts=[*file.parts, number]) for file in files}
+        known = ledger.sources | {source.path: source for source in sources}
+        note = {
+            "period": period.as_text(),
+            "files": list(map(asdict, entries.values())),
+            "sources": list(map(asdict, known.values())),
+        }
         if "relabelled" not in trips.columns:
             trips = trips.withColumn("relabelled", F.lit(False))
         self._table.write(number, trips, note, partition_by=FILE_KEY)

@@ -10,13 +10,23 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from fareloom.layout import CHECKED_AMOUNTS, GREEN, LOOKUP_SCHEMA, PREPARED_SCHEMA, YELLOW, Fleet
+from fareloom.layout import CHECKED_AMOUNTS, GREEN, LOOKUP_SCHEMA, PREPARED_SCHEMA, YELLOW, Fleet, schema_of
 
 NOON = datetime(2022, 3, 1, 12)
 NAN = float("nan")
 
 ZONES = [("1", "North", "Mill", "Core"), ("2", "North", "Pier", "Outer"), ("3", "South", "Field", "Airfields")]
 
+# Files in every kind of folder, with the bill of their one trip and the month and revision that their path gives.
+MIXED_FOLDERS = {
+    "yellow_2022-01.parquet": (1.0, "2022-01", None),
+    "revision=1/yellow_2022-01.parquet": (2.0, "2022-01", 1),
+    "2022/yellow_2022-02.parquet": (3.0, "2022-02", None),
+    "2022/revision=2/yellow_2022-02.parquet": (4.0, "2022-02", 2),
+    "file_month=2022-03/first half.parquet": (5.0, "2022-03", None),
+    "file_month=2022-03/rest/a[é].parquet": (6.0, "2022-03", None),
+}
+
 _PLAIN_TRIP = {
     **dict.fromkeys(CHECKED_AMOUNTS, 0.0),
     "VendorID": 1,
@@ -55,6 +65,12 @@ def write_parquet(path: Path, rows: Iterable[Mapping], schema: StructType) -> st
     return str(path)
 
 
+def write_mixed_folders(root: Path) -> None:
+    schema = schema_of(*(field for field in YELLOW.schema if field.name != "file_month"))
+    for name, (bill, _, _) in MIXED_FOLDERS.items():
+        write_parquet(root / name, [trip(total_amount=bill)], schema)
+
+
 def frame(spark: SparkSession, rows: Iterable[Mapping], schema: StructType = PREPARED_SCHEMA) -> DataFrame:
     return spark.createDataFrame(arrow_table(rows, schema), schema)
 

@@ -4,15 +4,17 @@ import pytest
 from pyspark.sql.types import DoubleType, LongType
 
 from fareloom.layout import YELLOW, schema_of
+from fareloom.sources import parts
 from fareloom.sources.folders import finished_note, mark_finished, refuse_overlap, write_output
 from fareloom.sources.lookup_files import PARSED_LOOKUP_LINES_SQL, parse_lookup_lines, read_lookup, read_numbered_lines
 from fareloom.sources.parts import PartedTable
 from fareloom.sources.scratch import materialize, scratch_folder
 from fareloom.sources.tables import read_table
 from fareloom.sources.trip_files import read_trip_files
-from tests.builders import column_of, rows_of, write_parquet
+from tests.builders import MIXED_FOLDERS, column_of, rows_of, write_mixed_folders, write_parquet
 from tests.comparing import assert_matches_sql
 from tests.plans import physical_plan
+from tests.stops import Stopped, stop_at_call
 
 OLD_LAYOUT = schema_of(passenger_count=DoubleType(), airport_fee=DoubleType(), extra=DoubleType())
 NEW_LAYOUT = schema_of(Airport_fee=DoubleType(), passenger_count=LongType(), cab_colour=LongType())
@@ -49,20 +51,37 @@ def test_partition_folders_stay_columns_when_layouts_differ(spark, tmp_path):
     assert rows_of(trips, "revision", "passenger_count") == [(0, 2.0), (1, 2.0)]
 
 
+@pytest.mark.parametrize("paths", [[""], ["", "/"], ["/2022", "", "/rev*"], ["/2022/..", "/yellow_2022-01.parquet"]])
+def test_every_file_of_mixed_folders_is_read_once_however_the_paths_overlap(spark, tmp_path, paths):
+    write_mixed_folders(tmp_path)
+    trips = read_trip_files(spark, [f"{tmp_path}{path}" for path in paths], YELLOW, month_from_name=True)
+    assert rows_of(trips, "total_amount", "file_month", "revision") == list(MIXED_FOLDERS.values())
+
+
+def test_folders_complete_declared_columns_with_any_text(spark, tmp_path):
+    rows = spark.sql("VALUES (1, '2022/03 +é=%', 1.0), (NULL, NULL, 2.0) AS t(vendorid, file_month, extra)")
+    rows.write.partitionBy("vendorid", "file_month").parquet(f"{tmp_path}/year=2022")
+    trips = read_trip_files(spark, str(tmp_path), YELLOW)
+    assert rows_of(trips, "VendorID", "file_month", "extra") == [(None, None, 2.0), (1, "2022/03 +é=%", 1.0)]
+
+
+def test_a_folder_without_trip_files_is_refused(spark, tmp_path):
+    with pytest.raises(FileNotFoundError, match="no Parquet file"):
+        read_trip_files(spark, str(tmp_path), YELLOW)
+
+
 def test_a_change_of_case_alone_keeps_both_years_values(spark, tmp_path):
     for year, name in {2022: "airport_fee", 2023: "Airport_fee"}.items():
         write_parquet(tmp_path / str(year) / "a.parquet", [{name: year}], schema_of(**{name: DoubleType()}))
     assert rows_of(read_trip_files(spark, str(tmp_path), YELLOW).where("airport_fee >= 0")) == [(2022.0,), (2023.0,)]
 
 
-@pytest.mark.parametrize(
-    "text",
-    ["zone,remark,LocationID,service_zone,Borough\nMill,old,1,Core,North", "id,area,name,kind\n1,North,Mill,Core"],
-    ids=["by name", "by position"],
-)
-def test_lookup_columns_are_found(spark, tmp_path, text):
-    (tmp_path / "zones.csv").write_text(text)
-    assert rows_of(read_lookup(spark, f"{tmp_path}/zones.csv")) == [("1", "North", "Mill", "Core")]
+@pytest.mark.parametrize("header", ["LocationID,Zone,Borough,service_zone", "id,area,name,kind"])
+def test_both_lookup_readers_go_by_position_and_warn_about_the_header(spark, tmp_path, caplog, header):
+    (path := tmp_path / "zones.csv").write_text(f"{header}\n1,A,B,C")
+    from_lines = parse_lookup_lines(read_numbered_lines(spark, str(path))).drop("line_no")
+    assert rows_of(read_lookup(spark, str(path))) == rows_of(from_lines) == [("1", "A", "B", "C")]
+    assert caplog.text.count("has the header") == 2
 
 
 def test_the_lookup_is_read_verbatim_from_a_file_or_from_its_lines(spark, tmp_path):
@@ -138,6 +157,18 @@ def test_unfinished_parts_are_skipped_and_then_overwritten(spark, tmp_path):
         table.write(1, spark.range(5))
 
 
+def test_the_latest_part_is_found_without_a_listing_even_after_a_stop(spark, tmp_path):
+    table = PartedTable(spark, str(tmp_path), schema_of(id=LongType()))
+    table.write(0, spark.range(1))
+    with stop_at_call(parts, "mark_finished", afterwards=True), pytest.raises(Stopped):
+        table.write(1, spark.range(2))
+    with stop_at_call(parts, "matching_paths"):
+        assert table.latest() == 1
+    # The hint is damaged on purpose.
+    (tmp_path / "_LATEST").write_text("7")
+    assert table.latest() == 1
+
+
 def test_intermediate_results_go_to_the_checkpoint_folder(spark, tmp_path, set_setting):
     set_setting("spark.sql.legacy.setCommandRejectsSparkCoreConfs", "false")
     set_setting("spark.checkpoint.dir", str(tmp_path))
