@@ -31,6 +31,7 @@ _RUN = [
     OUTPUT,
     required("--checkpoint", "the shared folder in which the stream keeps its progress"),
     option("--interval", 'keep running, with a batch every so often, such as "15 minutes"'),
+    option("--files-per-batch", "take at most so many of a fleet's files at a time; results stay the same", type=int),
 ]
 
 
@@ -45,7 +46,7 @@ def stream(spark: SparkSession, args: Namespace) -> None:
     """Prepare both fleets' trips as their files arrive, and keep an output current."""
     refuse_overlap(spark, [args.yellow, args.green, args.lookup], [args.output, args.checkpoint])
     folders = {YELLOW: args.yellow, GREEN: args.green}
-    trips = stream_prepared_trips(folders, read_lookup(spark, args.lookup), args.period)
+    trips = stream_prepared_trips(folders, read_lookup(spark, args.lookup), args.period, args.files_per_batch)
     _ON_PREPARED_TRIPS[args.name](trips, args.output, StreamRun(args.checkpoint, args.interval)).awaitTermination()
 
 
@@ -54,7 +55,7 @@ def stream_raw(spark: SparkSession, args: Namespace) -> None:
     """Follow one fleet's raw files for new trips or for refunds."""
     refuse_overlap(spark, [args.source], [args.output, args.checkpoint])
     fleet = FLEETS_BY_NAME[args.fleet]
-    raw = stream_raw_trips(spark, args.source, fleet)
+    raw = stream_raw_trips(spark, args.source, fleet, args.files_per_batch)
     _ON_RAW_TRIPS[args.name](raw, fleet, args.output, StreamRun(args.checkpoint, args.interval)).awaitTermination()
 
 

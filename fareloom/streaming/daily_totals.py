@@ -1,91 +1,98 @@
 """Daily totals that become final after a grace period, with later trips set aside.
 
-A day closes once another month's files have brought a pickup more than ``grace_days`` later. A watermark would drop
-the late trips unseen and would depend on how files fall into batches. Here the cutoff follows ``file_month``, so
-several months may share a batch, as long as months arrive in order and both fleets' files together.
+A trip is late if an earlier month's files, of either fleet, hold a pickup more than ``grace_days`` after its day. A
+watermark would drop such trips unseen and would depend on how files fall into batches. Here totals are stored by
+``file_month``, together with each month's first open day, and reading applies the one to the other.
+
+Each fleet's months must arrive in rising order, but one fleet may run ahead. A month's first open day is final once
+both fleets have reached that month, and from then on the trips and revenue of the days before it never change.
 """
 
 from datetime import date, timedelta
+from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import DateType, DoubleType, LongType, StringType
 
 from fareloom.functions.logic import any_of
 from fareloom.functions.numbers import sum_or_zero
-from fareloom.functions.times import day_of
-from fareloom.layout import PREPARED_SCHEMA, schema_of
+from fareloom.functions.times import day_of, wall_clock
+from fareloom.layout import FLEETS, PREPARED_SCHEMA, schema_of
 from fareloom.plans.preparation import PREPARED_TRIPS_SQL
 from fareloom.sources.folders import join_path
 from fareloom.sources.parts import PartedTable
 from fareloom.sources.scratch import cached
 from fareloom.streaming.sinks import StreamRun, write_part_per_batch
 
-_TOTALS_SCHEMA = schema_of(
-    taxi_type=StringType(), trip_date=DateType(), num_trips=LongType(), revenue=DoubleType(), num_late=LongType()
-)
+_KEYS = {"file_month": StringType(), "taxi_type": StringType(), "trip_date": DateType()}
+_TOTALS_SCHEMA = schema_of(**_KEYS, rows=LongType(), amount=DoubleType())
 
 
 def _totals(spark: SparkSession, output_path: str) -> PartedTable:
     return PartedTable(spark, join_path(output_path, "totals"), _TOTALS_SCHEMA)
 
 
-def _late_trips(spark: SparkSession, output_path: str) -> PartedTable:
+def _set_aside(spark: SparkSession, output_path: str) -> PartedTable:
+    """The late trips, and those of a fleet that ran ahead, which the other's files may still show to be late."""
     return PartedTable(spark, join_path(output_path, "late"), PREPARED_SCHEMA)
 
 
-def _is_late(seen: dict[str, date], arriving: dict[str, date], grace_days: int) -> Column:
-    """Whether a row's ``trip_date`` was closed when its file came, given each ``file_month``'s latest pickup date."""
-    closed = []
-    for month in arriving:
-        earlier = [day for other, day in seen.items() if other != month]
-        earlier += [day for other, day in arriving.items() if other < month]
-        if earlier:
-            first_open_day = max(earlier) - timedelta(days=grace_days)
-            closed.append((F.col("file_month") == month) & (F.col("trip_date") < first_open_day))
-    return any_of(closed)
+def _advance(progress: dict, arrivals: list[Row], grace_days: int) -> dict:
+    """Note the month that each fleet has ``reached``, and each month's ``last_pickup`` and ``first_open`` day."""
+    reached, last_pickup = dict(progress.get("reached", {})), dict(progress.get("last_pickup", {}))
+    if any(arrival.file_month is None for arrival in arrivals):
+        raise ValueError("every trip needs a file_month, in a column, a folder or at the end of its file's name")
+    for month, fleet, day in sorted(arrivals):
+        if month < reached.get(fleet, month):
+            raise ValueError(f"{fleet} trips of {month} arrived out of order, after those of {reached[fleet]}")
+        reached[fleet], last_pickup[month] = month, max(day.isoformat(), last_pickup.get(month, ""))
+    months = sorted(last_pickup)
+    so_far = accumulate((date.fromisoformat(last_pickup[month]) for month in months), max)
+    first_open = {month: str(day - timedelta(days=grace_days)) for month, day in zip(months[1:], so_far)}
+    return {"reached": reached, "last_pickup": last_pickup, "first_open": first_open}
+
+
+def _is_late(progress: dict, pickup: Column) -> Column:
+    cutoffs = progress.get("first_open", {}).items()
+    return any_of((F.col("file_month") == month) & (pickup < wall_clock(day)) for month, day in cutoffs)
 
 
 def start_daily_totals(trips: DataFrame, output_path: str, run: StreamRun, grace_days: int = 7) -> StreamingQuery:
     """Keep each fleet's trips and revenue per pickup date. A closed day only has its count of late trips raised."""
-    totals, late_trips = _totals(trips.sparkSession, output_path), _late_trips(trips.sparkSession, output_path)
+    totals, set_aside = _totals(trips.sparkSession, output_path), _set_aside(trips.sparkSession, output_path)
 
     def add_batch(number: int, batch: DataFrame) -> None:
-        days = batch.groupBy("file_month", "taxi_type", "trip_date").agg(
-            F.count("*").alias("rows"), F.sum("total_amount").alias("amount")
-        )
+        days = batch.groupBy(*_KEYS).agg(F.count("*").alias("rows"), F.sum("total_amount").alias("amount"))
         with cached(days):
-            seen = {month: date.fromisoformat(day) for month, day in totals.latest_note().items()}
-            arriving = dict(days.groupBy("file_month").agg(F.max("trip_date")).collect())
-            if None in arriving:
-                raise ValueError("every trip needs a file_month, in a column or at the end of its file's name")
-            late = _is_late(seen, arriving, grace_days)
-            if not late_trips.is_finished(number):
-                late_trips.write(number, batch.where(late).hint("rebalance"))
-            latest = seen | {month: max(day, seen.get(month, day)) for month, day in arriving.items()}
-            note = {month: day.isoformat() for month, day in latest.items()}
-            totals.write(number, _add_days(totals.read_latest(), days, late), note)
+            arrivals = days.groupBy("file_month", "taxi_type").agg(F.max("trip_date")).collect()
+            progress = _advance(totals.latest_note(), arrivals, grace_days)
+            ahead = F.col("file_month") > min(progress["reached"].get(fleet.name, "") for fleet in FLEETS)
+            if not set_aside.is_finished(number):
+                late = _is_late(progress, F.col("pickup_datetime"))
+                set_aside.write(number, batch.where(late | ahead).hint("rebalance"))
+            merged = totals.read_latest().unionByName(days).groupBy(*_KEYS).sum("rows", "amount")
+            totals.write(number, merged.toDF(*days.columns), progress)
 
     return write_part_per_batch(trips.withColumn("trip_date", day_of("pickup_datetime")), totals, run, write=add_batch)
 
 
-def _add_days(stored: DataFrame, days: DataFrame, late: Column) -> DataFrame:
-    figures = {
-        "num_trips": F.when(~late, F.col("rows")),
-        "revenue": F.when(~late, F.col("amount")),
-        "num_late": F.when(late, F.col("rows")),
-    }
-    both = days.withColumns(figures).select(*stored.columns).unionByName(stored)
-    return both.groupBy("taxi_type", "trip_date").agg(*(sum_or_zero(name).alias(name) for name in figures))
-
-
 def read_daily_totals(spark: SparkSession, output_path: str) -> DataFrame:
-    return _totals(spark, output_path).read_latest()
+    totals = _totals(spark, output_path)
+    latest = totals.latest()
+    late = _is_late(totals.note_of(latest), F.col("trip_date").cast("timestamp_ntz"))
+    by_day = totals.read_version(latest).groupBy("taxi_type", "trip_date")
+    return by_day.agg(
+        sum_or_zero(F.when(~late, F.col("rows"))).alias("num_trips"),
+        sum_or_zero(F.when(~late, F.col("amount"))).alias("revenue"),
+        sum_or_zero(F.when(late, F.col("rows"))).alias("num_late"),
+    )
 
 
 def read_late_trips(spark: SparkSession, output_path: str) -> DataFrame:
-    return _late_trips(spark, output_path).read_all()
+    late = _is_late(_totals(spark, output_path).latest_note(), F.col("pickup_datetime"))
+    return _set_aside(spark, output_path).read_all().where(late)
 
 
 DAILY_TOTALS_WITH_CUTOFF_SQL = f"""

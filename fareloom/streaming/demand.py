@@ -1,9 +1,12 @@
 """Each location's demand as trips stream in: over sliding hours, and as spells without a lull.
 
-Late trips always count, so there is no watermark. What is kept still does not grow with the trips: prepared trips
-lie within a period, which bounds the windows and spells that a location can have.
+Late trips always count, so there is no watermark. A batch writes only what its own trips add, and reading merges the
+batches. Now and then a batch writes that merger as a snapshot, from which reading starts. So neither a batch nor a
+read takes longer with the number of batches before it.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -28,43 +31,63 @@ def _trips_and_revenue() -> list[Column]:
     return [F.count("*").alias("num_trips"), F.sum("total_amount").alias("revenue")]
 
 
-def start_sliding_demand(
-    trips: DataFrame, output_path: str, run: StreamRun, length: str = "1 hour", step: str = "15 minutes"
-) -> StreamingQuery:
-    """Keep pickups and revenue per location and sliding period.
+def _summed_figures() -> list[Column]:
+    return [F.sum(name).alias(name) for name in _FIGURES]
 
-    A batch writes only the periods that it changes. Now and then one writes a snapshot of all periods, so that
-    reading takes no longer as the stream grows old.
-    """
-    table = PartedTable(trips.sparkSession, output_path, _PERIODS_SCHEMA)
 
-    def publish(number: int, changed: DataFrame) -> None:
+def _start_adding(
+    trips: DataFrame,
+    table: PartedTable,
+    run: StreamRun,
+    summarize: Callable[[DataFrame], DataFrame],
+    merge: Callable[..., DataFrame],
+    **settings: int,
+) -> StreamingQuery:
+    """Write the summary of each batch. The ``settings`` are stored with it, so that readers ``merge`` the same way."""
+
+    def add_batch(number: int, batch: DataFrame) -> None:
+        rows = summarize(batch)
         if number and number % _BATCHES_PER_SNAPSHOT == 0:
-            changed = _latest_figures(_since_snapshot(table).unionByName(changed.withColumn("part", F.lit(number))))
-        table.write(number, changed)
+            rows = rows.unionByName(table.read_parts(range(number - _BATCHES_PER_SNAPSHOT, number)).drop("part"))
+        table.write(number, merge(rows, **settings), settings)
 
-    periods = (
-        trips.groupBy("PULocationID", F.window("pickup_datetime", length, step))
-        .agg(*_trips_and_revenue())
-        .select("PULocationID", F.col("window.start").alias("period_start"), *_FIGURES)
-    )
-    return write_part_per_batch(periods, table, run, "update", publish)
+    pickups = trips.select("PULocationID", "pickup_datetime", "total_amount")
+    return write_part_per_batch(pickups, table, run, write=add_batch)
 
 
-def _since_snapshot(table: PartedTable) -> DataFrame:
-    numbers = table.finished()
-    snapshot = max((number for number in numbers if number % _BATCHES_PER_SNAPSHOT == 0), default=0)
-    return table.read_parts([number for number in numbers if number >= snapshot])
+def _read_merged(table: PartedTable, merge: Callable[..., DataFrame]) -> DataFrame:
+    latest = table.latest()
+    if latest is None or latest % _BATCHES_PER_SNAPSHOT == 0:
+        return table.read_version(latest)
+    since_snapshot = range(latest - latest % _BATCHES_PER_SNAPSHOT, latest + 1)
+    return merge(table.read_parts(since_snapshot), **table.note_of(latest))
 
 
-def _latest_figures(changes: DataFrame) -> DataFrame:
-    latest = [F.max_by(name, "part").alias(name) for name in _FIGURES]
-    return changes.groupBy("PULocationID", "period_start").agg(*latest)
+def _merge_periods(periods: DataFrame) -> DataFrame:
+    return periods.groupBy("PULocationID", "period_start").agg(*_summed_figures())
+
+
+def start_sliding_demand(
+    trips: DataFrame, output_path: str, run: StreamRun, step_minutes: int = 15, steps_per_period: int = 4
+) -> StreamingQuery:
+    """Keep pickups and revenue per location and sliding period. Trips are added up by step before they are spread."""
+    step, length = f"{step_minutes} minutes", f"{step_minutes * steps_per_period} minutes"
+
+    def spread_over_periods(batch: DataFrame) -> DataFrame:
+        by_step = batch.groupBy("PULocationID", F.window("pickup_datetime", step).alias("step"))
+        steps = by_step.agg(*_trips_and_revenue())
+        return steps.select("PULocationID", F.window("step.start", length, step).start.alias("period_start"), *_FIGURES)
+
+    table = PartedTable(trips.sparkSession, output_path, _PERIODS_SCHEMA)
+    return _start_adding(trips, table, run, spread_over_periods, _merge_periods)
 
 
 def read_sliding_demand(spark: SparkSession, output_path: str) -> DataFrame:
-    """Each period's figures as of the last batch that changed them."""
-    return _latest_figures(_since_snapshot(PartedTable(spark, output_path, _PERIODS_SCHEMA)))
+    return _read_merged(PartedTable(spark, output_path, _PERIODS_SCHEMA), _merge_periods)
+
+
+def _merge_spells(spans: DataFrame, max_gap_seconds: int) -> DataFrame:
+    return merge_spans(spans, ["PULocationID"], max_gap_seconds, *_summed_figures())
 
 
 def start_busy_spells(
@@ -73,23 +96,18 @@ def start_busy_spells(
     """Keep each location's spells, in which no pickup comes more than ``max_gap_seconds`` after the one before.
 
     ``session_window`` would send all pickups of the busiest location through one task. Instead a batch shrinks to
-    one span per location and slot before the shuffle, and the spans are merged with the stored spells, two of which
-    a late trip may unite.
+    one span per location and slot before the shuffle. Spans merge into spells, two of which a late trip may unite.
     """
-    versions = PartedTable(trips.sparkSession, output_path, _SPELLS_SCHEMA)
 
-    def merge(number: int, batch: DataFrame) -> None:
-        spans = slot_spans(batch, ["PULocationID"], "pickup_datetime", max_gap_seconds, *_trips_and_revenue())
-        summed = [F.sum(name).alias(name) for name in _FIGURES]
-        spells = merge_spans(spans.unionByName(versions.read_latest()), ["PULocationID"], max_gap_seconds, *summed)
-        versions.write(number, spells)
+    def spans_of(batch: DataFrame) -> DataFrame:
+        return slot_spans(batch, ["PULocationID"], "pickup_datetime", max_gap_seconds, *_trips_and_revenue())
 
-    pickups = trips.select("PULocationID", "pickup_datetime", "total_amount")
-    return write_part_per_batch(pickups, versions, run, write=merge)
+    table = PartedTable(trips.sparkSession, output_path, _SPELLS_SCHEMA)
+    return _start_adding(trips, table, run, spans_of, _merge_spells, max_gap_seconds=max_gap_seconds)
 
 
 def read_busy_spells(spark: SparkSession, output_path: str) -> DataFrame:
-    spells = PartedTable(spark, output_path, _SPELLS_SCHEMA).read_latest()
+    spells = _read_merged(PartedTable(spark, output_path, _SPELLS_SCHEMA), _merge_spells)
     return spells.withColumnsRenamed({"first": "first_pickup", "last": "last_pickup"})
 
 

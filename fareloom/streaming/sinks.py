@@ -64,7 +64,7 @@ def write_part_per_batch(
     A batch that Spark replays after its part was finished changes nothing. A table and a checkpoint that do not
     belong together are refused, since batches would be skipped without a trace.
     """
-    if table.finished() and not matching_paths(table.spark, join_path(run.checkpoint_path, "*")):
+    if table.latest() is not None and not matching_paths(table.spark, join_path(run.checkpoint_path, "*")):
         raise ValueError(f"{table.root} was written under another checkpoint than {run.checkpoint_path}")
 
     def handle(batch: DataFrame, number: int) -> None:

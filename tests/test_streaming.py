@@ -6,6 +6,7 @@ from datetime import date, datetime
 from operator import itemgetter, methodcaller
 from pathlib import Path
 
+import pyarrow as pa
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
 import pytest
@@ -19,7 +20,7 @@ from fareloom.sources.tables import YEAR_2022, read_table, table_path
 from fareloom.streaming import cleanup, daily_totals, demand, first_sightings, tips
 from fareloom.streaming.feeds import stream_prepared_trips, stream_raw_trips
 from fareloom.streaming.sinks import StreamRun
-from tests.builders import NOON, after, column_of, rows_of, trip, write_parquet
+from tests.builders import NOON, after, arrow_table, column_of, rows_of, trip
 from tests.comparing import assert_matches_sql
 from tests.stops import stop_at_call
 
@@ -33,20 +34,20 @@ class Feed:
         for fleet in FLEETS:
             (root / fleet.name).mkdir()
 
-    def _new_file(self, fleet: Fleet) -> Path:
+    def _write(self, fleet: Fleet, table: pa.Table) -> None:
         folder = self.root / fleet.name
-        return folder / f"{len(list(folder.iterdir()))}.parquet"
+        file = folder / f"{len(list(folder.iterdir()))}.parquet"
+        pq.write_table(table, file)
+        # Streams take files in order of their times, which a coarse clock could make equal.
+        os.utime(file, (file.stat().st_mtime + int(file.stem),) * 2)
 
     def deliver(self, choose: Callable) -> None:
         for fleet in FLEETS:
             table = pq.read_table(table_path(self.data_dir, f"{fleet.name}_trips"))
-            file = self._new_file(fleet)
-            pq.write_table(choose(table), file)
-            # Streams take files in order of their times, which a coarse clock could make equal.
-            os.utime(file, (file.stat().st_mtime + int(file.stem),) * 2)
+            self._write(fleet, choose(table))
 
-    def deliver_trips(self, trips: Iterable[dict]) -> None:
-        write_parquet(self._new_file(YELLOW), trips, YELLOW.schema)
+    def deliver_trips(self, trips: Iterable[dict], fleet: Fleet = YELLOW) -> None:
+        self._write(fleet, arrow_table(trips, fleet.schema))
 
     def drain(self, start: Callable, raw_fleet: Fleet | None = None, files_per_batch: int | None = None) -> None:
         folders = {fleet: str(self.root / fleet.name) for fleet in FLEETS}
@@ -156,7 +157,7 @@ def test_a_checkpoint_and_an_output_must_belong_together(feed):
         feed.drain(demand.start_busy_spells)
 
 
-def test_a_late_pickup_unites_two_spells(spark, feed):
+def test_a_late_pickup_unites_two_spells_without_rewriting_any(spark, feed):
     feed.deliver_trips([trip(NOON), trip(after(3_600)), trip(after(5_400.000001))])
     feed.drain(demand.start_busy_spells)
     assert demand.read_busy_spells(spark, feed.output).count() == 3
@@ -166,6 +167,7 @@ def test_a_late_pickup_unites_two_spells(spark, feed):
         (NOON, 3),
         (after(5_400.000001), 1),
     ]
+    assert pq.read_table(f"{feed.output}/part=1").num_rows == 1
 
 
 def test_daily_totals_and_late_trips_agree_despite_stops(spark, feed):
@@ -197,14 +199,39 @@ def test_a_closed_day_only_counts_late_trips(spark, feed):
     deliveries = [
         [on_march(23, "2022-03"), on_march(31, "2022-03")],
         [on_march(1, "2022-03")],
-        [on_march(23, "2022-04"), on_march(24, "2022-04"), on_march(1, "2022-02")],
+        [on_march(23, "2022-04"), on_march(24, "2022-04")],
     ]
     for trips in deliveries:
         feed.deliver_trips(trips)
         feed.drain(daily_totals.start_daily_totals)
     assert rows_of(daily_totals.read_daily_totals(spark, feed.output).drop("taxi_type")) == [
-        (date(2022, 3, 1), 1, 10.0, 1),
+        (date(2022, 3, 1), 1, 10.0, 0),
         (date(2022, 3, 23), 1, 10.0, 1),
         (date(2022, 3, 24), 1, 10.0, 0),
         (date(2022, 3, 31), 1, 10.0, 0),
     ]
+    feed.deliver_trips([on_march(1, "2022-02")])
+    with pytest.raises(StreamingQueryException, match="out of order"):
+        feed.drain(daily_totals.start_daily_totals)
+
+
+@pytest.mark.parametrize("files_per_batch", [None, 1, 3])
+def test_daily_totals_are_the_same_when_one_fleet_runs_ahead(spark, feed, files_per_batch):
+    # Each file's month, and the months and days of its pickups.
+    files = {
+        YELLOW: [(1, [(1, 5)]), (1, [(1, 31)]), (2, [(1, 23), (1, 24)]), (2, [(2, 28)]), (3, [(3, 1)])],
+        GREEN: [(1, [(1, 10)]), (2, [(1, 23), (2, 20)]), (3, [(2, 20), (3, 31)]), (4, [(3, 1)])],
+    }
+    for fleet, (month, days) in ((fleet, file) for fleet in files for file in files[fleet]):
+        feed.deliver_trips([trip(datetime(2022, *day, 23), file_month=f"2022-0{month}") for day in days], fleet)
+    feed.drain(daily_totals.start_daily_totals, files_per_batch=files_per_batch)
+    totals = rows_of(daily_totals.read_daily_totals(spark, feed.output))
+    assert [row for row in totals if row[2:] != (1, 10.0, 0)] == [
+        ("green", date(2022, 1, 23), 0, 0.0, 1),
+        ("green", date(2022, 2, 20), 1, 10.0, 1),
+        ("green", date(2022, 3, 1), 0, 0.0, 1),
+        ("yellow", date(2022, 1, 23), 0, 0.0, 1),
+    ]
+    assert len(totals) == 11
+    late = column_of(daily_totals.read_late_trips(spark, feed.output), "file_month")
+    assert late == ["2022-02", "2022-02", "2022-03", "2022-04"]
