@@ -5,30 +5,37 @@ how the deviations vary together. A trip's score is the Mahalanobis distance of
 not odd on a slow ride, but it is on a fast one. The model is learned a second time without the trips that the first
 finds far off, so that they do not widen the norm that they are measured by.
 
-Learning sums up a matrix of fixed size and scoring is a column expression, so trips are never shuffled.
+An impossible duration or distance, or an empty bill, is a fault of the meter and no sign of fraud. Such a reading
+counts as missing: the trip is flagged, and judged by the readings that remain.
+
+Learning sums up a matrix of fixed size and scoring is a column expression. Only the ranking shuffles trips.
 """
 
 from __future__ import annotations
 
+import json
+from collections.abc import Sequence
 from dataclasses import dataclass
+from itertools import product
 
 import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fareloom.functions.logic import all_of, first_that_applies
 from fareloom.functions.numbers import add_up, weighted_sum
-from fareloom.functions.times import DAY, is_weekend
-from fareloom.functions.trips import duration_seconds
+from fareloom.functions.times import HOUR, is_weekend
+from fareloom.functions.trips import duration_seconds, has_plausible_distance, has_plausible_duration
 from fareloom.layout import AIRFIELD_SERVICE_ZONE, TRIP_IDENTITY
 from fareloom.models.features import RouteLengths, bounded_log, log_miles
-from fareloom.operators.joins import broadcast_if_small
 from fareloom.operators.moments import sums_of_products
 from fareloom.operators.positions import line_up
 from fareloom.plans.preparation import prepared_trips
 from fareloom.sources.scratch import materialize
 
 _ORDINARY_SCORE = 4.0
-_SCORE_DECIMALS = 2
+_TOP_SPEED_MPH = 100
+_BUCKETS_PER_LOG_UNIT = 2**14
 # No signal is trusted to be steadier than this, so that a cent's difference never looks dramatic.
 _LEAST_SPREAD = 0.02
 
@@ -46,27 +53,42 @@ def _circumstances() -> dict[str, Column]:
     return numbers | {name: F.when(flag, 1.0).otherwise(0.0) for name, flag in flags.items()}
 
 
-def _signals() -> dict[str, Column]:
-    """What is checked against the circumstances, on scales that are finite for any input."""
-    fare, tip = F.col("fare_amount"), F.col("tip_amount")
-    detour = log_miles() - F.coalesce("route_log_miles", "log_miles")
+def _meter_faults() -> dict[str, Column]:
+    timed, measured = has_plausible_duration().eqNullSafe(True), has_plausible_distance().eqNullSafe(True)
+    billed = all_of((F.col(name) > 0) & (F.col(name) < float("inf")) for name in ("fare_amount", "total_amount"))
+    return {
+        "bill": ~billed.eqNullSafe(True),
+        "duration": ~timed,
+        "distance": ~measured,
+        "speed": timed & measured & (F.col("trip_distance") * HOUR > _TOP_SPEED_MPH * duration_seconds()),
+    }
+
+
+def _signals(faults: dict[str, Column]) -> dict[str, Column]:
+    """What is checked against the circumstances, on finite scales; null where a reading is missing."""
+    fare, tip, billed = F.col("fare_amount"), F.col("tip_amount"), ~faults["bill"]
+    measured = ~faults["distance"] & ~faults["speed"]
+    has_length = measured | (faults["distance"] & F.isnotnull("route_log_miles"))
     return {
-        "distance": F.when(F.isnotnull("trip_distance"), detour).otherwise(0.0),
-        "duration": bounded_log(duration_seconds(), 1.0, DAY),
-        "fare": bounded_log(fare, 1.0, 1e6),
-        "tip": bounded_log(1 + F.try_divide(tip, 1 + fare), 1.0, 1e3),
-        "other_charges": bounded_log(1 + F.col("total_amount") - fare - tip, 1.0, 1e6),
+        "distance": F.when(measured, log_miles() - F.coalesce("route_log_miles", "log_miles")),
+        "duration": F.when(has_length & ~faults["duration"], F.log(duration_seconds())),
+        "fare": F.when(has_length & billed, bounded_log(fare, 1.0, 1e6)),
+        "tip": F.when(billed, bounded_log(1 + F.try_divide(tip, 1 + fare), 1.0, 1e3)),
+        "other_charges": F.when(billed, bounded_log(1 + F.col("total_amount") - fare - tip, 1.0, 1e6)),
     }
 
 
 @dataclass(frozen=True)
 class _Norm:
-    """The signals' expected values given the circumstances, and the inverse covariance of what is left."""
+    """The signals' expected values given the circumstances, and the inverse covariances of what is left.
+
+    There is one of these for every set of signals that a trip can have, numbered with a binary digit for each signal.
+    """
 
     circumstances: list[str]
     signals: list[str]
     effects: np.ndarray
-    precision: np.ndarray
+    precisions: np.ndarray
 
     @classmethod
     def learn(cls, rows: DataFrame, circumstances: list[str], signals: list[str]) -> _Norm:
@@ -77,54 +99,77 @@ class _Norm:
         moments = products / max(products[0, 0], 1)
         effects = np.linalg.lstsq(moments[:split, :split], moments[:split, split:], rcond=1e-10)[0]
         covariance = moments[split:, split:] - moments[split:, :split] @ effects
-        return cls(circumstances, signals, effects, np.linalg.inv(covariance + _LEAST_SPREAD**2 * np.eye(len(signals))))
+        covariance += _LEAST_SPREAD**2 * np.eye(len(signals))
+
+        # Without a distance, the route's length stands in, and its error spreads to all that depends on length.
+        length, squared, distance = *map(circumstances.index, ("length", "length_squared")), signals.index("distance")
+        slopes = effects[length] + 2 * moments[0, length] * effects[squared]
+        guessed = covariance + covariance[distance, distance] * np.outer(slopes, slopes)
+        precisions = [
+            np.linalg.pinv((covariance if known[distance] else guessed) * np.outer(known, known))
+            for known in product((0, 1), repeat=len(signals))
+        ]
+        return cls(circumstances, signals, effects, np.array(precisions))
 
     def score(self, rows: DataFrame) -> DataFrame:
         """Add ``anomaly_score`` and ``oddest``, the signal that lies farthest from what all the others suggest."""
+        expected = (weighted_sum(effects, map(F.col, self.circumstances)) for effects in self.effects.T)
         deviations = {
-            f"{signal}_deviation": F.col(signal) - weighted_sum(effects, map(F.col, self.circumstances))
-            for signal, effects in zip(self.signals, self.effects.T)
+            f"{signal}_deviation": F.coalesce(F.col(signal) - usual, F.lit(0.0))
+            for signal, usual in zip(self.signals, expected)
         }
+        known = add_up(F.isnotnull(signal).cast("int") * 2**digit for digit, signal in enumerate(self.signals[::-1]))
+        table = F.from_json(F.lit(json.dumps(self.precisions.tolist())), "array<array<array<double>>>")
+        precision = F.col("precision")
         pulls = {
-            f"{signal}_pull": weighted_sum(row, map(F.col, deviations))
-            for signal, row in zip(self.signals, self.precision)
+            f"{signal}_pull": add_up(precision[row][column] * F.col(name) for column, name in enumerate(deviations))
+            for row, signal in enumerate(self.signals)
         }
         squared_distance = add_up(F.col(deviation) * F.col(pull) for deviation, pull in zip(deviations, pulls))
         surprises = [
-            F.struct(
-                (F.abs(pull) / float(scale)).alias("size"),
-                F.when(F.col(pull) > 0, f"high_{signal}").otherwise(f"low_{signal}").alias("name"),
+            F.when(
+                F.isnotnull(signal),
+                F.struct(
+                    (F.abs(pull) / F.sqrt(precision[place][place])).alias("size"),
+                    F.when(F.col(pull) > 0, f"high_{signal}").otherwise(f"low_{signal}").alias("name"),
+                ),
             )
-            for signal, pull, scale in zip(self.signals, pulls, np.sqrt(np.diag(self.precision)))
+            for place, (signal, pull) in enumerate(zip(self.signals, pulls))
         ]
         verdict = {"anomaly_score": F.sqrt(F.abs(squared_distance)), "oddest": F.greatest(*surprises)["name"]}
-        return rows.withColumns(deviations).withColumns(pulls).withColumns(verdict).drop(*deviations, *pulls)
+        judged = rows.withColumns(deviations | {"precision": table[known]}).withColumns(pulls).withColumns(verdict)
+        return judged.drop("precision", *deviations, *pulls)
 
 
-def score_anomalies(trips: DataFrame) -> DataFrame:
-    """Every trip with its ``anomaly_score``, its ``oddest`` feature and its ``anomaly_rank``.
+def score_anomalies(trips: DataFrame, shown: Sequence[str] | None = None) -> DataFrame:
+    """Every trip with its ``anomaly_score``, its ``oddest`` feature, any ``meter_fault`` and its ``anomaly_rank``.
 
-    Rank 1 is the most unusual. Scores have two decimals, and equal scores share a rank.
+    Rank 1 is the most unusual, and only equal scores share a rank. ``shown`` names the trips' columns to keep.
     """
-    circumstances, signals = _circumstances(), _signals()
-    rows = RouteLengths.learn(trips).attach(trips).withColumns(circumstances | signals)
-    rough = _Norm.learn(rows.withColumn("weight", F.lit(1)), list(circumstances), list(signals))
-    ordinary = rough.score(rows).withColumn("weight", (F.col("anomaly_score") <= _ORDINARY_SCORE).cast("int"))
-    scored = _Norm.learn(ordinary, list(circumstances), list(signals)).score(rows)
-    scored = scored.select(*trips.columns, F.round("anomaly_score", _SCORE_DECIMALS).alias("anomaly_score"), "oddest")
-    ranks = broadcast_if_small(materialize(_ranks_of_scores(scored), "score-ranks"))
+    circumstances, faults = _circumstances(), _meter_faults()
+    signals, fault = _signals(faults), {"meter_fault": first_that_applies(**faults)}
+    rows = RouteLengths.learn(trips).attach(trips).withColumns(circumstances | signals | fault)
+
+    def learn(known: DataFrame, condition: Column) -> _Norm:
+        weighted = known.withColumn("weight", (F.isnull("meter_fault") & condition).cast("int"))
+        return _Norm.learn(weighted, list(circumstances), list(signals))
+
+    norm = learn(learn(rows, F.lit(True)).score(rows), F.col("anomaly_score") <= _ORDINARY_SCORE)
+    kept = [*(shown or trips.columns), "anomaly_score", "oddest", "meter_fault"]
+    scored = materialize(norm.score(rows).select(*kept), "scored-trips")
+    ranks = materialize(_ranks_of_scores(scored), "score-ranks").hint("merge")
     return scored.join(ranks, "anomaly_score", "left").select(*scored.columns, "anomaly_rank")
 
 
 def _ranks_of_scores(scored: DataFrame) -> DataFrame:
-    """Ranking the few distinct scores spares the trips a global sort."""
+    """Scores are sorted only within narrow buckets, which spares them a global sort."""
     counted = scored.groupBy("anomaly_score").agg(F.count("*").alias("copies"))
-    highest_first = counted.withColumn("order", -F.col("anomaly_score"))
-    lined_up = line_up(highest_first, [], ["order"], bucket=F.floor("order"))
+    bucket = F.floor(-F.log1p("anomaly_score") * _BUCKETS_PER_LOG_UNIT)
+    lined_up = line_up(counted.withColumn("order", -F.col("anomaly_score")), [], ["order"], bucket)
     return lined_up.select("anomaly_score", (F.col("rows_before") + 1).alias("anomaly_rank"))
 
 
 def score_trip_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     """All prepared trips of 2022, ranked by how unusual their mix of route, time, distance and charges is."""
-    shown = ["trip_distance", "fare_amount", "tip_amount", "total_amount", "anomaly_score", "oddest", "anomaly_rank"]
-    return score_anomalies(prepared_trips(spark, data_dir)).select(*TRIP_IDENTITY, *shown)
+    shown = [*TRIP_IDENTITY, "trip_distance", "fare_amount", "tip_amount", "total_amount"]
+    return score_anomalies(prepared_trips(spark, data_dir), shown)

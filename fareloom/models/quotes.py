@@ -1,8 +1,8 @@
 """Quoting a trip's bill or duration from what is known at pickup: fleet, time, route and distance.
 
-Both are regressions of a logarithm, so that effects multiply and a few tenfold bills pull little. All learning trips
-are first averaged within cells of equal categories and similar length. The cells' number does not grow with the
-trips, so the solver's work does not either.
+Both are regressions of the logarithm of 1 plus the quantity, so that effects multiply, a few tenfold bills pull little
+and free rides count too. All learning trips are first averaged within cells of equal categories and similar length.
+The cells' number does not grow with the trips, so the solver's work does not either.
 """
 
 from __future__ import annotations
@@ -13,7 +13,7 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fareloom.functions.trips import duration_seconds, has_plausible_duration
+from fareloom.functions.trips import SHORTEST_RIDE_SECONDS, duration_seconds, has_plausible_duration
 from fareloom.layout import TRIP_IDENTITY
 from fareloom.models.features import FIRST_TEST_DAY, RouteLengths, day_slot, split_at
 from fareloom.models.linear import LinearModel
@@ -39,46 +39,50 @@ def _with_inputs(trips: DataFrame, lengths: RouteLengths) -> DataFrame:
 
 @dataclass(frozen=True)
 class QuoteModel:
-    """Estimates a positive quantity of a trip. Without any trip to learn from, every estimate is 1."""
+    """Estimates a quantity of a trip, never below ``least``. Without any trip to learn from, that is the estimate."""
 
     lengths: RouteLengths
     log_quantity: LinearModel
+    least: float
 
     @classmethod
-    def learn(cls, trips: DataFrame, quantity: Column) -> QuoteModel:
-        """Learn from the trips whose ``quantity`` is positive and finite."""
+    def learn(cls, trips: DataFrame, quantity: Column, least: float = 0.0) -> QuoteModel:
+        """Learn from the trips whose ``quantity`` is finite and not negative."""
         lengths = RouteLengths.learn(trips)
         cells = (
-            _with_inputs(trips.where((quantity > 0) & (quantity < float("inf"))), lengths)
+            _with_inputs(trips.where((quantity >= 0) & (quantity < float("inf"))), lengths)
             .groupBy(
                 *(column for columns in _CATEGORIES.values() for column in columns),
                 F.floor(F.col("log_miles") * _CELLS_PER_LOG_MILE).alias("length_band"),
             )
             .agg(
                 F.count("*").alias("trips"),
-                F.avg(F.log(quantity)).alias("label"),
+                F.avg(F.log1p(quantity)).alias("label"),
                 *(F.avg(name).alias(name) for name in _NUMBERS),
             )
         )
         solver = LinearRegression(weightCol="trips", solver="normal", regParam=_RIDGE_PENALTY, standardization=False)
         # The slope per pair of service zones lets flat airfield fares stay flat.
         slopes = [("service_zones", "log_miles")]
-        return cls(lengths, LinearModel.fit(materialize(cells, "quote-cells"), solver, _CATEGORIES, _NUMBERS, slopes))
+        log_quantity = LinearModel.fit(materialize(cells, "quote-cells"), solver, _CATEGORIES, _NUMBERS, slopes)
+        return cls(lengths, log_quantity, least)
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> QuoteModel:
-        log_quantity = LinearModel.from_note(require_finished(spark, folder)["log_quantity"])
-        return cls(RouteLengths.of(spark.read.parquet(folder)), log_quantity)
+        note = require_finished(spark, folder)
+        lengths = RouteLengths.of(spark.read.parquet(folder))
+        return cls(lengths, LinearModel.from_note(note["log_quantity"]), note["least"])
 
     def save(self, spark: SparkSession, folder: str) -> None:
         """Store the model. One that is already there is never replaced, since a job may be quoting with it."""
         refuse_finished(spark, folder)
         write_output(self.lengths.by_route, folder)
-        mark_finished(spark, folder, {"log_quantity": self.log_quantity.as_note()})
+        mark_finished(spark, folder, {"log_quantity": self.log_quantity.as_note(), "least": self.least})
 
     def quote(self, trips: DataFrame, name: str) -> DataFrame:
-        """Add the estimate as a column. It is finite and positive whatever the distance or route."""
-        return _with_inputs(trips, self.lengths).select(*trips.columns, F.exp(self.log_quantity.value()).alias(name))
+        """Add the estimate as a column. It is finite whatever the distance or route."""
+        estimate = F.greatest(F.expm1(self.log_quantity.value()), F.lit(self.least))
+        return _with_inputs(trips, self.lengths).select(*trips.columns, estimate.alias(name))
 
 
 def learn_fares(trips: DataFrame) -> QuoteModel:
@@ -88,7 +92,7 @@ def learn_fares(trips: DataFrame) -> QuoteModel:
 
 def learn_durations(trips: DataFrame) -> QuoteModel:
     """A model of the seconds that a ride takes, from the trips whose meter ran for a plausible time."""
-    return QuoteModel.learn(trips.where(has_plausible_duration()), duration_seconds())
+    return QuoteModel.learn(trips.where(has_plausible_duration()), duration_seconds(), least=SHORTEST_RIDE_SECONDS)
 
 
 def predict_total_fare(spark: SparkSession, data_dir: str) -> DataFrame:

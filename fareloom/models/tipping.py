@@ -9,13 +9,11 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.ml import Predictor
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fareloom.functions.numbers import add_up, sum_or_zero, whole_quotient
+from fareloom.functions.numbers import sum_or_zero, whole_quotient
 from fareloom.functions.trips import is_tipped
 from fareloom.layout import TRIP_IDENTITY
 from fareloom.models.features import FIRST_TEST_DAY, split_at
@@ -39,7 +37,7 @@ _HOURS_PER_DAY_PART = 3
 
 # How far an effect is expected to move the log-odds, before any trip is seen.
 _PRIOR_SPREAD = 0.3
-_MOST_NEWTON_EFFECTS = 4_096
+_UNTIL_CONVERGED = 2**31 - 1
 
 
 def with_tip_flag(trips: DataFrame) -> DataFrame:
@@ -51,20 +49,18 @@ def _with_inputs(trips: DataFrame) -> DataFrame:
     return trips.withColumns({"day_part": day_part, "is_free": F.col("fare_amount") == 0})
 
 
-def _solver_for(cells: DataFrame) -> Predictor:
-    """Newton's method, which needs a few passes, where MLlib can run it; else L-BFGS, which needs about a hundred."""
-    num_trips, num_tipped, num_effects = cells.agg(
-        sum_or_zero("num_trips"),
-        sum_or_zero(F.col("num_trips") * F.col("has_tipped")),
-        add_up(F.count_distinct(F.struct(*columns)) for columns in _CATEGORIES.values()),
-    ).first()
-    problem = {"labelCol": "has_tipped", "weightCol": "num_trips", "family": "binomial"}
-    if 0 < num_tipped < num_trips and num_effects <= _MOST_NEWTON_EFFECTS:
-        # This solver weighs its penalty against the trips' summed variance rather than their number.
-        variance = num_tipped * (1 - num_tipped / num_trips)
-        return GeneralizedLinearRegression(**problem, regParam=1 / (variance * _PRIOR_SPREAD**2), tol=1e-3)
-    penalty = 1 / (max(num_trips, 1) * _PRIOR_SPREAD**2)
-    return LogisticRegression(**problem, regParam=penalty, standardization=False, tol=1e-5)
+def _solver_for(cells: DataFrame) -> LogisticRegression:
+    """MLlib weighs its penalty against the mean loss, so a penalty of fixed weight is divided by the trips."""
+    num_trips = cells.agg(sum_or_zero("num_trips")).first()[0]
+    return LogisticRegression(
+        labelCol="has_tipped",
+        weightCol="num_trips",
+        family="binomial",
+        regParam=1 / (max(num_trips, 1) * _PRIOR_SPREAD**2),
+        standardization=False,
+        tol=1e-5,
+        maxIter=_UNTIL_CONVERGED,
+    )
 
 
 @dataclass(frozen=True)

@@ -48,6 +48,8 @@ def _k_means(profiles: DataFrame, num_clusters: int, seed: int) -> DataFrame:
     # A start can leave a cluster empty, in which case the next one is tried.
     for start in range(_MAX_STARTS):
         model = k_means.setSeed(seed + start).fit(points)
+        if model.summary.numIter >= _MAX_ITERATIONS:
+            raise RuntimeError(f"the clusters had not settled after {_MAX_ITERATIONS} iterations")
         if sum(size > 0 for size in model.summary.clusterSizes) == num_clusters:
             centre = F.array(*map(F.lit, model.clusterCenters()))[F.col("cluster")]
             squares = F.zip_with("profile", centre, lambda own, mean: (own - mean) * (own - mean))

@@ -2,19 +2,23 @@
 
 import random
 from datetime import date, datetime
+from pathlib import Path
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from fareloom import Period
+from fareloom import YELLOW, Period
+from fareloom.layout import CHECKED_AMOUNTS
 from fareloom.models.anomalies import score_anomalies, score_trip_anomalies
 from fareloom.models.demand_forecast import forecast_pickups, forecast_zone_demand
-from fareloom.models.quotes import QuoteModel, predict_total_fare, predict_trip_duration
+from fareloom.models.quotes import QuoteModel, learn_fares, predict_total_fare, predict_trip_duration
 from fareloom.models.tipping import TippingModel, predict_tipping
 from fareloom.models.zone_clusters import cluster_locations, cluster_zone_profiles
 from fareloom.plans.preparation import TIMED_TRIPS_SQL
-from tests.builders import NAN, after, column_of, frame, rows_of, trip
+from fareloom.sources.tables import fleet_path
+from tests.awkward_tables import write_tables_without_trips
+from tests.builders import NAN, NOON, after, column_of, frame, rows_of, trip, write_parquet
 from tests.comparing import assert_same_rows, run_sql
 
 
@@ -43,7 +47,7 @@ def test_duration_estimates_beat_the_median(spark, medium_data):
 
 def test_quotes_fall_back_on_the_route_for_absurd_distances(spark):
     short, long = trip(trip_distance=2.0, total_amount=10.0), trip(DOLocationID=3, trip_distance=8.0, total_amount=40.0)
-    unusable = [trip(total_amount=bill) for bill in (0.0, NAN, float("inf"))]
+    unusable = [trip(total_amount=bill) for bill in (-1.0, NAN, float("inf"))]
     model = QuoteModel.learn(frame(spark, [short, long] * 20 + unusable), F.col("total_amount"))
 
     absurd = [long | {"trip_distance": miles} for miles in (None, NAN, -3.0, 0.0, 1e9)]
@@ -52,6 +56,34 @@ def test_quotes_fall_back_on_the_route_for_absurd_distances(spark):
     assert 10 < column_of(model.quote(frame(spark, unseen), "quote"), "quote")[0] < 40
 
 
+def test_free_rides_are_learned_from(spark):
+    trips = frame(spark, [trip(total_amount=0.0), trip(total_amount=15.0)])
+    assert column_of(learn_fares(trips).quote(trips, "quote"), "quote") == pytest.approx([3.0, 3.0])
+
+
+@pytest.mark.parametrize(
+    ("predict", "estimate", "unknown"),
+    [
+        (predict_total_fare, "predicted_amount", CHECKED_AMOUNTS),
+        (predict_trip_duration, "predicted_seconds", (*CHECKED_AMOUNTS, "seconds")),
+        (predict_tipping, "tip_probability", ("tip_amount", "total_amount", "payment_type")),
+    ],
+)
+def test_estimates_ignore_what_is_not_known_in_advance(spark, tmp_path, predict, estimate, unknown):
+    rides = [
+        {"DOLocationID": n % 3 + 1, "trip_distance": n, "seconds": 200 * n, "total_amount": 4 * n, "tip_amount": n % 3}
+        for n in range(1, 13)
+    ]
+    estimates = []
+    for changes in ({}, dict.fromkeys(unknown, 999)):
+        folder = write_tables_without_trips(tmp_path / str(len(changes)))
+        later = [trip(datetime(2022, 11, 1), **ride | changes) for ride in rides]
+        write_parquet(Path(fleet_path(folder, YELLOW)), [trip(**ride) for ride in rides] + later, YELLOW.schema)
+        estimates.append([value for _, value in rows_of(predict(spark, folder), "DOLocationID", estimate)])
+    assert len(set(estimates[0])) > 1
+    assert estimates[1] == pytest.approx(estimates[0], rel=1e-9)
+
+
 def test_stored_models_give_the_same_estimates(spark, tmp_path):
     far = trip(DOLocationID=3, dropoff_borough="Pré", trip_distance=8.0, total_amount=40.0, tip_amount=5.0)
     trips = frame(spark, [trip(), trip(tip_amount=1.0), far, far | {"trip_distance": None}])
@@ -82,13 +114,13 @@ def test_tipping_can_be_learned_from_one_sided_or_no_trips(spark, tips, chance):
     assert column_of(model.estimate(frame(spark, [trip(PULocationID=77)])), "tip_probability") == [chance]
 
 
-def test_both_tipping_solvers_find_the_same_model(spark, monkeypatch):
-    rng = random.Random(2)
-    rides = [trip(DOLocationID=place, tip_amount=float(rng.random() < place / 6)) for place in [1, 2, 3, 4, 5] * 80]
+def test_the_tipping_model_is_the_optimum_of_its_penalised_likelihood(spark):
+    rides = [trip(DOLocationID=place, tip_amount=float(n < 10 * place)) for place in (1, 2, 5) for n in range(80)]
     trips = frame(spark, rides)
-    by_newton = column_of(TippingModel.learn(trips).estimate(trips), "tip_probability")
-    monkeypatch.setattr("fareloom.models.tipping._MOST_NEWTON_EFFECTS", 0)
-    assert column_of(TippingModel.learn(trips).estimate(trips), "tip_probability") == pytest.approx(by_newton, abs=0.02)
+    chances = rows_of(TippingModel.learn(trips).estimate(trips).select("DOLocationID", "tip_probability").distinct())
+    places, chances = np.array(chances).T
+    log_odds = np.log(chances / (1 - chances))
+    assert 10 * places - 80 * chances == pytest.approx((log_odds - log_odds.mean()) / 0.3**2, abs=0.1)
 
 
 @pytest.mark.parametrize(("data", "allowed"), [("small_data", 1.05), ("large_data", 0.75)])
@@ -140,7 +172,13 @@ def test_there_are_no_more_clusters_than_profiles(spark):
     assert rows_of(cluster_locations(frame(spark, trips))) == [(1, 1, 1, 0.0), (2, 2, 1, 0.0), (3, 1, 3, 0.0)]
 
 
-def test_planted_frauds_rank_first_and_are_explained(spark):
+def test_clusters_that_have_not_settled_are_refused(spark, small_data, monkeypatch):
+    monkeypatch.setattr("fareloom.models.zone_clusters._MAX_ITERATIONS", 1)
+    with pytest.raises(RuntimeError, match="not settled"):
+        cluster_zone_profiles(spark, small_data)
+
+
+def test_planted_frauds_rank_before_meter_faults_and_are_explained(spark):
     rng = random.Random(4)
 
     def ride(destination: int, detour: float = 1.0, markup: float = 1.0, **values) -> dict:
@@ -154,10 +192,14 @@ def test_planted_frauds_rank_first_and_are_explained(spark):
 
     # Made-up frauds, told from the honest rides by their vendor number.
     planted = [ride(4, markup=5, VendorID=7), ride(2, detour=4, VendorID=8)]
-    unmeasured = ride(5, trip_distance=None)
-    scored = score_anomalies(frame(spark, [ride(rng.randint(1, 9)) for _ in range(600)] + [*planted, unmeasured]))
+    free = dict.fromkeys(("fare_amount", "tip_amount", "total_amount"), 0.0)
+    faulty = [ride(5, trip_distance=miles) for miles in (None, 0.0, 9_000.0, 90.0)] + [ride(9, **free)]
+    faulty += [ride(9, pickup_datetime=NOON, dropoff_datetime=after(seconds)) for seconds in (0, 3, 200_000)]
+    scored = score_anomalies(frame(spark, [ride(rng.randint(1, 9)) for _ in range(600)] + planted + faulty))
     first_two = scored.where(F.col("anomaly_rank") <= 2)
     assert rows_of(first_two, "VendorID", "oddest") == [(7, "high_fare"), (8, "high_distance")]
+    assert column_of(scored, "meter_fault")[602:] == ["bill", *["distance"] * 3, *["duration"] * 3, "speed"]
+    assert column_of(scored, "anomaly_rank") == list(range(1, 611))
 
 
 def test_every_awkward_trip_gets_a_finite_score_and_its_rank(spark, awkward_data):
