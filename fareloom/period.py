@@ -41,6 +41,11 @@ class Period:
     def parse(cls, first_day: str, last_day: str) -> Period:
         return cls(parse_day(first_day), parse_day(last_day))
 
+    @classmethod
+    def of_quarter(cls, year: int, quarter: int) -> Period:
+        following = date(year + quarter // 4, 3 * quarter % 12 + 1, 1)
+        return cls(date(year, 3 * quarter - 2, 1), following - timedelta(days=1))
+
     @property
     def num_days(self) -> int:
         return (self.last_day - self.first_day).days + 1

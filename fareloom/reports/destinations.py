@@ -7,9 +7,11 @@ fall together. The main reports take totals, so that batch, merged and streamed
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fareloom.functions.logic import any_of
 from fareloom.functions.trips import is_tipped
 from fareloom.layout import DESTINATION, ZONE_PAIR
 from fareloom.operators.totals import mean_of, proportion_tipped, regroup_totals, summed_totals
+from fareloom.period import Period
 from fareloom.plans.preparation import (
     LENIENTLY_PREPARED_TRIPS_SQL,
     PREPARED_ACROSS_YEARS_SQL,
@@ -83,7 +85,7 @@ def compare_quarters(trips: DataFrame, quarter: int, earlier_year: int, later_ye
     years, pickup_year = (earlier_year, later_year), F.year("pickup_datetime")
     before, after = (F.col(f"trips_{year}") for year in years)
     return (
-        trips.where(pickup_year.isin(*years) & (F.quarter("pickup_datetime") == quarter))
+        trips.where(any_of(Period.of_quarter(year, quarter).has_day_of("pickup_datetime") for year in years))
         .groupBy(*DESTINATION)
         .agg(
             *(F.count_if(pickup_year == year).alias(f"trips_{year}") for year in years),

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from fareloom.functions.times import day_of
 from fareloom.layout import DESTINATION, ROUTE, TRIP_TIMES, ZONE_PAIR
 from fareloom.operators.sampling import sample_strata
-from fareloom.operators.totals import by_pickup_month
+from fareloom.operators.totals import by_pickup_month, count_trips
 from fareloom.plans.preparation import PREPARED_TRIPS_SQL, prepared_trips
 
 _FARE_PERCENTILES = (50, 90, 99)
@@ -16,7 +16,11 @@ _PERIOD_FORMATS = ("yyyy-MM-dd", "yyyy-MM", "yyyy")
 
 
 def fare_percentiles(trips: DataFrame, accuracy: int = 1_000) -> DataFrame:
-    """Each destination's median, 90th and 99th percentile bill, off in rank by at most one trip in ``accuracy``."""
+    """Each destination's median, 90th and 99th percentile bill, off in rank by at most one trip in ``accuracy``.
+
+    Tasks sort their trips unless ``spark.sql.objectHashAggregate.sortBased.fallbackThreshold`` exceeds the number of
+    destinations. The library's own session raises it.
+    """
     # The sketch cannot order NaN, which counts as the greatest value. Infinity stands in for it meanwhile.
     bill, quantiles = F.nanvl("total_amount", F.lit(math.inf)), [percentile / 100 for percentile in _FARE_PERCENTILES]
     fares = F.transform(
@@ -32,11 +36,12 @@ def fare_percentiles(trips: DataFrame, accuracy: int = 1_000) -> DataFrame:
 def distinct_routes(trips: DataFrame, sketch_bits: int = 14) -> DataFrame:
     """Each fleet's trips and estimated number of different routes per day, month and year.
 
-    Trips are read once into a HyperLogLog sketch per day, and the days' sketches are merged into months and years.
-    14 bits give a standard error of 0.8%.
+    Trips are counted by day and route, which needs no sorting. The routes go into a HyperLogLog sketch per day, and the
+    days' sketches are merged into months and years. 14 bits give a standard error of 0.8%.
     """
-    days = trips.groupBy("taxi_type", day_of("pickup_datetime").alias("day")).agg(
-        F.count("*").alias("num_trips"), F.hll_sketch_agg(F.xxhash64(*ROUTE), sketch_bits).alias("routes")
+    routes = count_trips(trips, "taxi_type", day_of("pickup_datetime").alias("day"), *ROUTE)
+    days = routes.groupBy("taxi_type", "day").agg(
+        F.sum("num_trips").alias("num_trips"), F.hll_sketch_agg(F.xxhash64(*ROUTE), sketch_bits).alias("routes")
     )
     periods = F.array(*(F.date_format("day", pattern) for pattern in _PERIOD_FORMATS))
     num_routes = F.hll_sketch_estimate(F.hll_union_agg("routes"))

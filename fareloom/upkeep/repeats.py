@@ -6,23 +6,28 @@ the shuffle, so a row costs the same however often it is repeated.
 
 from collections import defaultdict
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fareloom.functions.numbers import sum_or_zero
 from fareloom.layout import YELLOW, Fleet
+from fareloom.operators.joins import broadcast_if_small
 from fareloom.sources.folders import replace_folder
-from fareloom.sources.scratch import scratch_folder
+from fareloom.sources.scratch import materialize, scratch_folder
 from fareloom.sources.tables import read_table
 from fareloom.upkeep.loading import offered_files
 
 
 def distinct_trips(raw: DataFrame, fleet: Fleet) -> DataFrame:
     """One row per trip, with the first ``file_month`` that brought it and its ``num_copies`` in all files."""
-    # The least of a text is found by sorting, and the times tell rows apart soonest.
+    # Spark finds the least of a text by sorting all rows, but the least of a number in a hash table.
+    labels = raw.select("file_month").dropna().distinct()
+    numbered = labels.withColumn("_month", F.row_number().over(Window.orderBy("file_month")))
+    months = broadcast_if_small(materialize(numbered, "file-months"))
     values = [*fleet.time_columns, *(name for name in raw.columns if name not in (*fleet.time_columns, "file_month"))]
-    trips = raw.groupBy(*values).agg(F.min("file_month").alias("file_month"), F.count("*").alias("num_copies"))
-    return trips.select(*raw.columns, "num_copies")
+    copies = raw.join(months, "file_month", "left").groupBy(*values)
+    trips = copies.agg(F.min("_month").alias("_month"), F.count("*").alias("num_copies"))
+    return trips.join(months, "_month", "left").select(*raw.columns, "num_copies")
 
 
 def edition_differences(originals: DataFrame, reissues: DataFrame, fleet: Fleet) -> DataFrame:
