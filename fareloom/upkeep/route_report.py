@@ -6,11 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
-from fareloom.layout import ZONE_PAIR, schema_of
+from fareloom.layout import FLEETS, ZONE_PAIR, schema_of
 from fareloom.operators.totals import TOTALS_SCHEMA, summed_totals, trip_totals
 from fareloom.plans.preparation import PREPARED_TRIPS_SQL
 from fareloom.reports.destinations import pair_report
 from fareloom.sources.parts import PartedTable
+from fareloom.sources.scratch import cached
 
 logger = logging.getLogger(__name__)
 
@@ -20,30 +21,38 @@ _STORED_SCHEMA = schema_of(*TOTALS_SCHEMA, **dict.fromkeys([*ZONE_PAIR, "last_fi
 class RouteReport:
     """Stored totals per pair of zones.
 
-    A merge writes a new version together with the list of months in it. A month therefore counts once, whether it
-    is offered again or its merge is stopped and repeated.
+    A merge writes a new version together with the list of the fleets' months whose trips are in it. Each of these
+    therefore counts once, whether it is offered again or its merge is stopped and repeated.
     """
 
     def __init__(self, spark: SparkSession, root: str) -> None:
         self._versions = PartedTable(spark, root, _STORED_SCHEMA)
 
-    def merged_months(self) -> list[str]:
-        return self._versions.latest_note().get("file_months", [])
+    def merged_files(self) -> dict[str, list[str]]:
+        """For each ``file_month``, the fleets that have brought trips of it."""
+        return self._versions.latest_note()
 
     def merge(self, trips: DataFrame, file_month: str) -> bool:
-        """Add the prepared trips of one ``file_month``, reading no other month. False if it was added before."""
-        months = self.merged_months()
-        if file_month in months:
-            logger.info("the route report already holds %s", file_month)
-            return False
-        added = trip_totals(trips.where(F.col("file_month") == file_month), ZONE_PAIR)
-        merged = (
-            self._versions.read_latest()
-            .unionByName(added.withColumn("last_file_month", F.lit(file_month)))
-            .groupBy(*ZONE_PAIR)
-            .agg(*summed_totals(), F.max("last_file_month").alias("last_file_month"))
-        )
-        self._versions.write(self._versions.next_number(), merged, {"file_months": [*months, file_month]})
+        """Add one ``file_month`` of the fleets whose trips the report lacks, reading no other month.
+
+        Returns False if there are no such trips. The month can then be offered again once they have arrived.
+        """
+        files = self.merged_files()
+        held = files.get(file_month, [])
+        lacking = F.col("taxi_type").isin([fleet.name for fleet in FLEETS if fleet.name not in held])
+        due = trips.where((F.col("file_month") == file_month) & lacking)
+        with cached(trip_totals(due, ["taxi_type", *ZONE_PAIR])) as added:
+            fleets = added.agg(F.collect_set("taxi_type")).first()[0]
+            if not fleets:
+                logger.info("%s brings no trips that the route report lacks", file_month)
+                return False
+            merged = (
+                self._versions.read_latest()
+                .unionByName(added.drop("taxi_type").withColumn("last_file_month", F.lit(file_month)))
+                .groupBy(*ZONE_PAIR)
+                .agg(*summed_totals(), F.max("last_file_month").alias("last_file_month"))
+            )
+            self._versions.write(self._versions.next_number(), merged, files | {file_month: sorted(held + fleets)})
         return True
 
     def read(self) -> DataFrame:
