@@ -20,6 +20,7 @@ from fareloom.plans.analysis import REPORT_NAMES, run_analysis
 from fareloom.plans.chain import run_chain
 from fareloom.plans.cleanup import CleanupSettings, run_cleanup
 from fareloom.plans.monthly_folders import write_monthly_folders
+from fareloom.plans.star_schema import write_star_schema
 
 _CLEANUP_OPTIONS = [
     *(required(f"--{name}", "raw Parquet files or folders", nargs="+") for name in FLEETS_BY_NAME),
@@ -71,4 +72,10 @@ def file_by_month(spark: SparkSession, args: Namespace) -> None:
     write_monthly_folders(read_prepared_trips(spark, args), args.output)
 
 
-COMMANDS = (cleanup, analyse, chain, file_by_month)
+@command(PREPARED_TRIPS, OUTPUT)
+def star_schema(spark: SparkSession, args: Namespace) -> None:
+    """Copy prepared trips into a trip table and a zone table, with ids that last when later months are added."""
+    write_star_schema(read_prepared_trips(spark, args), args.output)
+
+
+COMMANDS = (cleanup, analyse, chain, file_by_month, star_schema)

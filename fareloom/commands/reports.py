@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from fareloom.commands.options import OUTPUT, PERIOD, PREPARED_TRIPS, command, option, read_prepared_trips, required
 from fareloom.layout import DESTINATION
-from fareloom.models import anomalies, zone_clusters
+from fareloom.models import anomalies, tariffs, zone_clusters
 from fareloom.network import balancing, communities, fastest_paths, flow_rank
 from fareloom.operators.totals import trip_totals
 from fareloom.period import Period
@@ -39,6 +39,7 @@ REPORTS: dict[str, Callable[[DataFrame], DataFrame]] = {
     "pooling": fleet_use.pooling_potential,
     "speeds": travel_times.hourly_speeds,
     "subtotals": lambda trips: destinations.subtotal_report(trip_totals(trips, DESTINATION)),
+    "tariffs": tariffs.fit_tariffs,
     "tip-ranges": lambda trips: destinations.tip_rate_ranges(trip_totals(trips, DESTINATION)),
     "top-destinations": flows.top_destinations,
     "travel-times": travel_times.travel_time_quantiles,

@@ -14,17 +14,22 @@ from fareloom.commands.options import (
     RAW_TRIPS,
     command,
     option,
+    raw_trip_paths,
     read_prepared_trips,
     read_raw_trips,
     required,
 )
 from fareloom.layout import FLEETS
-from fareloom.sources.folders import refuse_overlap, write_output
+from fareloom.period import parse_day
+from fareloom.plans.analysis import reports_of
+from fareloom.sources.folders import join_path, refuse_overlap, write_output
 from fareloom.sources.lookup_files import parse_lookup_lines, read_lookup, read_numbered_lines
 from fareloom.sources.parts import require_parts
+from fareloom.sources.scratch import cached
 from fareloom.streaming import daily_totals, demand, first_sightings, tips
+from fareloom.upkeep.archive import archive_before, totals_with_archive
 from fareloom.upkeep.backfill import widen_period
-from fareloom.upkeep.loading import account_for_files, load_files, with_revision
+from fareloom.upkeep.loading import account_for_files, load_paths
 from fareloom.upkeep.lookup_editions import LookupStore, relabel_store
 from fareloom.upkeep.route_report import RouteReport
 from fareloom.upkeep.trip_store import TripStore
@@ -60,9 +65,8 @@ def _read_edition(spark: SparkSession, args: Namespace) -> DataFrame:
 )
 def load(spark: SparkSession, args: Namespace) -> None:
     """Add new monthly files to a trip store, and replace the files that were reissued."""
-    raw = read_raw_trips(spark, args, args.store)
-    editions = {fleet: with_revision(table, args.revision) for fleet, table in raw.items()}
-    load_files(TripStore(spark, args.store), editions, read_lookup(spark, args.lookup), args.period)
+    paths = raw_trip_paths(spark, args, args.store)
+    load_paths(TripStore(spark, args.store), paths, read_lookup(spark, args.lookup), args.period, args.revision)
 
 
 @command(*RAW_TRIPS, LOOKUP, *PERIOD, _STORE)
@@ -72,6 +76,23 @@ def backfill(spark: SparkSession, args: Namespace) -> None:
     widen_period(TripStore(spark, args.store), raw, read_lookup(spark, args.lookup), args.period)
 
 
+@command(_STORE, required("--before", "the first pickup day that stays", type=parse_day, metavar="YYYY-MM-DD"))
+def archive(spark: SparkSession, args: Namespace) -> None:
+    """Replace a trip store's old trips by their totals."""
+    require_parts(spark, args.store)
+    archive_before(TripStore(spark, args.store), args.before)
+
+
+@command(_STORE, OUTPUT)
+def analyse_store(spark: SparkSession, args: Namespace) -> None:
+    """Write the tip, fare and origin-destination reports of a trip store together with its archive."""
+    refuse_overlap(spark, [args.store], [args.output])
+    require_parts(spark, args.store)
+    with cached(totals_with_archive(TripStore(spark, args.store))) as totals:
+        for name, report in reports_of(totals).items():
+            write_output(report, join_path(args.output, name))
+
+
 @command(_STORE, _EDITION)
 def relabel(spark: SparkSession, args: Namespace) -> None:
     """Bring the zone names in a trip store up to a new edition of the lookup."""
@@ -100,4 +121,4 @@ def export(spark: SparkSession, args: Namespace) -> None:
     write_output(_STORED_TABLES[args.name](spark, args.source), args.output)
 
 
-COMMANDS = (load, backfill, relabel, merge_lookup, merge_routes, export)
+COMMANDS = (load, backfill, archive, analyse_store, relabel, merge_lookup, merge_routes, export)

@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 
 from fareloom.functions.numbers import sum_before
 
+_COPIES_PER_CHUNK = 10_000
+
 
 def line_up(
     counted: DataFrame, keys: Sequence[str], order: Sequence[str], bucket: Column, wanted: Column | None = None
@@ -41,3 +43,11 @@ def line_up(
         .where(wanted)
         .drop("_cell", "_bucket_start")
     )
+
+
+def repeat_rows(rows: DataFrame, times: str) -> DataFrame:
+    """Repeat each row as often as a column says, with a ``copy_number`` from 0. Many copies go to many tasks."""
+    chunk_starts = F.when(F.col(times) > 0, F.sequence(F.lit(0), F.col(times) - 1, F.lit(_COPIES_PER_CHUNK)))
+    chunks = rows.withColumn("_done", F.explode(chunk_starts)).hint("rebalance")
+    numbers = F.sequence("_done", F.least(F.col(times), F.col("_done") + _COPIES_PER_CHUNK) - 1)
+    return chunks.withColumn("copy_number", F.explode(numbers)).drop("_done")

@@ -17,14 +17,13 @@ from pyspark.sql import functions as F
 
 from fareloom.functions.numbers import sum_before, whole_quotient
 from fareloom.operators.joins import broadcast_if_small
-from fareloom.operators.positions import line_up
+from fareloom.operators.positions import line_up, repeat_rows
 from fareloom.sources.scratch import materialize
 
 _LANES = 32
 _BUCKETS_PER_LANE = 128
 # A shuffled bucket is sorted in 2**12 separate pieces.
 _PIECE_BITS = 12
-_COPIES_PER_CHUNK = 10_000
 
 
 def sample_strata(
@@ -58,7 +57,7 @@ def sample_strata(
         .withColumn("sample_weight", F.col("_marks.size") / F.col("_marks.quota"))
         .select(*rows.columns, "sample_weight", _draws(F.col("rows_before")).alias("_draws"))
     )
-    return _repeat(drawn, "_draws")
+    return repeat_rows(drawn, "_draws").drop("_draws", "copy_number")
 
 
 def _hash_of(columns: Sequence[str], salt: str) -> Column:
@@ -105,12 +104,3 @@ def _draws(rows_before: Column) -> Column:
 
     first = marks.bucket_offset + rows_before
     return marks_before(first + F.col("copies")) - marks_before(first)
-
-
-def _repeat(rows: DataFrame, times: str) -> DataFrame:
-    """Repeat each row as often as a column says, spreading a large number of copies over many tasks."""
-    chunk_starts = F.when(F.col(times) > 0, F.sequence(F.lit(0), F.col(times) - 1, F.lit(_COPIES_PER_CHUNK)))
-    chunks = rows.withColumn("_done", F.explode(chunk_starts))
-    in_chunk = F.least(F.col(times) - F.col("_done"), F.lit(_COPIES_PER_CHUNK))
-    copies = chunks.hint("rebalance").withColumn("_copy", F.explode(F.sequence(F.lit(1), in_chunk)))
-    return copies.drop(times, "_done", "_copy")

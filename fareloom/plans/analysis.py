@@ -27,6 +27,7 @@ from fareloom.sources.scratch import cached, scratch_folder
 logger = logging.getLogger(__name__)
 
 REPORT_NAMES = ("tips", "fares", "pairs")
+REPORT_KEYS = ("pickup_zone", *DESTINATION)
 
 
 @dataclass(frozen=True)
@@ -37,6 +38,16 @@ class Analysis:
     reports: dict[str, DataFrame]
 
 
+def reports_of(totals: DataFrame) -> dict[str, DataFrame]:
+    """The three reports under their names, from totals by :data:`REPORT_KEYS` or finer."""
+    by_destination = regroup_totals(totals, DESTINATION)
+    return {
+        "tips": tip_report(by_destination),
+        "fares": fare_report(by_destination),
+        "pairs": pair_report(regroup_totals(totals, ZONE_PAIR)),
+    }
+
+
 @contextmanager
 def analyse(trips: DataFrame) -> Iterator[Analysis]:
     """Derive the input count and all three reports from one scan of the trips.
@@ -44,16 +55,10 @@ def analyse(trips: DataFrame) -> Iterator[Analysis]:
     The scan yields totals per pickup zone and destination, of which there are at most as many as pairs of
     zones. They stay cached until the block ends.
     """
-    with cached(trip_totals(trips, ["pickup_zone", *DESTINATION])) as totals:
+    with cached(trip_totals(trips, REPORT_KEYS)) as totals:
         input_rows = totals.agg(sum_or_zero("num_trips")).first()[0]
         logger.info("analysing %d prepared trips", input_rows)
-        by_destination = regroup_totals(totals, DESTINATION)
-        reports = {
-            "tips": tip_report(by_destination),
-            "fares": fare_report(by_destination),
-            "pairs": pair_report(regroup_totals(totals, ZONE_PAIR)),
-        }
-        yield Analysis(input_rows, reports)
+        yield Analysis(input_rows, reports_of(totals))
 
 
 def run_analysis(spark: SparkSession, source_path: str, tips_path: str, fares_path: str, pairs_path: str) -> Analysis:

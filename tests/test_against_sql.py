@@ -8,7 +8,7 @@ from fareloom.reports import demand, destinations, estimates, fleet_use, flows,
 from fareloom.streaming import cleanup as streamed_cleanup
 from fareloom.streaming import demand as streamed_demand
 from fareloom.streaming import first_sightings, tips
-from fareloom.upkeep import loading, lookup_editions, repeats
+from fareloom.upkeep import archive, loading, lookup_editions, repeats
 from tests.comparing import assert_matches_sql
 
 STATED_IN_SQL = {
@@ -62,6 +62,7 @@ STATED_IN_SQL = {
     plausibility.total_amount_mismatches: plausibility.RECONCILED_BILLS_SQL,
     plausibility.fare_outliers_by_route: plausibility.OVERPRICED_TRIPS_SQL,
     surcharges.fill_missing_surcharges: surcharges.FILLED_SURCHARGES_SQL,
+    archive.archive_old_trips: archive.HALF_YEAR_ARCHIVE_SQL,
     loading.apply_reissued_files: loading.TRIPS_AFTER_REISSUES_SQL,
     lookup_editions.upsert_zone_lookup: lookup_editions.MERGED_LOOKUP_SQL,
     lookup_editions.relabel_prepared_trips: lookup_editions.RELABELLED_TRIPS_SQL,

@@ -10,7 +10,7 @@ from fareloom.layout import FLEETS, GREEN, PREPARED_SCHEMA, YELLOW, Fleet, schem
 from fareloom.streaming.first_sightings import read_distinct_trips
 from fareloom.upkeep.lookup_editions import LookupStore
 from fareloom.upkeep.route_report import RouteReport
-from tests.builders import column_of, rows_of, trip, write_lookup_csv, write_parquet
+from tests.builders import column_of, rows_of, trip, write_lookup_csv, write_mixed_folders, write_parquet
 
 INPUTS = "--yellow {0}/yellow --green {0}/green --lookup {0}/zones.csv"
 MARCH = "--first-day 2022-03-01 --last-day 2022-03-31"
@@ -63,6 +63,15 @@ def test_keeping_stored_tables_current(spark, run, tmp_path):
     assert column_of(LookupStore(spark, f"{tmp_path}/lookup").read(), "Zone") == ["Field", "Mill", "New Pier"]
 
 
+def test_a_store_is_exported_and_then_analysed_from_its_archive(run, written):
+    run(f"load {INPUTS} {MARCH} --store {{0}}/store")
+    run("star-schema --store {0}/store --output {0}/warehouse")
+    run("archive --store {0}/store --before 2022-04-01")
+    run("analyse-store --store {0}/store --output {0}/reports")
+    assert written("warehouse/trips", "trip_id") == [(0,), (1,), (2,), (3,)]
+    assert written("reports/pairs") == [("Mill", "Pier", 10.0, 0.0, 2.0, 4)]
+
+
 def test_streams_take_what_has_arrived_and_end(spark, run, tmp_path):
     run(f"stream cleanup {INPUTS} {MARCH} --output {{0}}/prepared --checkpoint {{0}}/first")
     run("stream-raw distinct-trips --fleet green --source {0}/green --output {0}/distinct --checkpoint {0}/second")
@@ -100,6 +109,20 @@ def test_a_reissue_is_compared_and_then_loaded(run, written, tmp_path):
     assert written("ledger") == [("green", "2022-03", 3, 2, 20.0), ("yellow", "2022-03", 3, 3, 32.0)]
 
 
+def test_mixed_folders_are_cleaned_and_streamed_whole_and_loaded_by_their_newest_editions(run, written, tmp_path):
+    write_mixed_folders(tmp_path / "mixed")
+    deliver_march(tmp_path / "dated" / "file_month=2022-03", GREEN, [trip(), trip()])
+    inputs = f"--yellow {{0}}/mixed --green {{0}}/dated --lookup {{0}}/zones.csv {MARCH}"
+    run(f"cleanup {inputs} --output {{0}}/prepared")
+    run(f"stream cleanup {inputs} --files-per-batch 4 --output {{0}}/streamed --checkpoint {{0}}/progress")
+    run(f"load {inputs} --store {{0}}/store")
+    run("export trips --source {0}/store --output {0}/loaded")
+    trips = [(bill, f"2022-0{(bill + 1) // 2}") for bill in range(1, 7)] + [(10, "2022-03")] * 2
+    assert written("prepared", "total_amount") == [(bill,) for bill, _ in trips]
+    assert written("streamed", "total_amount", "file_month") == trips
+    assert written("loaded", "total_amount", "file_month") == [row for row in trips if row[0] not in (1, 3)]
+
+
 def test_a_mistyped_store_is_not_taken_for_an_empty_one(run):
     with pytest.raises(FileNotFoundError, match="nothing is stored"):
         run("report speeds --store {0}/nowhere --output {0}/speeds")

@@ -1,4 +1,5 @@
-from datetime import datetime
+import os
+from datetime import date, datetime
 from pathlib import Path
 
 import pytest
@@ -8,12 +9,13 @@ from fareloom import YELLOW, Period
 from fareloom.plans.preparation import PREPARED_TRIPS_SQL, prepared_trips
 from fareloom.sources import parts
 from fareloom.sources.tables import YEAR_2022, read_fleets, read_table
+from fareloom.upkeep.archive import archive_before, totals_with_archive
 from fareloom.upkeep.backfill import widen_period
-from fareloom.upkeep.loading import FILE_ACCOUNTS_SQL, account_for_files, load_files
+from fareloom.upkeep.loading import FILE_ACCOUNTS_SQL, account_for_files, load_files, load_paths
 from fareloom.upkeep.lookup_editions import LookupStore, relabel_store
 from fareloom.upkeep.route_report import MERGED_PAIR_REPORT_SQL, RouteReport
 from fareloom.upkeep.trip_store import TripStore
-from tests.builders import column_of, frame, lookup_frame, raw_fleets, rows_of, trip
+from tests.builders import column_of, frame, lookup_frame, raw_fleets, rows_of, trip, write_parquet
 from tests.comparing import assert_matches_sql
 from tests.stops import Stopped, stop_at_call
 
@@ -62,6 +64,37 @@ def test_only_a_newer_edition_replaces_a_file_and_never_by_half(spark, store):
     assert [Path(folder).name for folder in store.unused_folders()] == ["part=1"]
 
 
+def spoil_unnoticed(file: Path) -> None:
+    """Overwrite a file with zeros on purpose, keeping its size and time, so that reading it would fail."""
+    before = file.stat()
+    file.write_bytes(bytes(before.st_size))
+    os.utime(file, ns=(before.st_atime_ns, before.st_mtime_ns))
+
+
+def test_a_load_opens_only_new_and_changed_files(spark, store, tmp_path, caplog):
+    folder = tmp_path / "raw files"
+
+    def load() -> list[str]:
+        loaded = load_paths(store, {YELLOW: [str(folder)]}, lookup_frame(spark), YEAR_2022, files_per_commit=1)
+        return [file.file_month for file in loaded]
+
+    write_parquet(folder / "old.parquet", [trip(file_month="2022-01"), trip(file_month="2022-02")], YELLOW.schema)
+    with stop_at_call(parts, "mark_finished", 2), pytest.raises(Stopped):
+        load()
+    assert load() == ["2022-02"]
+    spoil_unnoticed(folder / "old.parquet")
+    write_parquet(folder / "new.parquet", [trip()], YELLOW.schema)
+    assert load() == ["2022-03"]
+
+    write_parquet(folder / "new.parquet", [trip(total_amount=7.0), trip(total_amount=8.0)], YELLOW.schema)
+    assert load() == []
+    assert "needs a higher revision" in caplog.text
+    load_paths(store, {YELLOW: [f"{folder}/new.parquet"]}, lookup_frame(spark), YEAR_2022, revision=1)
+    spoil_unnoticed(folder / "new.parquet")
+    assert load() == []
+    assert column_of(store.read(), "total_amount") == [7.0, 8.0, 10.0, 10.0]
+
+
 def test_any_text_can_name_a_file(spark, store):
     names = ["", "007", "2022/03 b=c", "Pré"]
     load_files(store, raw_fleets(spark, [trip(file_month=name) for name in names]), lookup_frame(spark), YEAR_2022)
@@ -93,6 +126,26 @@ def test_a_backfill_adds_what_is_missing_once(spark, store):
         widen_period(store, raw, lookup, second_half)
 
 
+def test_every_trip_counts_once_through_stops_later_cutoffs_and_reissues_of_an_archive(spark, store):
+    def counted() -> list[tuple]:
+        return rows_of(totals_with_archive(store), "archived", "num_trips", "fare_sum")
+
+    yellow = [trip(datetime(2022, month, 1), total_amount=month) for month in (1, 2, 3)]
+    load_files(store, raw_fleets(spark, yellow, [trip()]), lookup_frame(spark), YEAR_2022)
+    for mark in (1, 2):
+        with stop_at_call(parts, "mark_finished", mark), pytest.raises(Stopped):
+            archive_before(store, date(2022, 2, 1))
+        assert counted() == [(False, 4, 16.0)]
+    assert [archive_before(store, date(2022, 2, 1)) for _ in range(2)] == [True, False]
+    assert counted() == [(False, 3, 15.0), (True, 1, 1.0)]
+    assert rows_of(store.read("part"), "taxi_type", "part") == [("green", 0), ("yellow", 1), ("yellow", 1)]
+
+    archive_before(store, date(2022, 4, 1))
+    assert counted() == [(True, 4, 16.0)]
+    load_files(store, reissue(spark, 1, trip(total_amount=50.0)), lookup_frame(spark), YEAR_2022)
+    assert counted() == [(False, 1, 50.0), (True, 1, 10.0)]
+
+
 def test_a_stopped_relabelling_loses_nothing_and_can_be_repeated(spark, store):
     load_files(store, raw_fleets(spark, [trip(), trip(DOLocationID=3)]), lookup_frame(spark), YEAR_2022)
     renamed, shown = edition(spark, ("02", "North", None, "Outer")), ("DOLocationID", "dropoff_zone", "relabelled")
@@ -124,3 +177,10 @@ def test_each_month_enters_the_route_report_once(spark, small_data, tmp_path):
     assert all(report.merge(trips, f"2022-{month:02}") for month in (12, *range(1, 12)))
     assert not report.merge(trips, "2022-12")
     assert_matches_sql(report.read(), MERGED_PAIR_REPORT_SQL, small_data)
+
+
+def test_a_month_or_fleet_that_arrives_after_its_merge_still_enters_the_route_report(spark, tmp_path):
+    report, yellow, green = RouteReport(spark, str(tmp_path)), trip(), trip(taxi_type="green", total_amount=40.0)
+    offers = [[], [yellow], [yellow], [yellow, green, green], [yellow, green, green]]
+    assert [report.merge(frame(spark, trips), "2022-03") for trips in offers] == [False, True, False, True, False]
+    assert rows_of(report.read(), "num_trips", "avg_fare") == [(3, 30.0)]
