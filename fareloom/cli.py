@@ -2,30 +2,31 @@
 
 import logging
 from argparse import ArgumentParser, Namespace
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
 from fareloom.commands import batch, models, quality, reports, streams, upkeep
+from fareloom.commands.options import Command
 from fareloom.period import Period
 from fareloom.session import build_session
 
 
-def build_parser() -> ArgumentParser:
-    parser = ArgumentParser(prog="fareloom", description="Clean, store and analyse taxi trip records with Spark.")
+def build_parser(program: str, description: str, commands: Iterable[Command]) -> ArgumentParser:
+    parser = ArgumentParser(prog=program, description=description)
     parser.add_argument("--local-cores", type=int, help="run on this machine instead of a cluster")
     subcommands = parser.add_subparsers(required=True, metavar="JOB")
-    for group in (batch, quality, upkeep, reports, models, streams):
-        for command in group.COMMANDS:
-            job = command.job
-            options = subcommands.add_parser(job.__name__.replace("_", "-"), help=job.__doc__, description=job.__doc__)
-            options.set_defaults(job=job)
-            for add_to in command.options:
-                add_to(options)
+    for command in commands:
+        job = command.job
+        options = subcommands.add_parser(job.__name__.replace("_", "-"), help=job.__doc__, description=job.__doc__)
+        options.set_defaults(job=job)
+        for add_to in command.options:
+            add_to(options)
     return parser
 
 
 def parse_arguments(argv: Sequence[str] | None = None) -> Namespace:
     """Read a command line. Malformed days are refused here, before a session is started."""
-    parser = build_parser()
+    commands = (command for group in (batch, quality, upkeep, reports, models, streams) for command in group.COMMANDS)
+    parser = build_parser("fareloom", "Clean, store and analyse taxi trip records with Spark.", commands)
     args = parser.parse_args(argv)
     if "first_day" in args:
         try:
@@ -35,9 +36,12 @@ def parse_arguments(argv: Sequence[str] | None = None) -> Namespace:
     return args
 
 
-def main(argv: Sequence[str] | None = None) -> None:
-    args = parse_arguments(argv)
+def run_job(args: Namespace) -> None:
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("fareloom").setLevel(logging.INFO)
     with build_session(f"fareloom {args.job.__name__}", args.local_cores) as spark:
         args.job(spark, args)
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    run_job(parse_arguments(argv))
