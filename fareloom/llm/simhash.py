@@ -14,7 +14,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fareloom.llm.components import LINK_SCHEMA, connected_components, star_links
@@ -45,8 +45,9 @@ def covering_masks(fixed: int, radius: int) -> list[int]:
 
     The free bits take turns at the non-zero vectors of ``radius + 1`` bits. Each such vector also names a mask, with
     the bits whose vector has an odd overlap with it. No ``radius`` vectors span the space, so one is orthogonal to all.
+    The unit vectors come first, so that every mask gains a bit as long as more than ``radius`` are free.
     """
-    vectors = range(1, 2 ** (radius + 1))
+    vectors = sorted(range(1, 2 ** (radius + 1)), key=int.bit_count)
     free = [-(1 << bit) if bit == BITS - 1 else 1 << bit for bit in range(BITS) if not fixed >> bit & 1]
     return [
         fixed | sum(bit for turn, bit in enumerate(free) if (vectors[turn % len(vectors)] & name).bit_count() % 2)
@@ -73,7 +74,8 @@ def link_fingerprints(fingerprints: DataFrame, radius: int, bucket_limit: int =
     """Links that connect distinct ``fingerprint`` values exactly as all pairs within ``radius`` bits would.
 
     Every further covering fixes at least one more bit of a crowded bucket, and about half of the free ones, so the
-    splitting ends. A bucket with ``radius + 1`` free bits cannot be split, which sets the least ``bucket_limit``.
+    splitting ends. Which links stand for a component depends on the order of the rows, so they are checkpointed: a
+    task that is repeated must not hand a later stage half of one choice and half of another.
     """
     if not 0 <= radius <= LARGEST_DISTANCE or bucket_limit < 2 ** (radius + 1):
         raise ValueError(f"the distance must be 0 to {LARGEST_DISTANCE}, and a bucket hold 2 ** (distance + 1) rows")
@@ -84,19 +86,21 @@ def link_fingerprints(fingerprints: DataFrame, radius: int, bucket_limit: int =
         families = [covering_masks(mask, radius) for mask in coded.dictionary.to_pylist()]
         return pa.array(families, pa.list_(pa.int64())).take(coded.indices)
 
-    masks, roomy = F.lit(covering_masks(0, radius)).cast("array<bigint>"), []
-    bucket = F.xxhash64("mask", F.col("fingerprint").bitwiseAND(F.col("mask")))
+    def in_buckets(rows: DataFrame, masks: Column) -> DataFrame:
+        masked = rows.select("fingerprint", F.explode(masks).alias("mask"))
+        return masked.withColumn("bucket", F.xxhash64("mask", F.col("fingerprint").bitwiseAND(F.col("mask"))))
+
+    entries, roomy = in_buckets(fingerprints, F.lit(covering_masks(0, radius)).cast("array<bigint>")), []
     while True:
-        entries = fingerprints.select("fingerprint", F.explode(masks).alias("mask")).withColumn("bucket", bucket)
         crowded = checkpoint(entries.groupBy("bucket").count().where(F.col("count") > bucket_limit), "crowded-buckets")
         if crowded.isEmpty():
             break
         sized = checkpoint(salted_join(entries, crowded, "bucket", "count", "left"), "bucket-entries")
         roomy.append(sized.where(F.col("count").isNull()).drop("count"))
-        fingerprints, masks = sized.where(F.col("count").isNotNull()), finer_masks("mask")
+        entries = in_buckets(sized.where(F.col("count").isNotNull()), finer_masks("mask")).distinct()
     buckets = reduce(DataFrame.unionByName, roomy, entries).groupBy("bucket")
     shared = buckets.agg(F.collect_list("fingerprint").alias("members")).where(F.size("members") > 1)
-    return shared.select("members").mapInArrow(partial(_links_within, radius=radius), LINK_SCHEMA)
+    return checkpoint(shared.select("members").mapInArrow(partial(_links_within, radius=radius), LINK_SCHEMA), "links")
 
 
 def _groups_by_fingerprint(signed: DataFrame, max_distance: int) -> DataFrame:
@@ -129,7 +133,7 @@ def near_duplicates(documents: DataFrame, shingle_words: int = 3, max_distance:
     def fingerprints(texts: pa.Array) -> pa.Array:
         return pa.array([fingerprint(text.as_buffer().to_pybytes(), shingle_words) for text in texts], pa.int64())
 
-    signed = checkpoint(with_document_key(documents, fingerprints(document_text()).alias("fingerprint")), "fingerprints")
+    signed = checkpoint(with_document_key(documents, fingerprints(document_text()).alias("fingerprint")), "signed")
     grouped = salted_join(signed, _groups_by_fingerprint(signed, max_distance), "fingerprint", "copies", "left")
     return grouped.select(
         "doc_id",

@@ -47,7 +47,7 @@ def test_a_single_shingle_has_the_hash_that_spark_gives_it(spark):
 
 @pytest.mark.parametrize("radius", [0, 1, 2, 3])
 def test_some_mask_avoids_any_bits_within_the_radius(radius):
-    for fixed in (0, simhash.covering_masks(0, 2)[3]):
+    for fixed in (0, simhash.covering_masks(0, 2)[3], -1 << radius + 1):
         masks = simhash.covering_masks(fixed, radius)
         assert all(mask & fixed == fixed != mask and -(2**63) <= mask < 2**63 for mask in masks)
         for bits in combinations([1 << bit for bit in range(64) if not fixed >> bit & 1], radius):
