@@ -49,11 +49,12 @@ def fold_events(events: DataFrame, turns_per_part: int = 256) -> DataFrame:
     """
     part = F.floor(F.col("turn") / turns_per_part).alias("part")
     role, text = F.col("role").cast("string"), F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text")
-    log = events.where(F.col("kind").isin(*KINDS)).select("conv_id", part, "turn", "message_id", "seq", "kind", role, text)
-
-    newest_first = Window.partitionBy(*_MESSAGE).orderBy(F.desc("seq"), "resets", *map(F.desc, ["kind", "text", "role"]))
+    ties = "resets", F.desc("kind"), F.desc("text"), F.desc("role")
+    newest_first = Window.partitionBy(*_MESSAGE).orderBy(F.desc("seq"), *ties)
     ordered = (
-        log.distinct()
+        events.where(F.col("kind").isin(*KINDS))
+        .select("conv_id", part, "turn", "message_id", "seq", "kind", role, text)
+        .distinct()
         .repartition("conv_id", "part")
         .withColumn("resets", (F.col("kind") != "delta").cast("int"))
         .withColumns({"age": F.row_number().over(newest_first), "in_force": sum_before("resets", newest_first) == 0})

@@ -36,6 +36,8 @@ from fareloom.llm.vectors import (
 logger = logging.getLogger(__name__)
 
 ROWS_PER_BUCKET = 32
+# Beyond this many bits, buckets grow instead of multiplying, which bounds the memory for ordering the probes.
+MOST_BITS = 24
 
 _LEAST_AXES = 16
 _FLIPS_PER_ROTATION = 3
@@ -179,7 +181,8 @@ def build_index(
     """
     usable = _with_direction(vectors)
     dimension, count = usual_dimension(usable)
-    hashes = CrossPolytopeHash(dimension, max(1, (count // ROWS_PER_BUCKET).bit_length()), tables, seed)
+    bits = min(max(1, (count // ROWS_PER_BUCKET).bit_length()), MOST_BITS)
+    hashes = CrossPolytopeHash(dimension, bits, tables, seed)
 
     @F.arrow_udf("array<bigint>")
     def buckets(embeddings: pa.Array) -> pa.Array:
@@ -198,7 +201,7 @@ def _list_probes(
 ) -> Iterator[pa.RecordBatch]:
     """One row for each query and cell that it probes, with the ``probed`` buckets there."""
     rows_at_once = max(1, _COSTS_AT_ONCE // (probes * hashes.dimension))
-    for batch in (whole.slice(start, rows_at_once) for whole in batches for start in range(0, len(whole), rows_at_once)):
+    for batch in (whole.slice(row, rows_at_once) for whole in batches for row in range(0, len(whole), rows_at_once)):
         for table in range(hashes.tables):
             probed = np.sort(hashes.buckets(matrix_of(batch["embedding"]), table, probes), axis=1)
             cells = (probed >> bucket_bits) * hashes.tables + table

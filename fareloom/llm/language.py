@@ -100,7 +100,7 @@ def _examples(documents: DataFrame, per_language: int) -> tuple[DataFrame, tuple
 def _normal_equations(
     batches: Iterator[pa.RecordBatch], landmarks: list[str], languages: int
 ) -> Iterator[pa.RecordBatch]:
-    """The rows of K'[K Y], where K is the kernel of a task's examples with the landmarks and Y marks their languages."""
+    """K'[K Y] as one array, where K is the kernel of a task's examples with the landmarks and Y their languages."""
     used, basis = _landmark_vectors(landmarks)
     sums = np.zeros((len(landmarks), len(landmarks) + languages))
     for batch in batches:
@@ -132,7 +132,8 @@ def fit_language_model(
         return LanguageModel(languages, weights)
     first = examples.where(F.col("rank") <= max(1, landmarks // len(languages))).select("number", "rank", "text")
     chosen = [row.text for row in sorted(first.collect())]
-    by_task = examples.mapInArrow(partial(_normal_equations, landmarks=chosen, languages=len(languages)), "sums array<double>")
+    add_up = partial(_normal_equations, landmarks=chosen, languages=len(languages))
+    by_task = examples.mapInArrow(add_up, "sums array<double>")
     totals = by_task.select(F.posexplode("sums")).groupBy("pos").agg(F.sum("col").alias("total")).toArrow()
     gram, moments = np.hsplit(totals.sort_by("pos")["total"].to_numpy().reshape(len(chosen), -1), [len(chosen)])
 

@@ -1,4 +1,4 @@
-"""Exact search for the highest inner products of integer vectors, by elimination with a pivot table (Micó et al., 1994).
+"""Exact search for the highest inner products of integer vectors, by pivot-table elimination (Micó et al., 1994).
 
 Every row knows its distances to a fixed set of pivots. By the triangle inequality, the greatest difference between
 a row's and a query's distance to a pivot is a lower bound on their distance d. Since 2 q.x = |q|² + |x|² - d², that
@@ -34,7 +34,7 @@ from fareloom.llm.vectors import (
 )
 
 # Below this squared length, no inner product of two vectors leaves the range of a 64-bit integer.
-LARGEST_SQUARE = float(2**62)
+LARGEST_SQUARE = 0.999 * 2**63
 
 # Bounds are computed in doubles and widened by this share of their terms, which is far more than their error.
 _SLACK = 1e-9
@@ -50,7 +50,7 @@ class PivotTable:
 
 
 def quantize(vectors: DataFrame, scale: int) -> DataFrame:
-    """The usable vectors with each component x as the integer floor(scale * x), or the nearest that fits 63 bits."""
+    """The usable vectors with each component x as floor(scale * x), held within the range of a 64-bit integer."""
 
     def integer(x):
         return F.floor(F.greatest(F.least(x.cast("double") * scale, F.lit(LARGEST_SQUARE)), F.lit(-LARGEST_SQUARE)))
@@ -127,8 +127,8 @@ def best_in_bound_order(
 
 
 def _search_block(queries: pa.Table, block: pa.Table, k: int) -> Iterator[tuple]:
-    ids, vectors, squares = block["vec_id"].to_numpy(), matrix_of(block["embedding"], np.int64), block["square"].to_numpy()
-    by_pivot = np.ascontiguousarray(matrix_of(block["distances"]).T)
+    ids, squares = block["vec_id"].to_numpy(), block["square"].to_numpy()
+    vectors, by_pivot = matrix_of(block["embedding"], np.int64), np.ascontiguousarray(matrix_of(block["distances"]).T)
     gaps = np.empty_like(by_pivot)
     for query_id, square, to_beat, query, distances in zip(
         *(queries[name].to_numpy() for name in ("vec_id", "square", "to_beat")),

@@ -27,12 +27,13 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fareloom.llm.arrays import binary_column, bounds_of, flat_bytes, ranges, text_slices
+from fareloom.llm.arrays import binary_column, bounded_slices, bounds_of, flat_bytes, ranges, text_slices
 from fareloom.llm.shuffling import checkpoint, salted_join
 from fareloom.llm.tables import DOCUMENT_KEY, document_text, read_corpus_table, with_document_key
 
 # An odd multiplier with well-mixed bits: 2 ** 64 divided by the golden ratio.
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
+_CONTEXT_WORDS_AT_ONCE = 1 << 20
 
 _KEY_SCHEMA = "doc_id bigint, text_hash bigint"
 _ANCHOR_SCHEMA = f"{_KEY_SCHEMA}, position int, anchor bigint"
@@ -88,23 +89,28 @@ def _list_anchors(batches: Iterator[pa.RecordBatch], min_words: int, anchor_word
         yield _keyed(batch, found.row, position=found.position, anchor=found.anchor)
 
 
+def _contexts(words: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> pa.Array:
+    return binary_column(words[ranges(starts, lengths)], bounds_of(lengths))
+
+
 def _list_suffixes(batches: Iterator[pa.RecordBatch], min_words: int, anchor_words: int) -> Iterator[pa.RecordBatch]:
     """The ``wanted`` suffixes of each text, with the words on both sides of the anchor, nearest first."""
-    for batch in text_slices(batches, 1 << 19):
+    for batch in text_slices(batches):
         found = _sparse_suffixes(batch["text"], min_words, anchor_words)
         rows = np.repeat(np.arange(len(batch)), pc.list_value_length(batch["wanted"]).to_numpy())
         positions, occurrences = pc.list_flatten(batch["wanted"]).flatten()
         chosen = np.searchsorted(found.row << 32 | found.position, rows << 32 | positions.to_numpy())
-        place, before, after = found.place[chosen], found.words_before[chosen], found.words_after[chosen]
-        yield _keyed(
-            batch,
-            rows,
-            position=positions,
-            anchor=found.anchor[chosen],
-            occurrences=occurrences,
-            before=binary_column(found.words[-ranges(1 - place, before)], bounds_of(before)),
-            after=binary_column(found.words[ranges(place + anchor_words, after)], bounds_of(after)),
-        )
+        places, before, after = found.place[chosen], found.words_before[chosen], found.words_after[chosen]
+        for part in bounded_slices(before + after, _CONTEXT_WORDS_AT_ONCE):
+            yield _keyed(
+                batch,
+                rows[part],
+                position=positions[part],
+                anchor=found.anchor[chosen[part]],
+                occurrences=occurrences[part],
+                before=_contexts(found.words[::-1], len(found.words) - places[part], before[part]),
+                after=_contexts(found.words, places[part] + anchor_words, after[part]),
+            )
 
 
 def _prefix_hashes(contexts: pa.Array, reach: int) -> tuple[np.ndarray, np.ndarray]:
@@ -207,24 +213,24 @@ def _cut(text: str, starts: np.ndarray, stops: np.ndarray) -> dict:
 
 
 def _cut_all(texts: pa.Array, stretches: pa.Array) -> pa.Array:
-    span = pa.struct({"start": pa.int64(), "stop": pa.int64()})
+    spans = pa.list_(pa.struct({"start": pa.int64(), "stop": pa.int64()}))
     starts, stops = (column.to_numpy() for column in pc.list_flatten(stretches).flatten())
     bounds = bounds_of(pc.list_value_length(stretches).fill_null(0).to_numpy())
     cuts = (
         _cut(text.as_py(), starts[low:high], stops[low:high]) if high > low else None
         for text, low, high in zip(texts, bounds, bounds[1:])
     )
-    return pa.array(cuts, pa.struct({"text": pa.string(), "removed_words": pa.int64(), "removed_spans": pa.list_(span)}))
+    return pa.array(cuts, pa.struct({"text": pa.string(), "removed_words": pa.int64(), "removed_spans": spans}))
 
 
 def cut_repeated_passages(
-    documents: DataFrame, min_words: int = 50, anchor_words: int = 16, sorted_together: int = 1024
+    documents: DataFrame, min_words: int = 50, anchor_words: int | None = None, sorted_together: int = 1024
 ) -> DataFrame:
     """Remove every word that lies in a run of ``min_words`` words that also starts earlier in the corpus.
 
     Earlier means in a document with a smaller ``doc_id``, or further up in the same one. Words are separated by ASCII
-    white space and compared exactly. ``anchor_words`` and ``sorted_together``, the number of one anchor's suffixes
-    that go to one task, change the cost but not the result.
+    white space and compared exactly. ``anchor_words``, by default a third of ``min_words``, and ``sorted_together``,
+    the number of one anchor's suffixes that go to one task, change the cost but not the result.
 
     Returns one row per input row: ``doc_id``, the remaining ``text``, ``removed_words``, ``removed_spans`` (``start``
     and ``stop`` in characters of the original, from 0) and the whole input row as the struct ``original``, where no
@@ -232,6 +238,7 @@ def cut_repeated_passages(
     rows without ``doc_id``. Rows with the same id and text are one document and get the same result; different texts
     under one id are ordered by their hash.
     """
+    anchor_words = anchor_words or max(1, min_words // 3)
     if not 1 <= anchor_words <= min_words:
         raise ValueError("an anchor needs at least one word and at most min_words")
     texts = with_document_key(documents.where(F.col("doc_id").isNotNull()), document_text().alias("text"))
@@ -253,7 +260,7 @@ def drop_repeated_passages(documents: DataFrame, min_words: int = 50) -> DataFra
 
     A document goes if the cut leaves it without a word. ``n_chars``, if there is such a column, follows a cut text.
     """
-    cut = cut_repeated_passages(documents, min_words, anchor_words=max(1, min_words // 3))
+    cut = cut_repeated_passages(documents, min_words)
     untouched, row = F.col("removed_words") == 0, F.col("original").withField("text", F.col("text"))
     if "n_chars" in documents.columns:
         row = row.withField("n_chars", F.when(untouched, F.col("original.n_chars")).otherwise(F.length("text")))

@@ -7,7 +7,7 @@ from collections.abc import Callable, Iterable
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from fareloom.llm.shuffling import checkpoint
@@ -80,14 +80,15 @@ def search_in_blocks(
     )
     grids = broadcast_if_small(checkpoint(grids.where(F.least("query_slices", "row_slices") > 0), "block-grids"))
 
-    def in_blocks(side: DataFrame, own: str, other: str):
+    def in_blocks(side: DataFrame, own: str, other: str) -> GroupedData:
         own_slice = F.pmod(F.xxhash64("vec_id"), F.col(f"{own}_slices"))
         other_slices = F.explode(F.sequence(F.lit(0), F.col(f"{other}_slices") - 1))
-        placed = side.join(grids, "cell").withColumn(f"{own}_slice", own_slice).withColumn(f"{other}_slice", other_slices)
+        placed = side.join(grids, "cell").withColumns({f"{own}_slice": own_slice, f"{other}_slice": other_slices})
         return placed.select(*side.columns, "query_slice", "row_slice").groupBy("cell", "query_slice", "row_slice")
 
     def search_block(block_queries: pa.Table, block: pa.Table) -> pa.Table:
         return match_table(search(block_queries, block) if len(block_queries) and len(block) else [], score)
 
     schema = f"query_id bigint, vec_id bigint, score {'double' if score is np.float64 else 'bigint'}"
-    return in_blocks(queries, "query", "row").cogroup(in_blocks(rows, "row", "query")).applyInArrow(search_block, schema)
+    blocks = in_blocks(queries, "query", "row").cogroup(in_blocks(rows, "row", "query"))
+    return blocks.applyInArrow(search_block, schema)
