@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from fareloom.llm import language, packing, quality, simhash, suffix_array
 from fareloom.llm.shuffling import checkpoint
 from fareloom.llm.tables import read_corpus_table
+from fareloom.llm.tokenizing import read_tokenizer, tokenizer_file
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -47,8 +48,8 @@ def remove_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """List the power-of-two sequences of every row, repeated ones too. A null or empty text is just the end token."""
-    return packing.sequence_manifest(docs)
+    """Cut every row, repeated ones too, into sequences with their ids. A null or empty text is just the end token."""
+    return packing.pack(docs, read_tokenizer(tokenizer_file(packing.WORD_TOKENIZER)), end_id=1, max_length=2048)
 
 
 STAGES = [
