@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from fareloom.llm.arrays import binary_column, bounds_of, text_slices
 from fareloom.llm.shuffling import checkpoint
 from fareloom.llm.tables import ids_and_texts, read_corpus_table
-from fareloom.llm.tokenizing import ENCODED_BYTES, WordEncoder, read_tokenizer, tokenizer_file
+from fareloom.llm.tokenizing import ENCODED_BYTES, read_tokenizer, share_encoder, tokenizer_file
 from fareloom.operators.positions import line_up
 
 WORD_TOKENIZER = "word_bpe_49k.json"
@@ -42,12 +42,11 @@ def cut_into_pieces(documents: DataFrame, definition: str, end_id: int, max_leng
     """
     if max_length < 1 or max_length.bit_count() != 1:
         raise ValueError("the greatest length must be a power of two")
-    shared = documents.sparkSession.sparkContext.broadcast(definition)
+    encoder = share_encoder(documents.sparkSession, definition)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = WordEncoder(shared.value)
         for batch in text_slices(batches, ENCODED_BYTES):
-            tokens = encoder.encode(batch["text"])
+            tokens = encoder().encode(batch["text"])
             ids, sizes = np.insert(tokens.ids.astype("<u4"), tokens.bounds[1:], end_id), np.diff(tokens.bounds) + 1
             rows, lengths = binary_pieces(sizes, max_length)
             bounds = bounds_of(lengths)
@@ -64,7 +63,9 @@ def cut_into_pieces(documents: DataFrame, definition: str, end_id: int, max_leng
     return ids_and_texts(documents).mapInArrow(cut, _PIECE_SCHEMA)
 
 
-def pack(documents: DataFrame, definition: str, end_id: int, max_length: int = 2048, with_ids: bool = True) -> DataFrame:
+def pack(
+    documents: DataFrame, definition: str, end_id: int, max_length: int = 2048, with_ids: bool = True
+) -> DataFrame:
     """The pieces of :func:`cut_into_pieces` as numbered sequences, each with the ``ids_crc32`` of its ids.
 
     ``bucket`` is the binary logarithm of the length, and ``bucket_position`` counts from 0 through the bucket in a

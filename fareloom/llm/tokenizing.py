@@ -1,27 +1,32 @@
 """Running a ``tokenizers`` tokenizer over Arrow batches, once for each distinct word.
 
-The tokenizer must not let a token run from one word into the blank before the next, nor treat the start of a text
-specially. That holds for byte-level BPE with the usual split pattern and for BPE with word ends. Texts can then be
-cut before such blanks, and the tokens of a word that was seen before are looked up instead of computed.
+The tokenizer must not let a token run from a word into the blank or punctuation mark after it, nor treat the start of
+a text specially. That holds for byte-level BPE with the usual split pattern and for BPE with word ends. Texts can then
+be cut at such places, and the tokens of a word that was seen before are looked up instead of computed.
 """
 
 import json
 import os
+from collections.abc import Callable
+from itertools import chain, count, repeat
 from pathlib import Path
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
 from fareloom.llm.arrays import binary_column, bounded_slices, bounds_of, flat_bytes, ranges
 
-REMEMBERED_BYTES = 6 << 20
+REMEMBERED_WORDS = 1 << 20
+REMEMBERED_BYTES = 16 << 20
 ENCODED_BYTES = 4 << 20
 
 # The first bytes in UTF-8 of the white space beyond ASCII.
 _WIDE_BLANK_LEADS = [0xC2, 0xE1, 0xE2, 0xE3]
+_PUNCTUATION = list(b".,;:!?")
 _NEW_BYTES_AT_ONCE = 1 << 14
 _TRIAL_TEXT = "One of the  two's\n\nlines, é 12 \tend "
 
@@ -54,11 +59,14 @@ class Tokens(NamedTuple):
 
 
 class WordEncoder:
-    """A tokenizer with a memory of at most ``REMEMBERED_BYTES`` of words besides those of the latest call."""
+    """A tokenizer that remembers words. Beyond ``REMEMBERED_WORDS`` or ``REMEMBERED_BYTES``, it starts afresh."""
 
     def __init__(self, definition: str, with_offsets: bool = False):
         self.tokenizer, self._with_offsets = Tokenizer.from_str(definition), with_offsets
-        self._words = pa.array([], pa.binary())
+        self._forget()
+
+    def _forget(self) -> None:
+        self._places, self._bytes = {}, 0
         self._token_counts = np.zeros(0, np.int32)
         self._ids, self._offsets = np.zeros(0, np.int32), np.zeros((0, 2), np.int32)
 
@@ -80,34 +88,55 @@ class WordEncoder:
 
     @staticmethod
     def _word_bounds(data: np.ndarray, text_bounds: np.ndarray) -> np.ndarray:
-        """Cut between texts, and before each space or line feed that is surely not followed by more white space."""
-        surely_filled = (np.arange(256) > ord(" ")) & ~np.isin(np.arange(256), _WIDE_BLANK_LEADS)
+        """Cut between texts, before the last space or line feed of a blank, and between a-z and punctuation."""
+        every_byte = np.arange(256)
+        surely_filled = (every_byte > ord(" ")) & ~np.isin(every_byte, _WIDE_BLANK_LEADS)
         blanks = np.flatnonzero((data[:-1] == ord(" ")) | (data[:-1] == ord("\n")))
+        signs = np.flatnonzero((data[1:] > ord(" ")) & (data[1:] <= max(_PUNCTUATION))) + 1
+        marks = signs[np.isin(every_byte, _PUNCTUATION)[data[signs]]]
         cuts = np.zeros(len(data) + 1, bool)
         cuts[blanks] = surely_filled[data[blanks + 1]]
+        cuts[marks] = (data[marks - 1] >= ord("a")) & (data[marks - 1] <= ord("z"))
         cuts[text_bounds] = True
         return np.flatnonzero(cuts)
 
     def _look_up(self, words: pa.Array) -> np.ndarray:
         """Each word's place in the memory, which takes in the new ones."""
-        self._forget_surplus()
-        known = len(self._words)
-        coded = pa.concat_arrays([self._words, words]).dictionary_encode()
-        self._words, new = coded.dictionary, coded.dictionary[known:].cast(pa.string())
+        if len(self._places) > REMEMBERED_WORDS or self._bytes > REMEMBERED_BYTES:
+            self._forget()
+        coded = words.dictionary_encode()
+        distinct = coded.dictionary.to_numpy(zero_copy_only=False)
+        places = np.fromiter(map(self._places.get, distinct, repeat(-1)), np.int64, len(distinct))
+        new = np.flatnonzero(places < 0)
+        places[new] = len(self._places) + np.arange(len(new))
+        self._places.update(zip(distinct[new], count(len(self._places))))
+        self._learn(coded.dictionary.take(new).cast(pa.string()))
+        return places[coded.indices.to_numpy()]
+
+    def _learn(self, words: pa.Array) -> None:
+        sizes = pc.binary_length(words).to_numpy()
         counts, ids, offsets = [self._token_counts], [self._ids], [self._offsets]
-        for part in bounded_slices(pc.binary_length(new).to_numpy(), _NEW_BYTES_AT_ONCE):
-            listed = new[part].to_numpy(zero_copy_only=False).tolist()
+        for part in bounded_slices(sizes, _NEW_BYTES_AT_ONCE):
+            listed = words[part].to_numpy(zero_copy_only=False).tolist()
             encoding = self.tokenizer.encode(listed, is_pretokenized=True, add_special_tokens=False)
             counts.append(np.bincount(np.array(encoding.word_ids, np.int32), minlength=len(listed)).astype(np.int32))
             ids.append(np.array(encoding.ids, np.int32))
             if self._with_offsets:
-                offsets.append(np.array(encoding.offsets, np.int32).reshape(-1, 2))
+                offsets.append(np.fromiter(chain.from_iterable(encoding.offsets), np.int32).reshape(-1, 2))
         self._token_counts, self._ids, self._offsets = map(np.concatenate, (counts, ids, offsets))
-        return coded.indices[known:].to_numpy()
-
-    def _forget_surplus(self) -> None:
-        """Keep the words that came first, among which are the frequent ones."""
-        kept = int(np.searchsorted(flat_bytes(self._words)[1], REMEMBERED_BYTES, side="right")) - 1
-        tokens = self._token_counts[:kept].sum()
-        self._words, self._token_counts = self._words[:kept], self._token_counts[:kept]
-        self._ids, self._offsets = self._ids[:tokens], self._offsets[:tokens]
+        self._bytes += sizes.sum()
+
+
+def share_encoder(spark: SparkSession, definition: str, with_offsets: bool = False) -> Callable[[], WordEncoder]:
+    """Broadcast a definition, and return a function with which a task gets its worker's encoder.
+
+    A Python worker holds on to a broadcast from one task of a stage to the next, and with it to the words it knows.
+    """
+    shared = spark.sparkContext.broadcast({"definition": definition})
+
+    def own_encoder() -> WordEncoder:
+        if "encoder" not in shared.value:
+            shared.value["encoder"] = WordEncoder(shared.value["definition"], with_offsets)
+        return shared.value["encoder"]
+
+    return own_encoder
