@@ -26,8 +26,8 @@ from tokenizers import Tokenizer
 from fareloom.llm.arrays import bounds_of, list_column, text_slices
 from fareloom.llm.byte_bpe import MULTILINGUAL_RANKS, read_ranks
 from fareloom.llm.shuffling import checkpoint
-from fareloom.llm.tables import ids_and_texts, read_corpus_table
-from fareloom.llm.tokenizing import Tokens, WordEncoder, tokenizer_file
+from fareloom.llm.tables import document_text, ids_and_texts, read_corpus_table
+from fareloom.llm.tokenizing import Tokens, share_encoder, tokenizer_file
 from fareloom.operators.joins import broadcast_if_small
 
 MODELS = ("target", "background")
@@ -65,16 +65,22 @@ def _ngrams(tokens: Tokens, base: int, order: int) -> tuple[np.ndarray, np.ndarr
     return np.stack(ngrams, axis=1), bounds
 
 
-def _count_ngrams(documents: DataFrame, definition: str, base: int, order: int, model: str) -> DataFrame:
-    shared = documents.sparkSession.sparkContext.broadcast(definition)
+def _count_ngrams(marked: DataFrame, definition: str, base: int, order: int) -> DataFrame:
+    """Each n-gram's count in both models, from rows of ``text`` that say for each model whether they belong to it."""
+    encoder = share_encoder(marked.sparkSession, definition)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = WordEncoder(shared.value)
         for batch in text_slices(batches):
-            ngrams, _ = _ngrams(encoder.encode(batch["text"]), base, order)
-            yield pa.record_batch(list(np.unique(ngrams, return_counts=True)), names=["ngram", model])
+            ngrams, bounds = _ngrams(encoder().encode(batch["text"]), base, order)
+            codes, distinct = pd.factorize(ngrams.ravel())
+            counts = {}
+            for model in MODELS:
+                belongs = np.repeat(batch[model].to_numpy(zero_copy_only=False), np.diff(bounds) * order)
+                counts[model] = np.bincount(codes[belongs], minlength=len(distinct))
+            yield pa.record_batch({"ngram": distinct, **counts})
 
-    return ids_and_texts(documents).select("text").mapInArrow(count, f"ngram bigint, {model} bigint")
+    counted = marked.mapInArrow(count, "ngram bigint, target bigint, background bigint").where(F.col("ngram") > 0)
+    return counted.groupBy("ngram").sum(*MODELS).toDF("ngram", *MODELS)
 
 
 def _weights(counts: DataFrame, base: int, order: int) -> DataFrame:
@@ -122,17 +128,18 @@ def _weights(counts: DataFrame, base: int, order: int) -> DataFrame:
     return every_length.select("ngram", F.col("background").alias("count"), *each("", cost))
 
 
-def fit_ngram_models(target: DataFrame, background: DataFrame, definition: str, order: int = 2) -> NgramModels:
-    """Count both models over all rows of ``text``. Repeated rows count each time, and a null text is empty.
+def fit_ngram_models(
+    documents: DataFrame, in_target: Column, definition: str, order: int = 2, in_background: Column | bool = True
+) -> NgramModels:
+    """Count both models in one pass, each over the ``text`` of all rows for which its condition is true.
 
-    A model without any text finds every token equally likely.
+    Repeated rows count each time, and a null text is empty. A model without any text finds every token equally likely.
     """
     base = _base(definition)
     if order < 1 or base**order >= 2**63:
         raise ValueError(f"n-grams of {order} tokens of this vocabulary do not fit into 64 bits")
-    counted = (_count_ngrams(rows, definition, base, order, model) for rows, model in zip((target, background), MODELS))
-    summed = DataFrame.unionByName(*counted, allowMissingColumns=True).groupBy("ngram").sum(*MODELS)
-    counts = summed.toDF("ngram", *MODELS).fillna(0).where(F.col("ngram") > 0)
+    marks = (F.lit(belongs).eqNullSafe(True).alias(model) for belongs, model in zip((in_target, in_background), MODELS))
+    counts = _count_ngrams(documents.select(document_text().alias("text"), *marks), definition, base, order)
     counts = checkpoint(counts.where((F.col("ngram") < base) | (F.greatest(*MODELS) > 1)), "ngram-counts")
     return NgramModels(checkpoint(_weights(counts, base, order), "ngram-weights"), definition, order)
 
@@ -156,19 +163,20 @@ def score_documents(documents: DataFrame, models: NgramModels, broadcast_ngrams:
     is_common, base, order = _commonest(models.weights, broadcast_ngrams), _base(models.definition), models.order
     common = models.weights.where(is_common).select("ngram", *MODELS).toArrow()
     costs = [np.append(common[model].to_numpy(), 0) for model in MODELS]
-    shared = documents.sparkSession.sparkContext.broadcast((models.definition, common["ngram"].to_numpy(), costs))
+    shared = documents.sparkSession.sparkContext.broadcast((pd.Index(common["ngram"].to_numpy()), costs))
+    encoder = share_encoder(documents.sparkSession, models.definition)
 
     def add_up_common(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        definition, known, known_costs = shared.value
-        encoder, index = WordEncoder(definition), pd.Index(known)
+        index, known_costs = shared.value
         for batch in text_slices(batches):
-            ngrams, bounds = _ngrams(encoder.encode(batch["text"]), base, order)
+            ngrams, bounds = _ngrams(encoder().encode(batch["text"]), base, order)
             ngrams, bounds = ngrams.ravel(), bounds * order
             places = index.get_indexer(ngrams)
             sums = {model: np.add.reduceat(cost[places], bounds[:-1]) for model, cost in zip(MODELS, known_costs)}
             is_rare = (places < 0) & (ngrams > 0)
             rare = list_column(ngrams[is_rare], bounds_of(is_rare)[bounds])
-            yield pa.record_batch({"doc_id": batch["doc_id"], "n_tokens": np.diff(bounds) // order, **sums, "rare": rare})
+            sizes = np.diff(bounds) // order
+            yield pa.record_batch({"doc_id": batch["doc_id"], "n_tokens": sizes, **sums, "rare": rare})
 
     schema = "doc_id bigint, n_tokens bigint, target bigint, background bigint, rare array<bigint>"
     begun = ids_and_texts(documents).mapInArrow(add_up_common, schema)
@@ -179,10 +187,8 @@ def score_documents(documents: DataFrame, models: NgramModels, broadcast_ngrams:
         .groupBy("row")
         .agg(*(F.sum(model).alias(f"{model}_rare") for model in MODELS))
     )
-    losses = [
-        ((F.col(model) + F.coalesce(f"{model}_rare", F.lit(0))) * _WEIGHT_UNIT / F.col("n_tokens")).alias(f"{model}_loss")
-        for model in MODELS
-    ]
+    bits = ((F.col(model) + F.coalesce(f"{model}_rare", F.lit(0))) * _WEIGHT_UNIT for model in MODELS)
+    losses = [(total / F.col("n_tokens")).alias(f"{model}_loss") for model, total in zip(MODELS, bits)]
     scored = begun.join(rare_costs, "row", "left").select("doc_id", "n_tokens", *losses)
     return scored.withColumn("score", F.col("target_loss") - F.col("background_loss"))
 
@@ -190,6 +196,7 @@ def score_documents(documents: DataFrame, models: NgramModels, broadcast_ngrams:
 def cross_entropy_differences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's score under bigram models of the documents that are labelled good and of all documents."""
     documents = ids_and_texts(read_corpus_table(spark, data_dir, "documents"))
-    good = read_corpus_table(spark, data_dir, "labels").where(F.col("quality") == 1).select("doc_id")
-    target = documents.join(broadcast_if_small(good), "doc_id", "semi")
-    return score_documents(documents, fit_ngram_models(target, documents, read_ranks(tokenizer_file(MULTILINGUAL_RANKS))))
+    good = read_corpus_table(spark, data_dir, "labels").where(F.col("quality") == 1).select("doc_id", "quality")
+    labelled = documents.join(broadcast_if_small(good.distinct()), "doc_id", "left")
+    models = fit_ngram_models(labelled, F.col("quality") == 1, read_ranks(tokenizer_file(MULTILINGUAL_RANKS)))
+    return score_documents(documents, models)

@@ -5,6 +5,7 @@ from math import log2
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from fareloom.llm import cross_entropy
 from fareloom.llm.cross_entropy import fit_ngram_models, score_documents
@@ -52,7 +53,8 @@ def test_losses_of_odd_and_unseen_rows_equal_the_plain_models(spark, byte_defini
     target = [(i, prose(100, i % 15, "bb")) for i in range(100, 120)] + [(120, "")] * 2
     background = [*odd_documents(0), *target[:12]]
     asked = [*background, (200, prose(100, "new", "bb")), (201, prose(100, "new", "cc"))]
-    models = fit_ngram_models(documents(spark, target), documents(spark, background), byte_definition, order)
+    corpus, in_background = documents(spark, odd_documents(0) + target), F.expr("doc_id < 112 OR doc_id IS NULL")
+    models = fit_ngram_models(corpus, F.col("doc_id") >= 100, byte_definition, order, in_background)
     found = score_documents(documents(spark, asked), models, broadcast_ngrams).collect()
     plain = [PlainModel(rows, plain_encoding, order) for rows in (target, background)]
     losses = [(i, len(plain_encoding.encode_ordinary(text or "")) + 1, *(m.loss(text) for m in plain)) for i, text in asked]
@@ -61,7 +63,7 @@ def test_losses_of_odd_and_unseen_rows_equal_the_plain_models(spark, byte_defini
 
 
 def test_models_of_nothing_find_every_token_equally_likely(spark, byte_definition, plain_encoding):
-    models = fit_ngram_models(documents(spark, []), documents(spark, []), byte_definition)
+    models = fit_ngram_models(documents(spark, []), F.lit(True), byte_definition)
     [row] = score_documents(documents(spark, [(1, "kalo mitu")]), models).collect()
     assert (row.target_loss, row.score) == pytest.approx((log2(plain_encoding.n_vocab + 1), 0))
     assert score_documents(documents(spark, []), models).collect() == []
@@ -69,7 +71,7 @@ def test_models_of_nothing_find_every_token_equally_likely(spark, byte_definitio
 
 def test_ngrams_beyond_64_bits_are_refused(spark, byte_definition):
     with pytest.raises(ValueError, match="64 bits"):
-        fit_ngram_models(documents(spark, []), documents(spark, []), byte_definition, order=5)
+        fit_ngram_models(documents(spark, []), F.lit(True), byte_definition, order=5)
 
 
 def test_good_documents_of_the_sample_corpus_score_below_bad_ones(spark, medium_data):
