@@ -22,36 +22,30 @@ _NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
 
 
 def read_trip_files(
-    spark: SparkSession,
-    paths: str | Sequence[str],
-    fleet: Fleet,
-    month_from_name: bool = False,
-    path_column: str | None = None,
+    spark: SparkSession, paths: str | Sequence[str], fleet: Fleet, month_from_name: bool = False
 ) -> DataFrame:
     """Read every ``*.parquet`` file at or below the given paths once, as one table of a fleet's raw trips.
 
     Files are read with their own schemas, completed as in :func:`with_folder_values` and brought together as in
-    :func:`unify_layouts`. ``month_from_name`` applies :func:`with_file_month`. A ``path_column`` is added with
-    the file that each row came from.
+    :func:`unify_layouts`. ``month_from_name`` applies :func:`with_file_month`.
     """
     scans, seen = [], set()
     for path in [paths] if isinstance(paths, str) else paths:
         found = set(list_trip_files(spark, [path]).inputFiles())
         if not found:
             raise FileNotFoundError(f"there is no Parquet file at or below {path}")
-        if not (new := sorted(found - seen)):
-            continue
+        if new := found - seen:
+            scans += _completed_scans(spark, new, fleet, month_from_name, folder=path if new == found else None)
         seen |= found
-        # A column that no path completes stays as it is, so that conditions on it reach the files.
-        names, dated = folder_names(new), month_from_name and any(re.search(_MONTH_IN_NAME, file) for file in new)
-        for scan in _scans_by_layout(spark, new, folder=path if len(new) == len(found) else None):
-            scan = with_folder_values(scan, names, fleet)
-            if dated or (month_from_name and not _has(scan, "file_month")):
-                scan = with_file_month(scan)
-            scans.append(scan.withColumn(path_column, _about_file(scan, "file_path")) if path_column else scan)
     return unify_layouts(scans, fleet)
 
 
+def read_listed_files(spark: SparkSession, uris: Collection[str], fleet: Fleet) -> DataFrame:
+    """Read some files of :func:`list_trip_files` in the same way, with each row's month and its ``source_path``."""
+    scans = _completed_scans(spark, uris, fleet, month_from_name=True)
+    return unify_layouts((scan.withColumn("source_path", _about_file(scan, "file_path")) for scan in scans), fleet)
+
+
 def list_trip_files(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
     """The ``path`` as a URI, the ``size`` and the time when it was ``modified`` of each trip file. None is opened."""
     files = spark.read.format("binaryFile").load(list(paths), **EVERY_FILE)
@@ -59,11 +53,6 @@ def list_trip_files(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
     return files.select(path.alias("path"), F.col("length").alias("size"), modified.alias("modified"))
 
 
-def literal_path(uri: str) -> str:
-    """A listed file as a path that a reader does not take for a pattern."""
-    return re.sub(r"([\\*?\[\]{}])", r"\\\1", unquote(uri))
-
-
 def unify_layouts(tables: Iterable[DataFrame], fleet: Fleet) -> DataFrame:
     """Stack raw tables of one fleet.
 
@@ -122,9 +111,23 @@ def _unescape(text: Column) -> Column:
     return F.coalesce(F.try_url_decode(F.replace(text, F.lit("+"), F.lit("%2B"))), text)
 
 
-def _scans_by_layout(spark: SparkSession, uris: list[str], folder: str | None) -> list[DataFrame]:
+def _completed_scans(
+    spark: SparkSession, uris: Collection[str], fleet: Fleet, month_from_name: bool, folder: str | None = None
+) -> Iterator[DataFrame]:
+    """A column that no path completes stays as it is, so that conditions on it reach the files."""
+    names, dated = folder_names(uris), any(re.search(_MONTH_IN_NAME, uri) for uri in uris)
+    for scan in _scans_by_layout(spark, sorted(map(_as_literal_path, uris)), folder):
+        scan = with_folder_values(scan, names, fleet)
+        yield with_file_month(scan) if month_from_name and (dated or not _has(scan, "file_month")) else scan
+
+
+def _as_literal_path(uri: str) -> str:
+    return re.sub(r"([\\*?\[\]{}])", r"\\\1", unquote(uri))
+
+
+def _scans_by_layout(spark: SparkSession, files: list[str], folder: str | None) -> list[DataFrame]:
     """One scan for each layout of the files, so that the plan grows with layouts and not with files."""
-    reader, files = spark.read.options(**EVERY_FILE), list(map(literal_path, uris))
+    reader = spark.read.options(**EVERY_FILE)
     whole = reader.parquet(*files) if len(files) == 1 else _scan_if_compatible(reader, files, folder)
     if whole is not None:
         return [whole]

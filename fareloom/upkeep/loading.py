@@ -16,7 +16,7 @@ from fareloom.plans.preparation import PREPARED_REISSUES_SQL, PREPARED_TRIPS_SQL
 from fareloom.sources.literals import literal_rows
 from fareloom.sources.scratch import scratch_folder
 from fareloom.sources.tables import YEAR_2022, fleet_path, read_table, table_path
-from fareloom.sources.trip_files import list_trip_files, literal_path, read_trip_files
+from fareloom.sources.trip_files import list_trip_files, read_listed_files
 from fareloom.upkeep.trip_store import FILE_KEY, Ledger, MonthlyFile, SourceFile, TripStore, in_files
 
 logger = logging.getLogger(__name__)
@@ -90,9 +90,9 @@ def load_files(
     return due
 
 
-def _read_sources(spark: SparkSession, sources: Iterable[SourceFile], fleet: Fleet, **options: str) -> DataFrame:
+def _read_sources(spark: SparkSession, sources: Iterable[SourceFile], fleet: Fleet, revision: int | None) -> DataFrame:
     """The files' rows with every declared column, so that it does not matter which files are read together."""
-    rows = read_trip_files(spark, [literal_path(source.path) for source in sources], fleet, True, **options)
+    rows = with_revision(read_listed_files(spark, [source.path for source in sources], fleet), revision)
     absent = [field for field in fleet.schema if field.name not in rows.columns]
     return rows.withColumns({field.name: F.lit(None).cast(field.dataType) for field in absent})
 
@@ -103,7 +103,7 @@ def _find_sources(spark: SparkSession, ledger: Ledger, paths: Sequence[str], fle
     known = [source for source in ledger.sources.values() if source in listed]
     editions = defaultdict(list)
     if unknown := listed.difference(known):
-        rows = with_revision(_read_sources(spark, unknown, fleet, path_column="source_path"), default=None)
+        rows = _read_sources(spark, unknown, fleet, revision=None)
         for month, path, revision, count in _count_editions(rows, "source_path"):
             editions[path].append((month, revision, count))
     return known + [replace(source, editions=editions[source.path]) for source in unknown]
@@ -135,7 +135,7 @@ def load_paths(
     for files in _in_commits(due, files_per_commit):
         needed = set().union(*(holders[file.file_month, file.taxi_type, file.revision] for file in files))
         raw = {
-            fleet: with_revision(_read_sources(store.spark, own, fleet), revision)
+            fleet: _read_sources(store.spark, own, fleet, revision).drop("source_path")
             for fleet in sources
             if (own := needed.intersection(sources[fleet]))
         }
