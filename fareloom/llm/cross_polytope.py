@@ -145,8 +145,8 @@ def _probe_block(queries: pa.Table, block: pa.Table, k: int) -> Iterator[tuple]:
 
 
 def _scan(queries: DataFrame, rows: DataFrame, k: int, block_rows: int) -> DataFrame:
-    """Brute force: every query against every row."""
-    queries, rows = (side.select("vec_id", "embedding", F.lit(0).alias("cell")) for side in (queries, rows))
+    """Brute force: every query against every row. They all have one length, which makes them one cell."""
+    queries, rows = (side.select("vec_id", "embedding", F.size("embedding").alias("cell")) for side in (queries, rows))
     found = search_in_blocks(queries, rows, partial(_scan_block, k=k), np.float64, block_rows)
     return best_matches(found, k, F.asc("score"))
 
