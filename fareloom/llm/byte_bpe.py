@@ -20,7 +20,7 @@ from tokenizers import Regex, Tokenizer, models, pre_tokenizers
 
 from fareloom.llm.arrays import binary_column, bounded_slices, bounds_of, flat_bytes, list_column, text_slices
 from fareloom.llm.tables import document_id, ids_and_texts, read_corpus_table
-from fareloom.llm.tokenizing import ENCODED_BYTES, WordEncoder, tokenizer_file
+from fareloom.llm.tokenizing import ENCODED_BYTES, WordEncoder, share_encoder, tokenizer_file
 
 MULTILINGUAL_RANKS = "byte_bpe_multi_50k.tiktoken"
 
@@ -40,7 +40,7 @@ def byte_characters() -> list[str]:
 
 
 def read_ranks(path: str) -> str:
-    """The definition of a tokenizer that gives the same ids as ``tiktoken`` does with a file of base64 tokens and ranks.
+    """The definition of a tokenizer that gives the ids that ``tiktoken`` gives with a file of base64 tokens and ranks.
 
     There, two neighbours merge in the order of the rank of the token that they form, and a piece that is a token
     is taken whole.
@@ -62,8 +62,7 @@ def read_ranks(path: str) -> str:
     return tokenizer.to_str()
 
 
-def _encoded(batches: Iterable[pa.RecordBatch], definition: str) -> Iterator[pa.RecordBatch]:
-    encoder = WordEncoder(definition, with_offsets=True)
+def _encoded(batches: Iterable[pa.RecordBatch], encoder: WordEncoder) -> Iterator[pa.RecordBatch]:
     for batch in text_slices(batches, ENCODED_BYTES):
         tokens = encoder.encode(batch["text"])
         lists = {name: list_column(getattr(tokens, name), tokens.bounds) for name in ("ids", "starts", "stops")}
@@ -85,8 +84,7 @@ def _whole_characters(data: bytes) -> tuple[bytes, str, bytes]:
     return head, text, data[len(head) + used :]
 
 
-def _decoded(batches: Iterable[pa.RecordBatch], definition: str) -> Iterator[pa.RecordBatch]:
-    table = _token_bytes(definition)
+def _decoded(batches: Iterable[pa.RecordBatch], table: pa.Array) -> Iterator[pa.RecordBatch]:
     unknown = len(table) - 1
     for batch in batches:
         lengths = pc.list_value_length(batch["ids"]).fill_null(0).to_numpy()
@@ -105,8 +103,8 @@ def encode(documents: DataFrame, definition: str) -> DataFrame:
     Offsets count characters from 0; tokens that share the bytes of one character each span that character. A null
     text is empty and has no ids. Repeated rows and rows without ``doc_id`` stay, and other columns are ignored.
     """
-    shared = documents.sparkSession.sparkContext.broadcast(definition)
-    return ids_and_texts(documents).mapInArrow(lambda batches: _encoded(batches, shared.value), _ENCODED_SCHEMA)
+    encoder = share_encoder(documents.sparkSession, definition, with_offsets=True)
+    return ids_and_texts(documents).mapInArrow(lambda batches: _encoded(batches, encoder()), _ENCODED_SCHEMA)
 
 
 def decode(encoded: DataFrame, definition: str) -> DataFrame:
@@ -116,17 +114,18 @@ def decode(encoded: DataFrame, definition: str) -> DataFrame:
     the ``tail``, so a tail and the next head restore the character. Other broken bytes read as U+FFFD in ``text``.
     Null and unknown ids decode as U+FFFD, and a null list as nothing. Other columns are ignored.
     """
-    shared = encoded.sparkSession.sparkContext.broadcast(definition)
+    table = encoded.sparkSession.sparkContext.broadcast(_token_bytes(definition))
     rows = encoded.select(document_id().alias("doc_id"), F.col("ids").try_cast("array<int>").alias("ids"))
     schema = f"doc_id bigint, ids array<int>, {_DECODED_COLUMNS}"
-    return rows.mapInArrow(lambda batches: _decoded(batches, shared.value), schema)
+    return rows.mapInArrow(lambda batches: _decoded(batches, table.value), schema)
 
 
 def encode_and_decode(documents: DataFrame, definition: str) -> DataFrame:
     """The columns of :func:`encode` and then those that :func:`decode` makes of the ids, in one trip to Python."""
-    shared = documents.sparkSession.sparkContext.broadcast(definition)
+    encoder = share_encoder(documents.sparkSession, definition, with_offsets=True)
+    table = documents.sparkSession.sparkContext.broadcast(_token_bytes(definition))
     return ids_and_texts(documents).mapInArrow(
-        lambda batches: _decoded(_encoded(batches, shared.value), shared.value), f"{_ENCODED_SCHEMA}, {_DECODED_COLUMNS}"
+        lambda batches: _decoded(_encoded(batches, encoder()), table.value), f"{_ENCODED_SCHEMA}, {_DECODED_COLUMNS}"
     )
 
 
