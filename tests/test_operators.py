@@ -163,7 +163,7 @@ def test_a_sample_depends_on_the_seed_but_not_on_row_order(spark):
 
 
 def test_copies_of_a_row_are_drawn_in_proportion(spark, monkeypatch):
-    monkeypatch.setattr(sampling, "_COPIES_PER_CHUNK", 7)
+    monkeypatch.setattr("fareloom.operators.positions._COPIES_PER_CHUNK", 7)
     # These two differ only in which of two neighbouring columns is null.
     one_way, other_way = trip(extra=None, mta_tax=1.0), trip(extra=1.0, mta_tax=None)
     trips = [one_way] * 300 + [other_way] * 100 + [trip(after(second), extra=2.0) for second in range(600)]
