@@ -76,25 +76,27 @@ def _presence(points: np.ndarray, sizes: np.ndarray) -> np.ndarray:
 def _examples(documents: DataFrame, per_language: int) -> tuple[DataFrame, tuple[str, ...]]:
     """Excerpts of at most ``per_language`` distinct texts of each language, with their ``number`` and ``rank``.
 
-    Texts are drawn by their hash while they are scanned. The excerpts range from a few words to a whole segment, so
+    They are those with the least hashes. An estimate of each language's number of texts tells below which hash
+    about twice as many lie, and only those are shuffled. The excerpts range from a few words to a whole segment, so
     that short texts are learned too.
     """
     text, language = document_text(), F.col("lang").cast("string")
     labelled = documents.where(language.isNotNull() & text.rlike(r"\p{L}"))
     labelled = labelled.select(language.alias("lang"), F.xxhash64(text).alias("draw"), text.alias("text"))
-    rank = F.row_number().over(Window.partitionBy("lang").orderBy("draw"))
-    drawn = labelled.select("lang", "draw").distinct().withColumn("rank", rank).where(F.col("rank") <= per_language)
-    last_draws = dict(drawn.groupBy("lang").agg(F.max("draw")).orderBy("lang").limit(MOST_LANGUAGES + 1).collect())
-    if len(last_draws) > MOST_LANGUAGES:
+    estimates = labelled.groupBy("lang").agg(F.approx_count_distinct("draw")).limit(MOST_LANGUAGES + 1).collect()
+    if len(estimates) > MOST_LANGUAGES:
         raise ValueError(f"lang has more than {MOST_LANGUAGES} values")
+    last_draws = {name: ((2 * per_language + 100) / texts - 0.5) * 2**64 for name, texts in sorted(estimates)}
 
+    rank = F.row_number().over(Window.partitionBy("lang").orderBy("draw"))
     number = F.array_position(F.lit(list(last_draws)).cast("array<string>"), F.col("lang")).cast("int") - 1
     spread = F.pmod(F.xxhash64("draw"), F.lit(1024)) / 1023
     size = (_SHORTEST_EXCERPT * F.pow(SEGMENT_CHARACTERS / _SHORTEST_EXCERPT, spread)).cast("int")
     start = F.pmod("draw", F.greatest(F.length("text") - size + 1, F.lit(1))).cast("int") + 1
-    chosen = labelled.where(F.col("draw") <= F.get(F.lit(list(last_draws.values())).cast("array<bigint>"), number))
+    chosen = labelled.where(F.col("draw") <= F.get(F.lit(list(last_draws.values())).cast("array<double>"), number))
     excerpts = chosen.select("lang", "draw", number.alias("number"), F.substr("text", start, size).alias("text"))
-    return checkpoint(excerpts.distinct().withColumn("rank", rank), "language-examples"), tuple(last_draws)
+    examples = excerpts.distinct().withColumn("rank", rank).where(F.col("rank") <= per_language)
+    return checkpoint(examples, "language-examples"), tuple(last_draws)
 
 
 def _normal_equations(
