@@ -27,6 +27,8 @@ ENCODED_BYTES = 4 << 20
 # The first bytes in UTF-8 of the white space beyond ASCII.
 _WIDE_BLANK_LEADS = [0xC2, 0xE1, 0xE2, 0xE3]
 _PUNCTUATION = list(b".,;:!?")
+# Latin, Greek and Cyrillic, whose letters never combine with each other.
+_SIMPLE_LETTERS = "".join(filter(str.isalpha, map(chr, range(0x530))))
 _NEW_BYTES_AT_ONCE = 1 << 14
 _TRIAL_TEXT = "One of the  two's\n\nlines, é 12 \tend "
 
@@ -49,6 +51,26 @@ def read_tokenizer(path: str) -> str:
     return definition
 
 
+def _letter_spellings(tokenizer: Tokenizer) -> dict[int, str]:
+    """What a tokenizer's model gets to see for a leading space and for each simple letter.
+
+    Normalizing and splitting take three quarters of a tokenizer's time, and this table does their work for a word of
+    such letters. It is empty unless a trial word of all of them, in both directions, shows that it does.
+    """
+
+    def pieces(text: str) -> list[str]:
+        normal = tokenizer.normalizer.normalize_str(text) if tokenizer.normalizer is not None else text
+        return [piece for piece, _ in tokenizer.pre_tokenizer.pre_tokenize_str(normal)]
+
+    added = (token.content for token in tokenizer.get_added_tokens_decoder().values())
+    if tokenizer.pre_tokenizer is None or any(f"{text.removeprefix(' ')}a".isalpha() for text in added):
+        return {}
+    letters = {letter: spelled[0] for letter in _SIMPLE_LETTERS if len(spelled := pieces(letter)) == 1}
+    table = str.maketrans(letters | {" ": "".join(pieces(" a"))[:-1]})
+    word = "".join([*letters, *reversed(letters)])
+    return table if all(pieces(trial) == [trial.translate(table)] for trial in (word, f" {word}")) else {}
+
+
 class Tokens(NamedTuple):
     """The tokens of several texts, and optionally each token's first and past-the-end character in its text."""
 
@@ -63,12 +85,14 @@ class WordEncoder:
 
     def __init__(self, definition: str, with_offsets: bool = False):
         self.tokenizer, self._with_offsets = Tokenizer.from_str(definition), with_offsets
+        self._spellings = {} if with_offsets else _letter_spellings(self.tokenizer)
+        letters = "".join(map(chr, self._spellings)).strip()
+        self._simple_word = f"^ ?[{letters}]+$" if letters else "^$"
         self._forget()
 
     def _forget(self) -> None:
         self._places, self._bytes = {}, 0
-        self._token_counts = np.zeros(0, np.int32)
-        self._ids, self._offsets = np.zeros(0, np.int32), np.zeros((0, 2), np.int32)
+        self._token_counts, self._ids, self._offsets = np.zeros((3, 0), np.int32)
 
     def encode(self, texts: pa.Array) -> Tokens:
         """Encode a column of texts without nulls, adding no special tokens."""
@@ -84,7 +108,7 @@ class WordEncoder:
         characters = bounds_of(pc.utf8_length(words.view(pa.string())).to_numpy())
         word_starts = characters[:-1] - np.repeat(characters[first_words[:-1]], np.diff(first_words))
         shift = np.repeat(word_starts.astype(np.int32), counts)
-        return Tokens(ids, bounds, self._offsets[:, 0][tokens] + shift, self._offsets[:, 1][tokens] + shift)
+        return Tokens(ids, bounds, self._offsets[::2][tokens] + shift, self._offsets[1::2][tokens] + shift)
 
     @staticmethod
     def _word_bounds(data: np.ndarray, text_bounds: np.ndarray) -> np.ndarray:
@@ -107,25 +131,36 @@ class WordEncoder:
         coded = words.dictionary_encode()
         distinct = coded.dictionary.to_numpy(zero_copy_only=False)
         places = np.fromiter(map(self._places.get, distinct, repeat(-1)), np.int64, len(distinct))
-        new = np.flatnonzero(places < 0)
-        places[new] = len(self._places) + np.arange(len(new))
-        self._places.update(zip(distinct[new], count(len(self._places))))
-        self._learn(coded.dictionary.take(new).cast(pa.string()))
+        unknown = np.flatnonzero(places < 0)
+        texts = coded.dictionary.take(unknown).cast(pa.string())
+        is_simple = pc.match_substring_regex(texts, self._simple_word).to_numpy(zero_copy_only=False)
+        for chosen, encode_words in ((is_simple, self._encode_simple_words), (~is_simple, self._encode_words)):
+            new = unknown[chosen]
+            places[new] = len(self._places) + np.arange(len(new))
+            self._places.update(zip(distinct[new], count(len(self._places))))
+            self._learn(texts.filter(chosen), encode_words)
         return places[coded.indices.to_numpy()]
 
-    def _learn(self, words: pa.Array) -> None:
+    def _learn(self, words: pa.Array, encode_words: Callable[[list[str]], tuple]) -> None:
         sizes = pc.binary_length(words).to_numpy()
-        counts, ids, offsets = [self._token_counts], [self._ids], [self._offsets]
+        columns = [self._token_counts], [self._ids], [self._offsets]
         for part in bounded_slices(sizes, _NEW_BYTES_AT_ONCE):
-            listed = words[part].to_numpy(zero_copy_only=False).tolist()
-            encoding = self.tokenizer.encode(listed, is_pretokenized=True, add_special_tokens=False)
-            counts.append(np.bincount(np.array(encoding.word_ids, np.int32), minlength=len(listed)).astype(np.int32))
-            ids.append(np.array(encoding.ids, np.int32))
-            if self._with_offsets:
-                offsets.append(np.fromiter(chain.from_iterable(encoding.offsets), np.int32).reshape(-1, 2))
-        self._token_counts, self._ids, self._offsets = map(np.concatenate, (counts, ids, offsets))
+            for column, values in zip(columns, encode_words(words[part].to_numpy(zero_copy_only=False).tolist())):
+                column.append(np.fromiter(values, np.int32))
+        self._token_counts, self._ids, self._offsets = map(np.concatenate, columns)
         self._bytes += sizes.sum()
 
+    def _encode_words(self, words: list[str]) -> tuple:
+        """Each word's number of tokens, all their ids, and if wanted, each token's start and stop in its word."""
+        encoding = self.tokenizer.encode(words, is_pretokenized=True, add_special_tokens=False)
+        counts = np.bincount(np.array(encoding.word_ids, np.int32), minlength=len(words))
+        return counts, encoding.ids, chain.from_iterable(encoding.offsets if self._with_offsets else ())
+
+    def _encode_simple_words(self, words: list[str]) -> tuple:
+        tokenize = self.tokenizer.model.tokenize
+        tokens = [tokenize(word.translate(self._spellings)) for word in words]
+        return map(len, tokens), [token.id for own in tokens for token in own], ()
+
 
 def share_encoder(spark: SparkSession, definition: str, with_offsets: bool = False) -> Callable[[], WordEncoder]:
     """Broadcast a definition, and return a function with which a task gets its worker's encoder.

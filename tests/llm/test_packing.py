@@ -7,7 +7,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 from hypothesis import given, settings
-from tokenizers import Tokenizer, pre_tokenizers
+from tokenizers import Regex, Tokenizer, pre_tokenizers
 
 from fareloom.llm import packing
 from fareloom.llm.tokenizing import WordEncoder, read_tokenizer, tokenizer_file
@@ -46,6 +46,21 @@ def test_words_encode_as_they_do_in_whole_texts(encoder, texts):
         assert tokens.ids[low:high].tolist() == encoder.tokenizer.encode(text, add_special_tokens=False).ids
 
 
+def test_words_of_any_letters_encode_as_they_do_in_whole_texts(encoder, byte_definition):
+    text = "".join(f"{char}\n{char}{char} a{char} {char}B" for char in map(chr, range(0x600)))
+    for tried in (encoder, WordEncoder(byte_definition)):
+        assert tried.encode(pa.array([text])).ids.tolist() == tried.tokenizer.encode(text).ids
+
+
+@pytest.mark.parametrize("added", [[], ["kaloMitu"]])
+def test_tokenizers_that_split_inside_words_are_followed(definition, added):
+    tokenizer = Tokenizer.from_str(definition)
+    if not tokenizer.add_tokens(added):
+        tokenizer.pre_tokenizer = pre_tokenizers.Split(Regex(r"\w{1,3}"), "removed", invert=True)
+    text = "the rakaloMitune words"
+    assert WordEncoder(tokenizer.to_str()).encode(pa.array([text])).ids.tolist() == tokenizer.encode(text).ids
+
+
 def test_every_id_of_odd_rows_lies_in_one_numbered_sequence(spark, definition):
     rows = [*odd_documents(0), *((i, prose(i, i)) for i in range(20, 60))]
     packed = packing.pack(documents(spark, rows), definition, end_id=1, max_length=32).orderBy("sequence_id").collect()
