@@ -5,21 +5,28 @@ from pyspark.sql import functions as F
 
 from fareloom.sources.scratch import materialize
 
-_RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_WHILE_WRITING = {
+    # What was shuffled for a table is of no more use once the table is written.
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    # Both the JVM and Python hold several copies of the batch that passes between them.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
+}
 
 SALTED_KEYS = 10_000
 ROWS_PER_SALT = 256
 
 
 def checkpoint(rows: DataFrame, purpose: str) -> DataFrame:
-    """Write rows to the shared folder and go on from there. Spark frees the shuffle space that they took at once."""
+    """Write rows to the shared folder and go on from there, sparing the executors' disks and memory meanwhile."""
     settings = rows.sparkSession.conf
-    earlier = settings.get(_RELEASE_SHUFFLES)
-    settings.set(_RELEASE_SHUFFLES, "true")
+    earlier = {name: settings.get(name) for name in _WHILE_WRITING}
     try:
+        for name, value in _WHILE_WRITING.items():
+            settings.set(name, value)
         return materialize(rows, purpose)
     finally:
-        settings.set(_RELEASE_SHUFFLES, earlier)
+        for name, value in earlier.items():
+            settings.set(name, value)
 
 
 def salted_join(rows: DataFrame, lookup: DataFrame, key: str, size: str, how: str = "inner") -> DataFrame:

@@ -8,7 +8,7 @@ be cut at such places, and the tokens of a word that was seen before are looked
 import json
 import os
 from collections.abc import Callable
-from itertools import chain, count, repeat
+from itertools import chain
 from pathlib import Path
 from typing import NamedTuple
 
@@ -20,9 +20,8 @@ from tokenizers import Tokenizer
 
 from fareloom.llm.arrays import binary_column, bounded_slices, bounds_of, flat_bytes, ranges
 
-REMEMBERED_WORDS = 1 << 20
-REMEMBERED_BYTES = 16 << 20
-ENCODED_BYTES = 4 << 20
+REMEMBERED_BYTES = 12 << 20
+ENCODED_BYTES = 2 << 20
 
 # The first bytes in UTF-8 of the white space beyond ASCII.
 _WIDE_BLANK_LEADS = [0xC2, 0xE1, 0xE2, 0xE3]
@@ -80,19 +79,51 @@ class Tokens(NamedTuple):
     stops: np.ndarray | None = None
 
 
+class _WordIndex:
+    """Words numbered in the order in which they came. Flat arrays take a quarter of the memory of a dictionary."""
+
+    def __init__(self) -> None:
+        self.words = pa.array([], pa.binary())
+        self._hashes, self._numbers = np.zeros(0, np.int64), np.zeros(0, np.int32)
+
+    @staticmethod
+    def _sorted_hashes(words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        hashes = np.fromiter(map(hash, words.to_numpy(zero_copy_only=False)), np.int64, len(words))
+        order = hashes.argsort()
+        return hashes[order], order
+
+    def find(self, words: pa.Array) -> np.ndarray:
+        """Each word's number, or -1. A word that only shares its hash with a known one is not found."""
+        numbers = np.full(len(words), -1)
+        if len(self.words):
+            hashes, order = self._sorted_hashes(words)
+            numbers[order] = self._numbers.take(np.searchsorted(self._hashes, hashes), mode="clip")
+            numbers[pc.not_equal(self.words.take(numbers), words).to_numpy(zero_copy_only=False)] = -1
+        return numbers
+
+    def add(self, words: pa.Array) -> np.ndarray:
+        first, (hashes, order) = len(self.words), self._sorted_hashes(words)
+        gaps = np.searchsorted(self._hashes, hashes)
+        self._hashes = np.insert(self._hashes, gaps, hashes)
+        self._numbers = np.insert(self._numbers, gaps, first + order)
+        self.words = pa.concat_arrays([self.words, words])
+        return np.arange(first, len(self.words))
+
+    def keep_first(self, count: int) -> None:
+        kept = self._numbers < count
+        self.words, self._hashes, self._numbers = self.words[:count], self._hashes[kept], self._numbers[kept]
+
+
 class WordEncoder:
-    """A tokenizer that remembers words. Beyond ``REMEMBERED_WORDS`` or ``REMEMBERED_BYTES``, it starts afresh."""
+    """A tokenizer that remembers words. Beyond ``REMEMBERED_BYTES`` of them, it forgets the later, rarer half."""
 
     def __init__(self, definition: str, with_offsets: bool = False):
         self.tokenizer, self._with_offsets = Tokenizer.from_str(definition), with_offsets
         self._spellings = {} if with_offsets else _letter_spellings(self.tokenizer)
         letters = "".join(map(chr, self._spellings)).strip()
         self._simple_word = f"^ ?[{letters}]+$" if letters else "^$"
-        self._forget()
-
-    def _forget(self) -> None:
-        self._places, self._bytes = {}, 0
-        self._token_counts, self._ids, self._offsets = np.zeros((3, 0), np.int32)
+        self._known = _WordIndex()
+        self._token_bounds, (self._ids, self._offsets) = np.zeros(1, np.int32), np.zeros((2, 0), np.int32)
 
     def encode(self, texts: pa.Array) -> Tokens:
         """Encode a column of texts without nulls, adding no special tokens."""
@@ -100,8 +131,8 @@ class WordEncoder:
         word_bounds = self._word_bounds(data, text_bounds)
         words, first_words = binary_column(data, word_bounds), np.searchsorted(word_bounds, text_bounds)
         entries = self._look_up(words)
-        counts = self._token_counts[entries]
-        tokens = ranges(bounds_of(self._token_counts)[entries], counts)
+        counts = self._token_bounds[entries + 1] - self._token_bounds[entries]
+        tokens = ranges(self._token_bounds[entries], counts)
         ids, bounds = self._ids[tokens], bounds_of(counts)[first_words]
         if not self._with_offsets:
             return Tokens(ids, bounds)
@@ -126,29 +157,32 @@ class WordEncoder:
 
     def _look_up(self, words: pa.Array) -> np.ndarray:
         """Each word's place in the memory, which takes in the new ones."""
-        if len(self._places) > REMEMBERED_WORDS or self._bytes > REMEMBERED_BYTES:
-            self._forget()
+        if self._known.words.total_values_length > REMEMBERED_BYTES:
+            self._forget_later_half()
         coded = words.dictionary_encode()
-        distinct = coded.dictionary.to_numpy(zero_copy_only=False)
-        places = np.fromiter(map(self._places.get, distinct, repeat(-1)), np.int64, len(distinct))
+        places = self._known.find(coded.dictionary)
         unknown = np.flatnonzero(places < 0)
         texts = coded.dictionary.take(unknown).cast(pa.string())
         is_simple = pc.match_substring_regex(texts, self._simple_word).to_numpy(zero_copy_only=False)
-        for chosen, encode_words in ((is_simple, self._encode_simple_words), (~is_simple, self._encode_words)):
-            new = unknown[chosen]
-            places[new] = len(self._places) + np.arange(len(new))
-            self._places.update(zip(distinct[new], count(len(self._places))))
-            self._learn(texts.filter(chosen), encode_words)
+        simple_first = np.concatenate([unknown[is_simple], unknown[~is_simple]])
+        places[simple_first] = self._known.add(coded.dictionary.take(simple_first))
+        self._learn(texts.filter(is_simple), texts.filter(~is_simple))
         return places[coded.indices.to_numpy()]
 
-    def _learn(self, words: pa.Array, encode_words: Callable[[list[str]], tuple]) -> None:
-        sizes = pc.binary_length(words).to_numpy()
-        columns = [self._token_counts], [self._ids], [self._offsets]
-        for part in bounded_slices(sizes, _NEW_BYTES_AT_ONCE):
-            for column, values in zip(columns, encode_words(words[part].to_numpy(zero_copy_only=False).tolist())):
-                column.append(np.fromiter(values, np.int32))
-        self._token_counts, self._ids, self._offsets = map(np.concatenate, columns)
-        self._bytes += sizes.sum()
+    def _forget_later_half(self) -> None:
+        kept = np.searchsorted(flat_bytes(self._known.words)[1], REMEMBERED_BYTES // 2, side="right") - 1
+        self._known.keep_first(kept)
+        self._token_bounds = self._token_bounds[: kept + 1]
+        self._ids, self._offsets = self._ids[: self._token_bounds[-1]], self._offsets[: 2 * self._token_bounds[-1]]
+
+    def _learn(self, simple: pa.Array, others: pa.Array) -> None:
+        counts, ids, offsets = columns = [self._token_bounds[-1:]], [self._ids], [self._offsets]
+        for words, encode_words in ((simple, self._encode_simple_words), (others, self._encode_words)):
+            for part in bounded_slices(pc.binary_length(words).to_numpy(), _NEW_BYTES_AT_ONCE):
+                for column, values in zip(columns, encode_words(words[part].to_numpy(zero_copy_only=False).tolist())):
+                    column.append(np.fromiter(values, np.int32))
+        self._token_bounds = np.append(self._token_bounds[:-1], np.concatenate(counts).cumsum(dtype=np.int32))
+        self._ids, self._offsets = np.concatenate(ids), np.concatenate(offsets)
 
     def _encode_words(self, words: list[str]) -> tuple:
         """Each word's number of tokens, all their ids, and if wanted, each token's start and stop in its word."""

@@ -31,8 +31,9 @@ def test_words_encode_as_they_do_in_whole_texts(encoder, plain_encoding, texts):
         assert list(zip(tokens.starts[low:high], tokens.stops[low:high])) == encoder.tokenizer.encode(text).offsets
 
 
-def test_a_full_memory_changes_no_id(byte_definition, plain_encoding, monkeypatch):
+def test_a_full_memory_and_colliding_hashes_change_no_id(byte_definition, plain_encoding, monkeypatch):
     monkeypatch.setattr(tokenizing, "REMEMBERED_BYTES", 300)
+    monkeypatch.setattr(tokenizing, "hash", len, raising=False)
     forgetful = WordEncoder(byte_definition, with_offsets=True)
     for text in (prose(400, seed, "bb") for seed in range(4)):
         tokens = forgetful.encode(pa.array([text]))
