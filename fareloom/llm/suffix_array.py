@@ -8,8 +8,9 @@ one in eighteen, and every repeated window is still found:
 2. The others are sorted, each with the words around it as far as its windows reach.
 3. Comparing neighbours gives how far they match to the right, and these matches are extended to the left until they
    fill a window. Of equal windows, all but the first in the corpus are repeats.
-4. The suffixes of a frequent anchor are sorted in several tasks. Each passes on only its first copy of a window, and
-   an aggregation finds the first of those.
+4. The suffixes of a frequent anchor are sorted in several tasks. Each passes on only its first copy of a window, in
+   bundles of neighbouring windows. Where the words that a bundle's windows all hold occur in another bundle too, an
+   aggregation finds the first copy of each.
 5. Overlapping repeated windows merge into passages of any length.
 
 Words are compared by 32-bit hashes and anchors by 64-bit hashes, so about one in four billion matches runs a word
@@ -18,6 +19,7 @@ too far.
 
 from collections.abc import Iterator
 from functools import partial
+from math import isqrt
 from typing import NamedTuple
 
 import numpy as np
@@ -27,7 +29,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fareloom.llm.arrays import binary_column, bounded_slices, bounds_of, flat_bytes, ranges, text_slices
+from fareloom.llm.arrays import binary_column, bounded_slices, bounds_of, flat_bytes, list_column, ranges, text_slices
 from fareloom.llm.shuffling import checkpoint, salted_join
 from fareloom.llm.tables import DOCUMENT_KEY, document_text, read_corpus_table, with_document_key
 
@@ -38,7 +40,7 @@ _CONTEXT_WORDS_AT_ONCE = 1 << 20
 _KEY_SCHEMA = "doc_id bigint, text_hash bigint"
 _ANCHOR_SCHEMA = f"{_KEY_SCHEMA}, position int, anchor bigint"
 _SUFFIX_SCHEMA = f"{_ANCHOR_SCHEMA}, occurrences bigint, before binary, after binary"
-_MATCH_SCHEMA = f"{_KEY_SCHEMA}, start int, stop int, window bigint"
+_MATCH_SCHEMA = f"{_KEY_SCHEMA}, start int, stop int, core bigint, windows array<struct<start: int, window: bigint>>"
 _CUT_SCHEMA = "text string, removed_words bigint, removed_spans array<struct<start: bigint, stop: bigint>>"
 
 
@@ -134,8 +136,26 @@ def _corpus_order(batch: pa.RecordBatch) -> np.ndarray:
     return ranks
 
 
+def _bundles(batch: pa.RecordBatch, undecided: np.ndarray, left: np.ndarray, right: np.ndarray) -> Iterator[pa.Table]:
+    """The undecided ``windows`` of each suffix, a few at a time, with a hash of the ``core`` that those have in common.
+
+    Row n of ``undecided`` is about the windows that begin n words before the anchor.
+    """
+    anchors, positions, reach = batch["anchor"].to_numpy(), batch["position"].to_numpy(), len(undecided) - 1
+
+    def hash_of(rows: np.ndarray, leftward: np.ndarray | int, rightward: np.ndarray | int) -> np.ndarray:
+        return anchors[rows] ^ _extended(left[leftward, rows].byteswap(), right[rightward, rows]).view(np.int64)
+
+    for together in np.array_split(np.arange(reach + 1, dtype=np.int32), isqrt(reach) + 1):
+        owners, places = np.nonzero(undecided[together].T)
+        leftward, (rows, sizes) = together[places], np.unique(owners, return_counts=True)
+        windows = {"start": positions[owners] - leftward, "window": hash_of(owners, leftward, reach - leftward)}
+        listed = list_column(pa.record_batch(windows).to_struct_array(), bounds_of(sizes))
+        yield pa.table(_keyed(batch, rows, core=hash_of(rows, together[0], reach - together[-1]), windows=listed))
+
+
 def _match_neighbours(batches: Iterator[pa.RecordBatch], min_words: int, anchor_words: int) -> Iterator[pa.RecordBatch]:
-    """Turn sorted suffixes into stretches of repeated words, whose ``window`` is null, and undecided windows.
+    """Turn sorted suffixes into stretches of repeated words, from ``start`` to ``stop``, and :func:`_bundles`.
 
     A window is undecided if it is the first of its kind in a batch that holds only some of its anchor's suffixes.
     """
@@ -148,7 +168,7 @@ def _match_neighbours(batches: Iterator[pa.RecordBatch], min_words: int, anchor_
         group, ranks = bounds_of(common < 0), _corpus_order(batch)
         partial_group = np.bincount(group)[group] < batch["occurrences"].to_numpy()
 
-        repeated, undecided = np.zeros((reach + 1, len(batch)), bool), []
+        repeated, undecided = np.zeros((2, reach + 1, len(batch)), bool)
         for leftward in range(reach + 1):
             rightward = reach - leftward
             rows = np.flatnonzero((before >= leftward) & (after >= rightward))
@@ -157,18 +177,24 @@ def _match_neighbours(batches: Iterator[pa.RecordBatch], min_words: int, anchor_
             first = np.full(len(rows), len(batch))
             np.minimum.at(first, kind, ranks[rows])
             repeated[leftward, rows] = ranks[rows] > first[kind]
-
-            rows = rows[partial_group[rows] & ~repeated[leftward, rows]]
-            window = anchors[rows] ^ _extended(left[leftward, rows].byteswap(), right[rightward, rows]).view(np.int64)
-            start = positions[rows] - leftward
-            undecided.append(_keyed(batch, rows, start=start, stop=start + min_words, window=window))
+            undecided[leftward, rows] = partial_group[rows] & ~repeated[leftward, rows]
 
         # All windows of a suffix hold its anchor, so its repeated ones form one stretch.
         rows = np.flatnonzero(repeated.any(axis=0))
         start = (positions[rows] - reach + repeated[::-1, rows].argmax(axis=0)).astype(np.int32)
         stop = (positions[rows] - repeated[:, rows].argmax(axis=0) + min_words).astype(np.int32)
-        decided = _keyed(batch, rows, start=start, stop=stop, window=pa.nulls(len(rows), pa.int64()))
-        yield pa.concat_batches([decided, *undecided])
+        matches = pa.table(_keyed(batch, rows, start=start, stop=stop)), *_bundles(batch, undecided, left, right)
+        yield from pa.concat_tables(matches, promote_options="default").combine_chunks().to_batches()
+
+
+def _later_windows(bundles: DataFrame) -> DataFrame:
+    """The document and ``start`` of each undecided window of which another task has an earlier copy."""
+    cores = checkpoint(bundles.groupBy("core").count().where(F.col("count") > 1), "shared-cores")
+    windows = salted_join(bundles, cores, "core", "count").select(*DOCUMENT_KEY, F.inline("windows"))
+    windows, place = checkpoint(windows, "undecided-windows"), F.struct(*DOCUMENT_KEY, "start")
+    firsts = windows.groupBy("window").agg(F.min(place).alias("first"), F.count("*").alias("rivals"))
+    firsts = checkpoint(firsts.where(F.col("rivals") > 1), "first-windows")
+    return salted_join(windows, firsts, "window", "rivals").where(place > F.col("first")).select(*DOCUMENT_KEY, "start")
 
 
 def _repeated_stretches(texts: DataFrame, min_words: int, anchor_words: int, sorted_together: int) -> DataFrame:
@@ -190,11 +216,8 @@ def _repeated_stretches(texts: DataFrame, min_words: int, anchor_words: int, sor
         "matches",
     )
 
-    undecided, place = matches.where(F.col("window").isNotNull()), F.struct(*DOCUMENT_KEY, "start")
-    firsts = undecided.groupBy("window").agg(F.min(place).alias("first"), F.count("*").alias("rivals"))
-    firsts = checkpoint(firsts.where(F.col("rivals") > 1), "first-windows")
-    later = salted_join(undecided, firsts, "window", "rivals").where(place > F.col("first"))
-    repeats = matches.where(F.col("window").isNull()).unionByName(later.select(*matches.columns))
+    later = _later_windows(matches.where(F.col("core").isNotNull())).withColumn("stop", F.col("start") + min_words)
+    repeats = matches.where(F.col("core").isNull()).select(*later.columns).union(later)
     stretches = repeats.groupBy(*DOCUMENT_KEY).agg(F.collect_set(F.struct("start", "stop")).alias("stretches"))
     return checkpoint(stretches, "stretches")
 
