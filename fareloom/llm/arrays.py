@@ -36,6 +36,9 @@ def text_slices(batches: Iterable[pa.RecordBatch], limit: int = SLICE_BYTES) ->
     for batch in batches:
         for rows in bounded_slices(pc.binary_length(batch["text"]).to_numpy(), limit):
             yield batch[rows]
+        # Arrow and NumPy allocate apart, and each would keep the most that it ever needed for the worker's lifetime.
+        pa.default_memory_pool().release_unused()
+        pa.system_memory_pool().release_unused()
 
 
 def flat_bytes(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:

@@ -269,7 +269,9 @@ def cut_repeated_passages(
     marked = with_document_key(documents, F.struct("*").alias("original")).join(stretches, DOCUMENT_KEY, "left")
     text = F.col("original.text").cast("string")
     affected = F.when(F.col("stretches").isNotNull(), F.make_valid_utf8(text))
-    return marked.withColumn("cut", F.arrow_udf(_cut_all, _CUT_SCHEMA)(affected, "stretches")).select(
+    # Unless it is marked so, Spark computes the cut again for a filter on the result, in a second Python worker.
+    cut = F.arrow_udf(_cut_all, _CUT_SCHEMA).asNondeterministic()
+    return marked.withColumn("cut", cut(affected, "stretches")).select(
         "doc_id",
         F.coalesce("cut.text", text).alias("text"),
         F.coalesce("cut.removed_words", F.lit(0)).alias("removed_words"),

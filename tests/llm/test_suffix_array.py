@@ -8,6 +8,7 @@ import regex
 
 from fareloom.llm import suffix_array
 from tests.llm.samples import bag, documents, odd_documents, prose, stored_rows, words
+from tests.plans import physical_plan
 
 
 def plain_cuts(rows, min_words: int) -> list[tuple]:
@@ -58,9 +59,11 @@ def test_texts_of_three_words_match_in_every_way_and_equal_brute_force(
 
 def test_dropping_keeps_the_columns_and_updates_the_length(spark):
     passage = prose(60, "passage")
-    given = documents(spark, [(1, passage, "aa", 5), (2, f" {passage}\n"), (3, f"Né {passage}", "bb", 0), (4, None), (5, "")])
+    rows = [(1, passage, "aa", 5), (2, f" {passage}\n"), (3, f"Né {passage}", "bb", 0), (4, None), (5, "")]
+    given = documents(spark, rows)
     kept = suffix_array.drop_repeated_passages(given)
     assert kept.dtypes == given.dtypes
+    assert physical_plan(kept).count("ArrowEvalPython") == 1
     assert bag(kept.select("doc_id", "text", "lang", "n_chars", "original")) == [
         (1, passage, "aa", 5, "extra"),
         (3, "Né ", "bb", 3, "extra"),
