@@ -20,7 +20,7 @@ from tokenizers import Regex, Tokenizer, models, pre_tokenizers
 
 from fareloom.llm.arrays import binary_column, bounded_slices, bounds_of, flat_bytes, list_column, text_slices
 from fareloom.llm.tables import document_id, ids_and_texts, read_corpus_table
-from fareloom.llm.tokenizing import ENCODED_BYTES, WordEncoder, share_encoder, tokenizer_file
+from fareloom.llm.tokenizing import WordEncoder, share_encoder, tokenizer_file
 
 MULTILINGUAL_RANKS = "byte_bpe_multi_50k.tiktoken"
 
@@ -63,7 +63,7 @@ def read_ranks(path: str) -> str:
 
 
 def _encoded(batches: Iterable[pa.RecordBatch], encoder: WordEncoder) -> Iterator[pa.RecordBatch]:
-    for batch in text_slices(batches, ENCODED_BYTES):
+    for batch in text_slices(batches):
         tokens = encoder.encode(batch["text"])
         lists = {name: list_column(getattr(tokens, name), tokens.bounds) for name in ("ids", "starts", "stops")}
         yield pa.record_batch({"doc_id": batch["doc_id"], **lists})

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from fareloom.llm.arrays import binary_column, bounds_of, text_slices
 from fareloom.llm.shuffling import checkpoint
 from fareloom.llm.tables import ids_and_texts, read_corpus_table
-from fareloom.llm.tokenizing import ENCODED_BYTES, read_tokenizer, share_encoder, tokenizer_file
+from fareloom.llm.tokenizing import read_tokenizer, share_encoder, tokenizer_file
 from fareloom.operators.positions import line_up
 
 WORD_TOKENIZER = "word_bpe_49k.json"
@@ -38,14 +38,15 @@ def cut_into_pieces(documents: DataFrame, definition: str, end_id: int, max_leng
 
     A piece has ``doc_id``, its ``start`` among the document's ``doc_tokens`` ids, its ``length``, and its ``ids`` as
     little-endian unsigned 32-bit integers. A null or empty text is one piece that holds ``end_id``. Repeated rows and
-    rows without ``doc_id`` are each cut like any other. Other columns are ignored.
+    rows without ``doc_id`` are each cut like any other. Other columns are ignored. As is the tokenizer's default, the
+    string of a special token inside a text gets that token's id.
     """
     if max_length < 1 or max_length.bit_count() != 1:
         raise ValueError("the greatest length must be a power of two")
     encoder = share_encoder(documents.sparkSession, definition)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_slices(batches, ENCODED_BYTES):
+        for batch in text_slices(batches):
             tokens = encoder().encode(batch["text"])
             ids, sizes = np.insert(tokens.ids.astype("<u4"), tokens.bounds[1:], end_id), np.diff(tokens.bounds) + 1
             rows, lengths = binary_pieces(sizes, max_length)

@@ -21,7 +21,6 @@ from tokenizers import Tokenizer
 from fareloom.llm.arrays import binary_column, bounded_slices, bounds_of, flat_bytes, ranges
 
 REMEMBERED_BYTES = 12 << 20
-ENCODED_BYTES = 2 << 20
 
 # The first bytes in UTF-8 of the white space beyond ASCII.
 _WIDE_BLANK_LEADS = [0xC2, 0xE1, 0xE2, 0xE3]

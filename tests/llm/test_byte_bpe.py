@@ -17,6 +17,10 @@ FRAGMENTS = [*" \n\t\r\x0b\x1c\x85    　'sltaΣİé́ß1²字🙂€.<",
 AWKWARD_TEXTS = st.lists(st.lists(st.sampled_from(FRAGMENTS), max_size=30).map("".join), min_size=1, max_size=6)
 
 
+def id_lists(spark, rows):
+    return table(spark, rows, doc_id=pa.int64(), ids=pa.list_(pa.int64()))
+
+
 @pytest.fixture(scope="module")
 def encoder(byte_definition) -> WordEncoder:
     return WordEncoder(byte_definition, with_offsets=True)
@@ -54,7 +58,7 @@ def test_a_character_that_is_split_between_rows_can_be_restored(spark, byte_defi
     text = "a🦕字é𝔘"
     ids = plain_encoding.encode_ordinary(text)
     halves = [row for cut in range(len(ids) + 1) for row in ((2 * cut, ids[:cut]), (2 * cut + 1, ids[cut:]))]
-    decoded = sorted(byte_bpe.decode(table(spark, halves, doc_id=pa.int64(), ids=pa.list_(pa.int64())), byte_definition).collect())
+    decoded = sorted(byte_bpe.decode(id_lists(spark, halves), byte_definition).collect())
     assert any(row["tail"] for row in decoded)
     for first, second in zip(decoded[::2], decoded[1::2]):
         assert first.text + (first["tail"] + second["head"]).decode() + second.text == text
@@ -63,7 +67,7 @@ def test_a_character_that_is_split_between_rows_can_be_restored(spark, byte_defi
 def test_unknown_ids_and_broken_bytes_read_as_replacement_characters(spark, byte_definition, plain_encoding):
     a, lead = plain_encoding.encode_single_token(b"a"), plain_encoding.encode_single_token(b"\xc3")
     rows = [(1, None), (2, [a, None, -1, 10**6, 2**40]), (3, [a, lead, a])]
-    decoded = byte_bpe.decode(table(spark, rows, doc_id=pa.int64(), ids=pa.list_(pa.int64())), byte_definition)
+    decoded = byte_bpe.decode(id_lists(spark, rows), byte_definition)
     assert bag(decoded.select("doc_id", "text")) == [(1, ""), (2, "a����"), (3, "a�a")]
     # The byte 0xFF makes this text invalid on purpose.
     broken = spark.range(1).select(F.col("id").alias("doc_id"), F.unhex(F.lit("61FF")).cast("string").alias("text"))
@@ -83,6 +87,8 @@ def test_ranks_that_lack_a_byte_are_refused(tmp_path):
 def test_the_sample_corpus_has_the_digests_of_tiktoken(spark, medium_data, plain_encoding):
     def digests(row: dict) -> tuple:
         ids = plain_encoding.encode_ordinary(row["text"])
-        return row["doc_id"], len(ids), *(sha256(s.encode()).hexdigest() for s in (",".join(map(str, ids)), row["text"]))
+        hashed = ",".join(map(str, ids)), row["text"]
+        return row["doc_id"], len(ids), *(sha256(text.encode()).hexdigest() for text in hashed)
 
-    assert bag(byte_bpe.byte_bpe_digests(spark, medium_data)) == bag(map(digests, stored_rows(medium_data, "documents")))
+    expected = map(digests, stored_rows(medium_data, "documents"))
+    assert bag(byte_bpe.byte_bpe_digests(spark, medium_data)) == bag(expected)

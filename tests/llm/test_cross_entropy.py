@@ -49,7 +49,9 @@ def test_the_plain_model_is_a_distribution(plain_encoding):
 
 
 @pytest.mark.parametrize(("order", "broadcast_ngrams"), [(1, 0), (2, 10**6), (3, 200)])
-def test_losses_of_odd_and_unseen_rows_equal_the_plain_models(spark, byte_definition, plain_encoding, order, broadcast_ngrams):
+def test_losses_of_odd_and_unseen_rows_equal_the_plain_models(
+    spark, byte_definition, plain_encoding, order, broadcast_ngrams
+):
     target = [(i, prose(100, i % 15, "bb")) for i in range(100, 120)] + [(120, "")] * 2
     background = [*odd_documents(0), *target[:12]]
     asked = [*background, (200, prose(100, "new", "bb")), (201, prose(100, "new", "cc"))]
@@ -57,7 +59,10 @@ def test_losses_of_odd_and_unseen_rows_equal_the_plain_models(spark, byte_defini
     models = fit_ngram_models(corpus, F.col("doc_id") >= 100, byte_definition, order, in_background)
     found = score_documents(documents(spark, asked), models, broadcast_ngrams).collect()
     plain = [PlainModel(rows, plain_encoding, order) for rows in (target, background)]
-    losses = [(i, len(plain_encoding.encode_ordinary(text or "")) + 1, *(m.loss(text) for m in plain)) for i, text in asked]
+    losses = [
+        (i, len(plain_encoding.encode_ordinary(text or "")) + 1, *(model.loss(text) for model in plain))
+        for i, text in asked
+    ]
     np.testing.assert_allclose(in_order(found), in_order((*row, row[2] - row[3]) for row in losses), atol=1e-6)
     assert {row.doc_id: row.score < 0 for row in found if row.doc_id in (10, 200)} == {10: False, 200: True}
 

@@ -66,7 +66,8 @@ def test_filtering_keeps_the_columns_and_scores_each_text_once(spark, model):
 
 def test_without_examples_every_language_is_undetermined(spark, model):
     untaught = fit_language_model(documents(spark, []))
-    assert bag(identify_languages(documents(spark, [(1, "kalo")]), untaught).select("lang_pred", "score")) == [("und", 0)]
+    identified = identify_languages(documents(spark, [(1, "kalo")]), untaught)
+    assert bag(identified.select("lang_pred", "score")) == [("und", 0)]
     assert identify_languages(documents(spark, []), model).collect() == []
 
 

@@ -39,8 +39,9 @@ def model(spark):
 
 def test_statistics_of_a_text_counted_by_hand(spark):
     [row] = document_statistics(documents(spark, [(1, "Ab ab | é1!\n")])).collect()
-    parts_and_wholes = [(1, 5, 150), (1, 12, 150), (2, 12, 150), (2, 4, 25), (1, 4, 25), (1, 4, 25), (1, 4, 25), (2, 4, 25)]
-    expected = [(n + prior * usual) / (of + prior) for (n, of, prior), usual in zip(parts_and_wholes, quality.PROSE_SHARES.values())]
+    parts, wholes = np.array([1, 1, 2, 2, 1, 1, 1, 2]), np.array([5, 12, 12, 4, 4, 4, 4, 4])
+    priors = np.array([150] * 3 + [25] * 5)
+    expected = (parts + priors * list(quality.PROSE_SHARES.values())) / (wholes + priors)
     assert np.sin(row.statistics) ** 2 == pytest.approx(expected)
 
 
@@ -81,7 +82,8 @@ def test_held_out_accuracy_on_the_sample_corpus(spark, medium_data):
     assert len(found) == len(stored_rows(medium_data, "documents"))
     assert all(row.held_out == (zlib.crc32(str(row.doc_id).encode()) % 5 == 0) for row in found)
     assert all(0 <= row.score <= 1 and row.predicted == (row.score >= 0.3) for row in found)
-    assert np.mean([row.predicted == truth[row.doc_id] for row in found if row.held_out and row.doc_id in truth]) >= 0.97
+    hits = [row.predicted == truth[row.doc_id] for row in found if row.held_out and row.doc_id in truth]
+    assert np.mean(hits) >= 0.97
 
 
 def test_held_out_labels_are_never_learned(spark, tmp_path):

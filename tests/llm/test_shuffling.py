@@ -21,7 +21,7 @@ def smallest_reachable(nodes, links) -> dict:
 def test_a_salted_join_equals_a_plain_one_and_spreads_the_hot_key(spark, set_setting):
     set_setting("spark.sql.adaptive.enabled", "false")
     set_setting("spark.sql.autoBroadcastJoinThreshold", "-1")
-    rows = spark.range(9000).withColumn("key", F.when(F.col("id") % 3 == 0, 7).when(F.col("id") > 10, F.col("id") % 500))
+    rows = spark.range(9000).withColumn("key", F.expr("CASE WHEN id % 3 = 0 THEN 7 WHEN id > 10 THEN id % 500 END"))
     lookup = checkpoint(rows.groupBy("key").count().where("key < 400"), "lookup")
     joined = salted_join(rows, lookup, "key", "count", "left")
     assert bag(joined) == bag(rows.join(lookup, "key", "left"))
@@ -42,7 +42,8 @@ def test_components_of_a_chain_a_star_and_random_links_spread_over_tasks(spark,
     draws = random.Random(1)
     chain = draws.sample(range(-200, 200), 400)
     links = [*zip(chain, chain[1:]), *((1400, leaf) for leaf in range(1000, 1700))]
-    links += [(draws.randrange(5000, 5300), draws.randrange(5000, 5300)) for _ in range(200)] + links[:9] + [(9999, 9999)]
+    links += [(draws.randrange(5000, 5300), draws.randrange(5000, 5300)) for _ in range(200)]
+    links += [*links[:9], (9999, 9999)]
     smallest = smallest_reachable({node for link in links for node in link}, links)
     found = connected_components(table(spark, links, node=pa.int64(), parent=pa.int64()))
     assert bag(found) == bag((node, root) for node, root in smallest.items() if node != root)

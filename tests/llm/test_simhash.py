@@ -37,8 +37,11 @@ def plain_groups(rows) -> list[tuple]:
 
 def drifting_copies(count: int) -> list[str]:
     """Each text differs from the one before in one word, so that only chains connect the ends."""
-    current = words(900, "original")
-    return [" ".join(current := [*current[: 9 * step], f"new{step}", *current[9 * step + 1 :]]) for step in range(count)]
+    current, texts = words(900, "original"), []
+    for step in range(count):
+        current[9 * step] = f"new{step}"
+        texts.append(" ".join(current))
+    return texts
 
 
 def test_a_single_shingle_has_the_hash_that_spark_gives_it(spark):
