@@ -4,7 +4,8 @@ A *window* is a run of ``min_words`` words. Its *anchor* is the run of ``anchor_
 hash, so equal windows have equal anchors at the same place. Only suffixes that start at an anchor are kept, about
 one in eighteen, and every repeated window is still found:
 
-1. Suffixes whose anchor occurs once are set aside before any of their words are shuffled.
+1. A suffix whose windows all equal those of an earlier one in its batch is a repeat at once. Suffixes whose anchor
+   then occurs only once are set aside too, before any words are shuffled.
 2. The others are sorted, each with the words around it as far as its windows reach.
 3. Comparing neighbours gives how far they match to the right, and these matches are extended to the left until they
    fill a window. Of equal windows, all but the first in the corpus are repeats.
@@ -38,8 +39,8 @@ _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 _CONTEXT_WORDS_AT_ONCE = 1 << 20
 
 _KEY_SCHEMA = "doc_id bigint, text_hash bigint"
-_ANCHOR_SCHEMA = f"{_KEY_SCHEMA}, position int, anchor bigint"
-_SUFFIX_SCHEMA = f"{_ANCHOR_SCHEMA}, occurrences bigint, before binary, after binary"
+_ANCHOR_SCHEMA = f"{_KEY_SCHEMA}, position int, anchor bigint, start int, stop int"
+_SUFFIX_SCHEMA = f"{_KEY_SCHEMA}, position int, anchor bigint, occurrences bigint, before binary, after binary"
 _MATCH_SCHEMA = f"{_KEY_SCHEMA}, start int, stop int, core bigint, windows array<struct<start: int, window: bigint>>"
 _CUT_SCHEMA = "text string, removed_words bigint, removed_spans array<struct<start: bigint, stop: bigint>>"
 
@@ -85,16 +86,50 @@ def _keyed(batch: pa.RecordBatch, rows: np.ndarray, **columns: np.ndarray | pa.A
     return pa.record_batch({name: batch[name].take(rows) for name in DOCUMENT_KEY} | columns)
 
 
-def _list_anchors(batches: Iterator[pa.RecordBatch], min_words: int, anchor_words: int) -> Iterator[pa.RecordBatch]:
-    for batch in text_slices(batches):
-        found = _sparse_suffixes(batch["text"], min_words, anchor_words)
-        yield _keyed(batch, found.row, position=found.position, anchor=found.anchor)
+def _stacked(*batches: pa.RecordBatch) -> list[pa.RecordBatch]:
+    """Rows of several kinds together, with null in the columns that a kind lacks."""
+    return pa.concat_tables(map(pa.table, batches), promote_options="default").combine_chunks().to_batches()
 
 
 def _contexts(words: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> pa.Array:
     return binary_column(words[ranges(starts, lengths)], bounds_of(lengths))
 
 
+def _corpus_order(batch: pa.RecordBatch) -> np.ndarray:
+    """Each suffix's rank by document and position. The suffixes of a repeated row have equal ranks."""
+    keys = np.stack([batch[name].to_numpy() for name in ("position", *reversed(DOCUMENT_KEY))])
+    order = np.lexsort(keys)
+    ranks = np.empty(len(batch), np.int64)
+    ranks[order] = bounds_of((keys[:, order[1:]] != keys[:, order[:-1]]).any(axis=0))
+    return ranks
+
+
+def _after_first_of_kind(kinds: np.ndarray, ranks: np.ndarray) -> np.ndarray:
+    first = np.full(len(kinds), ranks.max(initial=0))
+    np.minimum.at(first, kinds, ranks)
+    return ranks > first[kinds]
+
+
+def _list_anchors(batches: Iterator[pa.RecordBatch], min_words: int, anchor_words: int) -> Iterator[pa.RecordBatch]:
+    """The stretches from ``start`` to ``stop`` that repeat within a batch, and the anchors of all other suffixes."""
+    for batch in text_slices(batches):
+        found = _sparse_suffixes(batch["text"], min_words, anchor_words)
+        anchors = _keyed(batch, found.row, position=found.position, anchor=found.anchor)
+        sizes, is_copy = found.words_before + anchor_words + found.words_after, np.zeros(len(anchors), bool)
+        kinds = anchors["anchor"].dictionary_encode().indices.to_numpy()
+        shared = np.flatnonzero(np.bincount(kinds)[kinds] > 1)
+        for some in (shared[part] for part in bounded_slices(sizes[shared], _CONTEXT_WORDS_AT_ONCE)):
+            spans = _contexts(found.words, found.place[some] - found.words_before[some], sizes[some])
+            kinds = spans.dictionary_encode().indices.to_numpy()
+            is_copy[some] = _after_first_of_kind(kinds, _corpus_order(anchors.take(some)))
+
+        goes_on = is_copy[1:] & is_copy[:-1] & (found.row[1:] == found.row[:-1])
+        first, last = is_copy & ~np.append(False, goes_on), is_copy & ~np.append(goes_on, False)
+        starts = found.position - found.words_before
+        start, stop = starts[first].astype(np.int32), (starts + sizes)[last].astype(np.int32)
+        yield from _stacked(anchors.filter(~is_copy), _keyed(batch, found.row[first], start=start, stop=stop))
+
+
 def _list_suffixes(batches: Iterator[pa.RecordBatch], min_words: int, anchor_words: int) -> Iterator[pa.RecordBatch]:
     """The ``wanted`` suffixes of each text, with the words on both sides of the anchor, nearest first."""
     for batch in text_slices(batches):
@@ -127,16 +162,9 @@ def _prefix_hashes(contexts: pa.Array, reach: int) -> tuple[np.ndarray, np.ndarr
     return hashes, lengths
 
 
-def _corpus_order(batch: pa.RecordBatch) -> np.ndarray:
-    """Each suffix's rank by document and position. The suffixes of a repeated row have equal ranks."""
-    keys = np.stack([batch[name].to_numpy() for name in ("position", *reversed(DOCUMENT_KEY))])
-    order = np.lexsort(keys)
-    ranks = np.empty(len(batch), np.int64)
-    ranks[order] = bounds_of((keys[:, order[1:]] != keys[:, order[:-1]]).any(axis=0))
-    return ranks
-
-
-def _bundles(batch: pa.RecordBatch, undecided: np.ndarray, left: np.ndarray, right: np.ndarray) -> Iterator[pa.Table]:
+def _bundles(
+    batch: pa.RecordBatch, undecided: np.ndarray, left: np.ndarray, right: np.ndarray
+) -> Iterator[pa.RecordBatch]:
     """The undecided ``windows`` of each suffix, a few at a time, with a hash of the ``core`` that those have in common.
 
     Row n of ``undecided`` is about the windows that begin n words before the anchor.
@@ -151,7 +179,7 @@ def _bundles(batch: pa.RecordBatch, undecided: np.ndarray, left: np.ndarray, rig
         leftward, (rows, sizes) = together[places], np.unique(owners, return_counts=True)
         windows = {"start": positions[owners] - leftward, "window": hash_of(owners, leftward, reach - leftward)}
         listed = list_column(pa.record_batch(windows).to_struct_array(), bounds_of(sizes))
-        yield pa.table(_keyed(batch, rows, core=hash_of(rows, together[0], reach - together[-1]), windows=listed))
+        yield _keyed(batch, rows, core=hash_of(rows, together[0], reach - together[-1]), windows=listed)
 
 
 def _match_neighbours(batches: Iterator[pa.RecordBatch], min_words: int, anchor_words: int) -> Iterator[pa.RecordBatch]:
@@ -173,18 +201,15 @@ def _match_neighbours(batches: Iterator[pa.RecordBatch], min_words: int, anchor_
             rightward = reach - leftward
             rows = np.flatnonzero((before >= leftward) & (after >= rightward))
             run = bounds_of(common < rightward)[rows].astype(np.uint64)
-            _, kind = np.unique(left[leftward, rows] ^ run, return_inverse=True)
-            first = np.full(len(rows), len(batch))
-            np.minimum.at(first, kind, ranks[rows])
-            repeated[leftward, rows] = ranks[rows] > first[kind]
+            _, kinds = np.unique(left[leftward, rows] ^ run, return_inverse=True)
+            repeated[leftward, rows] = _after_first_of_kind(kinds, ranks[rows])
             undecided[leftward, rows] = partial_group[rows] & ~repeated[leftward, rows]
 
         # All windows of a suffix hold its anchor, so its repeated ones form one stretch.
         rows = np.flatnonzero(repeated.any(axis=0))
         start = (positions[rows] - reach + repeated[::-1, rows].argmax(axis=0)).astype(np.int32)
         stop = (positions[rows] - repeated[:, rows].argmax(axis=0) + min_words).astype(np.int32)
-        matches = pa.table(_keyed(batch, rows, start=start, stop=stop)), *_bundles(batch, undecided, left, right)
-        yield from pa.concat_tables(matches, promote_options="default").combine_chunks().to_batches()
+        yield from _stacked(_keyed(batch, rows, start=start, stop=stop), *_bundles(batch, undecided, left, right))
 
 
 def _later_windows(bundles: DataFrame) -> DataFrame:
@@ -200,7 +225,8 @@ def _later_windows(bundles: DataFrame) -> DataFrame:
 def _repeated_stretches(texts: DataFrame, min_words: int, anchor_words: int, sorted_together: int) -> DataFrame:
     """For each document with repeats, ``stretches`` of word positions that may overlap and together cover them."""
     sizes = {"min_words": min_words, "anchor_words": anchor_words}
-    anchors = checkpoint(texts.mapInArrow(partial(_list_anchors, **sizes), _ANCHOR_SCHEMA), "anchors")
+    listed = checkpoint(texts.mapInArrow(partial(_list_anchors, **sizes), _ANCHOR_SCHEMA), "anchors")
+    anchors = listed.where(F.col("anchor").isNotNull()).drop("start", "stop")
     counted = anchors.groupBy("anchor").agg(F.count("*").alias("occurrences"))
     shared = checkpoint(counted.where(F.col("occurrences") > 1), "shared-anchors")
     by_document = salted_join(anchors, shared, "anchor", "occurrences").groupBy(*DOCUMENT_KEY)
@@ -217,7 +243,8 @@ def _repeated_stretches(texts: DataFrame, min_words: int, anchor_words: int, sor
     )
 
     later = _later_windows(matches.where(F.col("core").isNotNull())).withColumn("stop", F.col("start") + min_words)
-    repeats = matches.where(F.col("core").isNull()).select(*later.columns).union(later)
+    nearby, neighbours = (rows.where(F.col("start").isNotNull()).select(*later.columns) for rows in (listed, matches))
+    repeats = nearby.union(neighbours).union(later)
     stretches = repeats.groupBy(*DOCUMENT_KEY).agg(F.collect_set(F.struct("start", "stop")).alias("stretches"))
     return checkpoint(stretches, "stretches")
 
