@@ -8,7 +8,8 @@ An event has ``conv_id``, ``turn`` and ``message_id``, which together name its m
 - ``delete`` removes the message until it is replaced. An edit that discards later turns logs their deletion.
 
 The log is partitioned by conversation, and a long conversation further into parts of ``turns_per_part`` turn numbers,
-so no task gathers more than one part. Folding and rendering share that partitioning.
+so no task gathers more than one part. Folding and rendering share that one shuffle. Only the events of crowded parts
+are shuffled once more beforehand, to merge their repeats.
 
 A turn reads ``<|im_start|>role``, a line feed, its text, ``<|im_end|>`` and a line feed. Inside a role or text, a
 backslash is put between ``<`` and a following ``|`` or backslash. So no text can forge a mark, and reading it back
@@ -26,8 +27,11 @@ TURN_START = "<|im_start|>"
 TURN_END = "<|im_end|>\n"
 TRAINED_ROLE = "assistant"
 KINDS = ("start", "edit", "regenerate", "delta", "delete")
+TURNS_PER_PART = 256
+CROWDED_PARTS = 10_000
 
-_MESSAGE = ["conv_id", "part", "turn", "message_id"]
+_PART = ["conv_id", "part"]
+_MESSAGE = [*_PART, "turn", "message_id"]
 _ROLE_LINE_FEED = "<\\n"
 
 
@@ -39,25 +43,40 @@ def unescape(text: Column) -> Column:
     return F.replace(text, F.lit("<\\"), F.lit("<"))
 
 
-def fold_events(events: DataFrame, turns_per_part: int = 256) -> DataFrame:
+def _thin_crowded_parts(log: DataFrame, crowded_from: int) -> DataFrame:
+    """Merge the repeated events of the ``CROWDED_PARTS`` largest parts, each task its own before any shuffle.
+
+    A part that keeps its repeats has fewer than ``crowded_from`` events, or at most one in ``CROWDED_PARTS`` of all.
+    Only that bounded list of parts is broadcast.
+    """
+    key = F.xxhash64(*_PART)
+    sizes = log.groupBy(key.alias("crowded")).count().where(F.col("count") >= crowded_from)
+    crowded = F.broadcast(sizes.orderBy(F.desc("count"), "crowded").limit(CROWDED_PARTS).select("crowded"))
+    inside, outside = (log.join(crowded, key == F.col("crowded"), how) for how in ("semi", "anti"))
+    return inside.distinct().union(outside)
+
+
+def fold_events(events: DataFrame, turns_per_part: int = TURNS_PER_PART, crowded_from: int = 10_000) -> DataFrame:
     """The final messages: ``conv_id``, ``part``, ``turn``, ``message_id``, ``first_seq``, ``role`` and ``text``.
 
     An event that is delivered twice counts once, and one of a null or unknown kind is ignored. A null text is empty.
     The role is the latest that any event of the message names, and empty if none does. A null ``seq`` comes first; at
     equal numbers, deltas come last, and then kind, text and role decide. Null is a ``conv_id``, ``turn`` or
-    ``message_id`` like any other, and null turns form the null part. Other columns are ignored.
+    ``message_id`` like any other, and null turns form the null part. Other columns are ignored. ``crowded_from``, a
+    part's number of events, changes the cost but not the result.
     """
     part = F.floor(F.col("turn") / turns_per_part).alias("part")
     role, text = F.col("role").cast("string"), F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text")
     ties = "resets", F.desc("kind"), F.desc("text"), F.desc("role")
     newest_first = Window.partitionBy(*_MESSAGE).orderBy(F.desc("seq"), *ties)
+    age = F.row_number().over(newest_first)
+    first_copy = F.rank().over(newest_first) == age
+    log = events.where(F.col("kind").isin(*KINDS))
     ordered = (
-        events.where(F.col("kind").isin(*KINDS))
-        .select("conv_id", part, "turn", "message_id", "seq", "kind", role, text)
-        .distinct()
-        .repartition("conv_id", "part")
+        _thin_crowded_parts(log.select("conv_id", part, "turn", "message_id", "seq", "kind", role, text), crowded_from)
+        .repartition(*_PART)
         .withColumn("resets", (F.col("kind") != "delta").cast("int"))
-        .withColumns({"age": F.row_number().over(newest_first), "in_force": sum_before("resets", newest_first) == 0})
+        .withColumns({"age": age, "in_force": first_copy & (sum_before("resets", newest_first) == 0)})
     )
     pieces = F.sort_array(F.collect_list(F.when(F.col("in_force"), F.struct("age", "text"))), asc=False)
     folded = ordered.groupBy(*_MESSAGE).agg(
@@ -78,18 +97,18 @@ def render_messages(messages: DataFrame) -> DataFrame:
     """
     role = F.replace(escape(F.col("role")), F.lit("\n"), F.lit(_ROLE_LINE_FEED))
     header, body = F.concat(F.lit(TURN_START), role, F.lit("\n")), escape(F.col("text"))
-    in_order = Window.partitionBy("conv_id", "part").orderBy("turn", "first_seq", "role", "text")
+    in_order = Window.partitionBy(*_PART).orderBy("turn", "first_seq", "role", "text")
     placed = messages.withColumn("rendered", F.concat(header, body, F.lit(TURN_END)))
     placed = placed.withColumn("size", F.length("rendered")).withColumn("offset", sum_before("size", in_order))
     span = F.struct((F.col("offset") + F.length(header)).alias("start"), F.length(body).cast("bigint").alias("length"))
-    return placed.groupBy("conv_id", "part").agg(
+    return placed.groupBy(*_PART).agg(
         F.count("*").alias("n_turns"),
         F.array_join(F.sort_array(F.collect_list(F.struct("offset", "rendered")))["rendered"], "").alias("text"),
         F.sort_array(F.collect_list(F.when(F.col("role") == TRAINED_ROLE, span))).alias("loss_spans"),
     )
 
 
-def format_chats(events: DataFrame, turns_per_part: int = 256) -> DataFrame:
+def format_chats(events: DataFrame, turns_per_part: int = TURNS_PER_PART) -> DataFrame:
     """Fold a log and render it. An empty log, and a conversation whose messages were all deleted, give no rows."""
     return render_messages(fold_events(events, turns_per_part))
 
