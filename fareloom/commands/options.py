@@ -7,6 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from fareloom.layout import FLEETS, Fleet
+from fareloom.sources.filed_trips import read_written_trips
 from fareloom.sources.folders import refuse_overlap
 from fareloom.sources.parts import require_parts
 from fareloom.sources.trip_files import read_trip_files
@@ -70,6 +71,6 @@ def read_prepared_trips(spark: SparkSession, args: Namespace) -> DataFrame:
     """The trips that :data:`PREPARED_TRIPS` names, for a job that writes :data:`OUTPUT`."""
     refuse_overlap(spark, [args.store or args.source], [args.output])
     if args.source:
-        return spark.read.parquet(args.source)
+        return read_written_trips(spark, args.source)
     require_parts(spark, args.store)
     return TripStore(spark, args.store).read()

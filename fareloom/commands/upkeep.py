@@ -29,6 +29,7 @@ from fareloom.sources.scratch import cached
 from fareloom.streaming import daily_totals, demand, first_sightings, tips
 from fareloom.upkeep.archive import archive_before, totals_with_archive
 from fareloom.upkeep.backfill import widen_period
+from fareloom.upkeep.compaction import TARGET_FILE_BYTES, compact_folders
 from fareloom.upkeep.loading import account_for_files, load_paths
 from fareloom.upkeep.lookup_editions import LookupStore, relabel_store
 from fareloom.upkeep.route_report import RouteReport
@@ -93,6 +94,15 @@ def analyse_store(spark: SparkSession, args: Namespace) -> None:
             write_output(report, join_path(args.output, name))
 
 
+@command(
+    required("--source", "prepared trips in one folder per fleet and pickup month"),
+    option("--target-mib", "the size that merged files aim at", type=int, default=TARGET_FILE_BYTES >> 20),
+)
+def compact(spark: SparkSession, args: Namespace) -> None:
+    """Merge the small files in each folder of fleet and pickup month."""
+    compact_folders(spark, args.source, args.target_mib << 20)
+
+
 @command(_STORE, _EDITION)
 def relabel(spark: SparkSession, args: Namespace) -> None:
     """Bring the zone names in a trip store up to a new edition of the lookup."""
@@ -121,4 +131,4 @@ def export(spark: SparkSession, args: Namespace) -> None:
     write_output(_STORED_TABLES[args.name](spark, args.source), args.output)
 
 
-COMMANDS = (load, backfill, archive, analyse_store, relabel, merge_lookup, merge_routes, export)
+COMMANDS = (load, backfill, archive, analyse_store, compact, relabel, merge_lookup, merge_routes, export)

@@ -21,6 +21,7 @@ from fareloom.reports.destinations import (
     pair_report,
     tip_report,
 )
+from fareloom.sources.filed_trips import read_written_trips
 from fareloom.sources.folders import join_path, refuse_overlap, replace_folder
 from fareloom.sources.scratch import cached, scratch_folder
 
@@ -65,7 +66,7 @@ def run_analysis(spark: SparkSession, source_path: str, tips_path: str, fares_pa
     """Write the three reports, each in its rank order and in place of earlier output, and return them as written."""
     outputs = {"tips": tips_path, "fares": fares_path, "pairs": pairs_path}
     refuse_overlap(spark, [source_path], outputs.values())
-    with analyse(spark.read.parquet(source_path, pathGlobFilter="*.parquet")) as analysis:
+    with analyse(read_written_trips(spark, source_path, pathGlobFilter="*.parquet")) as analysis:
         written = {name: replace_folder(report, outputs[name]) for name, report in analysis.reports.items()}
     return Analysis(analysis.input_rows, written)
 

@@ -5,11 +5,10 @@ from pyspark.sql import functions as F
 
 from fareloom.functions.times import day_of, month_label
 from fareloom.plans.preparation import PREPARED_TRIPS_SQL, prepared_trips
+from fareloom.sources.filed_trips import FOLDER_KEYS
 from fareloom.sources.folders import replace_folder
 from fareloom.sources.scratch import scratch_folder
 
-FOLDER_KEYS = ("taxi_type", "pickup_month")
-
 
 def write_monthly_folders(trips: DataFrame, output_path: str) -> DataFrame:
     """Replace the output with the trips, filed by their pickup month, and return them as written.

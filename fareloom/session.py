@@ -1,6 +1,7 @@
-"""A Spark session for callers that do not bring their own."""
+"""A Spark session for callers that do not bring their own, and passing changes to the settings of any session."""
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -40,3 +41,22 @@ def build_session(
     """Start a session on the cluster that ``spark-submit`` names, or on ``local_cores`` of this machine."""
     local = _single_machine(local_cores) if local_cores else {}
     return SparkSession.builder.appName(app_name).config(map={**_ANYWHERE, **local, **(settings or {})}).getOrCreate()
+
+
+@contextmanager
+def changed_settings(spark: SparkSession, settings: Mapping[str, str | None]) -> Iterator[None]:
+    """Change settings for the length of a block. None stands for a setting that is not set."""
+
+    def apply(values: Mapping[str, str | None]) -> None:
+        for name, value in values.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
+
+    earlier = {name: spark.conf.get(name, None) for name in settings}
+    try:
+        apply(settings)
+        yield
+    finally:
+        apply(earlier)

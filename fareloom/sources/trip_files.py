@@ -16,9 +16,9 @@ from fareloom.layout import Fleet, schema_of
 
 # With these options, a reader or a stream finds every Parquet file at or below a path.
 EVERY_FILE = {"pathGlobFilter": "*.parquet", "recursiveFileLookup": True}
+NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
 
 _MONTH_IN_NAME = r"\d{4}-\d{2}(?=\.parquet$)"
-_NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
 
 
 def read_trip_files(
@@ -85,7 +85,7 @@ def with_folder_values(scan: DataFrame, names: Collection[str], fleet: Fleet) ->
         below = F.substring_index(path, f"/{name}=", -1)
         value = F.when(path.contains(f"/{name}=") & below.contains("/"), F.substring_index(below, "/", 1))
         # Odd characters are escaped once in the folder's name and once more in the URI.
-        plain = F.when(value.contains("%"), _unescape(_unescape(value))).when(value != _NULL_FOLDER, value)
+        plain = F.when(value.contains("%"), _unescape(_unescape(value))).when(value != NULL_FOLDER, value)
         scan = _fill(scan, field.name, plain.cast(field.dataType))
     return scan
 
@@ -116,12 +116,12 @@ def _completed_scans(
 ) -> Iterator[DataFrame]:
     """A column that no path completes stays as it is, so that conditions on it reach the files."""
     names, dated = folder_names(uris), any(re.search(_MONTH_IN_NAME, uri) for uri in uris)
-    for scan in _scans_by_layout(spark, sorted(map(_as_literal_path, uris)), folder):
+    for scan in _scans_by_layout(spark, sorted(map(as_literal_path, uris)), folder):
         scan = with_folder_values(scan, names, fleet)
         yield with_file_month(scan) if month_from_name and (dated or not _has(scan, "file_month")) else scan
 
 
-def _as_literal_path(uri: str) -> str:
+def as_literal_path(uri: str) -> str:
     return re.sub(r"([\\*?\[\]{}])", r"\\\1", unquote(uri))
 
 

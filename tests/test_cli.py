@@ -72,6 +72,18 @@ def test_a_store_is_exported_and_then_analysed_from_its_archive(run, written):
     assert written("reports/pairs") == [("Mill", "Pier", 10.0, 0.0, 2.0, 4)]
 
 
+def test_compacted_folders_give_the_same_reports_from_their_merged_files(run, tmp_path, written):
+    folder = tmp_path / "filed" / "taxi_type=yellow" / "pickup_month=2022-03"
+    schema = schema_of(*(field for field in PREPARED_SCHEMA if field.name != "taxi_type"))
+    originals = [Path(write_parquet(folder / f"{name}.parquet", [trip()], schema)) for name in ("early", "late")]
+    run("compact --source {0}/filed --target-mib 1")
+    for replaced in originals:
+        replaced.unlink()
+    run("analyse --source {0}/filed --tips {0}/tips --fares {0}/fares --pairs {0}/pairs")
+    run("report borough-flows --source {0}/filed --output {0}/flows")
+    assert (written("pairs", "num_trips"), written("flows", "revenue")) == ([(2,)], [(20.0,)])
+
+
 def test_streams_take_what_has_arrived_and_end(spark, run, tmp_path):
     run(f"stream cleanup {INPUTS} {MARCH} --output {{0}}/prepared --checkpoint {{0}}/first")
     run("stream-raw distinct-trips --fleet green --source {0}/green --output {0}/distinct --checkpoint {0}/second")
