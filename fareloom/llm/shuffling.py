@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fareloom.session import changed_settings
 from fareloom.sources.scratch import materialize
 
 _WHILE_WRITING = {
@@ -18,15 +19,8 @@ ROWS_PER_SALT = 256
 
 def checkpoint(rows: DataFrame, purpose: str) -> DataFrame:
     """Write rows to the shared folder and go on from there, sparing the executors' disks and memory meanwhile."""
-    settings = rows.sparkSession.conf
-    earlier = {name: settings.get(name) for name in _WHILE_WRITING}
-    try:
-        for name, value in _WHILE_WRITING.items():
-            settings.set(name, value)
+    with changed_settings(rows.sparkSession, _WHILE_WRITING):
         return materialize(rows, purpose)
-    finally:
-        for name, value in earlier.items():
-            settings.set(name, value)
 
 
 def salted_join(rows: DataFrame, lookup: DataFrame, key: str, size: str, how: str = "inner") -> DataFrame:
