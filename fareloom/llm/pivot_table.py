@@ -36,8 +36,8 @@ from fareloom.llm.vectors import (
 # Below this squared length, no inner product of two vectors leaves the range of a 64-bit integer.
 LARGEST_SQUARE = 0.999 * 2**63
 
-# Bounds are computed in doubles and widened by this share of their terms, which is far more than their error.
-_SLACK = 1e-9
+# Distances are compared in single precision, which can lower a bound by 4e-7 of its terms. It is widened by this share.
+_SLACK = 2e-6
 _FIRST_EVALUATIONS = 32
 
 
@@ -93,7 +93,7 @@ def build_pivot_table(vectors: DataFrame, pivots: int = 32, sample_rows: int = 1
     Rows take no part if their id or vector is null, or the vector is empty, holds a null, differs in length from most
     others, or is so long that a score could overflow. Of several rows with one id, that with the least vector counts.
     """
-    usable = _with_squares(vectors)
+    usable = checkpoint(_with_squares(vectors), "integer-vectors")
     dimension, _ = usual_dimension(usable)
     alike = usable.where(F.size("embedding") == dimension)
     sample = alike.orderBy(F.xxhash64("vec_id"), "embedding").select("embedding").limit(sample_rows).collect()
@@ -117,7 +117,7 @@ def best_in_bound_order(
         rows = order[evaluated : 3 * evaluated + _FIRST_EVALUATIONS]
         rows = rows[bounds[rows] >= to_beat]
         evaluated += len(rows)
-        scores = vectors[rows] @ query
+        scores = (vectors.take(rows, axis=0) @ query).astype(np.int64)
         if (good := scores >= to_beat).any():
             best_ids, best_scores = np.append(best_ids, ids[rows[good]]), np.append(best_scores, scores[good])
             best = np.lexsort((best_ids, -best_scores))[:k]
@@ -126,17 +126,25 @@ def best_in_bound_order(
     return best_ids, best_scores, evaluated
 
 
+def _exact_type(largest_square: float) -> type:
+    """The fastest type in which no inner product rounds. No partial sum exceeds the largest squared length."""
+    return np.float32 if largest_square < 2**24 else np.float64 if largest_square < 2**53 else np.int64
+
+
 def _search_block(queries: pa.Table, block: pa.Table, k: int) -> Iterator[tuple]:
     ids, squares = block["vec_id"].to_numpy(), block["square"].to_numpy()
-    vectors, by_pivot = matrix_of(block["embedding"], np.int64), np.ascontiguousarray(matrix_of(block["distances"]).T)
+    exact_type = _exact_type(max(squares.max(), queries["square"].to_numpy().max()))
+    vectors = matrix_of(block["embedding"], exact_type)
+    by_pivot = np.ascontiguousarray(matrix_of(block["distances"], np.float32).T)
     gaps = np.empty_like(by_pivot)
     for query_id, square, to_beat, query, distances in zip(
         *(queries[name].to_numpy() for name in ("vec_id", "square", "to_beat")),
-        matrix_of(queries["embedding"], np.int64),
-        matrix_of(queries["distances"]),
+        matrix_of(queries["embedding"], exact_type),
+        matrix_of(queries["distances"], np.float32),
     ):
         least_distance = np.abs(np.subtract(by_pivot, distances[:, None], out=gaps), out=gaps).max(axis=0)
-        bounds = np.where(ids == query_id, -np.inf, _score_bound(square + squares, least_distance, distances.max()))
+        bounds = _score_bound(square + squares, least_distance.astype(np.float64), float(distances.max()))
+        bounds[ids == query_id] = -np.inf
         yield query_id, *best_in_bound_order(query, ids, vectors, bounds, to_beat, k)[:2]
 
 

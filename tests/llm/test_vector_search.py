@@ -116,6 +116,14 @@ def test_top_products_return_all_rows_if_there_are_few(spark, rows):
     assert bag(top_inner_products(build_pivot_table(vectors), vectors, 5)) == highest_products(rows, 1, 5)
 
 
+@pytest.mark.parametrize("length", [2**12 - 70, 2**12 - 30, 2**26, 2**31])
+def test_top_products_stay_exact_on_a_line_where_bounds_are_tight_and_floats_would_round(spark, length):
+    rows = [(i, [(-1) ** i * (length + i % 61) / 256]) for i in range(244)]
+    vectors = quantize(embeddings(spark, rows), 256)
+    found = top_inner_products(build_pivot_table(vectors, pivots=16), vectors, 5)
+    assert bag(found) == highest_products(rows, 1, 5)
+
+
 def test_fractional_vectors_are_refused(spark):
     with pytest.raises(TypeError, match="quantize"):
         build_pivot_table(embeddings(spark, []))
