@@ -9,11 +9,17 @@ from pathlib import PurePosixPath
 from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
 
+from fareloom.session import changed_settings
+
 FINISHED_MARK = "_FINISHED"
 
 # What a Parquet write leaves in its folder: hidden bookkeeping, data files and name=value partitions.
 _OUTPUT_ENTRIES = "{[._]*,*.parquet,*=*}"
 
+# Each open file buffers one compressed row group, which cannot spill, so together these bound a task's buffers.
+_OPEN_FILES = 64
+_ROW_GROUP_BYTES = 16 << 20
+
 
 def join_path(folder: str, *names: str) -> str:
     return "/".join([folder.rstrip("/"), *names])
@@ -58,11 +64,26 @@ def _holds_only_output(spark: SparkSession, folder: str) -> bool:
     return file_system.isDirectory(location) and len(output_entries) == len(file_system.listStatus(location))
 
 
+def write_parquet_folders(rows: DataFrame, folder: str, partition_by: Sequence[str], mode: str = "error") -> None:
+    """Write rows as Parquet, with a folder for each value of any ``partition_by`` columns.
+
+    Left alone, Spark sorts all rows of a task by folder before it writes one, at some 15 times their stored size for
+    trips. Here a task keeps a file open per folder and passes each row straight on. Only after it has met
+    ``_OPEN_FILES`` folders does it sort the rest, and that sort spills to disk.
+    """
+    writer = rows.write.mode(mode).partitionBy(*partition_by).option("partitionOverwriteMode", "static")
+    if not partition_by:
+        writer.parquet(folder)
+        return
+    with changed_settings(rows.sparkSession, {"spark.sql.maxConcurrentOutputFileWriters": str(_OPEN_FILES)}):
+        writer.option("parquet.block.size", _ROW_GROUP_BYTES).parquet(folder)
+
+
 def write_output(rows: DataFrame, folder: str, partition_by: Sequence[str] = ()) -> None:
     """Write rows as Parquet in place of earlier output. A path that holds anything else is refused as a mistake."""
     if not _holds_only_output(rows.sparkSession, folder):
         raise FileExistsError(f"{folder} is not a folder of earlier output, so it is not replaced")
-    rows.write.partitionBy(*partition_by).option("partitionOverwriteMode", "static").parquet(folder, mode="overwrite")
+    write_parquet_folders(rows, folder, partition_by, mode="overwrite")
 
 
 def replace_folder(rows: DataFrame, folder: str, partition_by: Sequence[str] = ()) -> DataFrame:

@@ -1,18 +1,19 @@
 from types import SimpleNamespace
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql.types import DoubleType, LongType
 
 from fareloom.layout import YELLOW, schema_of
 from fareloom.sources import parts
-from fareloom.sources.folders import finished_note, mark_finished, refuse_overlap, write_output
+from fareloom.sources.folders import finished_note, mark_finished, refuse_overlap, replace_folder, write_output
 from fareloom.sources.lookup_files import PARSED_LOOKUP_LINES_SQL, parse_lookup_lines, read_lookup, read_numbered_lines
 from fareloom.sources.parts import PartedTable
 from fareloom.sources.scratch import materialize, scratch_folder
 from fareloom.sources.tables import read_table
 from fareloom.sources.trip_files import read_trip_files
 from tests.builders import MIXED_FOLDERS, column_of, rows_of, write_mixed_folders, write_parquet
-from tests.comparing import assert_matches_sql
+from tests.comparing import assert_matches_sql, assert_same_rows
 from tests.plans import physical_plan
 from tests.stops import Stopped, stop_at_call
 
@@ -181,3 +182,17 @@ def test_a_cluster_without_a_checkpoint_folder_is_refused():
     context = SimpleNamespace(master="yarn", applicationId="application", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         scratch_folder(SimpleNamespace(conf={}, sparkContext=context), "anything")
+
+
+def test_a_task_may_meet_more_folders_than_it_keeps_files_open(spark, tmp_path):
+    rows, settings = spark.range(700, numPartitions=1).selectExpr("id", "nullif(id % 70, 0) AS key"), spark.conf.getAll
+    assert_same_rows(replace_folder(rows, str(tmp_path), ["key"]), rows)
+    assert len(list(tmp_path.glob("key=*/*.parquet"))) == 70
+    assert spark.conf.getAll == settings
+
+
+def test_an_open_file_buffers_only_a_small_row_group(spark, tmp_path):
+    noise = [f"xxhash64(id, {number}) AS noise_{number}" for number in range(10)]
+    write_output(spark.range(400_000, numPartitions=1).selectExpr(*noise, "1 AS key"), str(tmp_path), ["key"])
+    [footer] = map(pq.read_metadata, tmp_path.glob("key=1/*.parquet"))
+    assert max(footer.row_group(number).total_byte_size for number in range(footer.num_row_groups)) < 20 << 20

@@ -17,6 +17,7 @@ from fareloom.upkeep.route_report import MERGED_PAIR_REPORT_SQL, RouteReport
 from fareloom.upkeep.trip_store import TripStore
 from tests.builders import column_of, frame, lookup_frame, raw_fleets, rows_of, trip, write_parquet
 from tests.comparing import assert_matches_sql
+from tests.memory import MANY, assert_rows_are_written_as_they_come, many_of_each
 from tests.stops import Stopped, stop_at_call
 
 
@@ -64,6 +65,16 @@ def test_only_a_newer_edition_replaces_a_file_and_never_by_half(spark, store):
     assert [Path(folder).name for folder in store.unused_folders()] == ["part=1"]
 
 
+def test_loads_and_reissues_do_not_gather_their_trips_in_memory(spark, store):
+    raw = many_of_each(frame(spark, [trip(file_month="2022-04"), trip()], YELLOW.schema))
+    corrected = raw.where("file_month = '2022-04'").withColumn("revision", F.lit(1))
+    for delivery in (raw, corrected):
+        with assert_rows_are_written_as_they_come(spark):
+            load_files(store, {YELLOW: delivery}, lookup_frame(spark), YEAR_2022)
+    editions = store.read("revision").groupBy("file_month", "revision").count()
+    assert rows_of(editions) == [("2022-03", 0, MANY), ("2022-04", 1, MANY)]
+
+
 def spoil_unnoticed(file: Path) -> None:
     """Overwrite a file with zeros on purpose, keeping its size and time, so that reading it would fail."""
     before = file.stat()
