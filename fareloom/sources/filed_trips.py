@@ -16,7 +16,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
 from fareloom.layout import PREPARED_SCHEMA, schema_of
-from fareloom.sources.folders import FINISHED_MARK, finished_note, join_path, mark_finished, matching_paths
+from fareloom.sources.folders import (
+    FINISHED_MARK,
+    finished_note,
+    join_path,
+    mark_finished,
+    matching_paths,
+    write_parquet_folders,
+)
 from fareloom.sources.literals import literal_rows
 from fareloom.sources.trip_files import EVERY_FILE, NULL_FOLDER, as_literal_path, list_trip_files
 
@@ -83,7 +90,7 @@ class FiledTrips:
     def replace(self, files: Collection[DataFile], rows: DataFrame) -> "FiledTrips":
         """Let ``rows`` take the place of ``files`` in one step, and return the table as it is then."""
         part = self._part(max(_part_numbers(self.spark, self.root), default=-1) + 1)
-        rows.write.partitionBy(*FOLDER_KEYS).parquet(part)
+        write_parquet_folders(rows, part, FOLDER_KEYS)
         mark_finished(self.spark, part, {"replaced": {file.name: file.size for file in (*self.unused_files, *files)}})
         return FiledTrips(self.spark, self.root)
 

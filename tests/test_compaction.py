@@ -12,6 +12,7 @@ from fareloom.sources.trip_files import NULL_FOLDER
 from fareloom.upkeep.compaction import compact_folders
 from tests.builders import after, column_of, rows_of, trip, write_parquet
 from tests.comparing import assert_same_rows
+from tests.memory import MANY, assert_rows_are_written_as_they_come
 from tests.stops import Stopped, stop_at_call
 
 FILE_SCHEMA = schema_of(*(field for field in PREPARED_SCHEMA if field.name != "taxi_type"))
@@ -91,6 +92,14 @@ def test_tiny_and_oversized_files_end_near_the_target(spark, tmp_path):
     assert_same_rows(table.read(), rows)
 
 
+def test_merging_does_not_gather_the_trips_of_a_folder_in_memory(spark, root):
+    for month in ("2022-03", "2022-04"):
+        add_file(root, month, "many", [trip()] * MANY)
+    with assert_rows_are_written_as_they_come(spark):
+        folders = compact_folders(spark, str(root))
+    assert rows_of(folders, "num_trips", "files_before", "files_after") == [(MANY + 1, 2, 1), (MANY + 5, 4, 1)]
+
+
 def test_a_table_that_is_not_filed_by_month_is_refused(spark, tmp_path):
     write_parquet(tmp_path / "trips.parquet", [trip()], PREPARED_SCHEMA)
     with pytest.raises(ValueError, match="fleet and pickup month"):
