@@ -16,6 +16,7 @@ from fareloom.plans.cleanup import CleanupSettings, run_cleanup
 from fareloom.plans.monthly_folders import write_monthly_folders
 from fareloom.reports.destinations import tip_report
 from tests.builders import ZONES, after, frame, rows_of, trip, write_lookup_csv, write_parquet
+from tests.memory import MANY, assert_rows_are_written_as_they_come, many_of_each
 from tests.stops import Stopped, stop_at_call
 
 MARCH = Period.parse("2022-03-01", "2022-03-31")
@@ -138,3 +139,11 @@ def test_monthly_folders_follow_the_pickup_and_are_all_replaced(spark, tmp_path,
         "taxi_type=yellow/pickup_month=2022-02",
         "taxi_type=yellow/pickup_month=2022-03",
     ]
+
+
+def test_filing_by_month_gathers_neither_punctual_nor_late_trips_in_memory(spark, tmp_path):
+    february = after(-86_400)
+    trips = many_of_each(frame(spark, [trip(), trip(february, file_month="2022-02"), trip(february)]))
+    with assert_rows_are_written_as_they_come(spark):
+        written = write_monthly_folders(trips, str(tmp_path))
+    assert rows_of(written.groupBy("pickup_month").count()) == [("2022-02", 2 * MANY), ("2022-03", MANY)]
