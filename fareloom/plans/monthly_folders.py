@@ -9,18 +9,23 @@ from fareloom.sources.filed_trips import FOLDER_KEYS
 from fareloom.sources.folders import replace_folder
 from fareloom.sources.scratch import scratch_folder
 
+# Up to this many partitions (the default of spark.shuffle.sort.bypassMergeThreshold), a task passes its rows straight
+# to the shuffle files. With more, it first gathers and sorts them in memory.
+_LATE_PARTITIONS = 200
+
 
 def write_monthly_folders(trips: DataFrame, output_path: str) -> DataFrame:
     """Replace the output with the trips, filed by their pickup month, and return them as written.
 
     Nearly all trips came in the file of their own month, and are written by the task that reads them. The late ones
     would leave a tiny file per task and month, so a second scan picks them out and only they are shuffled.
-    Rebalancing gathers each folder's share of them, and splits a large share over as many tasks as it needs.
+    Rebalancing gathers each folder's share of them, and splits a large share over as many tasks as it needs. So a
+    fixed number of partitions serves any input, and keeps a task's memory flat however many of its trips are late.
     """
     filed = trips.withColumn("pickup_month", month_label(day_of("pickup_datetime")))
     on_time = F.col("pickup_month").eqNullSafe(F.col("file_month")) if "file_month" in trips.columns else F.lit(False)
-    gathered = filed.where(on_time).unionByName(filed.where(~on_time).hint("rebalance", *FOLDER_KEYS))
-    return replace_folder(gathered, output_path, partition_by=FOLDER_KEYS)
+    late = filed.where(~on_time).hint("rebalance", _LATE_PARTITIONS, *FOLDER_KEYS)
+    return replace_folder(filed.where(on_time).unionByName(late), output_path, partition_by=FOLDER_KEYS)
 
 
 def describe_folders(stored: DataFrame) -> DataFrame:

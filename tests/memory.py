@@ -45,3 +45,14 @@ def assert_rows_are_written_as_they_come(spark: SparkSession) -> Iterator[None]:
     tasks = [event["Task Metrics"] for event in events if "Task Metrics" in event]
     peaks = [task["Peak Execution Memory"] for task in tasks if task["Output Metrics"]["Records Written"]]
     assert peaks and max(peaks) < _ALLOWED_BYTES, f"bytes held by the writing tasks: {peaks}"
+
+
+@contextmanager
+def assert_rows_are_shuffled_as_they_come(spark: SparkSession, rows: int) -> Iterator[None]:
+    """The block must shuffle that many rows, and no task on either side may gather them in memory."""
+    with _logged_events(spark) as events:
+        yield
+    tasks = [event["Task Metrics"] for event in events if "Task Metrics" in event]
+    assert sum(task["Shuffle Write Metrics"]["Shuffle Records Written"] for task in tasks) == rows
+    peaks = [task["Peak Execution Memory"] for task in tasks]
+    assert max(peaks) < _ALLOWED_BYTES, f"bytes held by the tasks: {peaks}"

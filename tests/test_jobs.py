@@ -16,7 +16,7 @@ from fareloom.plans.cleanup import CleanupSettings, run_cleanup
 from fareloom.plans.monthly_folders import write_monthly_folders
 from fareloom.reports.destinations import tip_report
 from tests.builders import ZONES, after, frame, rows_of, trip, write_lookup_csv, write_parquet
-from tests.memory import MANY, assert_rows_are_written_as_they_come, many_of_each
+from tests.memory import MANY, assert_rows_are_shuffled_as_they_come, assert_rows_are_written_as_they_come, many_of_each
 from tests.stops import Stopped, stop_at_call
 
 MARCH = Period.parse("2022-03-01", "2022-03-31")
@@ -147,3 +147,15 @@ def test_filing_by_month_gathers_neither_punctual_nor_late_trips_in_memory(spark
     with assert_rows_are_written_as_they_come(spark):
         written = write_monthly_folders(trips, str(tmp_path))
     assert rows_of(written.groupBy("pickup_month").count()) == [("2022-02", 2 * MANY), ("2022-03", MANY)]
+
+
+@pytest.mark.parametrize("missing_columns", [[], ["file_month"]], ids=["late", "without_file_month"])
+def test_filing_by_month_buffers_no_trips_with_many_shuffle_partitions(spark, tmp_path, set_setting, missing_columns):
+    set_setting("spark.sql.shuffle.partitions", "600")
+    february = after(-86_400)
+    trips = many_of_each(frame(spark, [trip(february), trip(february, taxi_type="green")])).drop(*missing_columns)
+    with assert_rows_are_shuffled_as_they_come(spark, 2 * MANY):
+        written = write_monthly_folders(trips, str(tmp_path))
+    counts = written.groupBy("taxi_type", "pickup_month").count()
+    assert rows_of(counts) == [("green", "2022-02", MANY), ("yellow", "2022-02", MANY)]
+    assert len(data_files(tmp_path)) == 2
