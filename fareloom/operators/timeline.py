@@ -16,6 +16,11 @@ from fareloom.functions.times import MICROS_PER_SECOND, seconds_between, slot_st
 _SLOT_TO_MARGIN = 8
 
 
+def _gather_slots(rows: DataFrame, keys: Sequence[str], slot: Column) -> DataFrame:
+    """Shuffle rows by key and ``slot``. That column is added afterwards, so that it does not travel with every row."""
+    return rows.repartition(*keys, slot).withColumn("slot", slot)
+
+
 def sum_nearby(
     events: DataFrame, keys: Sequence[str], value: str, seconds_before: int, seconds_after: int
 ) -> DataFrame:
@@ -25,12 +30,14 @@ def sum_nearby(
     """
     before, after = seconds_before * MICROS_PER_SECOND, seconds_after * MICROS_PER_SECOND
     slot_seconds = max(seconds_before + seconds_after, 1) * _SLOT_TO_MARGIN
-    instant = F.col("instant")
-    slots_in_reach = F.sequence(
-        slot_start(instant - after, slot_seconds),
-        slot_start(instant + before, slot_seconds),
+    instant, own_slot = F.col("instant"), slot_start(F.col("instant"), slot_seconds)
+    shifts_in_reach = F.sequence(
+        slot_start(instant - after, slot_seconds) - own_slot,
+        slot_start(instant + before, slot_seconds) - own_slot,
         F.lit(slot_seconds * MICROS_PER_SECOND),
     )
+    # A row that adds nothing to a sum is needed only in its own slot.
+    shifts = F.when(F.col(value) != 0, shifts_in_reach).otherwise(F.array(F.lit(0)))
     in_slot = Window.partitionBy(*keys, "slot").orderBy("instant")
 
     # Spark adds up a sliding frame anew for every row; the difference of two growing frames takes linear time.
@@ -38,9 +45,11 @@ def sum_nearby(
         return F.coalesce(F.sum(value).over(in_slot.rangeBetween(Window.unboundedPreceding, offset)), F.lit(0))
 
     return (
-        events.withColumn("slot", F.explode(slots_in_reach))
+        events.withColumn("shift", F.explode(shifts))
+        .transform(_gather_slots, keys, own_slot + F.col("shift"))
+        .drop("shift")
         .withColumn("nearby", sum_through(after) - sum_through(-before - 1))
-        .where(F.col("slot") == slot_start(instant, slot_seconds))
+        .where(F.col("slot") == own_slot)
     )
 
 

@@ -37,6 +37,14 @@ def _logged_events(spark: SparkSession) -> Iterator[list[dict]]:
         events.extend(map(json.loads, Path(folder, "events").read_bytes().splitlines()))
 
 
+def count_shuffled_rows(rows: DataFrame) -> int:
+    """Compute a table, and count the rows that all its shuffles write."""
+    with _logged_events(rows.sparkSession) as events:
+        rows.collect()
+    tasks = [event["Task Metrics"] for event in events if "Task Metrics" in event]
+    return sum(task["Shuffle Write Metrics"]["Shuffle Records Written"] for task in tasks)
+
+
 @contextmanager
 def assert_rows_are_written_as_they_come(spark: SparkSession) -> Iterator[None]:
     """The block must write rows, and none of its tasks may gather them in memory first."""
