wait_for_next_pickup: shuffle one timestamp per row, not three

Symptom: wait_for_next_pickup wrote and read 321 MB of shuffle for 0.086 GB of trips.
Evidence: Two shuffles of 160 and 161 MB each moved over 8 million rows. A row held up to three full timestamps, which compress badly: its time slot, its own time and the pickup time.
Fix: A row carries only its own time. The slot is worked out after the shuffle, and the pickup time travels as a delay that is mostly constant. The rows and groups are the same, and repeated trips are still counted first.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 635 -> 483 s, shuffle 3.32 -> 2.24 GB, spill 0.00 -> 0.00 GB, read 0.82 -> 0.82 GB, longest task 27 -> 17 s, peak JVM execution memory of a task 671 -> 671 MB; at 6 GB of input CPU 2390 -> 1943 s, shuffle 18.68 -> 12.64 GB, spill 0.00 -> 0.00 GB, read 4.91 -> 4.91 GB, longest task 24 -> 19 s, peak JVM execution memory of a task 805 -> 805 MB; with hot keys, at 1 GB of input CPU 522 -> 641 s, shuffle 3.27 -> 2.21 GB, spill 0.00 -> 0.00 GB, read 0.81 -> 0.81 GB, longest task 17 -> 21 s, peak JVM execution memory of a task 671 -> 671 MB.

@@ -59,26 +59,27 @@ def wait_for_departure(events: DataFrame, keys: Sequence[str], max_wait_seconds:
     ``events`` has an ``instant`` and says whether it ``is_arrival``. The result has one row per key and instant of
     arrival, with the number of ``arrivals`` and their ``wait_seconds``, null if the wait would be too long.
     """
-    instant, slot = F.col("instant"), slot_start(F.col("instant"), max_wait_seconds)
+    instant, place = F.col("instant"), F.col("place")
     slot_length = max_wait_seconds * MICROS_PER_SECOND
-    at_own_place = F.struct(slot.alias("slot"), instant.alias("place"))
+    at_own_place = F.struct(instant.alias("place"), F.lit(0).alias("slots_back"))
     # No wait reaches beyond the next slot, whose departures shrink to a single row at the end of this one.
-    after_slot_before = F.struct((slot - slot_length).alias("slot"), slot.alias("place"))
+    after_slot_before = F.struct(slot_start(instant, max_wait_seconds).alias("place"), F.lit(1).alias("slots_back"))
     places = F.when(F.col("is_arrival"), F.array(at_own_place)).otherwise(F.array(at_own_place, after_slot_before))
+    # A departure travels as its delay after the place, which is mostly 0 and compresses better than a second instant.
+    # A place without one gets a whole slot's delay, which is too late for every arrival before it.
+    delay = F.when(~F.col("is_arrival"), instant - place).otherwise(slot_length)
     later = Window.partitionBy(*keys, "slot").orderBy(F.desc("place")).rowsBetween(Window.unboundedPreceding, -1)
-    wait = F.min("departure").over(later) - F.col("place")
+    wait = F.min(place + F.col("delay")).over(later) - place
     return (
         events.select(*keys, "is_arrival", "instant", F.inline(places))
-        .groupBy(*keys, "slot", "place")
-        .agg(
-            F.count_if("is_arrival").alias("arrivals"),
-            F.min(F.when(~F.col("is_arrival"), instant)).alias("departure"),
-        )
+        .groupBy(*keys, "place", "slots_back")
+        .agg(F.count_if("is_arrival").alias("arrivals"), F.min(delay).alias("delay"))
+        .transform(_gather_slots, keys, slot_start(place, max_wait_seconds) - F.col("slots_back") * slot_length)
         .withColumn("wait", wait)
         .where(F.col("arrivals") > 0)
         .select(
             *keys,
-            F.col("place").alias("instant"),
+            place.alias("instant"),
             "arrivals",
             F.when(F.col("wait") <= slot_length, F.col("wait") / MICROS_PER_SECOND).alias("wait_seconds"),
         )

@@ -1,11 +1,14 @@
 """What the time line operators shuffle, and their results at the edges of slots. All trips and events are made up."""
 
-from pyspark.sql.types import LongType
+import random
+from collections import Counter
+
+from pyspark.sql.types import BooleanType, LongType
 
 from fareloom.functions.times import MICROS_PER_SECOND
 from fareloom.layout import schema_of
-from fareloom.operators.timeline import sum_nearby
-from fareloom.reports.fleet_use import fewest_runs
+from fareloom.operators.timeline import sum_nearby, wait_for_departure
+from fareloom.reports.fleet_use import fewest_runs, waits_after_dropoff
 from tests.builders import NOON, after, frame, rows_of, trip
 from tests.memory import count_shuffled_rows, many_of_each
 from tests.plans import shuffled_columns
@@ -53,3 +56,33 @@ def test_runs_of_repeated_incomplete_and_no_trips(spark):
 
 def test_runs_count_the_copies_of_a_trip_before_any_shuffle(spark):
     assert count_shuffled_rows(fewest_runs(many_of_each(frame(spark, [trip()])))) < 10
+
+
+def test_waits_shuffle_a_single_instant_per_row(spark):
+    counting, gathering, _ = shuffled_columns(waits_after_dropoff(frame(spark, [trip()])))
+    assert not counting & {"slot", "instant"}
+    assert gathering == {"location_id", "place", "slots_back", "arrivals", "delay"}
+
+
+def test_waits_across_slots_agree_with_searching_every_departure(spark):
+    rng, keys = random.Random(1), [None, *range(40)]
+    events = [(rng.choice(keys), rng.choice(EDGES), rng.choice([True, True, False, None])) for _ in range(4_000)]
+
+    def wait(key: int | None, at: int) -> float | None:
+        gaps = [(when - at) / MICROS_PER_SECOND for other, when, arrives in events if other == key and arrives is False]
+        return min((gap for gap in gaps if 0 < gap <= 2), default=None)
+
+    arrivals = Counter((key, at) for key, at, arrives in events if arrives)
+    schema = schema_of(key=LongType(), instant=LongType(), is_arrival=BooleanType())
+    waits = wait_for_departure(frame(spark, [dict(zip(schema.names, row)) for row in events], schema), ["key"], 2)
+    assert Counter(rows_of(waits)) == Counter((*arrival, count, wait(*arrival)) for arrival, count in arrivals.items())
+
+
+def test_waits_of_repeated_incomplete_and_no_trips(spark):
+    waits = waits_after_dropoff(frame(spark, odd_trips()))
+    assert rows_of(waits) == [(None, 1, 1, 30.0), (2, 7, 6, 170.0), (3, 3, 0, None)]
+    assert rows_of(waits_after_dropoff(frame(spark, []))) == []
+
+
+def test_waits_count_the_copies_of_a_trip_before_any_shuffle(spark):
+    assert count_shuffled_rows(waits_after_dropoff(many_of_each(frame(spark, [trip()])))) < 10
